@@ -1,13 +1,18 @@
-"""Matching lexicon terms against free text. See ``reviewlens.vocabulary`` for the notation."""
+"""Matching lexicon terms against free text. See ``reviewlens.vocabulary`` for the notation.
+
+Matching is the main cost of most jobs. So a list of terms becomes one regular expression that
+steps through the text a word at a time and dismisses most words on their first letters.
+"""
 
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import SPACE, WORD, WORD_CHARS, or_empty
+from reviewlens.functions.text import NOT_WORD, SPACE, WORD, or_empty
 from reviewlens.vocabulary import (
     CATEGORY_RULES,
     LABELS,
@@ -16,55 +21,86 @@ from reviewlens.vocabulary import (
     WORD_STEMS,
 )
 
-# Java looks behind by whole code points only if the pattern itself holds a character outside
-# the basic plane, so one such letter is spelt out.
-_WORD_START = f"(?<![{WORD_CHARS}\N{MATHEMATICAL BOLD CAPITAL A}])"
-_NOTHING = "(?!)"
+_TO_NEXT_WORD = f"{WORD}*{NOT_WORD}*"
+_SCREENED_LETTERS = 3
 
 
-def _pieces(term: str) -> list[str]:
-    """One regular expression for each character of a term."""
-    text = " ".join(WORD_STEMS.get(word, word) for word in term.lower().split())
-    if not text.rstrip("*"):
-        raise ValueError(f"A term needs at least one character to match, got {term!r}")
-    wildcards = {"*": f"{WORD}*", " ": f"{SPACE}+"}
-    pieces = [wildcards.get(char) or re.escape(char) for char in text.rstrip("*")]
-    return [*pieces, f"(?!{WORD})"] if text in WHOLE_WORD_TERMS else pieces
+def matches_any(text: Column | str, terms: Iterable[str] = LABELS) -> Column:
+    """Whether any term matches the text; null matches nothing."""
+    return or_empty(text).rlike(_search(terms))
 
 
-def _any_of(terms: Iterable[str]) -> str:
-    """An alternation of the terms that prefers the one spanning most words.
+def matched_passages(text: Column | str, terms: Iterable[str] = LABELS) -> Column:
+    """For every word at which a term matches, the longest match there, up to a word's end."""
+    match = _any_of(terms)
+    pattern = f"{_skip_until(match)}(?=({match}{WORD}*|)){_TO_NEXT_WORD}"
+    return F.array_remove(F.regexp_extract_all(or_empty(text), F.lit(pattern), 1), "")
 
-    Terms are grouped by their first letter, so most words are dismissed after a few comparisons.
+
+def matching_terms(text: str, lowered: str, terms: Iterable[str]) -> Column:
+    """The terms that match the column ``text``, in the order given.
+
+    Each term is tried on its own, so this suits short texts. The column ``lowered`` holds the
+    text's ``ascii_lower``, which rules out most terms without running their pattern.
     """
+    tried = (
+        f"if(contains({lowered}, {_quoted(_stem(term))}) IS NOT FALSE"
+        f" AND {text} RLIKE {_quoted(_search([term]))}, {_quoted(term)}, NULL)"
+        for term in dict.fromkeys(terms)
+    )
+    return F.array_compact(F.expr(f"array({', '.join(tried)})").cast("array<string>"))
+
+
+def first_match_category(
+    text: Column | str, rules: Mapping[str, Iterable[str]] = CATEGORY_RULES
+) -> Column:
+    """The first category in rule order with a matching term, else the catch-all category."""
+    candidates = [F.when(matches_any(text, terms), name) for name, terms in rules.items()]
+    return F.coalesce(*candidates, F.lit(OTHER_CATEGORY))
+
+
+def _search(terms: Iterable[str]) -> str:
+    return rf"\A{_skip_until(_any_of(terms))}(?!\z)"
+
+
+def _skip_until(match: str) -> str:
+    return f"(?:(?!{match}){_TO_NEXT_WORD})*+"
+
+
+def _any_of(terms: Iterable[str]) -> str:
+    """An alternation of the terms, grouped by first letter, that prefers the longest phrase."""
+    terms = sorted(terms, key=lambda term: -len(re.findall(r"[\w*]+|\S", term)))
+    if not terms:
+        return "(?!)"
     endings = defaultdict(list)
-    for term in sorted(terms, key=lambda term: -len(re.findall(r"[\w*]+|\S", term))):
-        first, *rest = _pieces(term)
+    for first, *rest in map(_pieces, terms):
         endings[first].append("".join(rest))
-    groups = [f"{first}(?:{'|'.join(rests)})" for first, rests in endings.items()]
-    return f"(?iu:{'|'.join(groups) or _NOTHING})"
+    groups = "|".join(f"{first}(?:{'|'.join(rests)})" for first, rests in endings.items())
+    places = list(zip(*map(_stem, terms)))[:_SCREENED_LETTERS]
+    absent = ("".join(c for c in string.ascii_letters if c.lower() not in used) for used in places)
+    screen = "".join(f"[^ {letters}]" for letters in absent)
+    return f"(?={screen})(?iu:{groups})"
 
 
-def matches_any(text: Column | str, terms: Iterable[str] = LABELS) -> Column:
-    """Whether any term matches the text, found in one pass; null matches nothing."""
-    return or_empty(text).rlike(_WORD_START + _any_of(terms))
+def _spelling(term: str) -> str:
+    text = " ".join(WORD_STEMS.get(word, word) for word in term.lower().split())
+    if not re.match(r"\w", text):
+        raise ValueError(f"A term must start with a letter, digit or underscore, got {term!r}")
+    return text
 
 
-def matching_terms(text: Column | str, terms: Iterable[str]) -> Column:
-    """The terms that match the text, in the order given. Each term takes a pass of its own."""
-    each = [F.when(matches_any(text, [term]), term) for term in dict.fromkeys(terms)]
-    return F.array_compact(F.array(*each)).cast("array<string>")
+def _stem(term: str) -> str:
+    """The text that every match of a term starts with."""
+    return re.match(r"[^* ]+", _spelling(term))[0]
 
 
-def matched_passages(text: Column | str, terms: Iterable[str] = LABELS) -> Column:
-    """For every word at which a term matches, the longest match there, up to a word's end."""
-    pattern = f"{_WORD_START}(?=({_any_of(terms)}{WORD}*))"
-    return F.regexp_extract_all(or_empty(text), F.lit(pattern), 1)
+def _pieces(term: str) -> list[str]:
+    """One regular expression for each character of a term."""
+    text = _spelling(term)
+    wildcards = {"*": f"{WORD}*", " ": f"{SPACE}+"}
+    pieces = [wildcards.get(char) or re.escape(char) for char in text.rstrip("*")]
+    return [*pieces, f"(?!{WORD})"] if text in WHOLE_WORD_TERMS else pieces
 
 
-def first_match_category(
-    text: Column | str, rules: Mapping[str, Iterable[str]] = CATEGORY_RULES
-) -> Column:
-    """The first category in rule order with a matching term, else the catch-all category."""
-    candidates = [F.when(matches_any(text, terms), name) for name, terms in rules.items()]
-    return F.coalesce(*candidates, F.lit(OTHER_CATEGORY))
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

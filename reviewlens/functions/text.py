@@ -1,12 +1,14 @@
 """Unicode-aware text handling: Spark's ``trim``, ``\\s`` and ``\\w`` only know ASCII."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-WORD_CHARS = r"\p{L}\p{N}_"
-WORD = f"[{WORD_CHARS}]"
+WORD = r"[\p{L}\p{N}_]"
+NOT_WORD = r"[^\p{L}\p{N}_]"
 
 # What a spreadsheet cell cannot hold: these control characters, and more text than this.
 ILLEGAL_IN_CELL = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
@@ -28,9 +30,15 @@ def one_line(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(or_empty(text), f"{SPACE}+", " "))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text in lower case if it is all ASCII, else null."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), lowered)
+
+
 def words(text: Column | str) -> Column:
     """The lower-cased words of a text, in order; null has none."""
-    spaced = F.regexp_replace(or_empty(text), f"[^{WORD_CHARS}]+", " ")
+    spaced = F.regexp_replace(or_empty(text), f"{NOT_WORD}+", " ")
     return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 

@@ -31,8 +31,7 @@ class FollowUps:
         self.comments = materialize(comments)
         commented = self.comments.select("pr_id")
         self._hot = HotKeys.find(timeline.select("pr_id").union(commented).dropna(), ["pr_id"])
-        events = timeline.select("pr_id", "seq", "event", "commit_id", "created_at")
-        self._events = events.join(commented.distinct(), "pr_id", "left_semi")
+        self._events = timeline.join(commented.distinct(), "pr_id", "left_semi")
 
     @cached_property
     def commits(self) -> DataFrame:

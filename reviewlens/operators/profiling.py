@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.numbers import total
 from reviewlens.functions.text import named
+from reviewlens.operators.ranking import top
 
 # A sheet column is this much wider than its longest text, up to a limit.
 WIDTH_PADDING = 2
@@ -30,6 +31,12 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (profile(name, rows) for name, rows in tables.items()))
 
 
+def preview(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows in the given order, each as a JSON ``record`` with its ``position``."""
+    record = F.to_json(F.struct(*map(named, rows.columns)), {"ignoreNullFields": "false"})
+    return top(rows, order, n).select("position", record.alias("record"))
+
+
 def column_widths(rows: DataFrame) -> DataFrame:
     """One row per column: its longest value and the display width that it needs."""
     longest = (

@@ -1,6 +1,6 @@
 """Running values along each key's ordered rows, without sorting a hot key in one task.
 
-Ordinary keys take one plain window. A hot key is cut into slices at sampled positions; each slice
+Ordinary keys take one plain window. Hot keys are range-partitioned into slices; each slice
 is windowed alone and then corrected by a carry that sums up the slices before it.
 """
 
@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reviewlens.operators.skew import HotKeys
+from reviewlens.operators.skew import HotKeys, shuffle_partitions
 from reviewlens.sources.scratch import materialize
 
-# Bounds the cut points and the carries, both of which are broadcast.
-MAX_CUTS = 32_768
-_SLICES_PER_THRESHOLD = 4
+# The carries are broadcast. There is at most one for each slice and one more for each hot key.
+MAX_SLICES = 65_536
 
 
 @dataclass(frozen=True)
@@ -85,41 +84,36 @@ def _within(
     )
 
 
-def _by_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str], measures: Measures) -> DataFrame:
+def _by_slices(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], measures: Measures
+) -> DataFrame:
+    n_slices = min(MAX_SLICES, shuffle_partitions(rows))
+    # The range boundaries are sampled, so the slices are fixed before they are read twice.
+    sliced = materialize(
+        rows.repartitionByRange(n_slices, *hot.columns, *order).withColumn(
+            "_slice", F.spark_partition_id()
+        )
+    )
+    keys = [*hot.columns, "_slice"]
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    sliced = _with_slice(rows.withColumn("_key", F.struct(*hot.columns)), hot, position)
-    summaries = sliced.groupBy("_key", "_slice").agg(
+    summaries = sliced.groupBy(*keys).agg(
         *(measure.summarize(position).alias(name) for name, measure in measures.items())
     )
-    before = (
-        measure.accumulate(name).over(_frame(["_key"], ["_slice"], measure.reverse, -1)).alias(name)
+    carried = (
+        measure.accumulate(name).over(_frame(hot.columns, ["_slice"], measure.reverse, end=-1))
         for name, measure in measures.items()
     )
-    carries = summaries.select("_key", "_slice", F.struct(*before).alias("_carry"))
-    local = _within(sliced, ["_key", "_slice"], order, measures)
-    return local.join(F.broadcast(carries), ["_key", "_slice"]).withColumns(
-        {
-            name: measure.add_carry(F.col(name), F.col("_carry")[name])
-            for name, measure in measures.items()
-        }
+    carries = summaries.select(F.struct(*keys), *carried).toDF(
+        "_place", *(f"_carry_{name}" for name in measures)
     )
-
-
-def _with_slice(rows: DataFrame, hot: HotKeys, position: Column) -> DataFrame:
-    """Number each row's slice: how many of its key's cut points lie at or before it."""
-    n_cuts = min(MAX_CUTS, hot.n_rows * _SLICES_PER_THRESHOLD // hot.threshold)
-    cuts = materialize(
-        rows.select("_key", position.alias("_cut"))
-        .sample(min(1.0, 2 * n_cuts / hot.n_rows), seed=0)
-        .orderBy(F.xxhash64("_key", "_cut"))
-        .limit(n_cuts)
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    local = _within(sliced.repartitionById(n_slices, "_slice"), keys, order, measures)
+    return (
+        local.withColumn("_place", F.struct(*keys))
+        .join(F.broadcast(carries), "_place")
+        .withColumns(
+            {
+                name: measure.add_carry(F.col(name), F.col(f"_carry_{name}"))
+                for name, measure in measures.items()
+            }
+        )
     )
-    searched = rows.join(F.broadcast(cuts), "_key", "left").withColumn("_slice", F.lit(0))
-    # A binary search, unrolled so that it stays in generated code and never copies the array.
-    for bit in reversed(range(n_cuts.bit_length())):
-        further = F.col("_slice") + 2**bit
-        reached = F.try_element_at("_cuts", further) <= position
-        searched = searched.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return searched.drop("_cuts")

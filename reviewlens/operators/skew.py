@@ -62,6 +62,11 @@ class HotKeys:
         return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({listed})")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join skewed rows to a lookup that was just aggregated by the same keys.
 
@@ -90,8 +95,7 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Tiles:
     key's left rows are dealt to the rows of a grid and its right rows to the columns, so that each
     two rows meet in exactly one cell. Both inputs are read twice and should be cheap to read.
     """
-    spark = left.sparkSession
-    size = int(spark.conf.get(*TILE_ROWS))
+    size = int(left.sparkSession.conf.get(*TILE_ROWS))
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     hot = HotKeys.find(sides, keys, size)
     if not hot:
@@ -106,7 +110,7 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Tiles:
         .agg(strips(F.col("_left")).alias("_rows"), strips(~F.col("_left")).alias("_columns"))
     )
     cell = [*keys, "_row", "_column"]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left)
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = side.join(F.broadcast(grids), list(keys), "left").fillna(1, ["_rows", "_columns"])

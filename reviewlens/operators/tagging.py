@@ -11,6 +11,7 @@ from reviewlens.functions.keywords import (
     matches_any,
     matching_terms,
 )
+from reviewlens.functions.text import ascii_lower
 from reviewlens.vocabulary import LABELS
 
 
@@ -39,7 +40,11 @@ def with_labels(rows: DataFrame, labels: Sequence[str] = LABELS, text: str = "bo
 
     The text is scanned once; the single labels are then tried on the few words found.
     """
-    found = rows.withColumn("_found", F.array_join(matched_passages(text, labels), "\x00"))
     any_found = F.col("_found") != ""
-    matching = F.when(any_found, matching_terms("_found", labels)).otherwise(F.array())
-    return found.withColumns({"labels": matching, "is_refactoring": any_found}).drop("_found")
+    matching = F.when(any_found, matching_terms("_found", "_lowered", labels)).otherwise(F.array())
+    return (
+        rows.withColumn("_found", F.array_join(matched_passages(text, labels), "\x00"))
+        .withColumn("_lowered", ascii_lower("_found"))
+        .withColumns({"labels": matching, "is_refactoring": any_found})
+        .drop("_found", "_lowered")
+    )

@@ -8,11 +8,12 @@ from reviewlens.functions.times import instant
 from reviewlens.operators.running import NearestKnown, running
 from reviewlens.operators.skew import HotKeys
 
+EVENT_COLUMNS = ("seq", "pr_id", "event", "commit_id")
 IS_COMMIT = "event = 'committed'"
 
 
 def with_event_times(timeline: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Add three times to every event; Spark computes only those that are used.
+    """Every event with three times; Spark computes only those that are used.
 
     ``parsed_at`` is the event's own time, if readable. ``filled_at`` falls back on the nearest
     earlier dated event of the PR by ``seq``, then on the nearest later one. ``backfilled_at``
@@ -20,7 +21,7 @@ def with_event_times(timeline: DataFrame, hot: HotKeys | None = None) -> DataFra
     """
     hot = HotKeys.find(timeline, ["pr_id"]) if hot is None else hot
     neighbours = running(
-        timeline.withColumn("parsed_at", instant("created_at")).drop("created_at"),
+        timeline.select(*EVENT_COLUMNS, instant("created_at").alias("parsed_at")),
         hot,
         ["seq"],
         {"_earlier": NearestKnown("parsed_at"), "_later": NearestKnown("parsed_at", reverse=True)},

@@ -20,9 +20,9 @@ def verdicts(annotations: DataFrame, key: str = "comment_id") -> DataFrame:
     return counts.withColumn("actual", F.when(unanimous, F.col("n_yes") > 0))
 
 
-def judged_comments(comments: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Each judged comment once, with its ``body`` and its verdicts."""
-    bodies = comments.select(F.col("id").alias("comment_id"), "body")
+def judged_comments(comments: DataFrame, annotations: DataFrame, *columns: str) -> DataFrame:
+    """Each judged comment once, with its ``body``, these further columns and its verdicts."""
+    bodies = comments.select("comment_id", "body", *columns)
     return spread_join(bodies, verdicts(annotations), ["comment_id"], "inner").distinct()
 
 

@@ -96,15 +96,19 @@ def detect_prs(
     output_dir: str | None = None,
     scope: Scope = DEFAULT_SCOPE,
     limits: Limits = PR_LIMITS,
+    trial_size: int | None = None,
 ) -> DataFrame:
     """Job: run a detector over the cohort's PRs, skipping those that already have a result.
 
     ``status`` tells where a PR's result came from (``checkpoint``, ``saved`` or ``detected``) or
     why there is none (``error`` or ``timeout``). Run it with the same ``output_dir`` to resume.
+    To try a detector out, ``trial_size`` restricts the run to that many PRs.
     """
     folder = f"{output_dir or new_folder(spark, 'detector')}/pr_detections"
     study = Study(spark, data_dir, scope)
     requested = study.cohort.select("pr_id", "full_name", "number")
+    if trial_size is not None:
+        requested = requested.orderBy("pr_id").limit(trial_size)
     saved = DataFrame.union(*_saved_results(study)).selectExpr(
         "*", "origin = 'checkpoint' AS preferred", "if(origin = 'run', 'saved', origin) AS status"
     )

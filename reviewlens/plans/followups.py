@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.followups import FollowUps, timed
 from reviewlens.operators.tagging import flagged
-from reviewlens.operators.timeline import commit_coverage, with_event_times
+from reviewlens.operators.timeline import EVENT_COLUMNS, commit_coverage, with_event_times
 from reviewlens.plans.base_tables import AGENT_COMMENTS, SUPPORTED_PRS, saved_base_tables
 from reviewlens.plans.study import Study
 from reviewlens.sources.bundles import publish
@@ -17,7 +17,6 @@ from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 log = logging.getLogger(__name__)
 
-_EVENT = ("seq", "pr_id", "event", "commit_id")
 # The quantile sketch's rank error is at most the inverse of this.
 _QUANTILE_ACCURACY = 10_000
 
@@ -25,13 +24,13 @@ _QUANTILE_ACCURACY = 10_000
 def timeline_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with a time, borrowed if need be from an earlier, else a later, event of its PR."""
     events = with_event_times(read_table(spark, data_dir, "pr_timeline"))
-    return events.select(*_EVENT, "parsed_at", "filled_at")
+    return events.select(*EVENT_COLUMNS, "parsed_at", "filled_at")
 
 
 def timeline_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its own time or the next known time of its PR; this rule never looks back."""
     events = with_event_times(read_table(spark, data_dir, "pr_timeline"))
-    return events.select(*_EVENT, F.col("backfilled_at").alias("filled_at"))
+    return events.select(*EVENT_COLUMNS, F.col("backfilled_at").alias("filled_at"))
 
 
 def commit_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.authors import declared_type
-from reviewlens.functions.keywords import first_match_category, matches_any
+from reviewlens.functions.keywords import matches_any
 from reviewlens.functions.numbers import percent
 from reviewlens.functions.text import words
 from reviewlens.operators import detections, outcomes
 from reviewlens.operators.learning import with_cluster, with_probability, words_and_pairs
-from reviewlens.operators.ranking import top, top_per_group
+from reviewlens.operators.prevalence import with_author_kind
+from reviewlens.operators.ranking import top, top_per_group, with_position
 from reviewlens.operators.skew import spread_join
 from reviewlens.operators.tagging import classified
 from reviewlens.operators.validation import confusion_matrix, verdicts
+from reviewlens.plans.detections import pending_detector_work
 from reviewlens.plans.study import Study
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
@@ -77,11 +78,9 @@ def learned_application_forecast(
     number of later commits; detector output supplies only the labels.
     """
     study = Study(spark, data_dir, scope)
-    suggested = study.suggestions(
-        first_match_category("body").alias("category"), declared_type("user_type").alias("author")
-    )
-    traits = ("agent", "language", "merged", "category", "author")
-    followups = study.followups("comment_path", *traits, suggested=suggested)
+    described = with_author_kind(classified(study.untagged_comments, scope.labels))
+    traits = ("agent", "language", "merged", "category", "declared_type")
+    followups = study.followups("comment_path", *traits, comments=described)
     judged = outcomes.with_confirmation(followups.counts(), followups, study.refactorings)
     analysed = detections.run_results(study.table("detector_runs")).selectExpr(
         "pr_id", "true AS is_analysed"
@@ -104,6 +103,28 @@ def learned_application_forecast(
     return with_probability(rows, training, n_features=2**14, penalty=1.0).drop("terms")
 
 
+def detector_priority_queue(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The PRs still to analyse, ordered by how many confirmed refactorings each should yield."""
+    expected = (
+        learned_application_forecast(spark, data_dir, scope)
+        .groupBy("pr_id")
+        .agg(
+            F.count("*").alias("n_suggestions"),
+            # Decimals add up to the same total in any order, which keeps the ranking repeatable.
+            F.sum(F.col("score").cast("decimal(7, 6)")).cast("double").alias("expected_confirmed"),
+        )
+    )
+    queue = (
+        pending_detector_work(spark, data_dir, scope)
+        .select("pr_id", "full_name", "number")
+        .join(expected, "pr_id", "left")
+        .fillna(0, ["n_suggestions", "expected_confirmed"])
+    )
+    return with_position(queue, [F.desc("expected_confirmed"), "pr_id"])
+
+
 def uncategorized_comment_topics(
     spark: SparkSession,
     data_dir: str,

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.keywords import matching_terms
 from reviewlens.functions.labels import join_labels
 from reviewlens.functions.numbers import percent
 from reviewlens.operators import outcomes
+from reviewlens.operators.prevalence import with_author_kind
+from reviewlens.operators.tagging import classified, with_labels
 from reviewlens.plans.study import Study
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
@@ -25,14 +26,26 @@ def suggestion_outcomes(
     not applied or, if the PR was never merged, abandoned.
     """
     output_dir = output_dir or new_folder(spark, "outcomes")
-    classified = materialize(_classified(Study(spark, data_dir, scope)))
-    outputs = {"suggestion_outcomes": classified, "outcome_rates": outcomes.rates(classified)}
+    judged = materialize(_judged(Study(spark, data_dir, scope)))
+    outputs = {"suggestion_outcomes": judged, "outcome_rates": outcomes.rates(judged)}
     return publish(outputs, f"{output_dir}/outcomes").read("suggestion_outcomes")
 
 
 def outcome_rates(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """How often suggestions are applied: overall, per agent and per language."""
-    return outcomes.rates(_classified(Study(spark, data_dir, scope)))
+    return outcomes.rates(_judged(Study(spark, data_dir, scope)))
+
+
+def outcome_rates_by_request(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Which requests get applied: outcomes per category, and for humans against bots."""
+    study = Study(spark, data_dir, scope)
+    dimensions = ("category", "declared_type")
+    described = with_author_kind(classified(study.untagged_comments, scope.labels))
+    followups = study.followups("comment_path", "merged", *dimensions, comments=described)
+    judged = outcomes.classify(followups, study.refactorings, study.table("pr_commit_details"))
+    return outcomes.rates(judged, dimensions)
 
 
 def followup_detection_matches(
@@ -51,8 +64,8 @@ def semantic_match(
 ) -> DataFrame:
     """For confirmed suggestions, whether the detected refactoring is of the kind asked for."""
     study = Study(spark, data_dir, scope)
-    labelled = study.suggestions(matching_terms("body", expected_types).alias("labels"))
-    followups = study.followups("comment_path", "labels", suggested=labelled)
+    labelled = with_labels(study.flagged_comments, list(expected_types))
+    followups = study.followups("comment_path", "labels", comments=labelled)
     return outcomes.compare_types(followups, study.refactorings, expected_types).select(
         "comment_id",
         "pr_id",
@@ -62,6 +75,31 @@ def semantic_match(
     )
 
 
+def label_detected_types(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The refactoring types detected after each label: evidence for extending the expected types.
+
+    ``pct`` is the share of the label's confirmed suggestions that the type followed.
+    """
+    study = Study(spark, data_dir, scope)
+    labelled = with_labels(study.flagged_comments, scope.labels)
+    followups = study.followups("comment_path", "labels", comments=labelled)
+    # Every suggestion also counts under a null type, which gives each label's total.
+    counts = (
+        outcomes.compare_types(followups, study.refactorings, {})
+        .selectExpr("explode(labels) AS label", "array_append(detected_types, NULL) AS types")
+        .selectExpr("label", "explode(types) AS type")
+        .groupBy("label", "type")
+        .agg(F.count("*").alias("n_suggestions"))
+    )
+    return (
+        counts.withColumn("n_confirmed", F.max("n_suggestions").over(Window.partitionBy("label")))
+        .dropna(subset="type")
+        .withColumn("pct", percent("n_suggestions", "n_confirmed"))
+    )
+
+
 def prompted_refactoring_share(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
@@ -112,9 +150,9 @@ def study_funnel(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOP
     )
 
 
-def _classified(study: Study) -> DataFrame:
+def _judged(study: Study) -> DataFrame:
     followups = study.followups("agent", "language", "comment_path", "merged")
-    classified = outcomes.classify(followups, study.refactorings, study.table("pr_commit_details"))
-    return classified.select(
+    judged = outcomes.classify(followups, study.refactorings, study.table("pr_commit_details"))
+    return judged.select(
         "comment_id", "pr_id", "agent", "language", "comment_path", "n_followups", "classification"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.linking import REVIEW_KEY
-from reviewlens.operators.profiling import audit_link, column_widths, profile_tables
+from reviewlens.operators.profiling import audit_link, column_widths, preview, profile_tables
 from reviewlens.operators.ranking import most_frequent, with_position
 from reviewlens.plans.study import Study
 from reviewlens.sources.schemas import TABLES
@@ -30,6 +30,17 @@ def source_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_tables({name: read_stored(spark, data_dir, name) for name in SOURCE_TABLES})
 
 
+def source_table_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The first few rows of each source table by its key, as JSON, to see what values look like."""
+    previews = (
+        preview(read_table(spark, data_dir, name), TABLES[name].identity, n).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in SOURCE_TABLES
+    )
+    return reduce(DataFrame.union, previews)
+
+
 def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display width that each column of the tagged comments needs in a sheet."""
     return column_widths(read_stored(spark, data_dir, "tagged_comments"))

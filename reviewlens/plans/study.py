@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.keywords import matches_any
 from reviewlens.operators import detections, linking
 from reviewlens.operators.followups import FollowUps, timed
 from reviewlens.operators.linking import REVIEW_KEY
@@ -103,31 +102,21 @@ class Study:
         per_review = tally(self.comments if comments is None else comments, REVIEW_KEY)
         return roll_up(per_review.join(self.reviews, REVIEW_KEY), "pr_id")
 
-    def suggestions(self, *columns: Column | str) -> DataFrame:
-        """The distinct flagged comments on a file of a supported PR, whose review has a time.
+    def followups(self, *columns: str, comments: DataFrame | None = None) -> FollowUps:
+        """The suggestions, with these further columns, set against the timeline.
 
-        ``columns`` are further columns of the comment to keep.
+        A suggestion is a distinct flagged comment on a file, its ``comment_path``, of a supported
+        PR, in a review that has a time. Pass flagged ``comments`` to bring columns of your own.
         """
-        return suggestions(
-            self.untagged_comments, timed(self.reviews_of(self.supported_prs)), self.scope, *columns
-        )
-
-    def followups(self, *columns: str, suggested: DataFrame | None = None) -> FollowUps:
-        """The suggestions, with these further columns, set against the timeline."""
-        rows = self.suggestions() if suggested is None else suggested
-        kept = rows.select("comment_id", "pr_id", "submitted_at", *columns)
+        comments = self.flagged_comments if comments is None else comments
+        on_files = comments.dropna(subset="path").withColumnRenamed("path", "comment_path")
+        own = [name for name in columns if name in on_files.columns]
+        distinct = on_files.select("comment_id", REVIEW_KEY, *own).distinct()
+        suggestions = timed(self.on(self.supported_prs, distinct))
+        kept = suggestions.select("comment_id", "pr_id", "submitted_at", *columns)
         return FollowUps(kept, self.table("pr_timeline"))
 
     @cached_property
     def refactorings(self) -> DataFrame:
         """Every refactoring in the detector's readable output."""
         return detections.refactorings(self.table("detector_runs"))
-
-
-def suggestions(
-    comments: DataFrame, timed_reviews: DataFrame, scope: Scope, *columns: Column | str
-) -> DataFrame:
-    """The distinct flagged comments on a file, as ``comment_path``, that these reviews hold."""
-    on_a_file = comments.where(F.isnotnull("path") & matches_any("body", scope.labels))
-    kept = on_a_file.select("comment_id", REVIEW_KEY, F.col("path").alias("comment_path"), *columns)
-    return kept.distinct().join(timed_reviews, REVIEW_KEY)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.keywords import matches_any
 from reviewlens.functions.numbers import ratio_or_zero, total
+from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.ranking import stratified_sample
-from reviewlens.operators.tagging import with_labels
+from reviewlens.operators.tagging import with_flag, with_labels
 from reviewlens.operators.validation import cohen_kappa, confusion_matrix, judged_comments
 from reviewlens.plans.study import Study
 from reviewlens.sources.bundles import publish
@@ -46,6 +47,30 @@ def keyword_validation(
     return confusion_matrix(judged.withColumn("predicted", matches_any("body", scope.labels)))
 
 
+def pr_keyword_validation(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The same scores for whole PRs, the unit by which the cohort is selected.
+
+    Among a PR's judged comments, one that is flagged predicts a request, and one with a positive
+    consensus is an actual request.
+    """
+    study = Study(spark, data_dir, scope)
+    judged = judged_comments(study.untagged_comments, study.table("comment_annotations"), REVIEW_KEY)
+    actual = F.max("n_yes") > 0
+    prs = (
+        with_flag(judged, scope.labels)
+        .join(study.reviews, REVIEW_KEY)
+        .groupBy("pr_id")
+        .agg(
+            F.bool_or("is_refactoring").alias("predicted"),
+            actual.cast("int").alias("n_yes"),
+            (~actual).cast("int").alias("n_no"),
+        )
+    )
+    return confusion_matrix(prs)
+
+
 def label_precision(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each label scored against the human consensus, to find those that over-match."""
     label_sets = materialize(
@@ -80,7 +105,5 @@ def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_comments(
-        read_table(spark, data_dir, "pr_review_comments"),
-        read_table(spark, data_dir, "comment_annotations"),
-    )
+    study = Study(spark, data_dir)
+    return judged_comments(study.untagged_comments, study.table("comment_annotations"))

@@ -3,11 +3,16 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType, TimestampType
+
+from reviewlens.functions.text import named
 
 Candidates = Mapping[str, Sequence[str]]
 
+_ROW_INDEX_BITS = 36
+
 
 class MissingColumnError(ValueError):
     """A delivery has none of the names under which a required column is known."""
@@ -38,6 +43,31 @@ def conform_columns(
     return rows.withColumnsRenamed(renames) if renames else rows
 
 
+def conform_types(rows: DataFrame, declared: StructType) -> DataFrame:
+    """Give columns their declared types, such as ids that were exported as floating point.
+
+    A timestamp where time text is declared is written out as text. Times without a zone are UTC.
+    """
+    stored = {field.name: field.dataType for field in rows.schema}
+    converted = {
+        field.name: _convert(F.col(field.name), stored[field.name], field.dataType)
+        for field in declared
+        if stored.get(field.name, field.dataType) != field.dataType
+    }
+    return rows.withColumns(converted) if converted else rows
+
+
+def with_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet scan, with gaps, by file name and then by place in the file."""
+    paths = rows.select(F.col("_metadata.file_path").alias("_file")).distinct()
+    # One row per file, which is no more than Spark already holds to plan the scan.
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_file"))
+    starts = paths.withColumn("_start", F.shiftleft(rank.cast("long"), _ROW_INDEX_BITS))
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), "_metadata.row_index")
+    number = F.col("_start") + F.col("row_index")
+    return placed.join(starts, "_file").select(number.alias(name), *map(named, rows.columns))
+
+
 def unify_deliveries(
     deliveries: Sequence[DataFrame], column: str, candidates: Sequence[str]
 ) -> DataFrame:
@@ -54,5 +84,13 @@ def unify_deliveries(
     return reduce(DataFrame.unionByName, map(conformed, deliveries))
 
 
+def _convert(value: Column, stored: DataType, declared: DataType) -> Column:
+    if isinstance(stored, TimestampNTZType):
+        value = F.concat(value.cast("string"), F.lit("Z")).cast(TimestampType())
+    if isinstance(stored, TimestampType | TimestampNTZType) and isinstance(declared, StringType):
+        return F.date_format(value, "yyyy-MM-dd'T'HH:mm:ssXXX")
+    return value.cast(declared)
+
+
 def _present(rows: DataFrame, candidates: Sequence[str]) -> list[str]:
     return [name for name in candidates if name in rows.columns]

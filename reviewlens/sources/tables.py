@@ -1,7 +1,7 @@
 """The source tables: a folder that holds one ``<name>.parquet`` file or folder per table."""
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlens.sources import files
-from reviewlens.sources.conform import conform_columns
+from reviewlens.sources.conform import conform_columns, conform_types, with_file_order
 from reviewlens.sources.schemas import EMPTY_IF_ABSENT, TABLES
 from reviewlens.sources.versions import VersionedFolder
 
@@ -61,15 +61,24 @@ def read_cached(spark: SparkSession, cache_dir: str, source: Callable[[], DataFr
 def read_table(
     spark: SparkSession, data_dir: str, name: str, cache_dir: str | None = None
 ) -> DataFrame:
-    """A source table with canonical column names, read through ``cache_dir`` if one is given."""
-    if cache_dir is None:
-        rows = read_stored(spark, data_dir, name)
-    else:
-        rows, _ = read_cached(
-            spark, f"{cache_dir}/{name}", lambda: read_stored(spark, data_dir, name)
-        )
+    """A source table with canonical column names and types, through ``cache_dir`` if given.
+
+    A timeline delivered without ``seq`` is taken to be in the order of its files.
+    """
+    if cache_dir is not None:
+        source = partial(read_table, spark, data_dir, name)
+        return read_cached(spark, f"{cache_dir}/{name}", source).rows
     spec = TABLES[name]
-    return conform_columns(rows, spec.required, spec.optional, f"the table {name}")
+    rows = read_stored(spark, data_dir, name)
+    if spec.identity == ("seq",) and "seq" not in rows.columns:
+        rows = with_file_order(rows, "seq")
+    renamed = conform_columns(rows, spec.required, spec.optional, f"the table {name}")
+    return conform_types(renamed, _declared_schema(name))
+
+
+@cache
+def _declared_schema(name: str) -> StructType:
+    return StructType.fromDDL(TABLES[name].ddl)
 
 
 @lru_cache(maxsize=256)
