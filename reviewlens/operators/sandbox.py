@@ -78,7 +78,9 @@ class Sandbox:
     def _attempt(self, repository: str, target: int | str) -> tuple[str, str]:
         try:
             document = self._detector(repository, target)
-            return "detected", document if isinstance(document, str) else json.dumps(document)
+            text = document if isinstance(document, str) else json.dumps(document)
+            # Text that is not valid Unicode must fail here, not when the whole wave is saved.
+            return "detected", text.encode().decode()
         except (TimeoutError, subprocess.TimeoutExpired) as problem:
             return "timeout", repr(problem)
         except Exception as problem:

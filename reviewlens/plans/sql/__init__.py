@@ -9,6 +9,7 @@ from importlib.resources import files
 
 from reviewlens.vocabulary import CATEGORY_RULES, LABELS, LEXICON
 
+_PLANS = "reviewlens.plans"
 _POPULATIONS = "populations"
 _SPACE = r"[\pZ\t-\r\x1c-\x1f\x85]"
 _TIME_TEXT = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:[0-5]\d)"
@@ -49,9 +50,9 @@ def statement_names() -> list[str]:
     return sorted({name.removesuffix(".sql") for name in names} - {_POPULATIONS})
 
 
-def statement(name: str) -> str:
-    """The complete statement for a query."""
-    return over_populations(_read(name))
+def statement(name: str, package: str = _PLANS) -> str:
+    """The complete statement of this name from the ``sql`` folder of a package."""
+    return over_populations(_read(name, package))
 
 
 def over_populations(select: str) -> str:
@@ -65,5 +66,5 @@ def over_populations(select: str) -> str:
     return re.sub(call, lambda match: _SHORTHANDS[match[1]].replace("@", match[2]), whole)
 
 
-def _read(name: str) -> str:
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def _read(name: str, package: str = _PLANS) -> str:
+    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
