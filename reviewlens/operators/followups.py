@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.times import instant, seconds_between
 from reviewlens.operators.running import Measures, NearestKnown, RunningSum, running
-from reviewlens.operators.skew import HotKeys, spread_join, tile
+from reviewlens.operators.skew import HotKeys, KeyFilter, spread_join, tile
 from reviewlens.operators.timeline import IS_COMMIT, with_event_times
 from reviewlens.sources.scratch import materialize
 
 
 def timed(comments: DataFrame) -> DataFrame:
     """The comments whose review has a readable ``submitted_at``, with that time as an instant."""
-    return comments.withColumn("submitted_at", instant("submitted_at")).dropna(subset="submitted_at")
+    parsed = comments.withColumn("submitted_at", instant("submitted_at"))
+    return parsed.dropna(subset="submitted_at")
 
 
 class FollowUps:
@@ -30,18 +31,18 @@ class FollowUps:
     def __init__(self, comments: DataFrame, timeline: DataFrame):
         self.comments = materialize(comments)
         commented = self.comments.select("pr_id")
-        self._hot = HotKeys.find(timeline.select("pr_id").union(commented).dropna(), ["pr_id"])
-        self._events = timeline.join(commented.distinct(), "pr_id", "left_semi")
+        self.commented_prs = KeyFilter(commented)
+        self._hot = HotKeys.find(timeline.select("pr_id").dropna().union(commented), ["pr_id"])
+        self._commit_events = (
+            with_event_times(self.commented_prs.restrict(timeline), self._hot)
+            .where(f"{IS_COMMIT} AND filled_at IS NOT NULL")
+            .withColumnRenamed("filled_at", "committed_at")
+        )
 
     @cached_property
     def commits(self) -> DataFrame:
-        """The commit events of the commented PRs that have a time, ``committed_at``, once filled."""
-        dated = with_event_times(self._events, self._hot).where(IS_COMMIT).dropna(subset="filled_at")
-        return materialize(
-            dated.selectExpr(
-                "pr_id", "seq", "commit_id", "filled_at AS committed_at", "backfilled_at"
-            )
-        )
+        """The commented PRs' commit events that have a time, ``committed_at``, once filled."""
+        return materialize(self._commit_events.select("pr_id", "seq", "commit_id", "committed_at"))
 
     def commit_times(self) -> DataFrame:
         """Each PR's distinct commits, by ``sha``, at the latest time they were logged.
@@ -51,7 +52,7 @@ class FollowUps:
         return (
             self.commits.dropna(subset="commit_id")
             .groupBy("pr_id", F.col("commit_id").alias("sha"))
-            .agg(*(F.max(time).alias(time) for time in ("committed_at", "backfilled_at")))
+            .agg(F.max("committed_at").alias("committed_at"))
         )
 
     def pairs(self) -> DataFrame:
@@ -61,7 +62,7 @@ class FollowUps:
         return later.select(*self.comments.columns, "seq", "commit_id", "committed_at")
 
     def sha_lists(self) -> DataFrame:
-        """The comments that a commit event follows, with ``followup_shas``, distinct and in log order.
+        """The comments that a commit event follows, with distinct ``followup_shas`` in log order.
 
         A list is built once per review time, from bounded blocks of the PR's commits.
         """
@@ -102,7 +103,7 @@ class FollowUps:
     def first(self) -> DataFrame:
         """Every comment with its earliest later commit and ``delay_seconds``, or with nulls."""
         marks = self.commits.dropna(subset="commit_id").selectExpr(
-            "pr_id", "committed_at AS _at", "seq AS _id", "struct(commit_id, committed_at) AS _commit"
+            "pr_id", "committed_at AS _at", "seq AS _id", "(commit_id, committed_at) AS _commit"
         )
         found = self._look_ahead(marks, {"next": NearestKnown("_commit", reverse=True)})
         return found.select(*self.comments.columns, "next.*").withColumn(
@@ -115,20 +116,22 @@ class FollowUps:
         ``n_forward`` uses the usual fill, ``n_backward`` only later neighbours, and ``n_common``
         counts the commits that follow under both.
         """
-        commits = (
-            self.commits.dropna(subset="commit_id")
+        commits = materialize(
+            self._commit_events.dropna(subset="commit_id")
             .groupBy("pr_id", "commit_id")
             .agg(
                 F.min("seq").alias("_id"),
                 F.max("committed_at").alias("forward"),
                 F.max("backfilled_at").alias("backward"),
             )
-            .withColumn("common", F.when(F.isnotnull("backward"), F.least("forward", "backward")))
+            .drop("commit_id")
         )
         rules = ("forward", "backward", "common")
-        times = F.explode(F.array_distinct(F.array_compact(F.array(*rules))))
-        marks = commits.withColumn("_at", times).selectExpr(
-            "pr_id", "_at", "_id", *(f"int({rule} = _at) AS _{rule}" for rule in rules)
+        under_both = F.when(F.isnotnull("backward"), F.least("forward", "backward"))
+        marks = (
+            commits.withColumn("common", under_both)
+            .withColumn("_at", F.explode(F.array_distinct(F.array_compact(F.array(*rules)))))
+            .selectExpr("pr_id", "_at", "_id", *(f"int({r} = _at) AS _{r}" for r in rules))
         )
         sums = {f"n_{rule}": RunningSum(f"_{rule}", reverse=True) for rule in rules}
         return self._look_ahead(marks, sums).fillna(0, list(sums))

@@ -3,6 +3,9 @@
 A suggestion is answered by a commit that is later than it, so it is enough to know the latest
 time at which each file was refactored or changed. Suggestions are never paired with commits,
 except by ``matches``, whose output is that list of evidence.
+
+Suggestions come as ``FollowUps`` whose comments have a ``comment_path``, and detector output as
+rows of ``detector_runs``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.numbers import percent
 from reviewlens.operators.crosstabs import zero_filled_counts
+from reviewlens.operators.detections import refactorings
 from reviewlens.operators.followups import FollowUps
 from reviewlens.operators.skew import spread_join, tile
 from reviewlens.sources.scratch import materialize
@@ -26,17 +30,15 @@ from reviewlens.vocabulary import (
 _FILE = ["pr_id", "comment_path"]
 
 
-def with_confirmation(
-    suggestions: DataFrame, followups: FollowUps, refactorings: DataFrame
-) -> DataFrame:
+def with_confirmation(suggestions: DataFrame, followups: FollowUps, runs: DataFrame) -> DataFrame:
     """Add ``is_confirmed``: whether a later commit holds a refactoring of the commented file."""
-    return _with_later(suggestions, _refactored_files(followups, refactorings), "is_confirmed")
+    return _with_later(suggestions, _refactored_files(followups, runs), "is_confirmed")
 
 
-def classify(followups: FollowUps, refactorings: DataFrame, changed_files: DataFrame) -> DataFrame:
+def classify(followups: FollowUps, runs: DataFrame, changed_files: DataFrame) -> DataFrame:
     """Every suggestion with ``n_followups`` and its ``classification``, one of four outcomes."""
-    changes = changed_files.select("pr_id", "sha", F.col("path").alias("comment_path"))
-    confirmed = with_confirmation(followups.counts(), followups, refactorings)
+    changes = followups.commented_prs.thin(changed_files).withColumnRenamed("path", "comment_path")
+    confirmed = with_confirmation(followups.counts(), followups, runs)
     judged = _with_later(confirmed, _dated(followups, changes), "is_changed")
     unanswered = F.when(F.col("merged"), NOT_APPLIED).otherwise(ABANDONED)
     classification = (
@@ -64,16 +66,16 @@ def rates(outcomes: DataFrame, dimensions: Sequence[str] = ("agent", "language")
     return cells.withColumn("pct", percent("n_comments", in_group))
 
 
-def matches(followups: FollowUps, refactorings: DataFrame) -> DataFrame:
+def matches(followups: FollowUps, runs: DataFrame) -> DataFrame:
     """One row per suggestion and distinct refactoring of its file in a later commit."""
-    evidence = materialize(_refactored_files(followups, refactorings).distinct())
+    evidence = materialize(_refactored_files(followups, runs).distinct())
     suggestions, evidence, keys = tile(followups.comments, evidence, _FILE)
     later = suggestions.join(evidence, keys).where("committed_at > submitted_at")
     return later.select(*followups.comments.columns, "sha", "type", "description")
 
 
 def compare_types(
-    followups: FollowUps, refactorings: DataFrame, expected: Mapping[str, Sequence[str]]
+    followups: FollowUps, runs: DataFrame, expected: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """The confirmed suggestions, with ``detected_types`` and ``is_semantic_match``.
 
@@ -81,7 +83,7 @@ def compare_types(
     """
     # One entry per refactoring type, of which a detector knows a fixed catalogue.
     types = (
-        _refactored_files(followups, refactorings)
+        _refactored_files(followups, runs)
         .groupBy(*_FILE, "type")
         .agg(F.max("committed_at").alias("last_at"))
         .groupBy(*_FILE)
@@ -103,9 +105,9 @@ def compare_types(
     )
 
 
-def findings(followups: FollowUps, refactorings: DataFrame) -> DataFrame:
+def findings(followups: FollowUps, runs: DataFrame) -> DataFrame:
     """The distinct (PR, commit, type) findings, with ``is_prompted``: a suggestion preceded it."""
-    named = refactorings.where("sha != '' AND type != ''")
+    named = refactorings(runs).where("sha != '' AND type != ''")
     asked = followups.comments.groupBy(*_FILE).agg(F.min("submitted_at").alias("asked_at"))
     dated = _dated(followups, _by_file(named), "left")
     prompted = F.coalesce(F.col("committed_at") > F.col("asked_at"), F.lit(False))
@@ -116,18 +118,17 @@ def findings(followups: FollowUps, refactorings: DataFrame) -> DataFrame:
     )
 
 
-def _by_file(refactorings: DataFrame) -> DataFrame:
+def _by_file(detected: DataFrame) -> DataFrame:
     path = F.explode_outer(F.array_union("left_files", "right_files"))
-    return refactorings.select("pr_id", "sha", "type", "description", path.alias("comment_path"))
+    return detected.select("pr_id", "sha", "type", "description", path.alias("comment_path"))
 
 
 def _dated(followups: FollowUps, rows: DataFrame, how: str = "inner") -> DataFrame:
-    times = followups.commit_times().select("pr_id", "sha", "committed_at")
-    return spread_join(rows, times, ["pr_id", "sha"], how)
+    return spread_join(rows, followups.commit_times(), ["pr_id", "sha"], how)
 
 
-def _refactored_files(followups: FollowUps, refactorings: DataFrame) -> DataFrame:
-    return _dated(followups, _by_file(refactorings))
+def _refactored_files(followups: FollowUps, runs: DataFrame) -> DataFrame:
+    return _dated(followups, _by_file(refactorings(followups.commented_prs.thin(runs))))
 
 
 def _with_later(suggestions: DataFrame, dated_files: DataFrame, name: str) -> DataFrame:

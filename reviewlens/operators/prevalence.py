@@ -43,12 +43,8 @@ def prevalence(tallies: DataFrame, *dimensions: str) -> DataFrame:
 
 def category_ranking(tallies: DataFrame) -> DataFrame:
     """Flagged comments per ``category``, with its position from the most frequent."""
-    counts = (
-        tallies.where("category IS NOT NULL")
-        .groupBy("category")
-        .agg(F.sum("n_flagged").alias("n_comments"))
-    )
-    return top(counts, [F.desc("n_comments"), "category"], len(CATEGORIES))
+    counts = tallies.groupBy("category").agg(F.sum("n_flagged").alias("n_comments"))
+    return top(counts.where("n_comments > 0"), [F.desc("n_comments"), "category"], len(CATEGORIES))
 
 
 def category_mix(tallies: DataFrame) -> DataFrame:

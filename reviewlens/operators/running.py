@@ -1,11 +1,12 @@
 """Running values along each key's ordered rows, without sorting a hot key in one task.
 
-Ordinary keys take one plain window. Hot keys are range-partitioned into slices; each slice
-is windowed alone and then corrected by a carry that sums up the slices before it.
+Ordinary keys take one plain window. Hot keys are range-partitioned into slices; each slice is
+windowed alone and then corrected by a carry that sums up the other slices.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,21 @@ from reviewlens.sources.scratch import materialize
 MAX_SLICES = 65_536
 
 
+class Measure(Protocol):
+    """A window function that can also be computed slice by slice."""
+
+    column: str
+
+    def over(self, value: str, keys: Sequence[str], order: Sequence[str], end: int) -> Column:
+        """The window function of ``value``; an ``end`` of -1 leaves out the row itself."""
+
+    def summarize(self, position: Column) -> Column:
+        """Aggregate: the one value that stands for a whole slice."""
+
+    def add_carry(self, local: Column, carry: Column) -> Column:
+        """The final value, from that within the slice and that over the other slices."""
+
+
 @dataclass(frozen=True)
 class RunningSum:
     """The sum of a column up to each row, or from each row on if ``reverse``."""
@@ -24,8 +40,8 @@ class RunningSum:
     column: str
     reverse: bool = False
 
-    def accumulate(self, value: str) -> Column:
-        return F.sum(value)
+    def over(self, value: str, keys: Sequence[str], order: Sequence[str], end: int) -> Column:
+        return F.sum(value).over(_frame(keys, order, self.reverse, end))
 
     def summarize(self, position: Column) -> Column:
         return F.sum(self.column)
@@ -41,8 +57,8 @@ class NearestKnown:
     column: str
     reverse: bool = False
 
-    def accumulate(self, value: str) -> Column:
-        return F.last(value, ignorenulls=True)
+    def over(self, value: str, keys: Sequence[str], order: Sequence[str], end: int) -> Column:
+        return F.last(value, ignorenulls=True).over(_frame(keys, order, self.reverse, end))
 
     def summarize(self, position: Column) -> Column:
         outermost = F.min_by if self.reverse else F.max_by
@@ -52,7 +68,24 @@ class NearestKnown:
         return F.coalesce(local, carry)
 
 
-Measures = Mapping[str, RunningSum | NearestKnown]
+@dataclass(frozen=True)
+class FirstKnown:
+    """The key's first non-null value, on every row. It shares the sort of forward measures."""
+
+    column: str
+
+    def over(self, value: str, keys: Sequence[str], order: Sequence[str], end: int) -> Column:
+        whole_key = _frame(keys, order, False, Window.unboundedFollowing)
+        return F.first(value, ignorenulls=True).over(whole_key)
+
+    def summarize(self, position: Column) -> Column:
+        return F.min_by(self.column, F.when(F.isnotnull(self.column), position))
+
+    def add_carry(self, local: Column, carry: Column) -> Column:
+        return carry
+
+
+Measures = Mapping[str, Measure]
 
 
 def running(rows: DataFrame, hot: HotKeys, order: Sequence[str], measures: Measures) -> DataFrame:
@@ -63,12 +96,12 @@ def running(rows: DataFrame, hot: HotKeys, order: Sequence[str], measures: Measu
     if not hot:
         return _within(rows, hot.columns, order, measures)
     ordinary = _within(rows.where(~hot.condition), hot.columns, order, measures)
-    crowded = materialize(rows.where(hot.condition))
-    return ordinary.unionByName(_by_slices(crowded, hot, order, measures).select(ordinary.columns))
+    crowded = _by_slices(rows.where(hot.condition), hot.columns, order, measures)
+    return ordinary.union(crowded.select(ordinary.columns))
 
 
-def _frame(keys: Sequence[str], order: Sequence[str], reverse: bool, end: int = 0) -> WindowSpec:
-    # A frame that ends at the last row is quadratic in Spark, so the order is reversed instead.
+def _frame(keys: Sequence[str], order: Sequence[str], reverse: bool, end: int) -> WindowSpec:
+    # A frame from the current row to the last is quadratic in Spark, so the order is reversed.
     ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if reverse else F.asc, order))
     return ordered.rowsBetween(Window.unboundedPreceding, end)
 
@@ -77,43 +110,36 @@ def _within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
 ) -> DataFrame:
     return rows.withColumns(
-        {
-            name: measure.accumulate(measure.column).over(_frame(keys, order, measure.reverse))
-            for name, measure in measures.items()
-        }
+        {name: each.over(each.column, keys, order, end=0) for name, each in measures.items()}
     )
 
 
 def _by_slices(
-    rows: DataFrame, hot: HotKeys, order: Sequence[str], measures: Measures
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
 ) -> DataFrame:
     n_slices = min(MAX_SLICES, shuffle_partitions(rows))
+    ranged = rows.repartitionByRange(n_slices, *keys, *order)
     # The range boundaries are sampled, so the slices are fixed before they are read twice.
-    sliced = materialize(
-        rows.repartitionByRange(n_slices, *hot.columns, *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    )
-    keys = [*hot.columns, "_slice"]
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+    slice_keys = [*keys, "_slice"]
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = sliced.groupBy(*keys).agg(
-        *(measure.summarize(position).alias(name) for name, measure in measures.items())
+    summaries = sliced.groupBy(*slice_keys).agg(
+        *(each.summarize(position).alias(name) for name, each in measures.items())
     )
-    carried = (
-        measure.accumulate(name).over(_frame(hot.columns, ["_slice"], measure.reverse, end=-1))
-        for name, measure in measures.items()
-    )
-    carries = summaries.select(F.struct(*keys), *carried).toDF(
-        "_place", *(f"_carry_{name}" for name in measures)
-    )
-    local = _within(sliced.repartitionById(n_slices, "_slice"), keys, order, measures)
-    return (
-        local.withColumn("_place", F.struct(*keys))
-        .join(F.broadcast(carries), "_place")
-        .withColumns(
-            {
-                name: measure.add_carry(F.col(name), F.col(f"_carry_{name}"))
-                for name, measure in measures.items()
-            }
-        )
+    # Joining on a struct lets a null key find its carry.
+    place = F.struct(*slice_keys).alias("_place")
+    carries = summaries.select(
+        place,
+        *(
+            each.over(name, keys, ["_slice"], end=-1).alias(f"_carry_{name}")
+            for name, each in measures.items()
+        ),
     )
+
+    local = _within(sliced.repartitionById(n_slices, "_slice"), slice_keys, order, measures)
+    corrected = {
+        name: each.add_carry(F.col(name), F.col(f"_carry_{name}"))
+        for name, each in measures.items()
+    }
+    return local.select("*", place).join(F.broadcast(carries), "_place").withColumns(corrected)

@@ -1,8 +1,7 @@
 """Keeping one very frequent key from ending up in a single task.
 
 Aggregations combine on the map side and Spark splits skewed join partitions by itself. This
-module covers the rest: finding hot keys ahead of a window, and the two kinds of join that Spark
-leaves skewed.
+module covers the rest: finding hot keys ahead of a window, and the joins that Spark leaves skewed.
 """
 
 from collections.abc import Sequence
@@ -14,9 +13,23 @@ from pyspark.sql import functions as F
 
 from reviewlens.sources.scratch import materialize
 
-# Session settings: the rows from which a key counts as hot, and the rows per side of a tile.
-HOT_KEY_ROWS = ("spark.reviewlens.hotKeyRows", "200000")
-TILE_ROWS = ("spark.reviewlens.tileRows", "2000")
+
+class Setting(NamedTuple):
+    """A number that the Spark session may override."""
+
+    key: str
+    default: int
+
+    def value_for(self, rows: DataFrame) -> int:
+        """The number in the session of these rows."""
+        return int(rows.sparkSession.conf.get(self.key, str(self.default)))
+
+
+# The rows from which a key counts as hot, the rows per side of a tile, and the most keys that
+# a filter may broadcast.
+HOT_KEY_ROWS = Setting("spark.reviewlens.hotKeyRows", 200_000)
+TILE_ROWS = Setting("spark.reviewlens.tileRows", 2_000)
+BROADCAST_KEYS = Setting("spark.reviewlens.broadcastKeys", 1_000_000)
 
 # Only the heaviest keys are split. Any other key holds under 1/2048 of the rows and takes the
 # ordinary path, which gives the same result.
@@ -30,27 +43,27 @@ class HotKeys:
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
-    threshold: int
-    n_rows: int
 
     @classmethod
     def find(
         cls, rows: DataFrame, columns: Sequence[str], threshold: int | None = None
     ) -> "HotKeys":
-        """Estimate the hot keys from a sample; only the key columns are read."""
-        threshold = threshold or int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
+        """Estimate the hot keys from a sample of the key columns.
+
+        The estimate only decides how work is divided; it never changes a result.
+        """
+        threshold = threshold or HOT_KEY_ROWS.value_for(rows)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         heaviest = (
             rows.select(*columns)
             .sample(fraction, seed=0)
             .groupBy(F.xxhash64(*columns).alias("hash"))
-            .agg((F.count("*") / fraction).alias("n_rows"))
-            .where(F.col("n_rows") > threshold)
-            .orderBy(F.desc("n_rows"))
+            .count()
+            .where(F.col("count") > threshold * fraction)
+            .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        hashes = tuple(key.hash for key in heaviest)
-        return cls(tuple(columns), hashes, threshold, int(sum(key.n_rows for key in heaviest)))
+        return cls(tuple(columns), tuple(key.hash for key in heaviest))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -67,6 +80,26 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+class KeyFilter:
+    """Restricts large tables to a set of keys, which should be cheap to read twice.
+
+    The keys are counted. Few enough are broadcast, so that other rows go before any shuffle.
+    More are stored distinct, which gives a join whose skewed partitions Spark can split.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._is_small = keys.count() <= BROADCAST_KEYS.value_for(keys)
+        self._keys = F.broadcast(keys) if self._is_small else materialize(keys.distinct())
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return rows.join(self._keys, self._keys.columns, "left_semi").select(rows.columns)
+
+    def thin(self, rows: DataFrame) -> DataFrame:
+        """At least the rows that have one of the keys; others go only if that needs no shuffle."""
+        return self.restrict(rows) if self._is_small else rows
+
+
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join skewed rows to a lookup that was just aggregated by the same keys.
 
@@ -95,8 +128,8 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Tiles:
     key's left rows are dealt to the rows of a grid and its right rows to the columns, so that each
     two rows meet in exactly one cell. Both inputs are read twice and should be cheap to read.
     """
-    size = int(left.sparkSession.conf.get(*TILE_ROWS))
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    size = TILE_ROWS.value_for(left)
+    sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
     hot = HotKeys.find(sides, keys, size)
     if not hot:
         return Tiles(left, right, list(keys))
@@ -110,13 +143,16 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Tiles:
         .agg(strips(F.col("_left")).alias("_rows"), strips(~F.col("_left")).alias("_columns"))
     )
     cell = [*keys, "_row", "_column"]
-    partitions = shuffle_partitions(left)
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = side.join(F.broadcast(grids), list(keys), "left").fillna(1, ["_rows", "_columns"])
-        # Dealing depends on row order, so it is fixed before any task can be retried.
-        dealt = materialize(sized.withColumn(own, F.monotonically_increasing_id() % F.col(f"{own}s")))
-        copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        return dealt.withColumn(other, copies).drop("_rows", "_columns").repartition(partitions, *cell)
+        # Dealing depends on row order, so it is fixed before any later task can be retried.
+        strip = F.monotonically_increasing_id() % F.col(f"{own}s")
+        return (
+            materialize(sized.withColumn(own, strip))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop("_rows", "_columns")
+            .repartition(shuffle_partitions(side), *cell)
+        )
 
     return Tiles(deal(left, "_row", "_column"), deal(right, "_column", "_row"), cell)

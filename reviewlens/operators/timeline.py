@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.numbers import percent, total
 from reviewlens.functions.times import instant
-from reviewlens.operators.running import NearestKnown, running
+from reviewlens.operators.running import FirstKnown, NearestKnown, running
 from reviewlens.operators.skew import HotKeys
 
 EVENT_COLUMNS = ("seq", "pr_id", "event", "commit_id")
@@ -20,19 +20,18 @@ def with_event_times(timeline: DataFrame, hot: HotKeys | None = None) -> DataFra
     falls back only on the nearest later one. An event without a PR has neither.
     """
     hot = HotKeys.find(timeline, ["pr_id"]) if hot is None else hot
-    neighbours = running(
-        timeline.select(*EVENT_COLUMNS, instant("created_at").alias("parsed_at")),
-        hot,
-        ["seq"],
-        {"_earlier": NearestKnown("parsed_at"), "_later": NearestKnown("parsed_at", reverse=True)},
+    events = timeline.select(*EVENT_COLUMNS, instant("created_at").alias("parsed_at"))
+    neighbours = {
+        "earlier": NearestKnown("parsed_at"),
+        "first": FirstKnown("parsed_at"),
+        "later": NearestKnown("parsed_at", reverse=True),
+    }
+    # With no dated event before it, the nearest one after it is the PR's first.
+    return running(events, hot, ["seq"], neighbours).selectExpr(
+        *events.columns,
+        "if(pr_id IS NULL, NULL, coalesce(earlier, first)) AS filled_at",
+        "if(pr_id IS NULL, NULL, later) AS backfilled_at",
     )
-    in_pr = F.isnotnull("pr_id")
-    return neighbours.withColumns(
-        {
-            "filled_at": F.when(in_pr, F.coalesce("_earlier", "_later")),
-            "backfilled_at": F.when(in_pr, F.col("_later")),
-        }
-    ).drop("_earlier", "_later")
 
 
 def commit_coverage(timeline: DataFrame) -> DataFrame:

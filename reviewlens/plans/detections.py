@@ -34,7 +34,7 @@ def checkpoint_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per detected refactoring, with the files on either side of it."""
-    return Study(spark, data_dir).refactorings.withColumns(
+    return detections.refactorings(read_table(spark, data_dir, "detector_runs")).withColumns(
         {
             "left_files": F.array_join("left_files", ";"),
             "right_files": F.array_join("right_files", ";"),
@@ -133,7 +133,7 @@ def detect_commits(
     keys = ["full_name", "sha"]
     requested = study.table("pr_commits").join(study.supported_prs, "pr_id").select(keys).distinct()
     saved = (
-        detections.readable(study.table("detector_runs").dropna(subset="sha"))
+        detections.readable(study.runs.dropna(subset="sha"))
         .join(study.prs.join(study.repositories, "repo_id"), "pr_id")
         .withColumn("status", F.lit("saved"))
     )
@@ -165,13 +165,13 @@ def _complete(
 def _saved_results(study: Study) -> tuple[DataFrame, DataFrame]:
     return (
         detections.checkpoint_results(study.table("detector_checkpoints")),
-        detections.run_results(study.table("detector_runs")),
+        detections.run_results(study.runs),
     )
 
 
 def _progress(study: Study) -> DataFrame:
     """The cohort, with whether each PR ``is_analysed`` and what is known of its failed runs."""
-    runs = detections.with_document(detections.whole_pr_runs(study.table("detector_runs")))
+    runs = detections.with_document(detections.whole_pr_runs(study.runs))
     checkpointed = detections.checkpoint_results(study.table("detector_checkpoints"))
     attempts = runs.selectExpr("pr_id", "if(document IS NULL, finished_at, NULL) AS failed_at").union(
         checkpointed.selectExpr("pr_id", "NULL")

@@ -81,8 +81,8 @@ def learned_application_forecast(
     described = with_author_kind(classified(study.untagged_comments, scope.labels))
     traits = ("agent", "language", "merged", "category", "declared_type")
     followups = study.followups("comment_path", *traits, comments=described)
-    judged = outcomes.with_confirmation(followups.counts(), followups, study.refactorings)
-    analysed = detections.run_results(study.table("detector_runs")).selectExpr(
+    judged = outcomes.with_confirmation(followups.counts(), followups, study.runs)
+    analysed = detections.run_results(followups.commented_prs.thin(study.runs)).selectExpr(
         "pr_id", "true AS is_analysed"
     )
     predictors = {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import join_labels
 from reviewlens.functions.numbers import percent
 from reviewlens.operators import outcomes
+from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.prevalence import with_author_kind
 from reviewlens.operators.tagging import classified, with_labels
 from reviewlens.plans.study import Study
@@ -44,7 +45,7 @@ def outcome_rates_by_request(
     dimensions = ("category", "declared_type")
     described = with_author_kind(classified(study.untagged_comments, scope.labels))
     followups = study.followups("comment_path", "merged", *dimensions, comments=described)
-    judged = outcomes.classify(followups, study.refactorings, study.table("pr_commit_details"))
+    judged = outcomes.classify(followups, study.runs, study.table("pr_commit_details"))
     return outcomes.rates(judged, dimensions)
 
 
@@ -53,7 +54,7 @@ def followup_detection_matches(
 ) -> DataFrame:
     """The evidence for applied suggestions: later refactorings that touch the commented file."""
     study = Study(spark, data_dir, scope)
-    return outcomes.matches(study.followups("comment_path"), study.refactorings).drop("submitted_at")
+    return outcomes.matches(study.followups("comment_path"), study.runs).drop("submitted_at")
 
 
 def semantic_match(
@@ -66,7 +67,7 @@ def semantic_match(
     study = Study(spark, data_dir, scope)
     labelled = with_labels(study.flagged_comments, list(expected_types))
     followups = study.followups("comment_path", "labels", comments=labelled)
-    return outcomes.compare_types(followups, study.refactorings, expected_types).select(
+    return outcomes.compare_types(followups, study.runs, expected_types).select(
         "comment_id",
         "pr_id",
         join_labels("labels").alias("mapped_labels"),
@@ -87,7 +88,7 @@ def label_detected_types(
     followups = study.followups("comment_path", "labels", comments=labelled)
     # Every suggestion also counts under a null type, which gives each label's total.
     counts = (
-        outcomes.compare_types(followups, study.refactorings, {})
+        outcomes.compare_types(followups, study.runs, {})
         .selectExpr("explode(labels) AS label", "array_append(detected_types, NULL) AS types")
         .selectExpr("label", "explode(types) AS type")
         .groupBy("label", "type")
@@ -107,7 +108,7 @@ def prompted_refactoring_share(
     study = Study(spark, data_dir, scope)
     prompted = F.count_if("is_prompted")
     return (
-        outcomes.findings(study.followups("comment_path"), study.refactorings)
+        outcomes.findings(study.followups("comment_path"), study.runs)
         .join(study.supported_prs, "pr_id")
         .groupBy("agent", "type")
         .agg(
@@ -121,9 +122,10 @@ def prompted_refactoring_share(
 def study_funnel(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per agent, how many PRs survive each stage from selection to a confirmed refactoring."""
     study = Study(spark, data_dir, scope)
-    followups = study.followups("comment_path")
+    comments = materialize(study.comments.select("comment_id", REVIEW_KEY, "path", "is_refactoring"))
+    followups = study.followups("comment_path", comments=comments.where("is_refactoring"))
     suggested = (
-        outcomes.with_confirmation(followups.comments, followups, study.refactorings)
+        outcomes.with_confirmation(followups.comments, followups, study.runs)
         .groupBy("pr_id")
         .agg(F.min("submitted_at").alias("asked_at"), F.bool_or("is_confirmed").alias("confirmed"))
     )
@@ -135,7 +137,7 @@ def study_funnel(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOP
     supported = F.col("language").isin(list(scope.languages))
     return (
         study.agent_prs.join(study.repositories, "repo_id", "left")
-        .join(study.pr_tallies(), "pr_id", "left")
+        .join(study.pr_tallies(comments), "pr_id", "left")
         .join(suggested, "pr_id", "left")
         .join(committed, "pr_id", "left")
         .groupBy("agent")
@@ -152,7 +154,7 @@ def study_funnel(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOP
 
 def _judged(study: Study) -> DataFrame:
     followups = study.followups("agent", "language", "comment_path", "merged")
-    judged = outcomes.classify(followups, study.refactorings, study.table("pr_commit_details"))
+    judged = outcomes.classify(followups, study.runs, study.table("pr_commit_details"))
     return judged.select(
         "comment_id", "pr_id", "agent", "language", "comment_path", "n_followups", "classification"
     )

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import detections, linking
+from reviewlens.operators import linking
 from reviewlens.operators.followups import FollowUps, timed
 from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.prevalence import roll_up, tally
@@ -117,6 +117,6 @@ class Study:
         return FollowUps(kept, self.table("pr_timeline"))
 
     @cached_property
-    def refactorings(self) -> DataFrame:
-        """Every refactoring in the detector's readable output."""
-        return detections.refactorings(self.table("detector_runs"))
+    def runs(self) -> DataFrame:
+        """The detector's saved output, one row per file."""
+        return self.table("detector_runs")

@@ -4,7 +4,7 @@ A write stores only its own rows, so its cost does not grow with the table. Writ
 repeating a number, as a stream does when it replays a batch after a stop, changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,13 +22,11 @@ class _StoredTable:
         self.folder = VersionedFolder(spark, path)
         self._schema = f"{schema}, _write long"
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only the rows that agree with some row of ``matching`` in its columns."""
-        return self._combined(self.folder.live(), matching).drop("_write")
-
-    def has_write(self, number: int) -> bool:
-        """Whether the write with this number is already part of the table."""
-        return number < self.folder.next_number()
+    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table. ``restrict`` may select some keys before their versions are compared."""
+        versions = self.folder.live()
+        rows = self._scan(versions)
+        return self._resolve(restrict(rows) if restrict else rows, len(versions)).drop("_write")
 
     def _write(self, rows: DataFrame, number: int | None) -> bool:
         due = self.folder.next_number()
@@ -47,14 +45,17 @@ class _StoredTable:
         if span > 1:
             first = number + 1 - span
             recent = [version for version in self.folder.live() if version.first >= first]
-            folded = self._combined(recent).hint("rebalance")
+            folded = self._resolve(self._scan(recent), len(recent)).hint("rebalance")
             self.folder.commit(folded.write.parquet, first, number)
 
-    def _combined(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, versions: list[Version]) -> DataFrame:
         if not versions:
             return empty_table(self.spark, self._schema)
-        rows = self.spark.read.schema(self._schema).parquet(*(v.path for v in versions))
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        return self.spark.read.schema(self._schema).parquet(*(each.path for each in versions))
+
+    def _resolve(self, rows: DataFrame, n_versions: int) -> DataFrame:
+        """The rows that count among those of several versions."""
+        return rows
 
 
 class AppendTable(_StoredTable):
@@ -67,7 +68,7 @@ class AppendTable(_StoredTable):
     def rows_of_write(self, number: int) -> DataFrame:
         """The rows that one write added."""
         holding = [v for v in self.folder.live() if v.first <= number <= v.last]
-        return self._combined(holding).where(F.col("_write") == number).drop("_write")
+        return self._scan(holding).where(F.col("_write") == number).drop("_write")
 
 
 class KeyedTable(_StoredTable):
@@ -89,9 +90,8 @@ class KeyedTable(_StoredTable):
         """Insert or replace rows, one per key. Returns false if this write has already been made."""
         return self._write(rows, number)
 
-    def _combined(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
-        rows = super()._combined(versions, matching)
-        if len(versions) < 2:
+    def _resolve(self, rows: DataFrame, n_versions: int) -> DataFrame:
+        if n_versions < 2:
             return rows
         # A key has at most one row per version, so no window partition can grow large.
         best_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self._order))

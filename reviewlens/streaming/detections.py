@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.operators.detections import whole_pr_runs, with_document
+from reviewlens.operators.skew import KeyFilter
 from reviewlens.sources.scratch import materialize
 from reviewlens.sources.stored import AppendTable, KeyedTable
 from reviewlens.streaming.job import StreamJob
@@ -56,7 +57,7 @@ class DetectorResults(StreamJob):
             "bigint(is_unreadable) AS n_unreadable",
             f"if(is_unreadable, NULL, {run}) AS run",
         )
-        stored = self._results.read(batch.select("pr_id").distinct()).selectExpr(
+        stored = self._results.read(KeyFilter(batch.select("pr_id")).restrict).selectExpr(
             "pr_id", "n_runs", "n_unreadable", f"{run} AS run"
         )
         merged = (

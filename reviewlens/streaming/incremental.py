@@ -7,6 +7,7 @@ from reviewlens.functions.keywords import matches_any
 from reviewlens.functions.text import strip
 from reviewlens.functions.times import instant
 from reviewlens.operators.linking import REVIEW_KEY
+from reviewlens.operators.skew import KeyFilter
 from reviewlens.sources.stored import AppendTable, KeyedTable
 from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
@@ -60,7 +61,7 @@ class PrCommentCounts:
         )
         sums = (F.sum(name).alias(name) for name in _COUNTS)
         updated = (
-            self._counts.read(added.select("pr_id").distinct())
+            self._counts.read(KeyFilter(added.select("pr_id")).restrict)
             .unionByName(added)
             .groupBy("pr_id")
             .agg(*sums, F.max("last_comment_at").alias("last_comment_at"))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.functions.times import instant
 from reviewlens.operators.followups import FollowUps, timed
 from reviewlens.operators.linking import REVIEW_KEY
+from reviewlens.operators.skew import KeyFilter
 from reviewlens.operators.tagging import flagged
 from reviewlens.operators.timeline import IS_COMMIT
 from reviewlens.plans.study import Study
@@ -89,7 +90,7 @@ class FollowUpCounts(StreamJob):
         reviews = materialize(
             timed(study.reviews_of(study.supported_prs)).select(REVIEW_KEY, "pr_id", "submitted_at")
         )
-        reviewed_prs = materialize(reviews.select("pr_id").distinct())
+        reviewed_prs = KeyFilter(reviews.select("pr_id"))
         candidates = flagged(comments.dropna(subset="path"), study.scope.labels).select(
             F.col("id").alias("comment_id"), REVIEW_KEY
         )
@@ -101,7 +102,7 @@ class FollowUpCounts(StreamJob):
             batch = materialize(batch)
             suggestions = batch.select(candidates.columns).distinct().join(reviews, REVIEW_KEY)
             self._suggestions.append(suggestions.drop(REVIEW_KEY), number)
-            self._events.append(batch.select(events.columns).join(reviewed_prs, "pr_id"), number)
+            self._events.append(reviewed_prs.restrict(batch.select(events.columns)), number)
             self._recount(number)
 
         both = candidates.unionByName(events, allowMissingColumns=True)
@@ -114,6 +115,7 @@ class FollowUpCounts(StreamJob):
         suggested, logged = (
             table.rows_of_write(number).select("pr_id") for table in (self._suggestions, self._events)
         )
-        touched = materialize(suggested.union(logged).distinct())
-        counts = FollowUps(self._suggestions.read(touched).distinct(), self._events.read()).counts()
+        touched = KeyFilter(suggested.union(logged))
+        affected = self._suggestions.read(touched.restrict).distinct()
+        counts = FollowUps(affected, self._events.read()).counts()
         self._counts.upsert(counts.select("comment_id", "pr_id", "n_followups"), number)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from reviewlens import build_session
-from reviewlens.operators.skew import HOT_KEY_ROWS, TILE_ROWS
+from reviewlens.operators.skew import BROADCAST_KEYS, HOT_KEY_ROWS, TILE_ROWS
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
@@ -52,6 +52,6 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Makes a few dozen rows enough for a key to be split."""
-    with settings(spark, {HOT_KEY_ROWS[0]: "25", TILE_ROWS[0]: "12"}):
+    """Makes a few dozen rows enough for a key to be split, and too many to broadcast."""
+    with settings(spark, {HOT_KEY_ROWS.key: "25", TILE_ROWS.key: "12", BROADCAST_KEYS.key: "25"}):
         yield

@@ -169,7 +169,7 @@ def test_compaction_keeps_the_content(spark, tmp_path, monkeypatch):
     assert appended.rows_of_write(2).collect() == [written[2]]
     assert tuples(latest.read()) == Counter(written[-3:])
     assert tuples(best.read()) == Counter(written[:3])
-    assert latest.read(frame(spark, "key long", [1, 1, 9])).collect() == [written[4]]
+    assert latest.read(lambda rows: rows.where("key = 1")).collect() == [written[4]]
 
 
 def test_bad_detector_files_do_not_stop_the_read(spark, tmp_path):
