@@ -42,6 +42,12 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
+def prose_sentences(text: Column | str) -> Column:
+    """The sentences and paragraphs of a Markdown text, without its code blocks and code spans."""
+    prose = F.regexp_replace(or_empty(text), r"(?s)```.*?```|`[^`]*`", " ")
+    return F.split(prose, r"[.!?:;](?=\s)|\n\r?\n")
+
+
 def comment_preview(user: Column | str, path: Column | str, body: Column | str) -> Column:
     """A whole comment on one line, as ``[user] path: body``."""
     return F.rtrim(

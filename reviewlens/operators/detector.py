@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import sandbox
 from reviewlens.operators.detections import with_document
-from reviewlens.operators.ranking import with_position
 from reviewlens.operators.sandbox import Detector, Sandbox
+from reviewlens.sources.scratch import materialize
 from reviewlens.sources.stored import AppendTable
 
 log = logging.getLogger(__name__)
@@ -56,17 +56,17 @@ def run_detector(
     succeeded = F.col("status") == "detected"
     session = uuid.uuid4().hex
 
-    unfinished = work.join(attempts.read().where(succeeded), list(keys), "left_anti")
-    queue = with_position(unfinished, [F.xxhash64(*keys), *keys], "_turn")
-    n_queued, n_called = queue.count(), 0
+    queue = materialize(work.join(attempts.read().where(succeeded), list(keys), "left_anti"))
+    # Hashing spreads the rows over as many turns as there are rows; a wave is a range of turns.
+    n_turns, next_turn = queue.count(), 0
+    turn = F.pmod(F.xxhash64(*keys), F.lit(n_turns))
     wave_size = limits.concurrency * _FIRST_CALLS_PER_WORKER
-    while n_called < n_queued:
+    while next_turn < n_turns:
         started = time.monotonic()
-        wave = queue.where(F.col("_turn").between(n_called + 1, n_called + wave_size))
-        answers = _call(wave.drop("_turn"), target, detector, limits)
-        attempts.append(answers.withColumn("session", F.lit(session)))
-        n_called = min(n_queued, n_called + wave_size)
-        log.info("Detector calls saved: %d of %d", n_called, n_queued)
+        wave = queue.where(turn.between(next_turn, next_turn + wave_size - 1))
+        attempts.append(_call(wave, target, detector, limits).withColumn("session", F.lit(session)))
+        next_turn += wave_size
+        log.info("Detector calls saved: about %d of %d", min(next_turn, n_turns), n_turns)
         pace = wave_size / (time.monotonic() - started)
         wave_size = max(limits.concurrency, int(pace * limits.save_interval))
 

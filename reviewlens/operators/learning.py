@@ -1,54 +1,77 @@
-"""Distributed models over bags of terms, on Spark's ML library."""
+"""Distributed models over bags of terms, on Spark's ML library.
+
+Terms are hashed into a fixed number of features, so no vocabulary is ever gathered in one place.
+"""
+
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.ranking import top_per_group
 from reviewlens.sources.scratch import materialize
 
 # Gradients are summed in the order in which tasks finish; rounding hides that last-digit noise.
 _SCORE_DECIMALS = 6
+_MAX_PASSES = 40
+
+Scorer = Callable[[DataFrame], DataFrame]
 
 
-def words_and_pairs(words: Column | str) -> Column:
-    """The words together with each two neighbouring words, which tell "no need" from "need"."""
+def with_word_pairs(words: Column | str) -> Column:
+    """The distinct words and pairs of neighbouring words, which tell "no need" from "need"."""
     following = F.slice(words, 2, F.size(words))
-    return F.concat(words, F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.array_union(words, F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def with_probability(
-    rows: DataFrame, examples: DataFrame, n_features: int, penalty: float, max_passes: int = 50
-) -> DataFrame:
-    """Add ``score``: the probability of ``actual`` that logistic regression learns from examples.
+def fit_scorer(examples: DataFrame, n_features: int, penalty: float) -> Scorer:
+    """Learn ``actual`` from ``terms`` by logistic regression.
 
-    Both inputs describe a row by its ``terms``. Terms are hashed, so no vocabulary is gathered.
+    Returns a function that adds the probability, ``score``, to any rows that have ``terms``.
     ``penalty`` weighs the ridge term against the summed loss, and so fades as examples grow.
     """
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
-    training = materialize(
-        hashing.transform(examples).select("features", F.col("actual").cast("double").alias("label"))
-    )
-    n, n_true = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    hashing = _hashing(n_features, "features")
+    vectors = hashing.transform(examples)
+    training = materialize(vectors.selectExpr("features", "int(actual) AS label"))
+    n, n_true = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if n_true in (0, n):
-        return rows.withColumn("score", F.lit((n_true + 1) / (n + 2)))
-    model = LogisticRegression(
-        regParam=penalty / n, standardization=False, maxIter=max_passes, tol=1e-4
-    ).fit(training)
-    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
-    return model.transform(hashing.transform(rows)).select(*rows.columns, score.alias("score"))
+        return lambda rows: rows.withColumn("score", F.lit((n_true + 1) / (n + 2)))
+    regression = LogisticRegression(
+        regParam=penalty / n, standardization=False, maxIter=_MAX_PASSES, tol=1e-4
+    )
+    model = regression.fit(training).setRawPredictionCol("").setPredictionCol("")
+    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS).alias("score")
+    return lambda rows: model.transform(hashing.transform(rows)).select(*rows.columns, score)
 
 
 def with_cluster(
     texts: DataFrame, weight: str, n_clusters: int, n_features: int, seed: int
 ) -> DataFrame:
-    """Add ``cluster`` to rows of ``terms``, by k-means on their unit-length TF-IDF vectors."""
-    counted = HashingTF(inputCol="terms", outputCol="tf", numFeatures=n_features).transform(texts)
+    """Add ``cluster`` to weighted rows of ``terms``, by k-means on their unit-length vectors."""
     if texts.isEmpty():
         return texts.withColumn("cluster", F.lit(0))
-    weighted = IDF(inputCol="tf", outputCol="tfidf").fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="tfidf", outputCol="features").transform(weighted)
+    hashed = _hashing(n_features, "hashed").transform(texts)
+    vectors = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
     model = KMeans(k=n_clusters, weightCol=weight, predictionCol="cluster", seed=seed).fit(vectors)
     return model.transform(vectors).select(*texts.columns, "cluster")
+
+
+def specific_terms(clustered: DataFrame, weight: str, n_terms: int) -> DataFrame:
+    """Each cluster's ``top_terms``: those frequent in it and rare outside it, best first."""
+    merits = (
+        clustered.select("cluster", weight, F.explode("terms").alias("term"))
+        .groupBy("cluster", "term")
+        .agg(F.sum(weight).alias("uses"))
+        .selectExpr("cluster", "term", "uses / sum(uses) OVER (PARTITION BY term) * uses AS merit")
+    )
+    best = top_per_group(merits, ["cluster"], [F.desc("merit"), "term"], n_terms)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    return best.groupBy("cluster").agg(in_order.alias("top_terms"))
+
+
+def _hashing(n_features: int, output: str) -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol=output, numFeatures=n_features, binary=True)

@@ -134,4 +134,5 @@ def _refactored_files(followups: FollowUps, runs: DataFrame) -> DataFrame:
 def _with_later(suggestions: DataFrame, dated_files: DataFrame, name: str) -> DataFrame:
     latest = dated_files.groupBy(*_FILE).agg(F.max("committed_at").alias("_latest"))
     is_later = F.coalesce(F.col("_latest") > F.col("submitted_at"), F.lit(False))
-    return spread_join(suggestions, latest, _FILE, "left").withColumn(name, is_later).drop("_latest")
+    compared = spread_join(suggestions, latest, _FILE, "left")
+    return compared.withColumn(name, is_later).drop("_latest")

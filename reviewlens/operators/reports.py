@@ -1,9 +1,9 @@
 """Laying rollups out as the tables that readers of the comment reports see."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators import rollups
@@ -102,20 +102,21 @@ def _lines(
     largest_first: str | None = None,
 ) -> DataFrame:
     """One line per row and caption, named by the row's subject followed by the caption."""
-    name: Column = F.col(subject) if subject else F.lit("")
+    name = F.col(subject) if subject else F.lit("")
     weight = -F.col(largest_first) if largest_first else F.lit(0).cast("long")
-    shown = F.create_map(*(part for text, column in captions.items() for part in (F.lit(text), column)))
+    shown = F.map_from_arrays(F.lit(list(captions)), F.array(*captions.values()))
     return rows.select(
-        weight.alias("weight"), name.alias("subject"), F.posexplode(shown).alias("line", "caption", "value")
+        weight.alias("weight"),
+        name.alias("subject"),
+        F.posexplode(shown).alias("line", "caption", "value"),
     )
 
 
 def _numbered(sections: Mapping[str, DataFrame], name: str) -> DataFrame:
-    parts: Sequence[DataFrame] = [
+    parts = [
         lines.withColumns({"part": F.lit(part), "section": F.lit(section)})
         for part, (section, lines) in enumerate(sections.items())
     ]
     numbered = with_position(reduce(DataFrame.union, parts), ["part", "weight", "subject", "line"])
-    return numbered.select(
-        F.col("position").cast("int"), "section", F.concat("subject", "caption").alias(name), "value"
-    )
+    caption = F.concat("subject", "caption").alias(name)
+    return numbered.select(F.col("position").cast("int"), "section", caption, "value")

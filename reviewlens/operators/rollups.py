@@ -14,7 +14,7 @@ from reviewlens.functions.labels import (
 from reviewlens.functions.numbers import round_half_even, rounded_percent, total
 from reviewlens.functions.text import comment_preview, strip
 from reviewlens.functions.urls import DEFAULT_HOST, pull_request_number, repository_name
-from reviewlens.operators.skew import HotKeys
+from reviewlens.operators.skew import TILE_ROWS, HotKeys
 from reviewlens.sources.schemas import TAGGED_COLUMNS
 from reviewlens.vocabulary import NO_CATEGORY, NO_TYPE
 
@@ -70,14 +70,17 @@ def by_pr(comments: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
         *_comment_counts(),
         *(value.alias(name) for name, value in listed.items()),
     )
-    if hot := HotKeys.find(comments, ["pr_id"]):
+    # These rows are gathered in memory, not sorted on disk, so far fewer make a PR hot.
+    if hot := HotKeys.find(comments, ["pr_id"], TILE_ROWS.value_for(comments)):
         thinned = _first_occurrences(cells.where(hot.condition), list(listed))
         cells = cells.where(~hot.condition).unionByName(thinned)
 
     prs = cells.groupBy("pr_id").agg(
         *_summed_counts(), F.sort_array(F.collect_list(F.struct("place", *listed))).alias("cells")
     )
-    distinct = (F.array_remove(F.array_distinct(f"cells.{name}"), "").alias(name) for name in listed)
+    distinct = (
+        F.array_remove(F.array_distinct(F.col("cells")[name]), "").alias(name) for name in listed
+    )
     first = F.col("cells")[0]["place"]
     return (
         prs.select(
@@ -120,8 +123,8 @@ def by_agent(comments: DataFrame) -> DataFrame:
 def overall(agents: DataFrame) -> DataFrame:
     """The figures of ``by_agent`` for all agents together, as one row."""
     sums = (total(name).alias(name) for name in ("pr_count", "prs_with_keywords", *COUNTS))
-    with_keywords = rounded_percent("prs_with_keywords", "pr_count")
-    return agents.agg(*sums).withColumns({**_author_shares(), "pct_prs_with_keywords": with_keywords})
+    with_keywords = {"pct_prs_with_keywords": rounded_percent("prs_with_keywords", "pr_count")}
+    return agents.agg(*sums).withColumns(_author_shares() | with_keywords)
 
 
 def by_category(comments: DataFrame, *dimensions: str) -> DataFrame:

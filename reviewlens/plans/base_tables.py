@@ -1,22 +1,19 @@
 """The linked tables that every later analysis starts from, and their exports."""
 
-import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import linking
 from reviewlens.operators.profiling import profile_tables
-from reviewlens.plans.study import Study
-from reviewlens.sources.bundles import Bundle, concurrently, publish, read_published, spreadsheet_safe
+from reviewlens.session import concurrently
+from reviewlens.sources.bundles import Bundle, publish, read_published, spreadsheet_safe
 from reviewlens.sources.scratch import new_folder
-from reviewlens.sources.tables import read_cached, read_stored, read_table
+from reviewlens.sources.tables import read_cached, read_table
 from reviewlens.sources.versions import VersionedFolder
 from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
-log = logging.getLogger(__name__)
-
 SOURCES = ("pull_request", "pr_review_comments", "pr_reviews", "repository")
 
 # The names of the three base tables, and of the sheets that they are exported as.
@@ -55,9 +52,9 @@ def all_comments_linked(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("pr_review_comments", "pr_reviews", "pull_request")
     linked = linking.link_all_comments(*(read_table(spark, data_dir, name) for name in names))
     return linked.select(
-        *("id_review_comment", "pull_request_review_id", "user_type", "path", "body_review_comment"),
-        *("id_review", "pr_id", "submitted_at", "body_review"),
-        *("id", "number", "repo_id", "agent", "merged", "html_url"),
+        "id_review_comment", "pull_request_review_id", "user_type", "path", "body_review_comment",
+        "id_review", "pr_id", "submitted_at", "body_review",
+        "id", "number", "repo_id", "agent", "merged", "html_url",
     )
 
 
@@ -67,8 +64,8 @@ def spreadsheet_safe_export(
     """Job: export the comments on agent PRs as CSV that a spreadsheet accepts, and read it back."""
     output_dir = output_dir or new_folder(spark, "spreadsheet")
     shown = agent_comments(spark, data_dir, scope).selectExpr(
-        *("id_comment AS comment_id", "path", "body_comment", "body_review"),
-        *("pr_id", "agent", "merged", "title", "body AS body_pr"),
+        "id_comment AS comment_id", "path", "body_comment", "body_review",
+        "pr_id", "agent", "merged", "title", "body AS body_pr",
     )
     export = publish({"comments": spreadsheet_safe(shown)}, f"{output_dir}/comment_sheet", "csv")
     return export.read("comments")
@@ -79,14 +76,11 @@ def base_tables_build(
 ) -> DataFrame:
     """Job: link the four sources and publish the three base tables, as Parquet and as sheets.
 
-    Sources are read through their copies in ``cache``. Returns the size of each table per agent,
-    counted from what was written.
+    Sources are read through their copies in ``cache``, and their profile is published too.
+    Returns the size of each table per agent, counted from what was written.
     """
     output_dir = output_dir or new_folder(spark, "base-tables")
-    sources = _cached_sources(spark, data_dir, output_dir)
-    for source in profile_tables(sources).collect():
-        log.info("%s: %d rows, %d columns (%s), keys: %s", *source)
-    tables = _publish_base_tables(sources, output_dir, scope)
+    tables = _publish_base_tables(spark, data_dir, output_dir, scope)
     sheets = {sheet: spreadsheet_safe(tables.read(name)) for name, sheet in SHEET_NAMES.items()}
     publish(sheets, f"{output_dir}/base_sheets", "csv")
 
@@ -111,11 +105,10 @@ def timeline_cached_load(
 ) -> DataFrame:
     """Job: load the timeline twice through its durable copy, and summarise each load by event."""
     cache_dir = f"{output_dir or new_folder(spark, 'timeline')}/cache/pr_timeline"
+    source = partial(read_table, spark, data_dir, "pr_timeline")
 
     def load(number: int) -> DataFrame:
-        rows, origin = read_cached(
-            spark, cache_dir, lambda: read_stored(spark, data_dir, "pr_timeline")
-        )
+        rows, origin = read_cached(spark, cache_dir, source)
         return rows.withColumns({"load_number": F.lit(number), "origin": F.lit(origin)})
 
     return (
@@ -133,22 +126,22 @@ def timeline_cached_load(
 
 
 def saved_base_tables(
-    spark: SparkSession, source_dir: str, output_dir: str, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, output_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> dict[str, DataFrame]:
     """The base tables published under ``output_dir``, built first if they are not there."""
     folder = f"{output_dir}/base_tables"
     if VersionedFolder(spark, folder).current():
         return {name: read_published(spark, folder, name) for name in SHEET_NAMES}
-    built = _publish_base_tables(_cached_sources(spark, source_dir, output_dir), output_dir, scope)
+    built = _publish_base_tables(spark, data_dir, output_dir, scope)
     return {name: built.read(name) for name in SHEET_NAMES}
 
 
-def _cached_sources(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
-    study = Study(spark, data_dir, cache_dir=f"{output_dir}/cache")
-    return concurrently(spark, study.table, SOURCES)
-
-
-def _publish_base_tables(sources: dict[str, DataFrame], output_dir: str, scope: Scope) -> Bundle:
+def _publish_base_tables(
+    spark: SparkSession, data_dir: str, output_dir: str, scope: Scope
+) -> Bundle:
+    cache_dir = f"{output_dir}/cache"
+    reads = {name: partial(read_table, spark, data_dir, name, cache_dir) for name in SOURCES}
+    sources = concurrently(spark, reads)
     prs = linking.opened_by(sources["pull_request"], scope.agents)
     repositories = linking.written_in(sources["repository"], scope.languages)
     tables = {
@@ -157,5 +150,8 @@ def _publish_base_tables(sources: dict[str, DataFrame], output_dir: str, scope:
             sources["pr_review_comments"], sources["pr_reviews"], prs
         ),
         SUPPORTED_PRS: linking.link_repositories(prs, repositories),
+        "source_profile": profile_tables(sources),
     }
-    return publish(tables, f"{output_dir}/base_tables")
+    bundle = publish(tables, f"{output_dir}/base_tables")
+    bundle.log("source_profile")
+    return bundle

@@ -34,7 +34,7 @@ def language_agent_crosstab(
     study = Study(spark, data_dir, scope)
     cohorts = F.array(F.lit("java_python"), F.when(F.col("n_flagged") > 0, "with_suggestion"))
     members = study.supported_prs.join(study.pr_tallies(), "pr_id", "left").select(
-        F.explode(F.array_compact(cohorts)).alias("cohort"), "language", "agent", F.lit(1).alias("n")
+        F.explode(F.array_compact(cohorts)).alias("cohort"), "language", "agent", F.expr("1 AS n")
     )
     return wide_counts(members, ["cohort", "language"], "agent", scope.agents, "n")
 

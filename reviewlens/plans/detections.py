@@ -1,7 +1,5 @@
 """The refactoring detector: what it has found, what is left to do, and running it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from reviewlens.sources.stored import KeyedTable
 from reviewlens.sources.tables import read_table
 from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
-log = logging.getLogger(__name__)
-
 PR_LIMITS = Limits(timeout=300)
 COMMIT_LIMITS = Limits(timeout=120)
 
@@ -27,8 +23,8 @@ def checkpoint_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of every readable saved checkpoint."""
     entries = detections.checkpoint_entries(read_table(spark, data_dir, "detector_checkpoints"))
     return entries.selectExpr(
-        *("checkpoint_id", "saved_at", "entry_key", "pr_id"),
-        *("document IS NOT NULL AS has_result", "n_commits", "n_refactorings"),
+        "checkpoint_id", "saved_at", "entry_key", "pr_id",
+        "document IS NOT NULL AS has_result", "n_commits", "n_refactorings",
     )
 
 
@@ -151,14 +147,13 @@ def _complete(
     limits: Limits,
 ) -> DataFrame:
     """Call the detector for the requests without a saved result, and publish how far it got."""
-    known = materialize(requested.join(saved.select(*keys, "status", "n_refactorings"), keys, "left"))
+    described = saved.select(*keys, "status", "n_refactorings")
+    known = materialize(requested.join(described, keys, "left"))
     work = known.where("status IS NULL").select(requested.columns)
     called = run_detector(work, keys, target, detector, f"{folder}/attempts", limits)
     outcome = known.where("status IS NOT NULL").unionByName(called)
     coverage = _coverage(outcome.selectExpr("n_refactorings IS NOT NULL AS is_analysed"))
-    report = publish({"coverage": coverage}, f"{folder}/report")
-    if log.isEnabledFor(logging.INFO):
-        log.info("Detector coverage: %s", report.read("coverage").first().asDict())
+    publish({"coverage": coverage}, f"{folder}/report").log("coverage")
     return outcome
 
 
@@ -173,15 +168,15 @@ def _progress(study: Study) -> DataFrame:
     """The cohort, with whether each PR ``is_analysed`` and what is known of its failed runs."""
     runs = detections.with_document(detections.whole_pr_runs(study.runs))
     checkpointed = detections.checkpoint_results(study.table("detector_checkpoints"))
-    attempts = runs.selectExpr("pr_id", "if(document IS NULL, finished_at, NULL) AS failed_at").union(
-        checkpointed.selectExpr("pr_id", "NULL")
-    )
+    attempts = runs.selectExpr("pr_id", "if(document IS NULL, finished_at, NULL) AS failed_at")
+    attempts = attempts.union(checkpointed.selectExpr("pr_id", "NULL AS failed_at"))
     per_pr = attempts.groupBy("pr_id").agg(
         F.bool_or(F.isnull("failed_at")).alias("is_analysed"),
         F.count("failed_at").alias("n_failed_runs"),
         F.max("failed_at").alias("last_failed_at"),
     )
-    return study.cohort.join(per_pr, "pr_id", "left").fillna({"is_analysed": False, "n_failed_runs": 0})
+    never_tried = {"is_analysed": False, "n_failed_runs": 0}
+    return study.cohort.join(per_pr, "pr_id", "left").fillna(never_tried)
 
 
 def _coverage(requests: DataFrame) -> DataFrame:

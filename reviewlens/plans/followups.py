@@ -1,7 +1,5 @@
 """Timelines, and the commits that follow refactoring comments."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,25 +8,24 @@ from reviewlens.operators.tagging import flagged
 from reviewlens.operators.timeline import EVENT_COLUMNS, commit_coverage, with_event_times
 from reviewlens.plans.base_tables import AGENT_COMMENTS, SUPPORTED_PRS, saved_base_tables
 from reviewlens.plans.study import Study
+from reviewlens.session import concurrently
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.sources.tables import read_table
 from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
-log = logging.getLogger(__name__)
-
 # The quantile sketch's rank error is at most the inverse of this.
 _QUANTILE_ACCURACY = 10_000
 
 
 def timeline_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with a time, borrowed if need be from an earlier, else a later, event of its PR."""
+    """Every event with a time, if need be that of an earlier, else a later, event of its PR."""
     events = with_event_times(read_table(spark, data_dir, "pr_timeline"))
     return events.select(*EVENT_COLUMNS, "parsed_at", "filled_at")
 
 
 def timeline_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with its own time or the next known time of its PR; this rule never looks back."""
+    """Every event with its own time or the next known time of its PR, never an earlier one."""
     events = with_event_times(read_table(spark, data_dir, "pr_timeline"))
     return events.select(*EVENT_COLUMNS, F.col("backfilled_at").alias("filled_at"))
 
@@ -56,8 +53,11 @@ def followups_per_comment(
     is absent, and publishes the lists with their summary and the share of commits that have a time.
     """
     output_dir = output_dir or new_folder(spark, "followups")
-    base = saved_base_tables(spark, data_dir, output_dir, scope)
-    timeline = read_table(spark, data_dir, "pr_timeline", f"{output_dir}/cache")
+    inputs = {
+        "base": lambda: saved_base_tables(spark, data_dir, output_dir, scope),
+        "timeline": lambda: read_table(spark, data_dir, "pr_timeline", f"{output_dir}/cache"),
+    }
+    base, timeline = concurrently(spark, inputs).values()
     comments = (
         flagged(base[AGENT_COMMENTS].dropna(subset="path"), scope.labels, "body_comment")
         .selectExpr("pr_id", "id_comment AS comment_id", "path AS comment_path", "submitted_at")
@@ -68,7 +68,7 @@ def followups_per_comment(
         FollowUps(timed(comments), timeline)
         .sha_lists()
         .selectExpr(
-            *("pr_id", "comment_id", "comment_path"),
+            "pr_id", "comment_id", "comment_path",
             "array_join(followup_shas, ';') AS followup_shas",
             "bigint(size(followup_shas)) AS n_followups",
         )
@@ -79,9 +79,7 @@ def followups_per_comment(
         "commit_time_coverage": commit_coverage(timeline),
     }
     bundle = publish(outputs, f"{output_dir}/followups")
-    if log.isEnabledFor(logging.INFO):
-        for name in ("commit_time_coverage", "summary"):
-            log.info("%s: %s", name, bundle.read(name).first().asDict())
+    bundle.log("commit_time_coverage", "summary")
     return bundle.read("followups")
 
 
@@ -112,7 +110,7 @@ def first_followup_delay(
 def approx_followup_delay_quantiles(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Per agent, the median and the tail of the wait for the next commit, from a mergeable sketch."""
+    """Per agent, the median and the tail of the wait for the next commit, from a sketch."""
     levels = (50, 90, 99)
     sketch = F.percentile_approx("delay_seconds", [n / 100 for n in levels], _QUANTILE_ACCURACY)
     return (

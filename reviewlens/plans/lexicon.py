@@ -22,10 +22,11 @@ def taxonomy_agreement(
 ) -> DataFrame:
     """How the comments of each first-match category spread over the label categories."""
     tagged = with_category(with_labels(Study(spark, data_dir).untagged_comments, scope.labels))
+    others = F.sort_array(label_categories("labels")).alias("others")
     combinations = (
-        tagged.select("comment_id", "category", label_categories("labels").alias("others"))
+        tagged.select("comment_id", F.col("category").alias("first_match_category"), others)
         .distinct()
-        .groupBy(F.col("category").alias("first_match_category"), F.sort_array("others").alias("others"))
+        .groupBy("first_match_category", "others")
         .count()
     )
     in_category = F.sum("count").over(Window.partitionBy("first_match_category"))
@@ -49,7 +50,8 @@ def label_cooccurrence(
     lexicon, are expanded into pairs.
     """
     tagged = with_labels(Study(spark, data_dir).untagged_comments, sorted(scope.labels))
-    label_sets = materialize(tagged.select("comment_id", "labels").distinct().groupBy("labels").count())
+    comments = tagged.select("comment_id", "labels").distinct()
+    label_sets = materialize(comments.groupBy("labels").count())
     # A label paired with itself counts the comments that have it.
     pairs = (
         label_sets.selectExpr("labels", "count", "posexplode(labels) AS (at, label_a)")

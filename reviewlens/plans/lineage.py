@@ -44,7 +44,7 @@ def review_thread_rollup(
 def renamed_file_lineage(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Every renamed path with its lineage, and the refactoring comments on all the lineage's names."""
+    """Every renamed path with its lineage, and the refactoring comments under all its names."""
     study = Study(spark, data_dir, scope)
     renames = (
         study.table("pr_commit_details")
@@ -52,9 +52,10 @@ def renamed_file_lineage(
         .join(study.prs.dropna(subset="repo_id"), "pr_id")
         .selectExpr("struct(repo_id, path) AS a", "struct(repo_id, previous_path AS path) AS b")
     )
-    members = connected_components(renames)
-    paths = members.union(members.select("component", "component").distinct()).selectExpr(
-        "node.repo_id", "node.path", "component.path AS lineage_path"
+    paths = (
+        connected_components(renames)
+        .selectExpr("inline(array(node, component))", "component.path AS lineage_path")
+        .distinct()
     )
     comments = study.flagged_comments.select("comment_id", REVIEW_KEY, "path").distinct()
     per_path = study.on(study.prs, comments).groupBy("repo_id", "path").count()

@@ -1,71 +1,69 @@
 """Learning what keyword rules cannot tell."""
 
-import logging
-
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.keywords import matches_any
 from reviewlens.functions.numbers import percent
-from reviewlens.functions.text import words
+from reviewlens.functions.text import prose_sentences, words
 from reviewlens.operators import detections, outcomes
-from reviewlens.operators.learning import with_cluster, with_probability, words_and_pairs
+from reviewlens.operators.learning import fit_scorer, specific_terms, with_cluster, with_word_pairs
 from reviewlens.operators.prevalence import with_author_kind
-from reviewlens.operators.ranking import top, top_per_group, with_position
+from reviewlens.operators.ranking import top, with_position
 from reviewlens.operators.skew import spread_join
 from reviewlens.operators.tagging import classified
-from reviewlens.operators.validation import confusion_matrix, verdicts
+from reviewlens.operators.validation import confusion_matrix, judged_comments
 from reviewlens.plans.detections import pending_detector_work
 from reviewlens.plans.study import Study
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.vocabulary import DEFAULT_SCOPE, OTHER_CATEGORY, Scope
 
-log = logging.getLogger(__name__)
-
 # One labelled item in five is held out of training, to measure the model on.
 _HOLD_OUT_EVERY = 5
 
+# Words that soften or grade a request without saying what it is about.
+_COURTESY_WORDS = ("please", "maybe", "perhaps", "let", "consider", "nit", "minor", "major", "note")
+
 
 def learned_suggestion_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Job: learn from the human consensus which comments ask for a refactoring, and score them all.
+    """Job: learn from the human consensus which comments ask for a refactoring, and score all.
 
     The scores are published with the held-out precision, recall and F1 of both the model and the
     keyword flag.
     """
     output_dir = output_dir or new_folder(spark, "classifier")
     study = Study(spark, data_dir, scope)
-    labels = verdicts(study.table("comment_annotations")).select("comment_id", "actual")
-    comments = materialize(
-        study.untagged_comments.select("comment_id", "body")
-        .distinct()
-        .join(labels, "comment_id", "left")
-        .withColumn("split", _split("comment_id"))
+    labelled = materialize(
+        judged_comments(study.untagged_comments, study.table("comment_annotations"))
+        .select("comment_id", "body", "actual", _split("comment_id").alias("split"))
+        .dropna(subset="actual")
     )
-    described = comments.withColumn("terms", words("body")).withColumn("terms", words_and_pairs("terms"))
-    scored = with_probability(
-        described, described.where("split = 'train'"), n_features=2**18, penalty=2.0
-    ).withColumn("predicted", F.col("score") >= 0.5)
+    scorer = fit_scorer(_wording(labelled.where("split = 'train'")), n_features=2**18, penalty=2.0)
+    predicted = F.col("score") >= 0.5
 
-    methods = F.create_map(
-        F.lit("model"), "predicted", F.lit("keywords"), matches_any("body", scope.labels)
+    # Comments are scored where they are read, so that only ids and scores are shuffled.
+    scores = (
+        scorer(_wording(study.untagged_comments))
+        .select("comment_id", "score")
+        .distinct()
+        .join(labelled.select("comment_id", "actual"), "comment_id", "left")
+        .select("comment_id", _split("comment_id").alias("split"), "actual", "score")
+        .withColumn("predicted", predicted)
     )
-    held_out = scored.where("split = 'test'").select(
+    flag = matches_any("body", scope.labels)
+    methods = F.create_map(F.lit("model"), predicted, F.lit("keywords"), flag)
+    held_out = scorer(_wording(labelled.where("split = 'test'"))).select(
         F.explode(methods).alias("method", "predicted"),
         F.expr("int(actual) AS n_yes"),
         F.expr("int(NOT actual) AS n_no"),
     )
-    outputs = {
-        "scores": scored.select("comment_id", "split", "actual", "score", "predicted"),
-        "held_out_metrics": confusion_matrix(held_out, "method"),
-    }
+    outputs = {"scores": scores, "held_out_metrics": confusion_matrix(held_out, "method")}
     bundle = publish(outputs, f"{output_dir}/suggestion_classifier")
-    if log.isEnabledFor(logging.INFO):
-        for metrics in bundle.read("held_out_metrics").collect():
-            log.info("Held-out quality: %s", metrics.asDict())
+    bundle.log("held_out_metrics")
     return bundle.read("scores")
 
 
@@ -82,25 +80,23 @@ def learned_application_forecast(
     traits = ("agent", "language", "merged", "category", "declared_type")
     followups = study.followups("comment_path", *traits, comments=described)
     judged = outcomes.with_confirmation(followups.counts(), followups, study.runs)
-    analysed = detections.run_results(followups.commented_prs.thin(study.runs)).selectExpr(
-        "pr_id", "true AS is_analysed"
-    )
+    results = detections.run_results(followups.commented_prs.thin(study.runs))
+    analysed = results.selectExpr("pr_id", "true AS is_analysed").distinct()
     predictors = {
         **{name: F.col(name) for name in traits},
         "followed": F.col("n_followups") > 0,
         "followups": F.floor(F.log2(F.col("n_followups") + 1)),
         "extension": F.regexp_extract("comment_path", r"\.(\w+)\z", 1),
     }
-    terms = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in predictors.items())
+    terms = (F.format_string(f"{name}=%s", value) for name, value in predictors.items())
     rows = materialize(
-        spread_join(judged, analysed.distinct(), ["pr_id"], "left")
+        spread_join(judged, analysed, ["pr_id"], "left")
         .withColumn("actual", F.when(F.col("is_analysed"), F.col("is_confirmed")))
-        .select(
-            "comment_id", "pr_id", _split("pr_id").alias("split"), "actual", F.array(*terms).alias("terms")
-        )
+        .withColumns({"split": _split("pr_id"), "terms": F.array(*terms)})
+        .select("comment_id", "pr_id", "split", "actual", "terms")
     )
-    training = rows.where("split = 'train'")
-    return with_probability(rows, training, n_features=2**14, penalty=1.0).drop("terms")
+    scorer = fit_scorer(rows.where("split = 'train'"), n_features=2**14, penalty=1.0)
+    return scorer(rows).drop("terms")
 
 
 def detector_priority_queue(
@@ -129,53 +125,46 @@ def uncategorized_comment_topics(
     spark: SparkSession,
     data_dir: str,
     scope: Scope = DEFAULT_SCOPE,
-    n_topics: int = 12,
-    n_terms: int = 8,
+    n_topics: int = 20,
+    n_terms: int = 6,
     seed: int = 42,
 ) -> DataFrame:
     """Recurring themes among flagged comments without a category, as candidates for new ones.
 
-    Comments are clustered by their wording, leaving out code and stop words. Each topic comes with
-    its size, the words most specific to it and a comment in its most frequent wording.
+    Comments are clustered by the wording of the sentences that set off the flag, without code and
+    stop words; equal wordings are pooled first. Each topic comes with its size, its most specific
+    terms and a comment in its most frequent wording.
     """
     comments = classified(Study(spark, data_dir).untagged_comments, scope.labels)
-    prose = F.regexp_replace("body", r"(?s)```.*?```|`[^`]*`|\p{N}+", " ")
+    requests = F.filter(prose_sentences("body"), lambda text: matches_any(text, scope.labels))
+    worded = comments.where(F.col("category") == OTHER_CATEGORY).select(
+        "comment_id", words(F.array_join(requests, " ")).alias("words")
+    )
+    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *_COURTESY_WORDS]
     wordings = materialize(
-        StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
-        .transform(
-            comments.where(F.col("category") == OTHER_CATEGORY)
-            .select("comment_id", F.sort_array(F.array_distinct(words(prose))).alias("words"))
-            .distinct()
-        )
-        .groupBy("terms")
+        StopWordsRemover(inputCol="words", outputCol="kept", stopWords=ignored, caseSensitive=True)
+        .transform(worded.distinct())
+        .groupBy("kept")
         .agg(F.count("*").alias("n"), F.min("comment_id").alias("example"))
+        .select(with_word_pairs("kept").alias("terms"), "n", "example")
     )
     clustered = materialize(with_cluster(wordings, "n", n_topics, n_features=2**14, seed=seed))
     topics = clustered.groupBy("cluster").agg(
         F.sum("n").alias("n_comments"),
         F.max(F.struct("n", "example"))["example"].alias("example_comment_id"),
     )
-    described = topics.join(_specific_terms(clustered, n_terms), "cluster", "left")
+    described = topics.join(specific_terms(clustered, "n", n_terms), "cluster", "left")
     return top(described, [F.desc("n_comments"), "example_comment_id"], n_topics).select(
         F.col("position").alias("topic"),
         "n_comments",
         percent("n_comments", clustered.agg(F.sum("n")).scalar()).alias("pct"),
-        F.coalesce("top_terms", F.lit("")).alias("top_terms"),
+        F.concat_ws(";", "top_terms").alias("top_terms"),
         "example_comment_id",
     )
 
 
-def _specific_terms(clustered: DataFrame, n_terms: int) -> DataFrame:
-    """Each cluster's best terms: those frequent in it, weighted by the share of their uses it has."""
-    uses = (
-        clustered.select("cluster", "n", F.explode("terms").alias("term"))
-        .groupBy("cluster", "term")
-        .agg(F.sum("n").alias("n"))
-        .selectExpr("cluster", "term", "n / sum(n) OVER (PARTITION BY term) * n AS merit")
-    )
-    best = top_per_group(uses, ["cluster"], [F.desc("merit"), "term"], n_terms)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
-    return best.groupBy("cluster").agg(F.array_join(in_order, ";").alias("top_terms"))
+def _wording(comments: DataFrame) -> DataFrame:
+    return comments.withColumn("words", words("body")).withColumn("terms", with_word_pairs("words"))
 
 
 def _split(key: str) -> Column:

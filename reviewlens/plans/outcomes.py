@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import join_labels
 from reviewlens.functions.numbers import percent
 from reviewlens.operators import outcomes
-from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.prevalence import with_author_kind
 from reviewlens.operators.tagging import classified, with_labels
 from reviewlens.plans.study import Study
@@ -122,7 +121,7 @@ def prompted_refactoring_share(
 def study_funnel(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per agent, how many PRs survive each stage from selection to a confirmed refactoring."""
     study = Study(spark, data_dir, scope)
-    comments = materialize(study.comments.select("comment_id", REVIEW_KEY, "path", "is_refactoring"))
+    comments = materialize(study.distinct_comments("path"))
     followups = study.followups("comment_path", comments=comments.where("is_refactoring"))
     suggested = (
         outcomes.with_confirmation(followups.comments, followups, study.runs)

@@ -25,7 +25,9 @@ def tag_comments(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOP
     )
 
 
-def classify_comments(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def classify_comments(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The flagged comments, each with the one category that the ordered rules give it."""
     comments = classified(Study(spark, data_dir).untagged_comments, scope.labels)
     return comments.select("comment_id", REVIEW_KEY, "path", "category")
@@ -43,7 +45,8 @@ def prevalence_by_agent(
 ) -> DataFrame:
     """The headline figure: the share of comments that suggest a refactoring, for each agent."""
     study = Study(spark, data_dir, scope)
-    return prevalence.prevalence(study.on(study.agent_prs, tally(study.comments, REVIEW_KEY)), "agent")
+    per_review = tally(study.comments, REVIEW_KEY)
+    return prevalence.prevalence(study.on(study.agent_prs, per_review), "agent")
 
 
 def category_distribution(
@@ -72,8 +75,9 @@ def monthly_prevalence_trend(
 ) -> DataFrame:
     """Each agent's prevalence by month of review, with the month before and the running figure."""
     study = Study(spark, data_dir, scope)
-    comments = timed(study.on(study.agent_prs, tally(study.distinct_comments(), REVIEW_KEY)))
-    months = roll_up(comments.withColumn("month_start", utc_month("submitted_at")), "agent", "month_start")
+    reviews = timed(study.on(study.agent_prs, tally(study.distinct_comments(), REVIEW_KEY)))
+    dated = reviews.withColumn("month_start", utc_month("submitted_at"))
+    months = roll_up(dated, "agent", "month_start")
     so_far = Window.partitionBy("agent").orderBy("month_start")
     consecutive = F.lag("month_start").over(so_far) == F.add_months("month_start", -1)
     return months.withColumn("pct", percent("n_flagged", "n_comments")).withColumns(

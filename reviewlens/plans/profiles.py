@@ -62,7 +62,8 @@ def agent_census(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOP
     """The agent names found in the PRs, with their volumes and whether the study keeps them."""
     known = F.col("is_known")
     # Each unknown name is a window partition of its own, however many there are.
-    among_known = Window.partitionBy(F.when(~known, F.col("agent"))).orderBy(F.desc("n_prs"), "agent")
+    peers = F.when(~known, F.col("agent"))
+    among_known = Window.partitionBy(peers).orderBy(F.desc("n_prs"), "agent")
     agents = (
         read_table(spark, data_dir, "pull_request")
         .dropna(subset="agent")

@@ -11,7 +11,8 @@ from reviewlens.operators import reports, rollups
 from reviewlens.operators.ranking import with_position
 from reviewlens.operators.tagging import with_labels
 from reviewlens.plans.study import Study
-from reviewlens.sources.bundles import concurrently, publish
+from reviewlens.session import concurrently
+from reviewlens.sources.bundles import publish
 from reviewlens.sources.csv import read_tagged_comments
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.sources.tables import read_table
@@ -22,7 +23,7 @@ FORGE_HOST = "forge.example"
 
 
 def report_comments(spark: SparkSession, data_dir: str, host: str = FORGE_HOST) -> DataFrame:
-    """Report ``Commentaires``: tagged comments with repository, author flags and keyword classes."""
+    """Report ``Commentaires``: each comment's repository, author flags and keyword classes."""
     return rollups.enrich(read_table(spark, data_dir, "tagged_comments"), host)
 
 
@@ -94,31 +95,38 @@ def comment_report_bundle(
     """
     output_dir = output_dir or new_folder(spark, "reports")
     comments = materialize(rollups.enrich(read_tagged_comments(spark, csv_path), host))
-    builders = {
-        "prs": lambda: rollups.by_pr(comments, host).orderBy("agent", "pr_id"),
-        "agents": lambda: rollups.by_agent(comments),
-        "categories": lambda: rollups.by_category(comments, "agent"),
+    sheets = _sheets(comments, host)
+    bundle = publish(sheets, f"{output_dir}/reports", "csv")
+    sizes = (
+        bundle.read(name).agg(
+            F.lit(name).alias("report"),
+            F.lit(position).alias("position"),
+            F.count("*").alias("n_rows"),
+        )
+        for position, name in enumerate(sheets, start=1)
+    )
+    return reduce(DataFrame.union, sizes)
+
+
+def _sheets(comments: DataFrame, host: str) -> dict[str, DataFrame]:
+    """The seven reports by name, each in its own order, from three shared rollups."""
+    spark = comments.sparkSession
+    shared = {
+        "prs": lambda: materialize(rollups.by_pr(comments, host).orderBy("agent", "pr_id")),
+        "agents": lambda: materialize(rollups.by_agent(comments)),
+        "categories": lambda: materialize(rollups.by_category(comments, "agent")),
     }
-    rolled = concurrently(spark, lambda name: materialize(builders[name]()), builders)
-    prs, agents = rolled["prs"], rolled["agents"]
-    builders = {
+    prs, agents, categories = concurrently(spark, shared).values()
+    sheets = {
         "PRs": lambda: prs,
         "Commentaires": lambda: comments.orderBy("agent", "pr_id", "id_inline"),
         "Resume": lambda: _in_order(reports.summary(comments, agents)),
         "Agents": lambda: _in_order(reports.ranked_agents(agents)),
         "Analyse_P1": lambda: _in_order(reports.indicators(comments, agents)),
-        "Categories": lambda: reports.category_sheet(rolled["categories"]),
+        "Categories": lambda: reports.category_sheet(categories),
         "Types_PR": lambda: prs.select(*reports.PR_TYPE_COLUMNS),
     }
-    sheets = concurrently(spark, lambda name: builders[name](), builders)
-    bundle = publish(sheets, f"{output_dir}/reports", "csv")
-    sizes = (
-        bundle.read(name).agg(
-            F.lit(name).alias("report"), F.lit(position).alias("position"), F.count("*").alias("n_rows")
-        )
-        for position, name in enumerate(sheets, start=1)
-    )
-    return reduce(DataFrame.union, sizes)
+    return concurrently(spark, sheets)
 
 
 def _in_order(numbered: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ sizes AS (
            count(DISTINCT category)::INT AS n_categories
     FROM kept
 )
-SELECT sizes.*, if(least(n_agents, n_categories) < 2, 0, (n_agents - 1) * (n_categories - 1)) AS dof,
+SELECT sizes.*,
+       if(least(n_agents, n_categories) < 2, 0, (n_agents - 1) * (n_categories - 1)) AS dof,
        if(dof > 0, statistic, NULL) AS chi_square,
        sqrt(chi_square / (n_comments * (least(n_agents, n_categories) - 1))) AS cramers_v
 FROM sizes, (SELECT sum(pow(observed - expected, 2) / expected) AS statistic FROM cells)

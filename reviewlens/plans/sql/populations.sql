@@ -45,8 +45,9 @@ judged AS (
 timeline AS (
     SELECT seq, pr_id, event, commit_id, parsed_at,
            if(pr_id IS NULL, NULL, last(parsed_at IGNORE NULLS) OVER backward) AS backfilled_at,
-           if(pr_id IS NULL, NULL, coalesce(last(parsed_at IGNORE NULLS) OVER forward,
-                                            last(parsed_at IGNORE NULLS) OVER backward)) AS filled_at
+           if(pr_id IS NULL, NULL,
+              coalesce(last(parsed_at IGNORE NULLS) OVER forward,
+                       last(parsed_at IGNORE NULLS) OVER backward)) AS filled_at
     FROM (SELECT *, instant(created_at) AS parsed_at FROM pr_timeline)
     WINDOW forward AS (PARTITION BY pr_id ORDER BY seq),
            backward AS (PARTITION BY pr_id ORDER BY seq DESC)
@@ -182,7 +183,8 @@ pr_report AS (
            coalesce(n[3], 0) AS unique_files, coalesce(text[3], '') AS files,
            coalesce(text[4], '') AS matched_keywords, text[5] AS categories,
            text[6] AS type_refactoring, text[7] AS comment_previews
-    FROM (SELECT pr_id, min(struct_pack(agent, id_inline, repo_full_name, pr_number, html_url)) AS first,
+    FROM (SELECT pr_id,
+                 min(struct_pack(agent, id_inline, repo_full_name, pr_number, html_url)) AS first,
                  count(*) AS total_comments, count(*) FILTER (is_human_comment) AS human_comments,
                  count(*) FILTER (is_bot_comment) AS bot_comments,
                  count(*) FILTER (strip(matched_keywords) != '') AS comments_with_keywords

@@ -15,4 +15,5 @@ WITH lines(part, line, section, dimension, value) AS (
            category, count(DISTINCT row_id)
     FROM tagged_labels GROUP BY category
 )
-SELECT row_number() OVER (ORDER BY part, line)::INT AS position, section, dimension, value FROM lines
+SELECT row_number() OVER (ORDER BY part, line)::INT AS position, section, dimension, value
+FROM lines

@@ -12,7 +12,8 @@ WITH lines(part, line, section, metric, value) AS (
     SELECT 3, 2 * row_number() OVER (ORDER BY agent) + 1, 'Par agent', agent || ' - commentaires',
            total_comments
     FROM agent_report UNION ALL
-    SELECT 4, row_number() OVER (ORDER BY count(*) DESC, label) AS rank, 'Top mots-cles', label, count(*)
+    SELECT 4, row_number() OVER (ORDER BY count(*) DESC, label) AS rank, 'Top mots-cles', label,
+           count(*)
     FROM tagged_labels GROUP BY label QUALIFY rank <= 10
 )
 SELECT row_number() OVER (ORDER BY part, line)::INT AS position, section, metric, value FROM lines

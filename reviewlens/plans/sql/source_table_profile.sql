@@ -14,6 +14,7 @@ WITH described(table_name, n_rows, names) AS (
     SELECT 'pr_commit_details', (SELECT count(*) FROM pr_commit_details), list(column_name)
     FROM (DESCRIBE pr_commit_details)
 )
-SELECT table_name, n_rows, len(names)::INT AS n_columns, array_to_string(names, ',') AS column_names,
+SELECT table_name, n_rows, len(names)::INT AS n_columns,
+       array_to_string(names, ',') AS column_names,
        array_to_string([n FOR n IN names IF n = 'id' OR ends_with(n, '_id')], ',') AS key_columns
 FROM described

@@ -1,5 +1,5 @@
-SELECT comment_id, texts[1] AS path, texts[2] AS body_comment, texts[3] AS body_review, pr_id, agent,
-       merged, texts[4] AS title, texts[5] AS body_pr
+SELECT comment_id, texts[1] AS path, texts[2] AS body_comment, texts[3] AS body_review, pr_id,
+       agent, merged, texts[4] AS title, texts[5] AS body_pr
 FROM (SELECT c.id AS comment_id, pr_id, agent, merged,
              [left(regexp_replace(text, '[^\t\n\r\x20-\x{10FFFF}]', '', 'g'), 32767)
               FOR text IN [path, c.body, r.body, title, p.body]] AS texts

@@ -15,27 +15,20 @@ from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 
 class Study:
-    """Lazy views over the source tables. Spark reads only the columns that a query goes on to use."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        scope: Scope = DEFAULT_SCOPE,
-        cache_dir: str | None = None,
-    ):
+    """Lazy views over the source tables. Spark computes only the columns that a query uses."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE):
         self.spark = spark
         self.scope = scope
         self._data_dir = data_dir
-        self._cache_dir = cache_dir
 
     def table(self, name: str) -> DataFrame:
         """A source table."""
-        return read_table(self.spark, self._data_dir, name, self._cache_dir)
+        return read_table(self.spark, self._data_dir, name)
 
     @cached_property
     def comments(self) -> DataFrame:
-        """Every comment row, with ``comment_id``, ``is_refactoring`` and, if flagged, ``category``."""
+        """Every comment row, with ``is_refactoring`` and, if it is flagged, its ``category``."""
         return with_category(with_flag(self.untagged_comments, self.scope.labels))
 
     @cached_property
@@ -55,7 +48,8 @@ class Study:
     @cached_property
     def prs(self) -> DataFrame:
         """Every pull request, keyed by ``pr_id``."""
-        prs = self.table("pull_request").withColumnsRenamed({"id": "pr_id", "created_at": "opened_at"})
+        renames = {"id": "pr_id", "created_at": "opened_at"}
+        prs = self.table("pull_request").withColumnsRenamed(renames)
         described = ("number", "repo_id", "agent", "merged", "opened_at", "closed_at", "html_url")
         return prs.select("pr_id", *(name for name in described if name in prs.columns))
 

@@ -56,7 +56,8 @@ def pr_keyword_validation(
     consensus is an actual request.
     """
     study = Study(spark, data_dir, scope)
-    judged = judged_comments(study.untagged_comments, study.table("comment_annotations"), REVIEW_KEY)
+    annotations = study.table("comment_annotations")
+    judged = judged_comments(study.untagged_comments, annotations, REVIEW_KEY)
     actual = F.max("n_yes") > 0
     prs = (
         with_flag(judged, scope.labels)
@@ -78,7 +79,7 @@ def label_precision(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_S
         .groupBy("labels")
         .agg(F.sum(F.col("n_yes") + F.col("n_no")).alias("n"), F.sum("n_yes").alias("n_yes"))
     )
-    matched = label_sets.selectExpr("explode(labels) AS label", "size(labels) = 1 AS sole", "n", "n_yes")
+    matched = label_sets.selectExpr("*", "explode(labels) AS label", "size(labels) = 1 AS sole")
     every_label = spark.range(1).select(F.explode(F.lit(list(scope.labels))).alias("label"))
     sole = F.col("sole")
     return (

@@ -1,9 +1,14 @@
-"""A Spark session with the settings that suit the jobs in this package."""
+"""Creating a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,3 +29,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def concurrently(
+    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run independent Spark actions at the same time, so small jobs do not idle the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = {
+            name: pool.submit(inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
+        return {name: future.result() for name, future in started.items()}

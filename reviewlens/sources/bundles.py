@@ -1,24 +1,22 @@
 """Publishing a set of named tables as one output that a later run replaces as a whole."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import TypeVar
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewlens.functions.text import named, spreadsheet_text
+from reviewlens.session import concurrently
 from reviewlens.sources.csv import read_typed_csv, write_csv
 from reviewlens.sources.tables import read_parquet
 from reviewlens.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
+_MAX_LOGGED_ROWS = 20
 _WRITERS = {"parquet": lambda rows, path: rows.write.parquet(path), "csv": write_csv}
 
 
@@ -40,6 +38,13 @@ class Bundle:
         by_position = [StructField(f"_{at}", field.dataType) for at, field in enumerate(schema)]
         return read_typed_csv(self.spark, path, StructType(by_position)).toDF(*schema.names)
 
+    def log(self, *names: str) -> None:
+        """Write the figures of small summary tables to the log."""
+        if log.isEnabledFor(logging.INFO):
+            for name in names:
+                figures = [row.asDict() for row in self.read(name).take(_MAX_LOGGED_ROWS)]
+                log.info("%s: %s", name, figures)
+
 
 def publish(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> Bundle:
     """Write the tables side by side, then let them replace the folder's earlier bundle at once."""
@@ -47,7 +52,8 @@ def publish(tables: Mapping[str, DataFrame], folder: str, file_format: str = "pa
     write = _WRITERS[file_format]
 
     def write_all(path: str) -> None:
-        concurrently(spark, lambda name: write(tables[name], f"{path}/{name}"), tables)
+        writes = {name: partial(write, rows, f"{path}/{name}") for name, rows in tables.items()}
+        concurrently(spark, writes)
 
     path = VersionedFolder(spark, folder).replace(write_all)
     log.info("Published %s in %s", ", ".join(tables), path)
@@ -71,15 +77,3 @@ def spreadsheet_safe(rows: DataFrame) -> DataFrame:
     """The rows with every text column cleaned so that a spreadsheet accepts it."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     return rows.withColumns({name: spreadsheet_text(named(name)) for name in texts})
-
-
-def concurrently(
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
-    """Run one Spark action per name at the same time, so small jobs do not idle the cluster."""
-    names = list(names)
-    with ThreadPoolExecutor(len(names)) as pool:
-        started = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
-        }
-        return {name: future.result() for name, future in started.items()}

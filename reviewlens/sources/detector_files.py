@@ -20,10 +20,11 @@ def read_documents(expected: DataFrame, folder: str, file_name: Column) -> DataF
     the files by name. A Spark file scan would first list the whole folder in one place, and it
     cannot tell an empty file from a missing one.
     """
+    location = files.arrow_uri(expected.sparkSession, folder)
 
     @F.arrow_udf("binary")
     def file_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, root = pyarrow.fs.FileSystem.from_uri(folder)
+        system, root = pyarrow.fs.FileSystem.from_uri(location)
 
         def fetch(name: str) -> bytes | None:
             try:

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer. None deletes."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,10 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds; 0 if the store does not say."""
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A value that changes when a file or folder is rewritten, if the store can tell."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    status = system.getFileStatus(location)
+    modified_at = status.getModificationTime()
+    return (modified_at, status.getLen()) if modified_at or status.isFile() else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -29,6 +33,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark means by a path, as a URI for Arrow's file systems."""
+    system, location = _locate(spark, path)
+    uri = system.makeQualified(location).toUri().toASCIIString()
+    return re.sub(r"^s3[an]:", "s3:", uri)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -87,7 +87,7 @@ class KeyedTable(_StoredTable):
         self._order = [*precedence, "_write"]
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Insert or replace rows, one per key. Returns false if this write has already been made."""
+        """Insert or replace rows, one per key. Returns false if this write was already made."""
         return self._write(rows, number)
 
     def _resolve(self, rows: DataFrame, n_versions: int) -> DataFrame:

@@ -23,10 +23,9 @@ class CachedLoad(NamedTuple):
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet. Finding the schema takes a Spark job, so it is kept until the path changes."""
-    changed = files.modified_at(spark, path)
-    if not changed:
-        return spark.read.parquet(path)
-    return spark.read.schema(_stored_schema(spark, path, changed)).parquet(path)
+    if fingerprint := files.fingerprint(spark, path):
+        return spark.read.schema(_stored_schema(spark, path, fingerprint)).parquet(path)
+    return spark.read.parquet(path)
 
 
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
@@ -82,5 +81,5 @@ def _declared_schema(name: str) -> StructType:
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+def _stored_schema(spark: SparkSession, path: str, fingerprint: tuple[int, int]) -> StructType:
     return spark.read.parquet(path).schema

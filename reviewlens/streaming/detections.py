@@ -32,7 +32,7 @@ class DetectorResults(StreamJob):
     def start(self, runs: DataFrame) -> StreamingQuery:
         """Start on a stream of ``detector_runs`` rows."""
         parsed = with_document(whole_pr_runs(runs)).selectExpr(
-            *("run_id", "pr_id", "finished_at", "n_refactorings"),
+            "run_id", "pr_id", "finished_at", "n_refactorings",
             "document IS NULL AS is_unreadable",
             "if(document IS NULL, content, NULL) AS content",
         )
@@ -47,7 +47,7 @@ class DetectorResults(StreamJob):
 
     def _take_in(self, batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
-        unreadable = batch.where("is_unreadable").select("run_id", "pr_id", "finished_at", "content")
+        unreadable = batch.where("is_unreadable").drop("is_unreadable", "n_refactorings")
         self._quarantine.append(unreadable, number)
 
         run = "struct(finished_at, run_id, n_refactorings)"
@@ -63,6 +63,10 @@ class DetectorResults(StreamJob):
         merged = (
             stored.union(arrived)
             .groupBy("pr_id")
-            .agg(*(F.sum(name).alias(name) for name in ("n_runs", "n_unreadable")), F.max("run").alias("run"))
+            .agg(
+                F.sum("n_runs").alias("n_runs"),
+                F.sum("n_unreadable").alias("n_unreadable"),
+                F.max("run").alias("run"),
+            )
         )
         self._results.upsert(merged.select("pr_id", "n_runs", "n_unreadable", "run.*"), number)

@@ -18,8 +18,8 @@ class PrCommentCounts:
     """A stored table of comments, flagged comments, authors and files per PR.
 
     A ledger lists every comment, author and file that each PR has been credited with. A delivery
-    adds the entries that the ledger lacks, and the counts then grow by exactly those, so overlapping
-    and repeated deliveries count nothing twice.
+    adds the entries that the ledger lacks, and the counts then grow by exactly those, so
+    overlapping and repeated deliveries count nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE):
@@ -86,7 +86,7 @@ class PrCommentCounts:
             described.unpivot(["pr_id", "is_flagged", "written_at"], kinds, "kind", "value")
             .where("value != ''")
             .selectExpr(
-                *("pr_id", "kind", "value"),
+                "pr_id", "kind", "value",
                 "kind = 'comment' AND is_flagged AS is_flagged",
                 "if(kind = 'comment', written_at, NULL) AS written_at",
             )

@@ -64,7 +64,8 @@ class StreamJob(ABC):
         for key, value in defaults.items():
             conf.set(key, value)
         try:
-            return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.folder}/progress")
+            resumable = writer.option("checkpointLocation", f"{self.folder}/progress")
+            return resumable.trigger(**self._trigger).start()
         finally:
             # The query has taken its own copy of the settings.
             for key in defaults:

@@ -112,9 +112,8 @@ class FollowUpCounts(StreamJob):
         return self._counts.read()
 
     def _recount(self, number: int) -> None:
-        suggested, logged = (
-            table.rows_of_write(number).select("pr_id") for table in (self._suggestions, self._events)
-        )
+        suggested = self._suggestions.rows_of_write(number).select("pr_id")
+        logged = self._events.rows_of_write(number).select("pr_id")
         touched = KeyFilter(suggested.union(logged))
         affected = self._suggestions.read(touched.restrict).distinct()
         counts = FollowUps(affected, self._events.read()).counts()

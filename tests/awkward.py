@@ -18,7 +18,8 @@ PHRASES = (
     "wrong address", "auto_fix", "éadd", "𝐀add", "😀add", "prefix", "duplicate", "looks good",
     "modify\x1fcode\x1creview", 'say "NA", \\ ok\r\n', "\x00\x0b", "simplify and move", "了解",
 )
-PATHS = ("a.py", "a.py", "b.py", "B.py", " c.py ", "é.java", "😀.py", "￮.py", "", None)
+PATHS = ("a.py", "a.py", "b.py", "B.py", " c.py ", "é.java", "😀.py", "\uffee.py", "", None)
+AGENT_TEXTS = ("Copilot", "Devin", "Devin ", "copilot") * 9 + ("a.`b", "", None)
 LOGINS = ("ann", " ann ", "Ann", "bob", "ci[bot]", "github-actions", "tob", "", None)
 USER_TYPES = ("User", "User", " user\xa0", "Bot", "BOT\t", "Organization", "", None)
 TYPES = ("Extract Method", "Rename Variable", "Inline Method", "Move Class", "", None)
@@ -53,6 +54,9 @@ def awkward_tables(seed):
         day = pick(("01-31", "03-28", "03-31", "04-01", "07-01"))
         return f"2025-{day}T{pick(('00', '23'))}:00:00{pick(('Z', 'Z', '+01:00', '-01:00'))}"
 
+    def parent(comment_id):
+        return comment_id - 1 if comment_id > 320 else pick((None, 3, draw.randint(-9, 400)))
+
     def saved_at():
         return datetime.datetime(2025, 8, draw.randint(1, 3), tzinfo=datetime.timezone.utc)
 
@@ -70,13 +74,16 @@ def awkward_tables(seed):
             sides = {"leftSideLocations": locations(), "rightSideLocations": locations()}
             return {"type": pick(TYPES), "description": pick(("x", 'y "é"', None)), **sides}
 
-        return {"commits": some(lambda: {"sha1": sha(pr_id), "refactorings": some(refactoring, 3)}, 3)}
+        def commit():
+            return {"sha1": sha(pr_id), "refactorings": some(refactoring, 3)}
+
+        return {"commits": some(commit, 3)}
 
     def content(text):
         return pick(BROKEN_JSON + (text[:-1],)) if draw.random() < 0.25 else text
 
     def checkpoint():
-        keys = [pick((str(pr()), str(pr()), f"0{pr()}", "unknown")) for _ in range(draw.randint(0, 5))]
+        keys = [pick((pr(), pr(), f"0{pr()}", "unknown")) for _ in range(draw.randint(0, 5))]
         entries = (f'"{key}": {json.dumps(pick((None, {}, document(2))))}' for key in keys)
         return "{" + ", ".join(entries) + "}"
 
@@ -116,7 +123,7 @@ def awkward_tables(seed):
                 {
                     "id": at,
                     "pull_request_review_id": pick((None, *range(124))),
-                    "in_reply_to_id": at - 1 if at > 320 else pick((None, 3, draw.randint(-9, 400))),
+                    "in_reply_to_id": parent(at),
                     "user_login": pick(LOGINS),
                     "user_type": pick(USER_TYPES),
                     "path": pick(PATHS),
@@ -156,7 +163,7 @@ def awkward_tables(seed):
                 {
                     "pr_id": pick((str(pr()),) * 8 + (" 9", "", None)),
                     "id_inline": str(at),
-                    "agent": pick(("Copilot", "Devin", "Devin ", "copilot") * 9 + ("a.`b", "", None)),
+                    "agent": pick(AGENT_TEXTS),
                     "html_url": pick(URLS),
                     "user_inline": pick(LOGINS),
                     "user_type_inline": pick(USER_TYPES),

@@ -11,9 +11,10 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up any result that depends on the session's.
+    # Tasks get a second attempt, as on a cluster. A zone far from UTC shows up any result that
+    # depends on the session's.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",

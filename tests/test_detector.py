@@ -1,6 +1,7 @@
 """Running a supplied detector. The detectors and their documents are made up for the tests."""
 
 import os
+import signal
 import sys
 import time
 from collections import Counter
@@ -57,6 +58,20 @@ def test_every_kind_of_failure_costs_only_its_own_call(spark, tmp_path):
     assert statuses == dict(enumerate(failures + [("detected", 0)] * 2))
 
 
+def test_a_lost_task_is_redone_and_saves_each_result_once(spark, tmp_path):
+    lost = tmp_path / "lost"
+
+    def detector(repository, number):
+        if number == 3 and not lost.exists():
+            lost.touch()
+            os.kill(os.getppid(), signal.SIGKILL)
+        return {}
+
+    statuses = run(spark, detector, tmp_path, 8, Limits(timeout=30, concurrency=2))
+    assert lost.exists() and statuses == dict.fromkeys(range(8), ("detected", 0))
+    assert AppendTable(spark, f"{tmp_path}/attempts", "number long").read().count() == 8
+
+
 def test_concurrent_calls_are_limited(spark, tmp_path):
     journal = tmp_path / "journal"
     run(spark, recording(journal, seconds=0.15), tmp_path, 12, Limits(timeout=30, concurrency=2))
@@ -121,14 +136,14 @@ def test_a_commit_is_analysed_once_however_many_prs_hold_it(spark, awkward_dir,
     )
     result = detect_commits(spark, awkward_dir, recording(journal), str(tmp_path))
     assert tuples(result) == Counter(
-        (name, sha, "detected", 2) if n is None else (name, sha, "saved", n) for name, sha, n in commits
+        (*commit, "detected", 2) if n is None else (*commit, "saved", n) for *commit, n in commits
     )
     assert calls(journal) == Counter(f"{name}@{sha}" for name, sha, n in commits if n is None)
 
 
 @pytest.mark.filterwarnings("ignore:.*fork.*:DeprecationWarning")
 def test_a_command_that_overruns_is_killed(tmp_path):
-    script = "import sys, time; time.sleep(float(sys.argv[2])); open(sys.argv[1], 'w'); print(dict())"
+    script = "import sys, time; time.sleep(int(sys.argv[2])); open(sys.argv[1], 'w'); print(dict())"
     detector = CommandDetector([sys.executable, "-c", script, "{repository}", "{target}"])
     with closing(Sandbox(detector, timeout=2)) as sandbox:
         assert sandbox.call(f"{tmp_path}/slow", 3)[0] == "timeout"

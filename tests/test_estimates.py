@@ -31,14 +31,16 @@ def area_under_curve(rows):
 )
 def test_on_empty_tables(spark, empty_dir, name):
     rows = catalogue()[name](spark, empty_dir).collect()
-    assert [row[1:] for row in rows] == ([(0, 1.0)] * 8 if name == "agent_effect_regression" else [])
+    even_odds = [(0, 1.0)] * 8
+    assert [row[1:] for row in rows] == (even_odds if name == "agent_effect_regression" else [])
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
     exact = query(
         data_dir,
-        """SELECT coalesce(agent, 'all'), coalesce(month, 'all'), count(*), count(DISTINCT user_login),
-                  count(DISTINCT repo_id || '/' || path), count(DISTINCT pr_id)
+        """SELECT coalesce(agent, 'all'), coalesce(month, 'all'), count(*),
+                  count(DISTINCT user_login), count(DISTINCT repo_id || '/' || path),
+                  count(DISTINCT pr_id)
            FROM (SELECT *, strftime(submitted_at, '%Y-%m') AS month FROM linked)
            WHERE flagged AND month IS NOT NULL GROUP BY ROLLUP (agent, month)""",
     )
@@ -62,7 +64,7 @@ def test_delay_quantiles_have_a_small_rank_error(spark, data_dir):
 
 
 def test_frequent_trigger_words(spark, data_dir):
-    stems = tuple(label[:-1].lower() for label in LABELS if label.endswith("*") and " " not in label)
+    stems = tuple(label[:-1].lower() for label in LABELS if label[-1] == "*" and " " not in label)
     words = query(
         data_dir,
         r"SELECT lower(unnest(regexp_extract_all(body, '[\pL\pN_]+'))) FROM pr_review_comments",
@@ -78,7 +80,8 @@ def test_frequent_trigger_words(spark, data_dir):
 def test_the_bootstrap_agrees_with_the_cluster_formula_and_repeats(spark, large_dir):
     prs = query(
         large_dir,
-        "SELECT agent, count(*), count(*) FILTER (flagged) FROM distinct_linked GROUP BY agent, pr_id",
+        """SELECT agent, count(*), count(*) FILTER (flagged)
+           FROM distinct_linked GROUP BY agent, pr_id""",
     )
     estimated = tuples(inference.bootstrap_prevalence_error(spark, large_dir))
     assert len(estimated) == len(AGENTS)
@@ -128,11 +131,9 @@ def test_held_out_labels_never_affect_scores(spark, awkward_dir, tmp_path):
         {**row, "consensus_final": "OUI"} if row["comment_id"] % 5 == 0 else row
         for row in records(awkward_dir, "comment_annotations")
     ]
-    relabelled = write_tables(tmp_path, pr_review_comments=comments, comment_annotations=annotations)
-    first, second = (
-        {row.comment_id: row.score for row in models.learned_suggestion_classifier(spark, d).collect()}
-        for d in (awkward_dir, relabelled)
-    )
+    write_tables(tmp_path, pr_review_comments=comments, comment_annotations=annotations)
+    runs = (models.learned_suggestion_classifier(spark, str(d)) for d in (awkward_dir, tmp_path))
+    first, second = (dict(run.select("comment_id", "score").collect()) for run in runs)
     assert first == second
     scored_bodies = {(row["body"] or "", first[row["id"]]) for row in comments}
     assert len(scored_bodies) == len({body for body, _ in scored_bodies})
@@ -165,14 +166,14 @@ def test_the_priority_queue_orders_the_pending_prs_by_their_scores(spark, awkwar
 
 def test_topics_recover_planted_themes(spark, tmp_path):
     # Made-up comments: three themes, one categorised comment and one that is not flagged.
-    themes = {"add a missing unit test": 30, "fix the spelling typo": 20, "improve error message": 10}
-    bodies = [f"{theme} `x{n}` {'ab'[n % 2]}" for theme, size in themes.items() for n in range(size)]
+    themes = {"add a missing unit test": 30, "fix the spelling typo": 20, "improve error text": 10}
+    bodies = [f"{text} `x{n}` {'ab'[n % 2]}" for text, size in themes.items() for n in range(size)]
     comments = [{"id": at, "body": body} for at, body in enumerate([*bodies, "rename it", None])]
     data_dir = write_tables(tmp_path, pr_review_comments=comments + comments[:5])
     topics = models.uncategorized_comment_topics(spark, data_dir, n_topics=3, n_terms=3)
     for row, (theme, size) in zip(topics.orderBy("topic").collect(), themes.items(), strict=True):
         assert (row.n_comments, row.pct) == (size, pytest.approx(100 * size / 60))
-        assert set(row.top_terms.split(";")) <= set(theme.split())
+        assert set(row.top_terms.replace(";", " ").split(" ")) <= set(theme.split())
         assert bodies[row.example_comment_id].startswith(theme)
 
 

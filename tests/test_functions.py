@@ -42,8 +42,8 @@ def test_labels_match_at_the_start_of_a_unicode_word(spark):
 def test_labels_agree_with_one_search_per_label_on_random_text(spark):
     draw = random.Random(1)
     parts = [word.strip("*") for label in LABELS for word in label.split()]
-    parts += [*(label.replace("*", "ed") for label in LABELS), *"éİıſ𝐀_7²́"]
-    gaps = [" ", " ", " ", "", "\n\t", "　", "\x1f", "-", "\x00", "​"]
+    parts += [*(label.replace("*", "ed") for label in LABELS), *"éİıſ𝐀_7²\u0301"]
+    gaps = [" ", " ", " ", "", "\n\t", "\u3000", "\x1f", "-", "\x00", "\u200b"]
     bodies = [
         "".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randint(1, 6)))
         for _ in range(5000)
@@ -90,7 +90,8 @@ def test_rule_order_decides_the_category(spark):
 
 
 def test_white_space_and_words_are_unicode_aware(spark):
-    check(spark, text.strip, {"\xa0\x1c a b　\n": "a b", "​a\x00": "​a\x00", None: ""})
+    stripped = {"\xa0\x1c a b\u3000\n": "a b", "\u200ba\x00": "\u200ba\x00", None: ""}
+    check(spark, text.strip, stripped)
     check(spark, text.one_line, {" a\r\n\xa0b ": "a b", None: ""})
     check(spark, text.words, {"Größe: auto_fix, 2x!": ["größe", "auto_fix", "2x"], None: []})
 
@@ -200,7 +201,7 @@ def test_only_one_complete_document_is_readable(spark):
     }
     # Deliberately corrupted documents, made up for the test.
     corrupt = [
-        *("", "null", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", "{'commits': []}", None),
-        *('{"commits": [', '{"commits": [{}', '{"commits": 5}', '{"commits": [{"refactorings": 1}]}'),
+        "", "null", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", "{'commits': []}", None,
+        '{"commits": [', '{"commits": [{}', '{"commits": 5}', '{"commits": [{"refactorings": 1}]}',
     ]
     check(spark, counts, readable | dict.fromkeys(corrupt, (None, None)))

@@ -38,7 +38,7 @@ def as_text(rows):
     return [tuple(str(v).lower() if isinstance(v, bool) else str(v) for v in row) for row in rows]
 
 
-def test_base_tables_are_rebuilt_and_reused_without_the_sources(spark, awkward_dir, tmp_path, caplog):
+def test_base_tables_are_rebuilt_and_reused_without_sources(spark, awkward_dir, tmp_path, caplog):
     out, gone = str(tmp_path), f"{tmp_path}/no-sources"
     followups.followups_per_comment(spark, awkward_dir, out)
     with caplog.at_level(logging.INFO, "reviewlens"):
@@ -46,7 +46,7 @@ def test_base_tables_are_rebuilt_and_reused_without_the_sources(spark, awkward_d
         lists = followups.followups_per_comment(spark, gone, out)
     assert_equals_sql(sizes, awkward_dir, sql.statement("base_tables_build"))
     assert_equals_sql(lists, awkward_dir, sql.statement("followups_per_comment"))
-    assert "pr_reviews: 120 rows, 6 columns" in caplog.text
+    assert "'pr_reviews', 'n_rows': 120, 'n_columns': 6" in caplog.text
     assert "pct_filled" in caplog.text and "mean_followups" in caplog.text
 
     statements = ("agent_prs", "agent_comments", "java_python_prs")
@@ -83,7 +83,8 @@ def test_the_report_bundle_is_ordered_and_replaces_the_last(spark, awkward_dir,
     out = str(tmp_path)
     exported = reports.tagged_export_build(spark, awkward_dir, out).count()
     export = published_path(spark, f"{out}/tagged_export", "comments")
-    assert ("Commentaires", 2, exported) in tuples(reports.comment_report_bundle(spark, export, out))
+    from_export = reports.comment_report_bundle(spark, export, out)
+    assert ("Commentaires", 2, exported) in tuples(from_export)
 
     write_csv(read_table(spark, awkward_dir, "tagged_comments"), f"{out}/delivered")
     sizes = reports.comment_report_bundle(spark, f"{out}/delivered", out)
@@ -131,7 +132,8 @@ def test_merging_results_again_keeps_the_newest_documents(spark, awkward_dir, em
         merged = detections.detector_results_merge(spark, data_dir, str(tmp_path))
     assert_equals_sql(merged, awkward_dir, sql.statement("detector_results_merge"))
     folder = f"{tmp_path}/detector_results"
-    for row in KeyedTable(spark, folder, RESULT_SCHEMA, ["pr_id"], RESULT_PRECEDENCE).read().collect():
+    stored = KeyedTable(spark, folder, RESULT_SCHEMA, ["pr_id"], RESULT_PRECEDENCE)
+    for row in stored.read().collect():
         assert len(row.document.commits or []) == row.n_commits
 
 
@@ -139,7 +141,7 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, c
     caplog.set_level(logging.INFO, "reviewlens")
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalogue())
-    main(["run", "prevalence_by_agent", awkward_dir, "--output", str(tmp_path), "--agents", "Devin"])
+    main(["run", "prevalence_by_agent", awkward_dir, f"--output={tmp_path}", "--agents", "Devin"])
     result = read_published(spark, f"{tmp_path}/results/prevalence_by_agent", "result")
     assert [row.agent for row in result.collect()] == ["Devin"]
     assert "Devin" in capsys.readouterr().out

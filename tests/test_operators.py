@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.graph import connected_components, find_roots
 from reviewlens.operators.ranking import exact_median, stratified_sample, with_position
 from reviewlens.operators.running import NearestKnown, RunningSum, running
-from reviewlens.operators.skew import HotKeys, spread_join, tile
+from reviewlens.operators.skew import BROADCAST_KEYS, HotKeys, KeyFilter, spread_join, tile
 from tests.support import frame, plan_of, settings, tuples
 
 
@@ -45,7 +45,8 @@ def test_running_values(spark, skewed, threshold):
         before = [v for p, v in reversed(known) if p <= place]
         after = [v for p, v in known if p >= place]
         sums = [sum(side) if side else None for side in (before, after)]
-        expected[key, place, value, *sums, *(next(iter(side), None) for side in (before, after))] = 1
+        nearest = [side[0] if side else None for side in (before, after)]
+        expected[key, place, value, *sums, *nearest] = 1
     hot = HotKeys.find(rows, ["key"], threshold)
     assert tuples(running(rows, hot, ["place"], measures)) == expected
 
@@ -58,11 +59,12 @@ def test_a_hot_key_is_windowed_in_several_tasks(spark):
 
 
 def test_tiles_hold_each_pair_once_and_few_rows_each(spark, hot_keys):
-    left = [(0, "copy")] * 40 + [(0, f"l{n}") for n in range(30)] + [(1, "x"), (2, "y"), (None, "z")]
+    left = [(0, -1)] * 40 + [(0, n) for n in range(30)] + [(1, 1), (2, 2), (None, 3)]
     right = [(0, n) for n in range(50)] + [(1, 1), (1, 2), (3, 3), (None, 4)]
-    tiles = tile(frame(spark, "key int, a string", left), frame(spark, "key int, b int", right), ["key"])
+    sides = frame(spark, "key int, a int", left), frame(spark, "key int, b int", right)
+    tiles = tile(*sides, ["key"])
     pairs = tiles.left.join(tiles.right, tiles.keys)
-    expected = Counter((k, a, b) for k, a in left for other, b in right if k == other and k is not None)
+    expected = Counter((k, a, b) for k, a in left for j, b in right if k == j and k is not None)
     assert tuples(pairs.select("key", "a", "b")) == expected
     assert pairs.groupBy(tiles.keys).count().agg(F.max("count")).first()[0] <= 20 * 20
 
@@ -82,6 +84,17 @@ def test_spark_splits_a_skewed_spread_join(spark):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("most, broadcast", [(3, True), (2, False)])
+def test_filter_keys_are_broadcast_only_up_to_their_limit(spark, most, broadcast):
+    limits = {BROADCAST_KEYS.key: str(most), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        keys = KeyFilter(frame(spark, "id long", [4, 4, 99]))
+        kept = keys.restrict(spark.range(10))
+        assert kept.collect() == [(4,)]
+        assert ("Broadcast" in plan_of(kept)) == broadcast
+        assert keys.thin(spark.range(10)).count() == (1 if broadcast else 10)
+
+
 def test_positions_run_across_partitions(spark):
     names = [str(n) for n in random.Random(0).sample(range(10**6), 2000)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -36,10 +36,9 @@ def failing(spark):
 @pytest.fixture(scope="module")
 def nasty_rows():
     draw = random.Random(1)
-    pieces = [*'"",\\\r\n \t\x00#é﻿ \x85😀', "\r\n", "NA", "null", "007"]
-    rows = [
-        tuple("".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in "abc") for _ in range(3000)
-    ]
+    pieces = [*'"",\\\r\n \t\x00#é\ufeff\u2028\x85😀', "\r\n", "NA", "null", "007"]
+    texts = ("".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(9000))
+    rows = list(zip(texts, texts, texts))
     return [*rows, ("", "", ""), ("x", 'long "line"\n' * 20_000, "y")]
 
 
@@ -174,7 +173,7 @@ def test_compaction_keeps_the_content(spark, tmp_path, monkeypatch):
 
 def test_bad_detector_files_do_not_stop_the_read(spark, tmp_path):
     # Deliberately corrupted files, made up for the test.
-    contents = {"ok": b'{\n"commits": []}', "empty": b"", "cut": b'{"com', "binary": b'{"a": "\xff"}'}
+    contents = {"ok": b'{\n"commits": []}', "empty": b"", "cut": b'{"c', "binary": b'{"a": "\xff"}'}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     expected = frame(spark, "name string", [*contents, "absent"])

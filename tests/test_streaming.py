@@ -21,7 +21,7 @@ COMMENTS = "pr_review_comments"
 
 @pytest.fixture
 def interrupted(spark, awkward_dir, tmp_path):
-    """Runs a job on two deliveries, forgets that the last batch finished, and resumes on a third."""
+    """Runs a job on two deliveries, forgets that the second finished, and resumes on a third."""
 
     def run(kind, tables, *context):
         for parts in ((0, 1), (2,)):

@@ -57,7 +57,9 @@ def example_dir(tmp_path_factory):
             (6, 2, "committed", "c4", None),
         ),
         pr_commit_details=table("pr_id sha path", (1, "c3", "b.py"), (1, "c2", "c.py")),
-        detector_runs=table("run_id pr_id finished_at content", (1, 1, finished, json.dumps(document))),
+        detector_runs=table(
+            "run_id pr_id finished_at content", (1, 1, finished, json.dumps(document))
+        ),
         comment_annotations=table(
             "comment_id consensus_final",
             *[(1, "OUI"), (2, "OUI"), (6, "NON"), (7, "OUI"), (7, "OUI"), (8, "NON")],
@@ -76,12 +78,14 @@ def example_dir(tmp_path_factory):
 
 def test_a_commit_that_inherits_the_review_time_is_no_follow_up(spark, example_dir):
     lists = followups.followups_per_comment(spark, example_dir)
-    assert dict(lists.select("comment_id", "followup_shas").collect()) == {1: "c3", 2: "c3", 3: "c3"}
+    shas = dict(lists.select("comment_id", "followup_shas").collect())
+    assert shas == {1: "c3", 2: "c3", 3: "c3"}
     assert followups.commit_time_coverage(spark, example_dir).first() == (4, 0, 3, 75.0)
 
 
 def test_the_fill_rules_can_agree_in_number_but_differ_in_commits(spark, example_dir):
-    assert followups.fill_rule_sensitivity(spark, example_dir).collect() == [("Devin", 5, 3, 3, 3, 3)]
+    sensitivity = followups.fill_rule_sensitivity(spark, example_dir)
+    assert sensitivity.collect() == [("Devin", 5, 3, 3, 3, 3)]
 
 
 def test_all_four_outcomes(spark, example_dir):
@@ -104,7 +108,8 @@ def test_the_expected_types_are_a_parameter(spark, example_dir):
 
 def test_the_scope_is_a_parameter(spark, example_dir):
     scope = Scope(agents=("Quill",), languages=("Go",), labels=("Tid*",))
-    assert prevalence.prevalence_by_agent(spark, example_dir, scope).collect() == [("Quill", 1, 1, 100)]
+    shares = prevalence.prevalence_by_agent(spark, example_dir, scope)
+    assert shares.collect() == [("Quill", 1, 1, 100)]
     assert followups.followup_summary(spark, example_dir, scope).first() == (1, 0, None)
 
 
@@ -118,7 +123,8 @@ def test_a_pr_lists_its_values_in_the_text_order_of_comment_ids(spark, example_d
     assert prs["9"].authors == "ci[bot]\nann"
     assert prs["9"].user_types == "BOT\nUser\nuser"
     assert prs["9"].categories == "Organisation du code | Autre\nNommage / lisibilite\nAucune"
-    assert prs["9"].comment_previews == "[ci[bot]] a.py: move, fix\n[ann] a.py: rename this\n[ann] :"
+    previews = ["[ci[bot]] a.py: move, fix", "[ann] a.py: rename this", "[ann] :"]
+    assert prs["9"].comment_previews.split("\n") == previews
     assert (prs["9"].pct_human_comments, prs["9"].unique_authors) == (66.7, 2)
     assert (prs["10"].has_keyword_match, prs["10"].categories) == (True, "Aucune")
 
