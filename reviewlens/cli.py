@@ -83,8 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        for name, function in catalogue().items():
-            print(f"{name:33}{inspect.getdoc(function).splitlines()[0]}")
+        summaries = {name: each.__doc__.splitlines()[0] for name, each in catalogue().items()}
+        print("".join(f"{name:33}{summary}\n" for name, summary in summaries.items()), end="")
         return
     if options.name in ("detect_prs", "detect_commits") and not options.detector:
         parser.error(f"{options.name} needs --detector")

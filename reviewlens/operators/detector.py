@@ -45,11 +45,13 @@ def run_detector(
 ) -> DataFrame:
     """Call ``detector(full_name, target)`` for each row of work that has no saved success.
 
-    Returns the work with its ``status`` (``detected``, ``error`` or ``timeout``) and
-    ``n_refactorings``. Attempts are saved in waves, each sized from the pace of the one before
-    to take about ``save_interval``. A stop loses at most the wave under way, and the next run
-    calls the detector only for what has not succeeded. Spark may repeat the calls of a lost task,
-    so the detector must be safe to call twice; a result is saved only once.
+    Returns the work with its ``status`` (``detected``, ``error`` or ``timeout``), its
+    ``n_refactorings`` and its ``content``: the document's text, or the reason for the failure.
+
+    Attempts are saved in waves, each sized from the pace of the one before to take about
+    ``save_interval``. A stop loses at most the wave under way, and the next run calls the detector
+    only for what has not succeeded. Spark may repeat the calls of a lost task, so the detector
+    must be safe to call twice; a result is saved only once.
     """
     outcome = "status string, n_refactorings long, content string, session string"
     attempts = AppendTable(work.sparkSession, attempts_dir, f"{work.schema.toDDL()}, {outcome}")
@@ -71,7 +73,7 @@ def run_detector(
         wave_size = max(limits.concurrency, int(pace * limits.save_interval))
 
     current = attempts.read().where(succeeded | (F.col("session") == session))
-    return work.join(current.select(*keys, "status", "n_refactorings"), list(keys))
+    return work.join(current.select(*keys, "status", "n_refactorings", "content"), list(keys))
 
 
 def _call(wave: DataFrame, target: str, detector: Detector, limits: Limits) -> DataFrame:

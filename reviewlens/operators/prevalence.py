@@ -81,7 +81,7 @@ def with_author_kind(comments: DataFrame) -> DataFrame:
 
 def author_mix(tallies: DataFrame) -> DataFrame:
     """Comments and their share of all, for each of the six kinds of author."""
-    everyone = F.sum(F.sum("n_comments")).over(Window.partitionBy(F.lit(0)))
+    everyone = F.sum(F.sum("n_comments")).over(Window.partitionBy())
     return tallies.groupBy("is_bot", "declared_type").agg(
         F.sum("n_comments").alias("n_comments"), percent(F.sum("n_comments"), everyone).alias("pct")
     )

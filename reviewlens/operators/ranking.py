@@ -1,5 +1,6 @@
 """Ordering rows: top-k lists, global positions, exact medians and exact-size samples."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ Order = Sequence[Column | str]
 
 def top(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows with their ``position`` from 1; each task keeps only its best ``n``."""
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).withColumn("position", position)
 
 
@@ -39,24 +40,24 @@ def most_frequent(rows: DataFrame, column: str, n: int, count_name: str) -> Data
     return ranked.select("position", column, count_name)
 
 
-def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number any quantity of rows from 1 in the given order, without gaps.
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
+    """Give any quantity of rows their ``position`` in the given order, from 1 and without gaps.
 
     The rows are range-sorted, and each partition counts on from the size of those before it.
+    Only those sizes, one per partition, leave the executors.
     """
     ordered = materialize(
         rows.orderBy(*order).withColumns(
             {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    # One row per partition: small enough for one window and for a broadcast.
-    so_far = Window.partitionBy(F.lit(0)).orderBy("_partition")
-    shifts = ordered.groupBy("_partition").agg(
-        (F.sum(F.count("*")).over(so_far) - F.max("_serial")).alias("_shift")
-    )
-    return ordered.join(F.broadcast(shifts), "_partition").select(
-        (F.col("_serial") + F.col("_shift")).alias(name), *rows.columns
-    )
+    extents = ordered.groupBy("_partition").agg(F.count("*"), F.max("_serial")).collect()
+    shifts, n_rows = [], 0
+    for partition, size, last_serial in sorted(extents):
+        n_rows += size
+        shifts += [n_rows - last_serial] * (partition + 1 - len(shifts))
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<long>"), F.col("_partition"))
+    return ordered.select((F.col("_serial") + shift).alias("position"), *rows.columns)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -14,12 +14,17 @@ from reviewlens.functions.labels import (
 from reviewlens.functions.numbers import round_half_even, rounded_percent, total
 from reviewlens.functions.text import comment_preview, strip
 from reviewlens.functions.urls import DEFAULT_HOST, pull_request_number, repository_name
+from reviewlens.operators.running import RunningSum, running
 from reviewlens.operators.skew import TILE_ROWS, HotKeys
 from reviewlens.sources.schemas import TAGGED_COLUMNS
+from reviewlens.sources.scratch import materialize
 from reviewlens.vocabulary import NO_CATEGORY, NO_TYPE
 
 COUNTS = ("total_comments", "human_comments", "bot_comments", "comments_with_keywords")
-
+LISTS = (
+    "authors", "user_types", "files", "matched_keywords", "categories", "type_refactoring",
+    "comment_previews",
+)
 PR_COLUMNS = (
     "pr_id", "agent", "repo_full_name", "pr_number", "html_url",
     "total_comments", "human_comments", "bot_comments", "pct_human_comments", "pct_bot_comments",
@@ -53,55 +58,36 @@ def by_pr(comments: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
 
     Text columns list the PR's distinct values, one per line, in the order of ``agent`` and then
     ``id_inline``. A hot PR is first thinned across the cluster to one row per distinct value, so
-    the task that assembles its row holds no more than that row's own content.
+    the task that assembles its row holds no more than that row's own content. Where even that is
+    too much for one row, use ``pr_lines``.
     """
-    listed = {
-        "authors": strip("user_inline"),
-        "user_types": strip("user_type_inline"),
-        "files": strip("path"),
-        "matched_keywords": strip("matched_keywords"),
-        "categories": F.col("refactoring_category"),
-        "type_refactoring": F.col("refactoring_type"),
-        "comment_previews": comment_preview("user_inline", "path", "body_inline"),
-    }
-    cells = comments.select(
-        "pr_id",
-        F.struct("agent", "id_inline", "html_url").alias("place"),
-        *_comment_counts(),
-        *(value.alias(name) for name, value in listed.items()),
-    )
+    cells = _cells(comments)
     # These rows are gathered in memory, not sorted on disk, so far fewer make a PR hot.
     if hot := HotKeys.find(comments, ["pr_id"], TILE_ROWS.value_for(comments)):
-        thinned = _first_occurrences(cells.where(hot.condition), list(listed))
-        cells = cells.where(~hot.condition).unionByName(thinned)
+        cells = cells.where(~hot.condition).unionByName(_thinned(cells.where(hot.condition)))
 
     prs = cells.groupBy("pr_id").agg(
-        *_summed_counts(), F.sort_array(F.collect_list(F.struct("place", *listed))).alias("cells")
-    )
-    distinct = (
-        F.array_remove(F.array_distinct(F.col("cells")[name]), "").alias(name) for name in listed
-    )
-    first = F.col("cells")[0]["place"]
-    return (
-        prs.select(
-            "pr_id",
-            first["agent"].alias("agent"),
-            first["html_url"].alias("html_url"),
-            *COUNTS,
-            *distinct,
-        )
-        .withColumns(
-            {
-                **_address_parts(host),
-                **_author_shares(),
-                "has_keyword_match": F.col("comments_with_keywords") > 0,
-                "unique_authors": F.size("authors").cast("long"),
-                "unique_files": F.size("files").cast("long"),
-                **{name: F.array_join(name, "\n") for name in listed},
-            }
-        )
-        .select(*PR_COLUMNS)
+        *_summed_counts(), F.sort_array(F.collect_list(F.struct("place", *LISTS))).alias("cells")
     )
+    distinct = {name: F.array_remove(F.array_distinct(F.col("cells")[name]), "") for name in LISTS}
+    first = {name: F.col("cells")[0]["place"][name] for name in ("agent", "html_url")}
+    shown = {
+        **_address_parts(host),
+        **_author_shares(),
+        "has_keyword_match": F.col("comments_with_keywords") > 0,
+        "unique_authors": F.size("authors").cast("long"),
+        "unique_files": F.size("files").cast("long"),
+        **{name: F.array_join(name, "\n") for name in LISTS},
+    }
+    return prs.withColumns(distinct | first).withColumns(shown).select(*PR_COLUMNS)
+
+
+def pr_lines(comments: DataFrame) -> DataFrame:
+    """The text columns of ``by_pr`` as one row per ``field`` and ``line``, for PRs of any size."""
+    values = materialize(_first_places(_cells(comments)).withColumn("one", F.lit(1)))
+    hot = HotKeys.find(values, ["pr_id", "field"])
+    numbered = running(values, hot, ["place"], {"line": RunningSum("one")})
+    return numbered.select("pr_id", "field", "line", "value")
 
 
 def by_agent(comments: DataFrame) -> DataFrame:
@@ -144,20 +130,38 @@ def label_mentions(comments: DataFrame) -> DataFrame:
     return comments.select(F.explode(split_labels("matched_keywords")).alias("label"))
 
 
-def _first_occurrences(cells: DataFrame, listed: list[str]) -> DataFrame:
-    """One row per PR with its counts, and one per distinct listed value at its first place."""
-    counts = cells.groupBy("pr_id").agg(F.min("place").alias("place"), *_summed_counts())
-    values = (
-        cells.unpivot(["pr_id", "place"], listed, "column", "value")
-        .groupBy("pr_id", "column", "value")
+def _cells(comments: DataFrame) -> DataFrame:
+    """What each comment adds to its PR's counts and lists, and its ``place`` among the others."""
+    return comments.select(
+        "pr_id",
+        F.struct("agent", "id_inline", "html_url").alias("place"),
+        *_comment_counts(),
+        strip("user_inline").alias("authors"),
+        strip("user_type_inline").alias("user_types"),
+        strip("path").alias("files"),
+        strip("matched_keywords").alias("matched_keywords"),
+        F.col("refactoring_category").alias("categories"),
+        F.col("refactoring_type").alias("type_refactoring"),
+        comment_preview("user_inline", "path", "body_inline").alias("comment_previews"),
+    )
+
+
+def _first_places(cells: DataFrame) -> DataFrame:
+    """Each PR's distinct non-blank values of each list, at the place where they first occur."""
+    return (
+        cells.unpivot(["pr_id", "place"], list(LISTS), "field", "value")
+        .where("value != ''")
+        .groupBy("pr_id", "field", "value")
         .agg(F.min("place").alias("place"))
-        .select(
-            "pr_id",
-            "place",
-            *(F.when(F.col("column") == name, F.col("value")).alias(name) for name in listed),
-        )
     )
-    return counts.unionByName(values, allowMissingColumns=True).fillna("", listed)
+
+
+def _thinned(cells: DataFrame) -> DataFrame:
+    """Fewer cells that give the same PR rows: one with the counts, one per distinct value."""
+    counts = cells.groupBy("pr_id").agg(F.min("place").alias("place"), *_summed_counts())
+    own_column = (F.when(F.col("field") == name, F.col("value")).alias(name) for name in LISTS)
+    values = _first_places(cells).select("pr_id", "place", *own_column)
+    return counts.unionByName(values, allowMissingColumns=True).fillna("", list(LISTS))
 
 
 def _address_parts(host: str) -> dict[str, Column]:

@@ -19,14 +19,21 @@ Detector = Callable[[str, int | str], str | Mapping]
 class CommandDetector:
     """A detector that is a command-line tool printing its document to standard output.
 
-    ``{repository}`` and ``{target}`` in the command stand for the two arguments of a call.
+    ``{repository}`` and ``{target}`` in the command stand for the two arguments of a call. They
+    come from the data, so do not place them inside a script that a shell interprets.
     """
 
     command: Sequence[str]
 
     def __call__(self, repository: str, target: int | str) -> str:
-        filled = [part.format(repository=repository, target=target) for part in self.command]
-        return subprocess.run(filled, capture_output=True, encoding="utf-8", check=True).stdout
+        filled = [
+            part.replace("{target}", str(target)).replace("{repository}", repository)
+            for part in self.command
+        ]
+        done = subprocess.run(filled, capture_output=True, encoding="utf-8", errors="replace")
+        if done.returncode:
+            raise RuntimeError(f"exit status {done.returncode}: {done.stderr}")
+        return done.stdout
 
 
 class Sandbox:

@@ -14,13 +14,13 @@ _NEWTON_TOLERANCE = 1e-12
 
 
 def chi_square(cells: DataFrame, row: str, column: str, count: str) -> DataFrame:
-    """The chi-square statistic of independence and Cramér's V, from a zero-filled table."""
+    """The chi-square statistic of independence and Cramér's V, from a small zero-filled table."""
     cell = F.col(count)
     margins = cells.withColumns(
         {
             "in_row": F.sum(cell).over(Window.partitionBy(row)),
             "in_column": F.sum(cell).over(Window.partitionBy(column)),
-            "in_all": F.sum(cell).over(Window.partitionBy(F.lit(0))),
+            "in_all": F.sum(cell).over(Window.partitionBy()),
         }
     ).where("in_row > 0 AND in_column > 0")
     expected = F.col("in_row").cast("double") * F.col("in_column") / F.col("in_all")

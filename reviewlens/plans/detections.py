@@ -151,9 +151,13 @@ def _complete(
     known = materialize(requested.join(described, keys, "left"))
     work = known.where("status IS NULL").select(requested.columns)
     called = run_detector(work, keys, target, detector, f"{folder}/attempts", limits)
-    outcome = known.where("status IS NOT NULL").unionByName(called)
-    coverage = _coverage(outcome.selectExpr("n_refactorings IS NOT NULL AS is_analysed"))
-    publish({"coverage": coverage}, f"{folder}/report").log("coverage")
+    outcome = known.where("status IS NOT NULL").unionByName(called.drop("content"))
+    failed = called.where("status != 'detected'").groupBy("status")
+    report = {
+        "coverage": _coverage(outcome.selectExpr("n_refactorings IS NOT NULL AS is_analysed")),
+        "failures": failed.agg(F.count("*").alias("n_calls"), F.min("content").alias("example")),
+    }
+    publish(report, f"{folder}/report").log(*report)
     return outcome
 
 

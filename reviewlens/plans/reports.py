@@ -16,6 +16,7 @@ from reviewlens.sources.bundles import publish
 from reviewlens.sources.csv import read_tagged_comments
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.sources.tables import read_table
+from reviewlens.sources.versions import VersionedFolder
 from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 # The host in the addresses of the pull requests, unless the caller names another.
@@ -32,6 +33,11 @@ def report_prs(spark: SparkSession, data_dir: str, host: str = FORGE_HOST) -> Da
     return rollups.by_pr(report_comments(spark, data_dir, host), host)
 
 
+def report_pr_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists of report ``PRs`` as one row per line, for PRs too large to fit in a cell."""
+    return rollups.pr_lines(report_comments(spark, data_dir))
+
+
 def report_pr_types(spark: SparkSession, data_dir: str, host: str = FORGE_HOST) -> DataFrame:
     """Report ``Types_PR``: each pull request's suggested refactoring types, in report order."""
     prs = report_prs(spark, data_dir, host).select(*reports.PR_TYPE_COLUMNS)
@@ -91,9 +97,12 @@ def comment_report_bundle(
 ) -> DataFrame:
     """Job: turn a CSV of tagged comments into the seven reports, published as one CSV bundle.
 
-    Returns each report's number of rows, counted from what was written.
+    ``csv_path`` is a file, a folder of files, or the ``tagged_export`` folder that the export job
+    publishes. Returns each report's number of rows, counted from what was written.
     """
     output_dir = output_dir or new_folder(spark, "reports")
+    if export := VersionedFolder(spark, csv_path).current():
+        csv_path = f"{export}/comments"
     comments = materialize(rollups.enrich(read_tagged_comments(spark, csv_path), host))
     sheets = _sheets(comments, host)
     bundle = publish(sheets, f"{output_dir}/reports", "csv")

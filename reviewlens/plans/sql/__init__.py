@@ -17,14 +17,13 @@ _TIME_TEXT = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:[0-5]\
 
 def _matches(*terms: str) -> str:
     patterns = (
-        term.lower()
-        .replace("dependencies", "dependenc*")
+        re.sub(r"\w+", r"(?i:\g<0>)", term.lower().replace("dependencies", "dependenc").rstrip("*"))
         .replace("*", r"[\pL\pN_]*")
         .replace(" ", f"{_SPACE}+")
-        .replace("cleanup", r"cleanup([^\pL\pN_]|$)")
+        .replace("cleanup)", r"cleanup)([^\pL\pN_]|$)")
         for term in terms
     )
-    return rf"regexp_matches(@, '(?i)(^|[^\pL\pN_])({'|'.join(patterns)})')"
+    return rf"regexp_matches(@, '(^|[^\pL\pN_])({'|'.join(patterns)})')"
 
 
 # Functions of one column, which stands in for the ``@``.

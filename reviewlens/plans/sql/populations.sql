@@ -161,16 +161,20 @@ comment_report AS (
           FROM tagged_text)
     LEFT JOIN cell_classes USING (matched_keywords)
 ),
+pr_values AS (
+    SELECT pr_id, field, strip(raw) AS value, min((agent, id_inline)) AS place
+    FROM (UNPIVOT (SELECT pr_id, agent, id_inline, user_inline AS authors,
+                          user_type_inline AS user_types, path AS files, matched_keywords,
+                          refactoring_category AS categories, refactoring_type AS type_refactoring,
+                          '[' || strip(user_inline) || '] ' || strip(path) || ': '
+                              || one_line(body_inline) AS comment_previews
+                   FROM comment_report)
+          ON COLUMNS(* EXCLUDE (pr_id, agent, id_inline)) INTO NAME field VALUE raw)
+    WHERE value != '' GROUP BY ALL
+),
 pr_cells AS (
     SELECT pr_id, field, count(*) AS n, string_agg(value, chr(10) ORDER BY place) AS text
-    FROM (SELECT pr_id, field, strip(raw) AS value, min((agent, id_inline)) AS place
-          FROM comment_report,
-               unnest([user_inline, user_type_inline, path, matched_keywords, refactoring_category,
-                       refactoring_type,
-                       '[' || strip(user_inline) || '] ' || strip(path) || ': '
-                           || one_line(body_inline)]) WITH ORDINALITY cells(raw, field)
-          GROUP BY ALL)
-    WHERE value != '' GROUP BY ALL
+    FROM pr_values GROUP BY ALL
 ),
 pr_report AS (
     SELECT pr_id, first.agent, first.repo_full_name, first.pr_number, first.html_url,
@@ -178,11 +182,13 @@ pr_report AS (
            round_even(human_comments / total_comments * 100 * 10, 0) / 10 AS pct_human_comments,
            round_even(bot_comments / total_comments * 100 * 10, 0) / 10 AS pct_bot_comments,
            comments_with_keywords, comments_with_keywords > 0 AS has_keyword_match,
-           coalesce(n[1], 0) AS unique_authors, coalesce(text[1], '') AS authors,
-           coalesce(text[2], '') AS user_types,
-           coalesce(n[3], 0) AS unique_files, coalesce(text[3], '') AS files,
-           coalesce(text[4], '') AS matched_keywords, text[5] AS categories,
-           text[6] AS type_refactoring, text[7] AS comment_previews
+           coalesce(n['authors'], 0) AS unique_authors, coalesce(text['authors'], '') AS authors,
+           coalesce(text['user_types'], '') AS user_types,
+           coalesce(n['files'], 0) AS unique_files, coalesce(text['files'], '') AS files,
+           coalesce(text['matched_keywords'], '') AS matched_keywords,
+           text['categories'] AS categories,
+           text['type_refactoring'] AS type_refactoring,
+           text['comment_previews'] AS comment_previews
     FROM (SELECT pr_id,
                  min(struct_pack(agent, id_inline, repo_full_name, pr_number, html_url)) AS first,
                  count(*) AS total_comments, count(*) FILTER (is_human_comment) AS human_comments,

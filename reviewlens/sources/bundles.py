@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from reviewlens.functions.text import named, spreadsheet_text
 from reviewlens.session import concurrently
@@ -34,9 +34,7 @@ class Bundle:
         schema, path = self.schemas[name], f"{self.path}/{name}"
         if self.file_format == "parquet":
             return self.spark.read.schema(schema).parquet(path)
-        # Headers may come from the data and differ only in case, so CSV is read by position.
-        by_position = [StructField(f"_{at}", field.dataType) for at, field in enumerate(schema)]
-        return read_typed_csv(self.spark, path, StructType(by_position)).toDF(*schema.names)
+        return read_typed_csv(self.spark, path, schema)
 
     def log(self, *names: str) -> None:
         """Write the figures of small summary tables to the log."""

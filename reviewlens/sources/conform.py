@@ -61,7 +61,7 @@ def with_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of a Parquet scan, with gaps, by file name and then by place in the file."""
     paths = rows.select(F.col("_metadata.file_path").alias("_file")).distinct()
     # One row per file, which is no more than Spark already holds to plan the scan.
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_file"))
+    rank = F.row_number().over(Window.orderBy("_file"))
     starts = paths.withColumn("_start", F.shiftleft(rank.cast("long"), _ROW_INDEX_BITS))
     placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), "_metadata.row_index")
     number = F.col("_start") + F.col("row_index")

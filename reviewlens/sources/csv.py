@@ -53,8 +53,12 @@ def read_tagged_comments(spark: SparkSession, path: str) -> DataFrame:
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote, with its types and with null apart from empty text."""
+    names = schema.names
+    if len({name.lower() for name in names}) < len(names):
+        # Headers taken from the data may differ only in case, which Spark's reader refuses.
+        schema = StructType([StructField(f"_{at}", f.dataType) for at, f in enumerate(schema)])
     # The parser stands this text in for an unquoted blank; by default ``""`` would be null too.
-    return _reader(spark).schema(schema).option("nullValue", "\x00null\x00").csv(path)
+    return _reader(spark).schema(schema).option("nullValue", "\x00null\x00").csv(path).toDF(*names)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -1,6 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer. None deletes."""
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +34,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The place that Spark means by a path, as a URI for Arrow's file systems."""
-    system, location = _locate(spark, path)
-    uri = system.makeQualified(location).toUri().toASCIIString()
-    return re.sub(r"^s3[an]:", "s3:", uri)
+    return re.sub(r"^s3[an]:", "s3:", quote(qualified(spark, path), safe=":/@"))
 
 
 def _locate(spark: SparkSession, path: str):

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reviewlens-")
-    if not context.getCheckpointDir():
+    if not (context.getCheckpointDir() or "").startswith(files.qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

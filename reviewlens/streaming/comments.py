@@ -1,6 +1,6 @@
 """Streams over arriving review comments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,11 +20,11 @@ from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 class CommentTagging(StreamJob):
     """Tags and classifies comments, appending each one once however often it is delivered."""
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self._table = AppendTable(
-            spark,
-            f"{folder}/tagged_comments",
+    @property
+    def _table(self) -> AppendTable:
+        return AppendTable(
+            self.spark,
+            f"{self.folder}/tagged_comments",
             f"comment_id long, {REVIEW_KEY} long, created_at timestamp, is_refactoring boolean, "
             "matched_keywords string, category string",
         )
@@ -49,11 +49,11 @@ class CommentTagging(StreamJob):
 class DailyCategories(StreamJob):
     """Counts distinct refactoring comments per day and category; late ones correct their day."""
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self._table = KeyedTable(
-            spark,
-            f"{folder}/daily_categories",
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(
+            self.spark,
+            f"{self.folder}/daily_categories",
             "comment_day date, category string, n_comments long, n_bot long",
             ["comment_day", "category"],
         )
@@ -82,17 +82,20 @@ class DailyCategories(StreamJob):
 class PrevalenceByAgent(StreamJob):
     """Keeps each agent's share of refactoring comments current."""
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self._table = KeyedTable(
-            spark,
-            f"{folder}/prevalence_by_agent",
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(
+            self.spark,
+            f"{self.folder}/prevalence_by_agent",
             "agent string, total_comments long, refactoring_comments long, percentage double",
             ["agent"],
         )
 
     def start(self, comments: DataFrame, study: Study) -> StreamingQuery:
-        """Start on a stream of ``pr_review_comments`` rows; reviews and PRs come from the study."""
+        """Start on a stream of ``pr_review_comments`` rows.
+
+        Reviews and PRs are read from the study once; restart the stream to take in new ones.
+        """
         agents = materialize(study.reviews_of(study.agent_prs).select(REVIEW_KEY, "agent"))
 
         # Joining inside the batch lets a much-commented review be counted before the shuffle.

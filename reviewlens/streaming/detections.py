@@ -1,6 +1,6 @@
 """A stream over arriving detector output."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,18 +14,21 @@ from reviewlens.streaming.job import StreamJob
 class DetectorResults(StreamJob):
     """Keeps each PR's newest readable whole-PR run, and sets unreadable runs aside."""
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self._results = KeyedTable(
-            spark,
-            f"{folder}/results",
+    @property
+    def _results(self) -> KeyedTable:
+        return KeyedTable(
+            self.spark,
+            f"{self.folder}/results",
             "pr_id long, n_runs long, n_unreadable long, run_id long, finished_at timestamp, "
             "n_refactorings long",
             ["pr_id"],
         )
-        self._quarantine = AppendTable(
-            spark,
-            f"{folder}/quarantine",
+
+    @property
+    def _quarantine(self) -> AppendTable:
+        return AppendTable(
+            self.spark,
+            f"{self.folder}/quarantine",
             "run_id long, pr_id long, finished_at timestamp, content string",
         )
 

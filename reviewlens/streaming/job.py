@@ -2,10 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reviewlens.session import temporary_settings
 from reviewlens.sources.schemas import TABLES
 
 # State never expires, so unless the session says otherwise it lives on disk, not on the heap.
@@ -42,31 +44,31 @@ def whole_batch(write: Callable[[DataFrame, int], bool]) -> Callable[[DataFrame,
     return handle
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream that maintains a stored result in ``folder``.
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
-    off what has arrived and then ends, which suits a scheduler.
+    off what has arrived and then ends, which suits a scheduler. ``partitions`` replaces the
+    session's number of shuffle partitions; Spark fixes it at the stream's first start.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        self.spark = spark
-        self.folder = folder
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    spark: SparkSession
+    folder: str
+    interval: str | None = None
+    partitions: int | None = None
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        conf = self.spark.conf
-        defaults = {key: value for key, value in _STATE_SETTINGS.items() if not conf.get(key, None)}
-        for key, value in defaults.items():
-            conf.set(key, value)
-        try:
-            resumable = writer.option("checkpointLocation", f"{self.folder}/progress")
-            return resumable.trigger(**self._trigger).start()
-        finally:
-            # The query has taken its own copy of the settings.
-            for key in defaults:
-                conf.unset(key)
+        settings = {
+            key: self.spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()
+        }
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        # The query takes its own copy of the settings as it starts.
+        with temporary_settings(self.spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")

@@ -1,6 +1,6 @@
 """Streams over arriving timeline events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,11 +22,11 @@ class TimelineState(StreamJob):
     The state has one small entry per PR and one per commit, never a list that grows with a PR.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self._table = KeyedTable(
-            spark,
-            f"{folder}/pr_states",
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(
+            self.spark,
+            f"{self.folder}/pr_states",
             "pr_id long, n_events long, n_commits long, last_seq long, last_event string, "
             "last_known_at timestamp, state string",
             ["pr_id"],
@@ -68,25 +68,36 @@ class FollowUpCounts(StreamJob):
     events are stored, and each batch recounts the PRs that it touches, and only those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self._suggestions = AppendTable(
-            spark, f"{folder}/suggestions", "comment_id long, pr_id long, submitted_at timestamp"
+    @property
+    def _suggestions(self) -> AppendTable:
+        return AppendTable(
+            self.spark,
+            f"{self.folder}/suggestions",
+            "comment_id long, pr_id long, submitted_at timestamp",
         )
-        self._events = AppendTable(
-            spark,
-            f"{folder}/events",
+
+    @property
+    def _events(self) -> AppendTable:
+        return AppendTable(
+            self.spark,
+            f"{self.folder}/events",
             "pr_id long, seq long, event string, commit_id string, created_at string",
         )
-        self._counts = KeyedTable(
-            spark,
-            f"{folder}/followup_counts",
+
+    @property
+    def _counts(self) -> KeyedTable:
+        return KeyedTable(
+            self.spark,
+            f"{self.folder}/followup_counts",
             "comment_id long, pr_id long, n_followups long",
             ["comment_id"],
         )
 
     def start(self, comments: DataFrame, timeline: DataFrame, study: Study) -> StreamingQuery:
-        """Start on streams of comments and of events; the other tables come from the study."""
+        """Start on streams of comments and of events.
+
+        The other tables are read from the study once; restart the stream to take in new rows.
+        """
         reviews = materialize(
             timed(study.reviews_of(study.supported_prs)).select(REVIEW_KEY, "pr_id", "submitted_at")
         )

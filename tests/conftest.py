@@ -5,8 +5,9 @@ import pytest
 
 from reviewlens import build_session
 from reviewlens.operators.skew import BROADCAST_KEYS, HOT_KEY_ROWS, TILE_ROWS
+from reviewlens.session import temporary_settings
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,5 +55,6 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def hot_keys(spark):
     """Makes a few dozen rows enough for a key to be split, and too many to broadcast."""
-    with settings(spark, {HOT_KEY_ROWS.key: "25", TILE_ROWS.key: "12", BROADCAST_KEYS.key: "25"}):
+    limits = {HOT_KEY_ROWS.key: "25", TILE_ROWS.key: "12", BROADCAST_KEYS.key: "25"}
+    with temporary_settings(spark, limits):
         yield

@@ -113,6 +113,8 @@ def test_prs_with_a_result_are_skipped_and_failures_are_retried(spark, awkward_d
     attempted = [(*pr, "error", None) if pr[2] % 2 else (*pr, "detected", 2) for pr in pending]
     assert tuples(first) == Counter(known + attempted)
     assert calls(journal) == Counter(f"{name}@{number}" for _, name, number in pending)
+    failures = read_published(spark, f"{out}/pr_detections/report", "failures").first()
+    assert failures.status == "error" and "no such repository" in failures.example
 
     second = detect_prs(spark, awkward_dir, recording(journal), out)
     assert tuples(second) == Counter(known + [(*pr, "detected", 2) for pr in pending])
@@ -143,11 +145,12 @@ def test_a_commit_is_analysed_once_however_many_prs_hold_it(spark, awkward_dir,
 
 @pytest.mark.filterwarnings("ignore:.*fork.*:DeprecationWarning")
 def test_a_command_that_overruns_is_killed(tmp_path):
-    script = "import sys, time; time.sleep(int(sys.argv[2])); open(sys.argv[1], 'w'); print(dict())"
+    script = "import sys, time; time.sleep(int(sys.argv[2])); open(sys.argv[1], 'w'); print({})"
     detector = CommandDetector([sys.executable, "-c", script, "{repository}", "{target}"])
     with closing(Sandbox(detector, timeout=2)) as sandbox:
         assert sandbox.call(f"{tmp_path}/slow", 3)[0] == "timeout"
         assert sandbox.call(f"{tmp_path}/quick", 0) == ("detected", "{}\n")
-        assert sandbox.call(f"{tmp_path}/broken", "not a number")[0] == "error"
+        status, reason = sandbox.call(f"{tmp_path}/broken", "not a number")
+        assert status == "error" and "invalid literal" in reason
     time.sleep(1.5)
     assert [path.name for path in tmp_path.iterdir()] == ["quick"]

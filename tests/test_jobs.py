@@ -82,8 +82,7 @@ def test_the_studies_publish_their_side_outputs(spark, awkward_dir, tmp_path):
 def test_the_report_bundle_is_ordered_and_replaces_the_last(spark, awkward_dir, tmp_path):
     out = str(tmp_path)
     exported = reports.tagged_export_build(spark, awkward_dir, out).count()
-    export = published_path(spark, f"{out}/tagged_export", "comments")
-    from_export = reports.comment_report_bundle(spark, export, out)
+    from_export = reports.comment_report_bundle(spark, f"{out}/tagged_export", out)
     assert ("Commentaires", 2, exported) in tuples(from_export)
 
     write_csv(read_table(spark, awkward_dir, "tagged_comments"), f"{out}/delivered")

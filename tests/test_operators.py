@@ -11,7 +11,8 @@ from reviewlens.operators.graph import connected_components, find_roots
 from reviewlens.operators.ranking import exact_median, stratified_sample, with_position
 from reviewlens.operators.running import NearestKnown, RunningSum, running
 from reviewlens.operators.skew import BROADCAST_KEYS, HotKeys, KeyFilter, spread_join, tile
-from tests.support import frame, plan_of, settings, tuples
+from reviewlens.session import temporary_settings
+from tests.support import frame, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,7 @@ def test_spark_splits_a_skewed_spread_join(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, eager_to_split):
+    with temporary_settings(spark, eager_to_split):
         joined = spread_join(rows, rows.groupBy("key").count(), ["key"], "left")
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
@@ -87,7 +88,7 @@ def test_spark_splits_a_skewed_spread_join(spark):
 @pytest.mark.parametrize("most, broadcast", [(3, True), (2, False)])
 def test_filter_keys_are_broadcast_only_up_to_their_limit(spark, most, broadcast):
     limits = {BROADCAST_KEYS.key: str(most), "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with temporary_settings(spark, limits):
         keys = KeyFilter(frame(spark, "id long", [4, 4, 99]))
         kept = keys.restrict(spark.range(10))
         assert kept.collect() == [(4,)]
@@ -97,7 +98,7 @@ def test_filter_keys_are_broadcast_only_up_to_their_limit(spark, most, broadcast
 
 def test_positions_run_across_partitions(spark):
     names = [str(n) for n in random.Random(0).sample(range(10**6), 2000)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_position(frame(spark, "name string", names), ["name"])
         assert sorted(tuples(numbered)) == list(enumerate(sorted(names), start=1))
 

@@ -2,7 +2,7 @@ import csv
 import datetime
 import random
 from collections import Counter
-from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,7 +19,7 @@ from reviewlens.sources.conform import MissingColumnError, unify_deliveries
 from reviewlens.sources.csv import read_tagged_comments, read_text_csv, write_csv
 from reviewlens.sources.detector_files import read_checkpoint_files, read_documents
 from reviewlens.sources.schemas import REPOSITORY_COLUMNS
-from reviewlens.sources.scratch import materialize, new_folder, shared_folder
+from reviewlens.sources.scratch import CHECKPOINT_SETTING, materialize, new_folder, shared_folder
 from reviewlens.sources.stored import AppendTable, KeyedTable
 from reviewlens.sources.tables import read_cached, read_table
 from reviewlens.sources.versions import VersionedFolder
@@ -190,9 +190,14 @@ def test_checkpoint_files(spark, tmp_path):
     assert dict(entries.select("pr_id", "n_commits").collect()) == {7: 1, 8: None}
 
 
-def test_intermediate_data_goes_to_the_shared_folder(spark):
-    folder = shared_folder(spark)
+def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
     assert materialize(spark.range(3)).count() == 3
     assert folder in spark.sparkContext.getCheckpointDir()
-    assert Path(new_folder(spark, "trial")).is_relative_to(folder)
-    assert new_folder(spark, "trial") != new_folder(spark, "trial")
+    assert folder in new_folder(spark, "trial") != new_folder(spark, "trial")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

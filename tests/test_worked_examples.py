@@ -7,8 +7,9 @@ import pytest
 
 from reviewlens import Scope
 from reviewlens.plans import followups, outcomes, prevalence, reports, validation
+from reviewlens.session import temporary_settings
 from reviewlens.sources.schemas import TAGGED_COLUMNS
-from tests.support import plan_of, settings, tuples, write_tables
+from tests.support import plan_of, tuples, write_tables
 
 
 def at(hour):
@@ -137,7 +138,7 @@ def test_report_order(spark, example_dir):
 
 
 def test_the_headline_query_reads_only_what_it_needs(spark, example_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(prevalence.prevalence_by_agent(spark, example_dir))
     assert "ReadSchema: struct<pull_request_review_id:bigint,body:string>" in plan
     assert "ReadSchema: struct<id:bigint,pr_id:bigint>" in plan
