@@ -43,8 +43,8 @@ def words(text: Column | str) -> Column:
 
 
 def prose_sentences(text: Column | str) -> Column:
-    """The sentences and paragraphs of a Markdown text, without its code blocks and code spans."""
-    prose = F.regexp_replace(or_empty(text), r"(?s)```.*?```|`[^`]*`", " ")
+    """The sentences and paragraphs of a Markdown text, without its code and its numbers."""
+    prose = F.regexp_replace(or_empty(text), r"(?s)```.*?```|`[^`]*`|\b\d+\b", " ")
     return F.split(prose, r"[.!?:;](?=\s)|\n\r?\n")
 
 

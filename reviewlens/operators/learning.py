@@ -52,12 +52,21 @@ def with_cluster(
     texts: DataFrame, weight: str, n_clusters: int, n_features: int, seed: int
 ) -> DataFrame:
     """Add ``cluster`` to weighted rows of ``terms``, by k-means on their unit-length vectors."""
-    if texts.isEmpty():
-        return texts.withColumn("cluster", F.lit(0))
     hashed = _hashing(n_features, "hashed").transform(texts)
     vectors = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    model = KMeans(k=n_clusters, weightCol=weight, predictionCol="cluster", seed=seed).fit(vectors)
-    return model.transform(vectors).select(*texts.columns, "cluster")
+    # Sorting makes the seeded choice of starting centres the same in every run.
+    pooled = vectors.groupBy("features").agg(F.sum(weight).alias(weight))
+    points = materialize(pooled.sortWithinPartitions("features"))
+    n_points = points.count()
+    k = min(n_clusters, n_points)
+    if k < 2:
+        return texts.withColumn("cluster", F.lit(0))
+    # Spark's k-means fails unless its seeding finds k different centres, and among few points
+    # a seeding step may add only one.
+    steps = 2 if n_points > 10 * k else k + 2
+    means = KMeans(k=k, initSteps=steps, weightCol=weight, seed=seed)
+    clustered = means.fit(points).transform(vectors)
+    return clustered.select(*texts.columns, F.col("prediction").alias("cluster"))
 
 
 def specific_terms(clustered: DataFrame, weight: str, n_terms: int) -> DataFrame:

@@ -177,6 +177,12 @@ def test_topics_recover_planted_themes(spark, tmp_path):
         assert bodies[row.example_comment_id].startswith(theme)
 
 
+def test_topics_cover_every_uncategorized_comment(spark, data_dir):
+    topics = models.uncategorized_comment_topics(spark, data_dir).collect()
+    [(n,)] = query(data_dir, "SELECT count(*) FROM distinct_comments WHERE category = 'Autre'")
+    assert sum(row.n_comments for row in topics) == n
+
+
 def test_previews_show_each_table_s_first_rows(spark, awkward_dir):
     previews = profiles.source_table_preview(spark, awkward_dir).orderBy("position").collect()
     assert Counter(row.table_name for row in previews) == dict.fromkeys(profiles.SOURCE_TABLES, 3)
