@@ -4,7 +4,7 @@ Measures how often review comments on pull requests opened by coding agents ask
 refactoring, and whether later commits deliver it.
 """
 
+from reviewlens.scope import Scope
 from reviewlens.session import build_session
-from reviewlens.vocabulary import Scope
 
 __all__ = ["Scope", "build_session"]

@@ -26,13 +26,14 @@ from reviewlens.plans import (
     validation,
 )
 from reviewlens.plans.study import Study
+from reviewlens.scope import Scope
 from reviewlens.session import build_session
 from reviewlens.sources.bundles import publish
 from reviewlens.streaming.comments import CommentTagging, DailyCategories, PrevalenceByAgent
 from reviewlens.streaming.detections import DetectorResults
 from reviewlens.streaming.job import read_arrivals
 from reviewlens.streaming.timeline import FollowUpCounts, TimelineState
-from reviewlens.vocabulary import AGENTS, LABELS, LANGUAGES, Scope
+from reviewlens.vocabulary import AGENTS, LABELS, LANGUAGES
 
 _TOPICS = (
     profiles,
@@ -90,7 +91,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{options.name} needs --detector")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reviewlens").setLevel(logging.INFO)
-    scope = Scope(tuple(options.agents), tuple(options.languages), tuple(options.labels))
+    lists = map(tuple, (options.agents, options.languages, options.labels))
+    scope = Scope(*lists, detections_dir=options.output)
     action = _run if options.command == "run" else _stream
     action(build_session(), scope, options).show(options.show, truncate=60)
 

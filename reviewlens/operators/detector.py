@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import sandbox
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(sandbox)
 
 _FIRST_CALLS_PER_WORKER = 5
+# A few calls that happen to be quick must not commit the run to one endless wave.
+_MAX_WAVE_GROWTH = 50
+_OUTCOME = "status string, n_refactorings long, content string, finished_at timestamp, run string"
 
 
 @dataclass(frozen=True)
@@ -53,10 +56,10 @@ def run_detector(
     only for what has not succeeded. Spark may repeat the calls of a lost task, so the detector
     must be safe to call twice; a result is saved only once.
     """
-    outcome = "status string, n_refactorings long, content string, session string"
-    attempts = AppendTable(work.sparkSession, attempts_dir, f"{work.schema.toDDL()}, {outcome}")
+    attempts = AppendTable(work.sparkSession, attempts_dir, f"{work.schema.toDDL()}, {_OUTCOME}")
     succeeded = F.col("status") == "detected"
-    session = uuid.uuid4().hex
+    this_run = uuid.uuid4().hex
+    stamps = {"finished_at": F.current_timestamp(), "run": F.lit(this_run)}
 
     queue = materialize(work.join(attempts.read().where(succeeded), list(keys), "left_anti"))
     # Hashing spreads the rows over as many turns as there are rows; a wave is a range of turns.
@@ -66,16 +69,22 @@ def run_detector(
     while next_turn < n_turns:
         started = time.monotonic()
         wave = queue.where(turn.between(next_turn, next_turn + wave_size - 1))
-        attempts.append(_call(wave, target, detector, limits).withColumn("session", F.lit(session)))
+        attempts.append(_call(wave, target, detector, limits).withColumns(stamps))
         next_turn += wave_size
         log.info("Detector calls saved: about %d of %d", min(next_turn, n_turns), n_turns)
-        pace = wave_size / (time.monotonic() - started)
-        wave_size = max(limits.concurrency, int(pace * limits.save_interval))
+        growth = min(_MAX_WAVE_GROWTH, limits.save_interval / (time.monotonic() - started))
+        wave_size = max(limits.concurrency, int(wave_size * growth))
 
-    current = attempts.read().where(succeeded | (F.col("session") == session))
+    current = attempts.read().where(succeeded | (F.col("run") == this_run))
     return work.join(current.select(*keys, "status", "n_refactorings", "content"), list(keys))
 
 
+def saved_documents(spark: SparkSession, attempts_dir: str, keys: str) -> DataFrame | None:
+    """The successes saved so far, with the declared key columns; None before the first wave."""
+    attempts = AppendTable(spark, attempts_dir, f"{keys}, {_OUTCOME}")
+    return attempts.read().where("status = 'detected'") if attempts.folder.current() else None
+
+
 def _call(wave: DataFrame, target: str, detector: Detector, limits: Limits) -> DataFrame:
     """Make the calls in ``concurrency`` tasks, one call at a time in each."""
     timeout = limits.timeout

@@ -64,26 +64,27 @@ class FollowUps:
     def sha_lists(self) -> DataFrame:
         """The comments that a commit event follows, with distinct ``followup_shas`` in log order.
 
-        A list is built once per review time, from bounded blocks of the PR's commits.
+        Only the commits after a PR's first comment are gathered, which is what that comment's own
+        list must hold. Every list is then cut from them in place, so no list is ever shuffled.
         """
-        moments = self.comments.select("pr_id", "submitted_at").distinct()
-        logged = self.commits.groupBy("pr_id", "commit_id", "committed_at").agg(
-            F.min("seq").alias("seq")
-        )
-        moments, logged, keys = tile(moments, logged, ["pr_id"])
+        asked = self.comments.groupBy("pr_id").agg(F.min("submitted_at").alias("asked_at"))
         named = F.when(F.isnotnull("commit_id"), F.struct("seq", "commit_id", "committed_at"))
-        blocks = logged.groupBy(*keys).agg(
-            F.collect_list(named).alias("block"), F.max("committed_at").alias("block_ends_at")
-        )
-        later = F.filter("block", lambda commit: commit["committed_at"] > F.col("submitted_at"))
-        in_log_order = F.sort_array(F.flatten(F.collect_list(later)))
-        lists = (
-            moments.join(blocks, keys)
-            .where("block_ends_at > submitted_at")
-            .groupBy("pr_id", "submitted_at")
-            .agg(F.array_distinct(in_log_order["commit_id"]).alias("followup_shas"))
+        logs = materialize(
+            spread_join(self.commits, asked, ["pr_id"], "inner")
+            .where("committed_at > asked_at")
+            .groupBy("pr_id", "commit_id", "committed_at")
+            .agg(F.min("seq").alias("seq"))
+            .groupBy("pr_id")
+            .agg(
+                F.sort_array(F.collect_list(named)).alias("log"),
+                F.max("committed_at").alias("ends_at"),
+            )
         )
-        return spread_join(self.comments, lists, ["pr_id", "submitted_at"], "inner")
+        comments, logs, keys = tile(self.comments, logs, ["pr_id"], fineness=4)
+        later = F.filter("log", lambda commit: commit["committed_at"] > F.col("submitted_at"))
+        shas = F.array_distinct(later["commit_id"]).alias("followup_shas")
+        followed = comments.join(logs, keys).where("ends_at > submitted_at")
+        return followed.select(*self.comments.columns, shas)
 
     def counts(self) -> DataFrame:
         """Every comment with ``n_followups``, its distinct later commits, and ``is_followed``.

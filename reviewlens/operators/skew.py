@@ -121,14 +121,15 @@ class Tiles(NamedTuple):
     keys: list[str]
 
 
-def tile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Tiles:
+def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], fineness: int = 1) -> Tiles:
     """Prepare a many-to-many join so that each join key has few rows on either side.
 
     Such a join can be huge for a key whose input is too small for Spark to see as skewed. A hot
     key's left rows are dealt to the rows of a grid and its right rows to the columns, so that each
     two rows meet in exactly one cell. Both inputs are read twice and should be cheap to read.
+    ``fineness`` makes cells that many times smaller, for pairs that are costly to process.
     """
-    size = TILE_ROWS.value_for(left)
+    size = max(1, TILE_ROWS.value_for(left) // fineness)
     sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
     hot = HotKeys.find(sides, keys, size)
     if not hot:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import linking
 from reviewlens.operators.profiling import profile_tables
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.session import concurrently
 from reviewlens.sources.bundles import Bundle, publish, read_published, spreadsheet_safe
 from reviewlens.sources.scratch import new_folder
 from reviewlens.sources.tables import read_cached, read_table
 from reviewlens.sources.versions import VersionedFolder
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 SOURCES = ("pull_request", "pr_review_comments", "pr_reviews", "repository")
 

@@ -10,9 +10,10 @@ from reviewlens.operators.followups import timed
 from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.ranking import exact_median, top_per_group
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
-from reviewlens.vocabulary import CATEGORIES, DEFAULT_SCOPE, Scope
+from reviewlens.vocabulary import CATEGORIES
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -8,12 +8,12 @@ from reviewlens.operators import detections
 from reviewlens.operators.detector import Limits, run_detector
 from reviewlens.operators.ranking import greatest_per_group
 from reviewlens.operators.sandbox import Detector
-from reviewlens.plans.study import Study
+from reviewlens.plans.study import COMMIT_DETECTIONS, PR_DETECTIONS, Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.sources.stored import KeyedTable
 from reviewlens.sources.tables import read_table
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 PR_LIMITS = Limits(timeout=300)
 COMMIT_LIMITS = Limits(timeout=120)
@@ -28,9 +28,11 @@ def checkpoint_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flatten_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_detections(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """One row per detected refactoring, with the files on either side of it."""
-    return detections.refactorings(read_table(spark, data_dir, "detector_runs")).withColumns(
+    return detections.refactorings(Study(spark, data_dir, scope).runs).withColumns(
         {
             "left_files": F.array_join("left_files", ";"),
             "right_files": F.array_join("right_files", ";"),
@@ -40,9 +42,11 @@ def flatten_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def detections_per_pr(spark: SparkSession, data_dir: str) -> DataFrame:
+def detections_per_pr(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """The commits and refactorings in each PR's latest readable run."""
-    results = detections.run_results(read_table(spark, data_dir, "detector_runs"))
+    results = detections.run_results(Study(spark, data_dir, scope).runs)
     return detections.newest_results(results).selectExpr(
         "pr_id", "origin_id AS run_id", "n_commits", "n_refactorings"
     )
@@ -69,7 +73,7 @@ def pending_detector_work(
 
 
 def detector_results_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Job: upsert checkpoints, then runs, into the table that holds each PR's newest document."""
     output_dir = output_dir or new_folder(spark, "detector-results")
@@ -80,7 +84,7 @@ def detector_results_merge(
         ["pr_id"],
         detections.RESULT_PRECEDENCE,
     )
-    for candidates in _saved_results(Study(spark, data_dir)):
+    for candidates in _saved_results(Study(spark, data_dir, scope.with_detections_in(output_dir))):
         results.upsert(detections.newest_results(candidates))
     return results.read().drop("document")
 
@@ -100,7 +104,7 @@ def detect_prs(
     why there is none (``error`` or ``timeout``). Run it with the same ``output_dir`` to resume.
     To try a detector out, ``trial_size`` restricts the run to that many PRs.
     """
-    folder = f"{output_dir or new_folder(spark, 'detector')}/pr_detections"
+    folder = f"{output_dir or new_folder(spark, 'detector')}/{PR_DETECTIONS}"
     study = Study(spark, data_dir, scope)
     requested = study.cohort.select("pr_id", "full_name", "number")
     if trial_size is not None:
@@ -124,10 +128,10 @@ def detect_commits(
 
     A commit is known by its repository and whole SHA, so PRs that share it share one call.
     """
-    folder = f"{output_dir or new_folder(spark, 'detector')}/commit_detections"
+    folder = f"{output_dir or new_folder(spark, 'detector')}/{COMMIT_DETECTIONS}"
     study = Study(spark, data_dir, scope)
     keys = ["full_name", "sha"]
-    requested = study.table("pr_commits").join(study.supported_prs, "pr_id").select(keys).distinct()
+    requested = study.supported_commits.select(keys).distinct()
     saved = (
         detections.readable(study.runs.dropna(subset="sha"))
         .join(study.prs.join(study.repositories, "repo_id"), "pr_id")

@@ -8,11 +8,11 @@ from reviewlens.operators.tagging import flagged
 from reviewlens.operators.timeline import EVENT_COLUMNS, commit_coverage, with_event_times
 from reviewlens.plans.base_tables import AGENT_COMMENTS, SUPPORTED_PRS, saved_base_tables
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.session import concurrently
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.sources.tables import read_table
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 # The quantile sketch's rank error is at most the inverse of this.
 _QUANTILE_ACCURACY = 10_000
@@ -78,9 +78,8 @@ def followups_per_comment(
         "summary": lists.selectExpr("count(*) AS n_followed", "avg(n_followups) AS mean_followups"),
         "commit_time_coverage": commit_coverage(timeline),
     }
-    bundle = publish(outputs, f"{output_dir}/followups")
-    bundle.log("commit_time_coverage", "summary")
-    return bundle.read("followups")
+    publish(outputs, f"{output_dir}/followups").log("commit_time_coverage", "summary")
+    return lists
 
 
 def followup_summary(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

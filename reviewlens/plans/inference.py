@@ -9,7 +9,7 @@ from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.prevalence import category_mix, tally
 from reviewlens.operators.statistics import bootstrap_ratio, chi_square, ridge_logistic
 from reviewlens.plans.study import Study
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 
 
 def human_prevalence_intervals(

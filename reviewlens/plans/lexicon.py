@@ -10,8 +10,8 @@ from reviewlens.functions.text import words
 from reviewlens.operators.tagging import with_category, with_labels
 from reviewlens.operators.validation import verdicts
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.scratch import materialize
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 # With this many counters, a frequent-items sketch is off by at most 0.03% of all occurrences.
 _SKETCH_COUNTERS = 10_000

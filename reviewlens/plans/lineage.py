@@ -7,9 +7,9 @@ from reviewlens.operators.graph import connected_components, find_roots
 from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.skew import spread_join
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.scratch import materialize
 from reviewlens.sources.tables import read_table
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 
 def review_thread_rollup(

@@ -16,9 +16,10 @@ from reviewlens.operators.tagging import classified
 from reviewlens.operators.validation import confusion_matrix, judged_comments
 from reviewlens.plans.detections import pending_detector_work
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
-from reviewlens.vocabulary import DEFAULT_SCOPE, OTHER_CATEGORY, Scope
+from reviewlens.vocabulary import OTHER_CATEGORY
 
 # One labelled item in five is held out of training, to measure the model on.
 _HOLD_OUT_EVERY = 5

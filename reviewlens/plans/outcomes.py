@@ -11,9 +11,10 @@ from reviewlens.operators import outcomes
 from reviewlens.operators.prevalence import with_author_kind
 from reviewlens.operators.tagging import classified, with_labels
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
-from reviewlens.vocabulary import DEFAULT_SCOPE, EXPECTED_TYPES, Scope
+from reviewlens.vocabulary import EXPECTED_TYPES
 
 
 def suggestion_outcomes(
@@ -23,10 +24,11 @@ def suggestion_outcomes(
 
     A suggestion is confirmed if the detector found a refactoring of its file in a later commit,
     and unconfirmed if a later commit only changed the file. Without later commits it was either
-    not applied or, if the PR was never merged, abandoned.
+    not applied or, if the PR was never merged, abandoned. Results that the detector jobs saved
+    under the same ``output_dir`` count as well.
     """
     output_dir = output_dir or new_folder(spark, "outcomes")
-    judged = materialize(_judged(Study(spark, data_dir, scope)))
+    judged = materialize(_judged(Study(spark, data_dir, scope.with_detections_in(output_dir))))
     outputs = {"suggestion_outcomes": judged, "outcome_rates": outcomes.rates(judged)}
     return publish(outputs, f"{output_dir}/outcomes").read("suggestion_outcomes")
 

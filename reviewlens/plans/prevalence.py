@@ -12,9 +12,9 @@ from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.prevalence import roll_up, tally, with_author_kind
 from reviewlens.operators.tagging import classified, with_labels
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 
 def tag_comments(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

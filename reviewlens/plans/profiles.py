@@ -9,9 +9,9 @@ from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.profiling import audit_link, column_widths, preview, profile_tables
 from reviewlens.operators.ranking import most_frequent, with_position
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.schemas import TABLES
 from reviewlens.sources.tables import read_stored, read_table
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 # Each table that points at another, with the pointing column and the table pointed at.
 LINKS = {

@@ -11,13 +11,13 @@ from reviewlens.operators import reports, rollups
 from reviewlens.operators.ranking import with_position
 from reviewlens.operators.tagging import with_labels
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.session import concurrently
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.csv import read_tagged_comments
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.versions import VersionedFolder
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 # The host in the addresses of the pull requests, unless the caller names another.
 FORGE_HOST = "forge.example"

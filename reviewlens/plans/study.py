@@ -1,17 +1,23 @@
 """The populations that the queries share, defined once."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import linking
+from reviewlens.operators.detector import saved_documents
 from reviewlens.operators.followups import FollowUps, timed
 from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.prevalence import roll_up, tally
 from reviewlens.operators.tagging import flagged, with_category, with_flag
+from reviewlens.scope import DEFAULT_SCOPE, Scope
+from reviewlens.sources.schemas import TABLES
 from reviewlens.sources.tables import read_table
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
+
+# The subfolders of an output folder in which the two detector jobs keep their work.
+PR_DETECTIONS = "pr_detections"
+COMMIT_DETECTIONS = "commit_detections"
 
 
 class Study:
@@ -23,8 +29,10 @@ class Study:
         self._data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        """A source table."""
-        return read_table(self.spark, self._data_dir, name)
+        """A source table, without undeclared columns, whose names could clash in a join."""
+        rows = read_table(self.spark, self._data_dir, name)
+        undeclared = set(rows.columns) - set(TABLES[name].columns)
+        return rows.drop(*undeclared) if undeclared else rows
 
     @cached_property
     def comments(self) -> DataFrame:
@@ -47,11 +55,9 @@ class Study:
 
     @cached_property
     def prs(self) -> DataFrame:
-        """Every pull request, keyed by ``pr_id``."""
+        """Every pull request, keyed by ``pr_id``; no column is named like one of a comment."""
         renames = {"id": "pr_id", "created_at": "opened_at"}
-        prs = self.table("pull_request").withColumnsRenamed(renames)
-        described = ("number", "repo_id", "agent", "merged", "opened_at", "closed_at", "html_url")
-        return prs.select("pr_id", *(name for name in described if name in prs.columns))
+        return self.table("pull_request").drop("user_login", "body").withColumnsRenamed(renames)
 
     @cached_property
     def agent_prs(self) -> DataFrame:
@@ -69,6 +75,12 @@ class Study:
         supported = self.repositories.where(F.col("language").isin(list(self.scope.languages)))
         return self.agent_prs.join(supported, "repo_id")
 
+    @cached_property
+    def supported_commits(self) -> DataFrame:
+        """The distinct commits of each supported PR, with the name of its repository."""
+        commits = self.table("pr_commits").join(self.supported_prs, "pr_id")
+        return commits.select("pr_id", "full_name", "sha").distinct()
+
     @cached_property
     def cohort(self) -> DataFrame:
         """The supported PRs that received at least one refactoring comment."""
@@ -112,5 +124,19 @@ class Study:
 
     @cached_property
     def runs(self) -> DataFrame:
-        """The detector's saved output, one row per file."""
-        return self.table("detector_runs")
+        """The detector's output: the delivered runs, and what this package's jobs have saved."""
+        runs = self.table("detector_runs")
+        if folder := self.scope.detections_dir:
+            saved = partial(saved_documents, self.spark)
+            if prs := saved(f"{folder}/{PR_DETECTIONS}/attempts", "pr_id long"):
+                runs = runs.unionByName(_as_runs(prs.withColumn("sha", F.lit(None))))
+            keys = "full_name string, sha string"
+            if commits := saved(f"{folder}/{COMMIT_DETECTIONS}/attempts", keys):
+                held = commits.join(self.supported_commits, ["full_name", "sha"])
+                runs = runs.unionByName(_as_runs(held))
+        return runs
+
+
+def _as_runs(documents: DataFrame) -> DataFrame:
+    run_id = F.xxhash64("pr_id", "sha").alias("run_id")
+    return documents.select(run_id, "pr_id", "sha", "finished_at", "content")

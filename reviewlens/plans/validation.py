@@ -10,10 +10,10 @@ from reviewlens.operators.ranking import stratified_sample
 from reviewlens.operators.tagging import with_flag, with_labels
 from reviewlens.operators.validation import cohen_kappa, confusion_matrix, judged_comments
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.sources.tables import read_table
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 
 def annotation_sample_export(

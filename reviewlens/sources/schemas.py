@@ -19,6 +19,11 @@ class TableSpec:
     optional: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     other_names: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The declared type of each column."""
+        return dict(column.split() for column in self.ddl.split(", "))
+
 
 def _plain(*columns: str) -> dict[str, tuple[str, ...]]:
     return {column: (column,) for column in columns}

@@ -11,10 +11,10 @@ from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.prevalence import prevalence, tally
 from reviewlens.operators.tagging import classified, with_category, with_flag, with_labels
 from reviewlens.plans.study import Study
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.scratch import materialize
 from reviewlens.sources.stored import AppendTable, KeyedTable
 from reviewlens.streaming.job import StreamJob, whole_batch
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 
 class CommentTagging(StreamJob):

@@ -8,8 +8,8 @@ from reviewlens.functions.text import strip
 from reviewlens.functions.times import instant
 from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.skew import KeyFilter
+from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.stored import AppendTable, KeyedTable
-from reviewlens.vocabulary import DEFAULT_SCOPE, Scope
 
 _COUNTS = ("n_comments", "n_flagged", "n_authors", "n_files")
 

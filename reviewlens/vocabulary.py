@@ -1,10 +1,9 @@
-"""The study's default word lists and the scope that selects what it looks at.
+"""The study's default word lists.
 
 Labels and terms share one notation: a term matches at the start of a word, ignoring case,
 ``*`` stands for the rest of a word and a space for any run of white space.
 """
 
-from dataclasses import dataclass
 from typing import NamedTuple
 
 # The coding agents whose pull requests are studied.
@@ -125,15 +124,3 @@ OUTCOMES = (APPLIED_CONFIRMED, APPLIED_UNCONFIRMED, NOT_APPLIED, ABANDONED)
 # The verdicts of human raters: the comment does, or does not, ask for a refactoring.
 YES = "OUI"
 NO = "NON"
-
-
-@dataclass(frozen=True)
-class Scope:
-    """Which agents and languages a study covers, and which labels flag a comment."""
-
-    agents: tuple[str, ...] = AGENTS
-    languages: tuple[str, ...] = LANGUAGES
-    labels: tuple[str, ...] = LABELS
-
-
-DEFAULT_SCOPE = Scope()

@@ -38,7 +38,7 @@ def evaluate(spark, function, texts):
 
 def write_table(path, name, records):
     """Write dicts as one Parquet file of a source table; columns left out are null."""
-    fields = (column.split() for column in TABLES[name].ddl.split(", "))
+    fields = TABLES[name].columns.items()
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)

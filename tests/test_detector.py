@@ -9,12 +9,15 @@ from contextlib import closing
 
 import pytest
 
+from reviewlens import Scope
 from reviewlens.operators.detector import Limits, run_detector
 from reviewlens.operators.sandbox import CommandDetector, Sandbox
-from reviewlens.plans.detections import detect_commits, detect_prs
+from reviewlens.plans.detections import detect_commits, detect_prs, flatten_detections
+from reviewlens.plans.outcomes import suggestion_outcomes
 from reviewlens.sources.bundles import read_published
 from reviewlens.sources.stored import AppendTable
-from tests.support import frame, query, tuples
+from reviewlens.vocabulary import APPLIED_CONFIRMED
+from tests.support import frame, query, tuples, write_tables
 
 
 def recording(journal, fails=lambda target: False, seconds=0.0):
@@ -143,6 +146,28 @@ def test_a_commit_is_analysed_once_however_many_prs_hold_it(spark, awkward_dir,
     assert calls(journal) == Counter(f"{name}@{sha}" for name, sha, n in commits if n is None)
 
 
+@pytest.mark.parametrize("job", [detect_prs, detect_commits])
+def test_saved_results_reach_the_outcomes(spark, tmp_path, job):
+    data_dir = write_tables(
+        tmp_path / "data",
+        repository=[{"id": 1, "full_name": "o/r", "language": "Java"}],
+        pull_request=[{"id": 1, "number": 1, "repo_id": 1, "agent": "Devin"}],
+        pr_reviews=[{"id": 1, "pr_id": 1, "submitted_at": "2025-01-01T00:00:00Z"}],
+        pr_review_comments=[{"id": 1, "pull_request_review_id": 1, "path": "A", "body": "Move it"}],
+        pr_commits=[{"sha": "c", "pr_id": 1}],
+        pr_timeline=[
+            {"seq": 1, "pr_id": 1, "event": "closed", "created_at": "2025-01-02T00:00:00Z"},
+            {"seq": 2, "pr_id": 1, "event": "committed", "commit_id": "c"},
+        ],
+    )
+    found = {"sha1": "c", "refactorings": [{"leftSideLocations": [{"filePath": "A"}]}]}
+    out = f"{tmp_path}/out"
+    job(spark, data_dir, lambda repository, target: {"commits": [found]}, out)
+    assert flatten_detections(spark, data_dir).count() == 0
+    assert flatten_detections(spark, data_dir, Scope(detections_dir=out)).count() == 1
+    assert suggestion_outcomes(spark, data_dir, out).first().classification == APPLIED_CONFIRMED
+
+
 @pytest.mark.filterwarnings("ignore:.*fork.*:DeprecationWarning")
 def test_a_command_that_overruns_is_killed(tmp_path):
     script = "import sys, time; time.sleep(int(sys.argv[2])); open(sys.argv[1], 'w'); print({})"
