@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.sources.scratch import materialize
+from reviewlens.sources.scratch import materialize_as_table
 
 _HOPS_PER_PASS = 3
 
@@ -14,7 +14,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     Pointer jumping: every pass makes an unsettled node's pointer four times as long, and only
     unsettled nodes are written again. The links must not form a cycle.
     """
-    moved = known = materialize(
+    moved = known = materialize_as_table(
         parents.selectExpr("node", "parent AS root", "1 AS depth", "false AS settled")
     )
     settled = known.limit(0)
@@ -27,7 +27,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
                 "depth + coalesce(above.depth, 0) AS depth",
                 "coalesce(above.settled, true) AS settled",
             )
-        moved = materialize(climbing)
+        moved = materialize_as_table(climbing)
         known = settled.union(moved)
         settled = settled.union(moved.where("settled"))
     return settled.drop("settled")
@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _between_different(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-    return materialize(ordered.distinct())
+    return materialize_as_table(ordered.distinct())
 
 
 def _to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Distributed models over bags of terms, on Spark's ML library.
 
-Terms are hashed into a fixed number of features, so no vocabulary is ever gathered in one place.
+Terms are hashed into a bounded number of features, so no vocabulary is ever gathered in one place.
 """
 
 from collections.abc import Callable
@@ -18,6 +18,8 @@ from reviewlens.sources.scratch import materialize
 # Gradients are summed in the order in which tasks finish; rounding hides that last-digit noise.
 _SCORE_DECIMALS = 6
 _MAX_PASSES = 40
+# Every pass ships one number per feature from each task, so few examples get fewer features.
+_MIN_FEATURES = 2**16
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -28,18 +30,18 @@ def with_word_pairs(words: Column | str) -> Column:
     return F.array_union(words, F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def fit_scorer(examples: DataFrame, n_features: int, penalty: float) -> Scorer:
+def fit_scorer(examples: DataFrame, max_features: int, penalty: float) -> Scorer:
     """Learn ``actual`` from ``terms`` by logistic regression.
 
     Returns a function that adds the probability, ``score``, to any rows that have ``terms``.
     ``penalty`` weighs the ridge term against the summed loss, and so fades as examples grow.
     """
-    hashing = _hashing(n_features, "features")
-    vectors = hashing.transform(examples)
-    training = materialize(vectors.selectExpr("features", "int(actual) AS label"))
-    n, n_true = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    n, n_true = examples.selectExpr("count(*)", "count_if(actual)").first()
     if n_true in (0, n):
         return lambda rows: rows.withColumn("score", F.lit((n_true + 1) / (n + 2)))
+    hashing = _hashing(min(max_features, max(_MIN_FEATURES, 8 * n)), "features")
+    vectors = hashing.transform(examples)
+    training = materialize(vectors.selectExpr("features", "int(actual) AS label"))
     regression = LogisticRegression(
         regParam=penalty / n, standardization=False, maxIter=_MAX_PASSES, tol=1e-4
     )

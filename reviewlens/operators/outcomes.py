@@ -9,6 +9,7 @@ rows of ``detector_runs``.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,14 +33,14 @@ _FILE = ["pr_id", "comment_path"]
 
 def with_confirmation(suggestions: DataFrame, followups: FollowUps, runs: DataFrame) -> DataFrame:
     """Add ``is_confirmed``: whether a later commit holds a refactoring of the commented file."""
-    return _with_later(suggestions, _refactored_files(followups, runs), "is_confirmed")
+    return _with_evidence(suggestions, followups, {"is_confirmed": _refactored(followups, runs)})
 
 
 def classify(followups: FollowUps, runs: DataFrame, changed_files: DataFrame) -> DataFrame:
     """Every suggestion with ``n_followups`` and its ``classification``, one of four outcomes."""
     changes = followups.commented_prs.thin(changed_files).withColumnRenamed("path", "comment_path")
-    confirmed = with_confirmation(followups.counts(), followups, runs)
-    judged = _with_later(confirmed, _dated(followups, changes), "is_changed")
+    evidence = {"is_confirmed": _refactored(followups, runs), "is_changed": changes}
+    judged = _with_evidence(followups.counts(), followups, evidence)
     unanswered = F.when(F.col("merged"), NOT_APPLIED).otherwise(ABANDONED)
     classification = (
         F.when(F.col("n_followups") == 0, unanswered)
@@ -47,7 +48,7 @@ def classify(followups: FollowUps, runs: DataFrame, changed_files: DataFrame) ->
         .when(F.col("is_changed"), APPLIED_UNCONFIRMED)
         .otherwise(NOT_APPLIED)
     )
-    return judged.withColumn("classification", classification).drop("is_confirmed", "is_changed")
+    return judged.withColumn("classification", classification).drop(*evidence)
 
 
 def rates(outcomes: DataFrame, dimensions: Sequence[str] = ("agent", "language")) -> DataFrame:
@@ -68,7 +69,7 @@ def rates(outcomes: DataFrame, dimensions: Sequence[str] = ("agent", "language")
 
 def matches(followups: FollowUps, runs: DataFrame) -> DataFrame:
     """One row per suggestion and distinct refactoring of its file in a later commit."""
-    evidence = materialize(_refactored_files(followups, runs).distinct())
+    evidence = materialize(_dated(followups, _refactored(followups, runs)).distinct())
     suggestions, evidence, keys = tile(followups.comments, evidence, _FILE)
     later = suggestions.join(evidence, keys).where("committed_at > submitted_at")
     return later.select(*followups.comments.columns, "sha", "type", "description")
@@ -83,7 +84,7 @@ def compare_types(
     """
     # One entry per refactoring type, of which a detector knows a fixed catalogue.
     types = (
-        _refactored_files(followups, runs)
+        _dated(followups, _refactored(followups, runs))
         .groupBy(*_FILE, "type")
         .agg(F.max("committed_at").alias("last_at"))
         .groupBy(*_FILE)
@@ -127,12 +128,22 @@ def _dated(followups: FollowUps, rows: DataFrame, how: str = "inner") -> DataFra
     return spread_join(rows, followups.commit_times(), ["pr_id", "sha"], how)
 
 
-def _refactored_files(followups: FollowUps, runs: DataFrame) -> DataFrame:
-    return _dated(followups, _by_file(refactorings(followups.commented_prs.thin(runs))))
+def _refactored(followups: FollowUps, runs: DataFrame) -> DataFrame:
+    return _by_file(refactorings(followups.commented_prs.thin(runs)))
 
 
-def _with_later(suggestions: DataFrame, dated_files: DataFrame, name: str) -> DataFrame:
-    latest = dated_files.groupBy(*_FILE).agg(F.max("committed_at").alias("_latest"))
-    is_later = F.coalesce(F.col("_latest") > F.col("submitted_at"), F.lit(False))
-    compared = spread_join(suggestions, latest, _FILE, "left")
-    return compared.withColumn(name, is_later).drop("_latest")
+def _with_evidence(
+    suggestions: DataFrame, followups: FollowUps, evidence: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add one flag per table of commits' files: whether it has the file in a later commit."""
+    files = reduce(
+        DataFrame.union,
+        (rows.select(*_FILE, "sha", F.lit(flag).alias("flag")) for flag, rows in evidence.items()),
+    )
+    times = (F.max(F.when(F.col("flag") == flag, F.col("committed_at"))) for flag in evidence)
+    latest = _dated(followups, files).groupBy(*_FILE).agg(F.array(*times).alias("_latest"))
+    flags = {
+        flag: F.coalesce(F.col("_latest")[at] > F.col("submitted_at"), F.lit(False))
+        for at, flag in enumerate(evidence)
+    }
+    return spread_join(suggestions, latest, _FILE, "left").withColumns(flags).drop("_latest")

@@ -88,8 +88,12 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame):
-        self._is_small = keys.count() <= BROADCAST_KEYS.value_for(keys)
-        self._keys = F.broadcast(keys) if self._is_small else materialize(keys.distinct())
+        most, n_keys = BROADCAST_KEYS.value_for(keys), keys.count()
+        if n_keys > most:
+            keys = materialize(keys.distinct())
+            n_keys = keys.count()
+        self._is_small = n_keys <= most
+        self._keys = F.broadcast(keys) if self._is_small else keys
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""

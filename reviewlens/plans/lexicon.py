@@ -59,14 +59,14 @@ def label_cooccurrence(
         .groupBy("label_a", "label_b")
         .agg(F.sum("count").alias("n_both"))
     )
-    both, n_a, n_b = F.col("n_both"), F.col("n_a"), F.col("n_b")
-    alone = F.max(F.when(F.col("label_a") == F.col("label_b"), both))
-    n_comments = label_sets.agg(F.sum("count")).scalar()
+    alone = F.max(F.when(F.col("label_a") == F.col("label_b"), F.col("n_both")))
+    both, n_a, n_b = (F.col(count).cast("double") for count in ("n_both", "n_a", "n_b"))
+    lift = both * label_sets.agg(F.sum("count")).scalar() / (n_a * n_b)
     return (
         pairs.withColumn("n_a", alone.over(Window.partitionBy("label_a")))
         .withColumn("n_b", alone.over(Window.partitionBy("label_b")))
         .where("label_a != label_b")
-        .withColumns({"jaccard": both / (n_a + n_b - both), "lift": both / n_a * n_comments / n_b})
+        .withColumns({"jaccard": both / (n_a + n_b - both), "lift": lift})
     )
 
 

@@ -43,7 +43,8 @@ def learned_suggestion_classifier(
         .select("comment_id", "body", "actual", _split("comment_id").alias("split"))
         .dropna(subset="actual")
     )
-    scorer = fit_scorer(_wording(labelled.where("split = 'train'")), n_features=2**18, penalty=2.0)
+    examples = _wording(labelled.where("split = 'train'"))
+    scorer = fit_scorer(examples, max_features=2**18, penalty=2.0)
     predicted = F.col("score") >= 0.5
 
     # Comments are scored where they are read, so that only ids and scores are shuffled.
@@ -96,7 +97,7 @@ def learned_application_forecast(
         .withColumns({"split": _split("pr_id"), "terms": F.array(*terms)})
         .select("comment_id", "pr_id", "split", "actual", "terms")
     )
-    scorer = fit_scorer(rows.where("split = 'train'"), n_features=2**14, penalty=1.0)
+    scorer = fit_scorer(rows.where("split = 'train'"), max_features=2**14, penalty=1.0)
     return scorer(rows).drop("terms")
 
 

@@ -8,13 +8,12 @@ categories AS (
 comments AS (
     SELECT id AS comment_id, pull_request_review_id, in_reply_to_id, user_login, user_type, path,
            body, instant(created_at) AS written_at,
-           matching_labels(body) AS matched_keywords,
-           matched_keywords != '' AS flagged,
+           matched_keywords, matched_keywords != '' AS flagged,
            if(flagged, string_split(matched_keywords, ';'), []) AS labels,
            if(flagged, first_category(body), NULL) AS category,
            CASE lower(strip(user_type)) WHEN 'user' THEN 'human' WHEN 'bot' THEN 'bot'
                 ELSE 'other' END AS declared_type
-    FROM pr_review_comments
+    FROM (SELECT *, matching_labels(body) AS matched_keywords FROM pr_review_comments)
 ),
 distinct_comments AS (SELECT DISTINCT * FROM comments),
 reviews AS (

@@ -35,3 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose size Spark measures. Use this in loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so over many
+    passes they grow to millions of digits, and planning stalls.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

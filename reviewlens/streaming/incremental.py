@@ -9,6 +9,7 @@ from reviewlens.functions.times import instant
 from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.skew import KeyFilter
 from reviewlens.scope import DEFAULT_SCOPE, Scope
+from reviewlens.sources.scratch import materialize
 from reviewlens.sources.stored import AppendTable, KeyedTable
 
 _COUNTS = ("n_comments", "n_flagged", "n_authors", "n_files")
@@ -39,17 +40,18 @@ class PrCommentCounts:
     def merge(self, number: int, comments: DataFrame, reviews: DataFrame) -> None:
         """Merge the delivery with this number; deliveries are numbered from 0 without gaps.
 
-        After a stop, offer the deliveries again: finished ones are skipped without being read,
-        and an unfinished one is completed.
+        After a stop, offer the same deliveries again: finished ones are skipped without being
+        read, and an unfinished one is completed.
         """
         due = self._counts.folder.next_number()
         if number > due:
             raise ValueError(f"Delivery {due} must be merged before delivery {number}")
         if number < due:
             return
-        entries = self._entries(comments, reviews)
-        unseen = entries.join(self._ledger.read(), ["pr_id", "kind", "value"], "left_anti")
-        self._ledger.append(unseen, number)
+        entries = materialize(self._entries(comments, reviews))
+        delivered_prs = KeyFilter(entries.select("pr_id"))
+        seen = self._ledger.read(delivered_prs.thin)
+        self._ledger.append(entries.join(seen, ["pr_id", "kind", "value"], "left_anti"), number)
 
         added = self._ledger.rows_of_write(number).selectExpr(
             "pr_id",
@@ -61,7 +63,7 @@ class PrCommentCounts:
         )
         sums = (F.sum(name).alias(name) for name in _COUNTS)
         updated = (
-            self._counts.read(KeyFilter(added.select("pr_id")).restrict)
+            self._counts.read(delivered_prs.restrict)
             .unionByName(added)
             .groupBy("pr_id")
             .agg(*sums, F.max("last_comment_at").alias("last_comment_at"))

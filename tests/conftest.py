@@ -54,7 +54,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Makes a few dozen rows enough for a key to be split, and too many to broadcast."""
-    limits = {HOT_KEY_ROWS.key: "25", TILE_ROWS.key: "12", BROADCAST_KEYS.key: "25"}
+    """Makes a few dozen rows enough for a key to be split, and a few keys too many to broadcast."""
+    limits = {HOT_KEY_ROWS.key: "25", TILE_ROWS.key: "12", BROADCAST_KEYS.key: "5"}
     with temporary_settings(spark, limits):
         yield

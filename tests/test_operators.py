@@ -85,7 +85,7 @@ def test_spark_splits_a_skewed_spread_join(spark):
         assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("most, broadcast", [(3, True), (2, False)])
+@pytest.mark.parametrize("most, broadcast", [(3, True), (2, True), (1, False)])
 def test_filter_keys_are_broadcast_only_up_to_their_limit(spark, most, broadcast):
     limits = {BROADCAST_KEYS.key: str(most), "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with temporary_settings(spark, limits):
@@ -131,6 +131,12 @@ def test_roots_of_a_deep_chain_and_a_wide_star(spark):
     assert tuples(roots) == Counter(expected)
 
 
+def test_very_long_chains_take_few_passes(spark):
+    path = spark.range(20_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    smallest = path.agg(F.min(F.least("a", "b"))).first()[0]
+    assert connected_components(path).groupBy("component").count().collect() == [(smallest, 20_000)]
+
+
 def test_components_of_a_shuffled_path_a_cycle_and_a_hub(spark):
     path = random.Random(2).sample(range(300), 300)
     cycle = [400, 403, 401, 402, 400]
