@@ -12,8 +12,10 @@ def wide_counts(
     counts: DataFrame, keys: Sequence[str], column: str, values: Sequence[str], count: str
 ) -> DataFrame:
     """One row per key and one column per listed value of ``column``, summing ``count``."""
-    cells = (total(count, F.col(column) == value).alias(value) for value in values)
-    return counts.groupBy(*keys).agg(*cells) if values else counts.select(*keys).distinct()
+    wide = counts.groupBy(*keys).pivot(column, list(values)).sum(count)
+    # Values may differ only in case, so the cells are filled under names of our own.
+    cells = [f"_{at}" for at in range(len(values))]
+    return wide.toDF(*keys, *cells).fillna(0, cells).toDF(*keys, *values)
 
 
 def zero_filled_counts(

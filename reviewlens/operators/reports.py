@@ -92,7 +92,7 @@ def category_sheet(counts: DataFrame) -> DataFrame:
         return category_grid(counts).orderBy("refactoring_category", "agent")
     names = [row.agent for row in agents]
     wide = wide_counts(counts, ["refactoring_category"], "agent", names, "n_comments")
-    return wide.orderBy(counts["refactoring_category"])
+    return wide.orderBy("refactoring_category")
 
 
 def _lines(

@@ -35,10 +35,10 @@ def read_text_csv(spark: SparkSession, path: str, required: Sequence[str] = ())
 
     Records may end in LF or CRLF. Every file must have the same header, holding ``required``.
     """
-    reader = _reader(spark)
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_ending = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    reader = _reader(spark).option("lineSep", line_ending)
     header = reader.csv(path)
-    if header.columns and header.columns[-1].endswith("\r"):
-        header = reader.option("lineSep", "\r\n").csv(path)
     for column in required:
         resolve_column(header, [column], f"the header of {path}")
     schema = StructType([StructField(name, StringType()) for name in header.columns])

@@ -58,6 +58,11 @@ def test_csv_from_another_writer(spark, tmp_path, nasty_rows, line_ending, quoti
     assert tuples(rows) == Counter(nasty_rows)
 
 
+def test_crlf_is_recognised_after_a_quoted_header(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'"a","b"\r\n"x",NA\r\n')
+    assert read_text_csv(spark, str(tmp_path)).collect() == [("x", "NA")]
+
+
 def test_a_csv_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "in.csv").write_text("pr_id,agent\n1,Devin\n")
     with pytest.raises(MissingColumnError, match="id_inline"):
