@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sandbox)
 _FIRST_CALLS_PER_WORKER = 5
 # A few calls that happen to be quick must not commit the run to one endless wave.
 _MAX_WAVE_GROWTH = 50
+# Documents can be large, so a task holds only this many at a time.
+_DOCUMENTS_PER_BATCH = 256
 _OUTCOME = "status string, n_refactorings long, content string, finished_at timestamp, run string"
 
 
@@ -92,10 +94,10 @@ def _call(wave: DataFrame, target: str, detector: Detector, limits: Limits) -> D
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(Sandbox(detector, timeout)) as box:
             for batch in batches:
-                calls = map(box.call, batch["full_name"].to_pylist(), batch[target].to_pylist())
-                for name, values in zip(("status", "content"), zip(*calls)):
-                    batch = batch.append_column(name, pa.array(values, pa.string()))
-                yield batch
+                for rows in pa.table(batch).to_batches(_DOCUMENTS_PER_BATCH):
+                    calls = map(box.call, rows["full_name"].to_pylist(), rows[target].to_pylist())
+                    statuses, contents = map(pa.array, zip(*calls))
+                    yield rows.append_column("status", statuses).append_column("content", contents)
 
     answers = wave.repartition(limits.concurrency).mapInArrow(
         answer, f"{wave.schema.toDDL()}, status string, content string"

@@ -15,7 +15,7 @@ from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.session import concurrently
 from reviewlens.sources.bundles import publish
 from reviewlens.sources.csv import read_tagged_comments
-from reviewlens.sources.scratch import materialize, new_folder
+from reviewlens.sources.scratch import materialize, materialize_as_table, new_folder
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.versions import VersionedFolder
 
@@ -103,7 +103,7 @@ def comment_report_bundle(
     output_dir = output_dir or new_folder(spark, "reports")
     if export := VersionedFolder(spark, csv_path).current():
         csv_path = f"{export}/comments"
-    comments = materialize(rollups.enrich(read_tagged_comments(spark, csv_path), host))
+    comments = rollups.enrich(materialize_as_table(read_tagged_comments(spark, csv_path)), host)
     sheets = _sheets(comments, host)
     bundle = publish(sheets, f"{output_dir}/reports", "csv")
     sizes = (

@@ -12,6 +12,9 @@ from reviewlens.sources import files
 from reviewlens.sources.schemas import TABLES
 from reviewlens.sources.tables import empty_table
 
+# Files can be large, so a task holds only this many at a time.
+_FILES_PER_BATCH = 256
+
 
 def read_documents(expected: DataFrame, folder: str, file_name: Column) -> DataFrame:
     """Read the file that each expected row names, adding ``status`` and the parsed ``document``.
@@ -22,8 +25,7 @@ def read_documents(expected: DataFrame, folder: str, file_name: Column) -> DataF
     """
     location = files.arrow_uri(expected.sparkSession, folder)
 
-    @F.arrow_udf("binary")
-    def file_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(location)
 
         def fetch(name: str) -> bytes | None:
@@ -33,10 +35,12 @@ def read_documents(expected: DataFrame, folder: str, file_name: Column) -> DataF
             except FileNotFoundError:
                 return None
 
-        for names in batches:
-            yield pa.array(map(fetch, names.to_pylist()), pa.binary())
+        for batch in batches:
+            for rows in pa.table(batch).to_batches(_FILES_PER_BATCH):
+                contents = map(fetch, rows["_name"].to_pylist())
+                yield rows.append_column("_bytes", pa.array(contents, pa.binary()))
 
-    spread = expected.repartition(expected.sparkSession.sparkContext.defaultParallelism)
+    named = expected.withColumn("_name", file_name)
     status = (
         F.when(F.col("_bytes").isNull(), "missing")
         .when(F.col("document").isNull(), "corrupt")
@@ -44,7 +48,8 @@ def read_documents(expected: DataFrame, folder: str, file_name: Column) -> DataF
     )
     text = F.try_validate_utf8(F.col("_bytes").cast("string"))
     return (
-        spread.withColumn("_bytes", file_bytes(file_name))
+        named.repartition(expected.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(with_bytes, f"{named.schema.toDDL()}, _bytes binary")
         .withColumn("document", parse_whole(text, DOCUMENT))
         .select(*expected.columns, status.alias("status"), "document")
     )

@@ -38,10 +38,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, whose size Spark measures. Use this in loops.
+    """Like ``materialize``, but as Parquet, which Spark can measure, split and read by column.
 
-    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so over many
-    passes they grow to millions of digits, and planning stalls.
+    Loops must use this. A checkpoint inherits the size estimate of its plan, and joins multiply
+    estimates, so over many passes they grow to millions of digits and planning stalls.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")

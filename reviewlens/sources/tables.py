@@ -49,11 +49,11 @@ def read_cached(spark: SparkSession, cache_dir: str, source: Callable[[], DataFr
 
     An existing copy is used as it is: ``source`` is not called, and the copy never expires.
     """
-    cache = VersionedFolder(spark, cache_dir)
-    if copy := cache.current():
+    copies = VersionedFolder(spark, cache_dir)
+    if copy := copies.current():
         return CachedLoad(read_parquet(spark, copy), "cache")
     rows = source()
-    copy = cache.replace(rows.write.parquet)
+    copy = copies.replace(rows.write.parquet)
     return CachedLoad(spark.read.schema(rows.schema).parquet(copy), "source")
 
 
