@@ -29,7 +29,12 @@ from reviewlens.plans.study import Study
 from reviewlens.scope import Scope
 from reviewlens.session import build_session
 from reviewlens.sources.bundles import publish
-from reviewlens.streaming.comments import CommentTagging, DailyCategories, PrevalenceByAgent
+from reviewlens.streaming.comments import (
+    CommentTagging,
+    DailyCategories,
+    PrCounts,
+    PrevalenceByAgent,
+)
 from reviewlens.streaming.detections import DetectorResults
 from reviewlens.streaming.job import read_arrivals
 from reviewlens.streaming.timeline import FollowUpCounts, TimelineState
@@ -54,6 +59,7 @@ _STREAMS = {
     "comment_tagging": CommentTagging,
     "daily_categories": DailyCategories,
     "prevalence_by_agent": PrevalenceByAgent,
+    "pr_counts": PrCounts,
     "timeline_state": TimelineState,
     "followup_counts": FollowUpCounts,
     "detector_results": DetectorResults,

@@ -145,6 +145,8 @@ class FollowUps:
         merged = probes.unionByName(
             marks.withColumn("_is_comment", F.lit(False)), allowMissingColumns=True
         )
+        # A PR that is hot for its many events may well have few comments and commits.
+        hot = self._hot and HotKeys.find(merged, ["pr_id"])
         # At equal times a mark sorts before the comment, so looking ahead does not see it.
-        measured = running(merged, self._hot, ["_at", "_is_comment", "_id"], measures)
+        measured = running(merged, hot, ["_at", "_is_comment", "_id"], measures)
         return measured.where("_is_comment").select(*self.comments.columns, *measures)

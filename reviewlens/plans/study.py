@@ -99,7 +99,7 @@ class Study:
     def on(self, prs: DataFrame, rows: DataFrame) -> DataFrame:
         """The rows whose review belongs to one of these PRs, with review and PR columns.
 
-        Reviews meet PRs first, so that the comments, the largest table, are shuffled only once.
+        Reviews meet PRs first, so that the more numerous comments are shuffled only once.
         """
         return rows.join(self.reviews_of(prs), REVIEW_KEY)
 

@@ -14,6 +14,7 @@ from reviewlens.plans.study import Study
 from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.scratch import materialize
 from reviewlens.sources.stored import AppendTable, KeyedTable
+from reviewlens.streaming.incremental import PrCommentCounts
 from reviewlens.streaming.job import StreamJob, whole_batch
 
 
@@ -111,3 +112,19 @@ class PrevalenceByAgent(StreamJob):
 
     def result(self) -> DataFrame:
         return self._table.read()
+
+
+class PrCounts(StreamJob):
+    """Keeps the comment counts per PR current, taking each batch of the stream as a delivery."""
+
+    def start(self, comments: DataFrame, study: Study) -> StreamingQuery:
+        """Start on a stream of ``pr_review_comments`` rows; each batch reads the reviews anew."""
+        counts = PrCommentCounts(self.spark, self.folder, study.scope)
+
+        def deliver(batch: DataFrame, number: int) -> None:
+            counts.merge(number, batch, study.table("pr_reviews"))
+
+        return self._start(comments.writeStream.foreachBatch(deliver))
+
+    def result(self) -> DataFrame:
+        return PrCommentCounts(self.spark, self.folder).result()

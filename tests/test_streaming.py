@@ -9,7 +9,12 @@ from reviewlens.plans import sql
 from reviewlens.plans.study import Study
 from reviewlens.sources.stored import KeyedTable
 from reviewlens.sources.tables import read_table
-from reviewlens.streaming.comments import CommentTagging, DailyCategories, PrevalenceByAgent
+from reviewlens.streaming.comments import (
+    CommentTagging,
+    DailyCategories,
+    PrCounts,
+    PrevalenceByAgent,
+)
 from reviewlens.streaming.detections import DetectorResults
 from reviewlens.streaming.incremental import PrCommentCounts
 from reviewlens.streaming.job import read_arrivals
@@ -73,6 +78,11 @@ def test_unreadable_runs_are_set_aside_once(interrupted, awkward_dir):
     expect(job.quarantined(), awkward_dir, "unreadable_runs")
 
 
+def test_each_batch_is_merged_into_the_pr_counts_once(spark, interrupted, awkward_dir):
+    job = interrupted(PrCounts, [COMMENTS], Study(spark, awkward_dir))
+    expect(job.result(), awkward_dir, "pr_comment_counts")
+
+
 def test_overlapping_repeated_and_interrupted_deliveries(spark, awkward_dir, tmp_path, monkeypatch):
     comments, reviews = (read_table(spark, awkward_dir, name) for name in (COMMENTS, "pr_reviews"))
     deliveries = [comments.where(part) for part in ("id < 200", "id > 150", "id > 150")]
