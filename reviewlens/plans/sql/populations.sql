@@ -140,7 +140,7 @@ tagged_labels AS (
 cell_classes AS (
     SELECT matched_keywords, arg_min(label, place) AS first_label,
            list(category ORDER BY place) AS cs, list(type ORDER BY place) AS ts
-    FROM tagged_labels GROUP BY matched_keywords
+    FROM (SELECT DISTINCT * EXCLUDE (row_id, agent) FROM tagged_labels) GROUP BY matched_keywords
 ),
 comment_report AS (
     SELECT * EXCLUDE (pieces, tail, first_label, cs, ts),
