@@ -41,7 +41,9 @@ SHORTHANDS = {
     "{SA}": "(?:sa|share ?alike)",
     "{ANY}": r"(?:\S+ ){0,12}?",
 }
-_GROUP_OF_WHOLE_WORDS = r"(?<![^ ])(?:\(\?:(?:[^()|]* \|)*[^()|]* \)(?:\{[\d,]+\})?\??)+"
+_GROUP_OF_WHOLE_WORDS = (
+    r"(?<![^ ])(?:\(\?:(?:[^()|]* \|)*[^()|]* \)(?:\{[\d,]+\})?\??)+|\(\?: [^()|]*\)\?(?![^ ])"
+)
 _DETECTIONS = (
     "array<struct<label string, rule string, start long, end long, confidence double,"
     " suppressed boolean>>"
