@@ -5,14 +5,19 @@ inputs as many files, as ``write_csv`` does.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reviewlens.functions.text import named, or_empty
+from reviewlens.sources import csv_records, files
 from reviewlens.sources.conform import resolve_column
 from reviewlens.sources.schemas import TAGGED_COLUMNS
 
+# The parser travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(csv_records)
+
 # Without the last two, the parser drops NUL next to a quote and rewrites quoted line endings.
 _DIALECT = {
     "header": "true",
@@ -33,17 +38,17 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_text_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Read CSV with every field as text: a blank is empty text, and ``NA`` is just a word.
 
-    Records may end in LF or CRLF. Every file must have the same header, holding ``required``.
+    ``path`` is a file or a folder, with its subfolders. Each record may end in LF or CRLF. Every
+    file must have the same header, holding ``required``, and a malformed record is an error.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    line_ending = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
-    reader = _reader(spark).option("lineSep", line_ending)
-    header = reader.csv(path)
+    uris = files.file_uris(spark, path, recursiveFileLookup=True)
+    first = uris.first()
+    header = next(csv_records.records(first.uri), []) if first else []
+    schema = StructType([StructField(name, StringType()) for name in header])
+    rows = uris.mapInArrow(partial(csv_records.read_files, header=header), schema)
     for column in required:
-        resolve_column(header, [column], f"the header of {path}")
-    schema = StructType([StructField(name, StringType()) for name in header.columns])
-    rows = reader.schema(schema).option("enforceSchema", "false").csv(path)
-    return rows.select(*(or_empty(named(name)).alias(name) for name in header.columns))
+        resolve_column(rows, [column], f"the header of {path}")
+    return rows
 
 
 def read_tagged_comments(spark: SparkSession, path: str) -> DataFrame:
@@ -58,8 +63,5 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
         # Headers taken from the data may differ only in case, which Spark's reader refuses.
         schema = StructType([StructField(f"_{at}", f.dataType) for at, f in enumerate(schema)])
     # The parser stands this text in for an unquoted blank; by default ``""`` would be null too.
-    return _reader(spark).schema(schema).option("nullValue", "\x00null\x00").csv(path).toDF(*names)
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(multiLine="true", **_DIALECT)
+    reader = spark.read.options(multiLine="true", nullValue="\x00null\x00", **_DIALECT)
+    return reader.schema(schema).csv(path).toDF(*names)

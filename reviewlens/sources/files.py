@@ -3,7 +3,10 @@
 import re
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_HADOOP_S3 = "^s3[an]:"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,7 +49,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The place that Spark means by a path, as a URI for Arrow's file systems."""
-    return re.sub(r"^s3[an]:", "s3:", quote(qualified(spark, path), safe=":/@"))
+    return re.sub(_HADOOP_S3, "s3:", quote(qualified(spark, path), safe=":/@"))
+
+
+def file_uris(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+    """The ``uri`` of each file that Spark would read at a path, dealt to tasks by size."""
+    listing = spark.read.format("binaryFile").load(path, **options)
+    return listing.select(F.regexp_replace("_metadata.file_path", _HADOOP_S3, "s3:").alias("uri"))
 
 
 def _locate(spark: SparkSession, path: str):
