@@ -1,7 +1,12 @@
 """Parsing and measuring the JSON that a refactoring detector writes."""
 
+import json
+import uuid
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _LOCATIONS = "array<struct<filePath: string>>"
 _REFACTORING = (
@@ -17,22 +22,34 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# No text can know this word, so none can imitate the envelope that it is parsed in.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+# For each type, a value that bears the seal, and the test for it.
+_LAST_VALUES = {
+    DOCUMENT: ({"commits": [{"sha1": _SEAL}]}, lambda v: F.get(v["commits"], 0)["sha1"] == _SEAL),
+    CHECKPOINT: ({_SEAL: None}, lambda v: F.map_contains_key(v, _SEAL)),
+}
+# A leaf's name before something other than text or null, or a letter written as an escape.
+_DOUBTFUL_LEAF = r'"(?:sha1|type|description|filePath)"\s*+:\s*+[^"n]|\\u00[3-7]'
+
 
 def parse_whole(text: Column | str, schema: str) -> Column:
-    """The value of a text that is exactly one complete JSON value of this type, else null.
+    """The value of a text that is exactly one ``DOCUMENT`` or ``CHECKPOINT``, else null.
 
     ``from_json`` alone ignores whatever follows the first value and salvages parts of a broken
-    one. Parsing the text inside an envelope exposes both, still in a single pass.
+    one. Parsing the text inside a sealed envelope exposes both, still in a single pass. It also
+    reads any value as text, so the rare texts with a doubtful leaf are parsed again to check types.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values": ['), text, F.lit('], "closed": true}')),
-        f"values array<{schema}>, closed boolean, rejected string",
-        _STRICT,
-    )
+    last_value, bears_seal = _LAST_VALUES[schema]
+    sealed = F.concat(F.lit(f'{{"{_SEAL}": ['), text, F.lit(f", {json.dumps(last_value)}]}}"))
+    envelope = F.from_json(sealed, f"{_SEAL} array<{schema}>, rejected string", _STRICT)
+    untyped = F.from_json(text, schema.replace(": string", ": variant"))
+    has_text_leaves = ~F.rlike(text, F.lit(_DOUBTFUL_LEAF)) | _all_text(untyped, _type_of(schema))
 
     def only_value(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["rejected"].isNull()
-        return F.when(intact & (F.size(parsed["values"]) == 1), parsed["values"][0])
+        values = parsed[_SEAL]
+        intact = parsed["rejected"].isNull() & (F.size(values) == 2) & bears_seal(F.get(values, 1))
+        return F.when(intact & has_text_leaves, values[0])
 
     return F.transform(F.array(envelope), only_value)[0]
 
@@ -55,3 +72,19 @@ def refactoring_count(document: Column) -> Column:
         lambda count, commit: count + list_size(commit["refactorings"]),
     )
     return F.when(document.isNotNull(), F.coalesce(summed, F.lit(0)))
+
+
+@cache
+def _type_of(schema: str) -> DataType:
+    return DataType.fromDDL(schema)
+
+
+def _all_text(value: Column, data_type: DataType) -> Column:
+    """Whether every leaf of a value, parsed as a variant, is text or null."""
+    if isinstance(data_type, MapType):
+        return _all_text(F.map_values(value), ArrayType(data_type.valueType))
+    if isinstance(data_type, ArrayType):
+        return value.isNull() | F.forall(value, lambda item: _all_text(item, data_type.elementType))
+    if isinstance(data_type, StructType):
+        return F.least(F.lit(True), *(_all_text(value[f.name], f.dataType) for f in data_type))
+    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
