@@ -9,6 +9,8 @@ from reviewlens.vocabulary import AGENTS, LANGUAGES
 
 REVIEW_KEY = "pull_request_review_id"
 
+Suffixes = tuple[str, str]
+
 
 def opened_by(prs: DataFrame, agents: Sequence[str] = AGENTS) -> DataFrame:
     """The pull requests whose agent is exactly one of those listed."""
@@ -21,31 +23,46 @@ def written_in(repositories: DataFrame, languages: Sequence[str] = LANGUAGES) ->
     return kept.select("id", "language", "full_name")
 
 
-def join_parent(
-    children: DataFrame, parents: DataFrame, key: str, how: str, suffixes: tuple[str, str]
-) -> DataFrame:
-    """Join ``children.key`` to ``parents.id``; names that both sides have get their suffix."""
-    clashes = set(children.columns) & set(parents.columns)
-    child_names, parent_names = ({name: name + suffix for name in clashes} for suffix in suffixes)
-    return children.withColumnsRenamed(child_names).join(
-        parents.withColumnsRenamed(parent_names),
-        F.col(child_names.get(key, key)) == F.col(parent_names.get("id", "id")),
-        how,
-    )
-
-
 def link_comments(comments: DataFrame, reviews: DataFrame, prs: DataFrame) -> DataFrame:
     """The comments that reach one of the PRs, with every comment, review and PR column."""
-    reviewed = join_parent(comments, reviews, REVIEW_KEY, "inner", ("_comment", "_review"))
-    return join_parent(reviewed, prs, "pr_id", "inner", ("_review", "_pr"))
+    return _link(comments, reviews, prs, "inner", ("_comment", "_review"), ("_review", "_pr"))
 
 
 def link_all_comments(comments: DataFrame, reviews: DataFrame, prs: DataFrame) -> DataFrame:
     """Every comment with its review's and its PR's columns, null where the chain breaks."""
-    reviewed = join_parent(comments, reviews, REVIEW_KEY, "left", ("_review_comment", "_review"))
-    return join_parent(reviewed, prs, "pr_id", "left", ("_comment", "_pr"))
+    suffixes = ("_review_comment", "_review"), ("_comment", "_pr")
+    return _link(comments, reviews, prs, "left", *suffixes)
 
 
 def link_repositories(prs: DataFrame, repositories: DataFrame) -> DataFrame:
     """The PRs of the given repositories, with the columns of both."""
-    return join_parent(prs, repositories, "repo_id", "inner", ("_pr", "_repo"))
+    joined = prs.alias("pr").join(repositories.alias("repo"), F.expr("pr.repo_id = repo.id"))
+    return joined.toDF(*_joined_names(prs.columns, repositories.columns, ("_pr", "_repo")))
+
+
+def _link(
+    comments: DataFrame,
+    reviews: DataFrame,
+    prs: DataFrame,
+    how: str,
+    review_suffixes: Suffixes,
+    pr_suffixes: Suffixes,
+) -> DataFrame:
+    """Reviews meet PRs first, so that comments and their bodies are shuffled only once.
+
+    Columns are named along the chain: comments against reviews, then both against PRs.
+    """
+    context = reviews.alias("review").join(prs.alias("pr"), F.expr("review.pr_id = pr.id"), how)
+    joined = comments.alias("own").join(context, F.expr(f"own.{REVIEW_KEY} = review.id"), how)
+    reviewed = _joined_names(comments.columns, reviews.columns, review_suffixes)
+    return joined.toDF(*_joined_names(reviewed, prs.columns, pr_suffixes))
+
+
+def _joined_names(left: list[str], right: list[str], suffixes: Suffixes) -> list[str]:
+    """The columns of both sides; a name that both have gets its side's suffix."""
+    clashes = set(left) & set(right)
+    return [
+        name + suffix if name in clashes else name
+        for side, suffix in zip((left, right), suffixes)
+        for name in side
+    ]

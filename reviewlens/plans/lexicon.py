@@ -78,7 +78,7 @@ def lexicon_candidate_words(
     missed = (
         study.untagged_comments.where(~matches_any("body", scope.labels))
         .select("comment_id", "body")
-        .distinct()
+        .dropDuplicates(["comment_id"])
         .join(verdicts(study.table("comment_annotations")), "comment_id", "left")
     )
     # Every comment also holds the empty word, whose counts are therefore the totals.
