@@ -1,11 +1,13 @@
 """Running a supplied refactoring detector over a work list, resumably."""
 
 import logging
+import math
 import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import sandbox
 from reviewlens.operators.detections import with_document
+from reviewlens.operators.ranking import with_position
 from reviewlens.operators.sandbox import Detector, Sandbox
-from reviewlens.sources.scratch import materialize
+from reviewlens.sources.scratch import materialize_as_table
 from reviewlens.sources.stored import AppendTable
 
 log = logging.getLogger(__name__)
@@ -24,11 +27,16 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(sandbox)
 
 _FIRST_CALLS_PER_WORKER = 5
-# A few calls that happen to be quick must not commit the run to one endless wave.
+# A wave is offered more than the last pace would finish, so that its time ends it and no lane
+# idles; but a few quick calls do not make it read the whole queue.
+_OVERBOOKING = 1.5
 _MAX_WAVE_GROWTH = 50
 # Documents can be large, so a task holds only this many at a time.
 _DOCUMENTS_PER_BATCH = 256
-_OUTCOME = "status string, n_refactorings long, content string, finished_at timestamp, run string"
+_OUTCOME = (
+    "status string, n_refactorings long, content string, finished_at timestamp, run string, "
+    "turn long"
+)
 
 
 @dataclass(frozen=True)
@@ -40,6 +48,37 @@ class Limits:
     save_interval: float = 300.0
 
 
+class _Queue:
+    """Work stored once in order of ``turn``. A lane works through every so-manyth turn.
+
+    The files are sorted, so a wave reads only the stretch between the lanes' places and its end.
+    """
+
+    def __init__(self, work: DataFrame, keys: Sequence[str], n_lanes: int):
+        numbered = with_position(work, [F.xxhash64(*keys)])
+        turns = numbered.select(*work.columns, (F.col("position") - 1).alias("turn"))
+        self._rows = materialize_as_table(turns)
+        self._next_turns = list(range(n_lanes))
+        self._lane = (F.col("turn") % n_lanes).cast("int")
+        self.n_rows, self.n_done, self.furthest_step = self._rows.count(), 0, 0
+
+    def next_wave(self, per_lane: int) -> DataFrame:
+        """The next rows of each lane, in order, in one partition per lane."""
+        n_lanes, turns = len(self._next_turns), self._next_turns
+        reach, own_turn = n_lanes * (per_lane - 1), F.lit(turns)[self._lane]
+        stretch = self._rows.where(F.col("turn").between(min(turns), max(turns) + reach))
+        due = stretch.where(F.col("turn").between(own_turn, own_turn.cast("long") + reach))
+        return due.repartitionById(n_lanes, self._lane).sortWithinPartitions("turn")
+
+    def advance(self, saved: DataFrame) -> None:
+        """Move each lane past its rows among the saved ones."""
+        steps = dict(saved.groupBy(self._lane).count().collect())
+        for lane, n_saved in steps.items():
+            self._next_turns[lane] += n_saved * len(self._next_turns)
+        self.n_done += sum(steps.values())
+        self.furthest_step = max(steps.values())
+
+
 def run_detector(
     work: DataFrame,
     keys: Sequence[str],
@@ -53,29 +92,28 @@ def run_detector(
     Returns the work with its ``status`` (``detected``, ``error`` or ``timeout``), its
     ``n_refactorings`` and its ``content``: the document's text, or the reason for the failure.
 
-    Attempts are saved in waves, each sized from the pace of the one before to take about
-    ``save_interval``. A stop loses at most the wave under way, and the next run calls the detector
-    only for what has not succeeded. Spark may repeat the calls of a lost task, so the detector
-    must be safe to call twice; a result is saved only once.
+    Attempts are saved in waves. A wave starts no call after ``save_interval``, and what it has not
+    reached stays queued, so a stop loses at most that much work and one call more. The next run
+    calls the detector only for what has not succeeded. Spark may repeat the calls of a lost task,
+    so the detector must be safe to call twice; a result is saved only once.
     """
     attempts = AppendTable(work.sparkSession, attempts_dir, f"{work.schema.toDDL()}, {_OUTCOME}")
     succeeded = F.col("status") == "detected"
     this_run = uuid.uuid4().hex
     stamps = {"finished_at": F.current_timestamp(), "run": F.lit(this_run)}
 
-    queue = materialize(work.join(attempts.read().where(succeeded), list(keys), "left_anti"))
-    # Hashing spreads the rows over as many turns as there are rows; a wave is a range of turns.
-    n_turns, next_turn = queue.count(), 0
-    turn = F.pmod(F.xxhash64(*keys), F.lit(n_turns))
-    wave_size = limits.concurrency * _FIRST_CALLS_PER_WORKER
-    while next_turn < n_turns:
-        started = time.monotonic()
-        wave = queue.where(turn.between(next_turn, next_turn + wave_size - 1))
-        attempts.append(_call(wave, target, detector, limits).withColumns(stamps))
-        next_turn += wave_size
-        log.info("Detector calls saved: about %d of %d", min(next_turn, n_turns), n_turns)
-        growth = min(_MAX_WAVE_GROWTH, limits.save_interval / (time.monotonic() - started))
-        wave_size = max(limits.concurrency, int(wave_size * growth))
+    pending = work.join(attempts.read().where(succeeded), list(keys), "left_anti")
+    queue = _Queue(pending, keys, limits.concurrency)
+    per_lane = _FIRST_CALLS_PER_WORKER
+    while queue.n_done < queue.n_rows:
+        started, number = time.monotonic(), attempts.folder.next_number()
+        answers = _call(queue.next_wave(per_lane), target, detector, limits)
+        attempts.append(answers.withColumns(stamps))
+        queue.advance(attempts.rows_of_write(number))
+        log.info("Detector calls saved: %d of %d", queue.n_done, queue.n_rows)
+        elapsed = time.monotonic() - started
+        growth = min(_MAX_WAVE_GROWTH, _OVERBOOKING * limits.save_interval / elapsed)
+        per_lane = math.ceil(queue.furthest_step * growth)
 
     current = attempts.read().where(succeeded | (F.col("run") == this_run))
     return work.join(current.select(*keys, "status", "n_refactorings", "content"), list(keys))
@@ -88,20 +126,25 @@ def saved_documents(spark: SparkSession, attempts_dir: str, keys: str) -> DataFr
 
 
 def _call(wave: DataFrame, target: str, detector: Detector, limits: Limits) -> DataFrame:
-    """Make the calls in ``concurrency`` tasks, one call at a time in each."""
-    timeout = limits.timeout
+    """Make each partition's calls one at a time: its first, and more until time is up."""
+    timeout, deadline = limits.timeout, time.time() + limits.save_interval
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (pa.table(batch).to_batches(_DOCUMENTS_PER_BATCH) for batch in batches)
         with closing(Sandbox(detector, timeout)) as box:
-            for batch in batches:
-                for rows in pa.table(batch).to_batches(_DOCUMENTS_PER_BATCH):
-                    calls = map(box.call, rows["full_name"].to_pylist(), rows[target].to_pylist())
-                    statuses, contents = map(pa.array, zip(*calls))
-                    yield rows.append_column("status", statuses).append_column("content", contents)
-
-    answers = wave.repartition(limits.concurrency).mapInArrow(
-        answer, f"{wave.schema.toDDL()}, status string, content string"
-    )
+            for rows in chain.from_iterable(parts):
+                calls = []
+                for request in zip(rows["full_name"].to_pylist(), rows[target].to_pylist()):
+                    calls.append(box.call(*request))
+                    if is_over := time.time() >= deadline:
+                        break
+                statuses, contents = map(pa.array, zip(*calls))
+                done = rows[: len(calls)].append_column("status", statuses)
+                yield done.append_column("content", contents)
+                if is_over:
+                    return
+
+    answers = wave.mapInArrow(answer, f"{wave.schema.toDDL()}, status string, content string")
     status = "CASE WHEN status = 'detected' AND document IS NULL THEN 'error' ELSE status END"
     return with_document(answers).selectExpr(
         *wave.columns, f"{status} AS status", "n_refactorings", "content"
