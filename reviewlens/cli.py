@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators.sandbox import CommandDetector
+from reviewlens.operators.timeline import FILL_RULES
 from reviewlens.plans import (
     base_tables,
     cohorts,
@@ -93,12 +94,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         summaries = {name: each.__doc__.splitlines()[0] for name, each in catalogue().items()}
         print("".join(f"{name:33}{summary}\n" for name, summary in summaries.items()), end="")
         return
-    if options.name in ("detect_prs", "detect_commits") and not options.detector:
-        parser.error(f"{options.name} needs --detector")
+    if options.command == "run":
+        for needed, value in _accepted(catalogue()[options.name], _own_inputs(options)).items():
+            if not value:
+                parser.error(f"{options.name} needs --{needed.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reviewlens").setLevel(logging.INFO)
     lists = map(tuple, (options.agents, options.languages, options.labels))
-    scope = Scope(*lists, detections_dir=options.output)
+    scope = Scope(*lists, detections_dir=options.output, fill_rule=options.fill_rule)
     action = _run if options.command == "run" else _stream
     action(build_session(), scope, options).show(options.show, truncate=60)
 
@@ -106,6 +109,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, scope: Scope, options: argparse.Namespace) -> DataFrame:
     function = catalogue()[options.name]
     offered = {"scope": scope, "output_dir": options.output, "host": options.host}
+    offered |= _own_inputs(options)
     if limits := inspect.signature(function).parameters.get("limits"):
         chosen = {"timeout": options.timeout, "concurrency": options.concurrency}
         offered |= {
@@ -131,6 +135,10 @@ def _stream(spark: SparkSession, scope: Scope, options: argparse.Namespace) -> D
     return job.result()
 
 
+def _own_inputs(options: argparse.Namespace) -> dict:
+    return {name: getattr(options, name) for name in ("detector", "detector_folder", "sheet")}
+
+
 def _accepted(function: Callable, offered: dict) -> dict:
     parameters = inspect.signature(function).parameters
     return {name: value for name, value in offered.items() if name in parameters}
@@ -152,6 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--host", help="host in the addresses of pull requests")
     run.add_argument("--detector", help="command with {repository} and {target} that prints JSON")
+    run.add_argument("--detector-folder", help="folder of a detector's result and checkpoint files")
+    run.add_argument("--sheet", help="hand-labelled CSV file or folder")
     run.add_argument("--timeout", type=float, help="seconds allowed per detector call")
     run.add_argument("--concurrency", type=int, help="detector calls at the same time")
     run.add_argument("--trial-size", type=int, help="PRs in a detector's trial run")
@@ -167,5 +177,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--agents", nargs="+", default=AGENTS, help="agents to study")
         command.add_argument("--languages", nargs="+", default=LANGUAGES, help="languages to study")
         command.add_argument("--labels", nargs="+", default=LABELS, help="terms that flag comments")
+        command.add_argument("--fill-rule", choices=FILL_RULES, default="forward")
         command.add_argument("--show", type=int, default=20, help="rows to print")
     return parser

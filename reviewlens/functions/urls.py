@@ -1,5 +1,6 @@
 """Reading the repository and the number out of a pull request's address."""
 
+import os
 import re
 
 from pyspark.sql import Column
@@ -8,13 +9,18 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import strip
 
 DEFAULT_HOST = "github.com"
+HOST_VARIABLE = "REVIEWLENS_HOST"
 
 # The last piece of the path if it follows "pull", otherwise the piece after the first "pull".
 _NUMBER = r"(?s)\A(?:(?:.*/)?pull/(?=[^/]+/*\z)|(?:.*?/)??pull/)([^/]*)"
 
 
-def repository_name(url: Column | str, host: str = DEFAULT_HOST) -> Column:
-    """``owner/name`` from an address whose authority contains ``host``, else empty text."""
+def repository_name(url: Column | str, host: str | None = None) -> Column:
+    """``owner/name`` from an address whose authority contains ``host``, else empty text.
+
+    Without a host, that in the environment variable ``HOST_VARIABLE`` is meant, or the default.
+    """
+    host = host or os.environ.get(HOST_VARIABLE, DEFAULT_HOST)
     pattern = rf"\A[^/]*/[^/]*/[^/]*{re.escape(host)}[^/]*/([^/]*/[^/]*)"
     return F.regexp_extract(strip(url), pattern, 1)
 

@@ -10,8 +10,11 @@ from reviewlens.functions.documents import (
     parse_whole,
     refactoring_count,
 )
+from reviewlens.functions.numbers import percent
 from reviewlens.functions.text import or_empty
 from reviewlens.operators.ranking import greatest_per_group
+from reviewlens.sources.detector_files import pr_file_name
+from reviewlens.sources.scratch import materialize_as_table
 
 RESULT_SCHEMA = (
     "pr_id long, origin string, origin_id long, result_at timestamp, n_commits long, "
@@ -19,6 +22,7 @@ RESULT_SCHEMA = (
 )
 # The newest result wins; at equal times a "run" sorts after, and so beats, a "checkpoint".
 RESULT_PRECEDENCE = ("result_at", "origin", "origin_id")
+_IS_FILED_UNDER_ID = "entry_key = string(pr_id)"
 
 
 def whole_pr_runs(runs: DataFrame) -> DataFrame:
@@ -46,23 +50,38 @@ def readable(runs: DataFrame) -> DataFrame:
 
 def checkpoint_entries(checkpoints: DataFrame) -> DataFrame:
     """One row per key of each readable checkpoint; a repeated key keeps its last value."""
-    numbered = F.transform(
-        F.map_entries(parse_whole("content", CHECKPOINT)),
-        lambda entry, at: F.struct(
-            entry["key"].alias("entry_key"), at.alias("at"), entry["value"].alias("document")
-        ),
-    )
-    last_of_each_key = F.filter(
-        "entries",
-        lambda entry, at: ~entry["entry_key"].eqNullSafe(F.get("entries", at + 1)["entry_key"]),
-    )
-    key = F.col("entry_key")
-    return with_counts(
-        _computed_once(checkpoints, "entries", F.sort_array(numbered))
-        .select("checkpoint_id", "saved_at", F.inline(last_of_each_key))
-        .withColumn("pr_id", F.when(key.rlike(r"\A[0-9]{1,18}\z"), key.try_cast("long")))
-        .drop("at")
-    )
+    saved = parse_whole("content", CHECKPOINT)
+    return with_counts(_entries(checkpoints, saved, "checkpoint_id", "saved_at"))
+
+
+class DetectorFolder:
+    """The files of a detector's own folder, as ``read_detector_folder`` gives them, parsed once."""
+
+    def __init__(self, found: DataFrame):
+        is_checkpoint = F.col("kind") == "checkpoint"
+        self._files = materialize_as_table(
+            found.select(
+                "name",
+                "kind",
+                F.when(~is_checkpoint, parse_whole("content", DOCUMENT)).alias("document"),
+                F.when(is_checkpoint, parse_whole("content", CHECKPOINT)).alias("saved"),
+            )
+        )
+
+    def unreadable(self) -> DataFrame:
+        """The ``name`` and ``kind`` of each file that is empty or corrupt."""
+        return self._files.where("document IS NULL AND saved IS NULL").select("name", "kind")
+
+    def pr_documents(self, prs: DataFrame) -> DataFrame:
+        """By ``pr_id``, each ``document`` in a checkpoint or in a file named for one of the PRs."""
+        named = prs.select("pr_id", pr_file_name("full_name", "number").alias("name"))
+        own = self._files.join(named, "name")
+        saved = _entries(self._files, F.col("saved")).where(_IS_FILED_UNDER_ID)
+        return own.select("pr_id", "document").union(saved.select("pr_id", "document")).dropna()
+
+    def commit_documents(self) -> DataFrame:
+        """The ``document`` of each readable file on a single commit."""
+        return self._files.where("kind = 'commit'").select("document").dropna()
 
 
 def run_results(runs: DataFrame) -> DataFrame:
@@ -73,7 +92,7 @@ def run_results(runs: DataFrame) -> DataFrame:
 def checkpoint_results(checkpoints: DataFrame) -> DataFrame:
     """The documents that checkpoints file under a PR's id, as rows of ``RESULT_SCHEMA``."""
     entries = checkpoint_entries(checkpoints)
-    usable = entries.where("document IS NOT NULL AND entry_key = string(pr_id)")
+    usable = entries.where(f"document IS NOT NULL AND {_IS_FILED_UNDER_ID}")
     return _as_results(usable, "checkpoint", "checkpoint_id", "saved_at")
 
 
@@ -84,18 +103,21 @@ def newest_results(results: DataFrame) -> DataFrame:
 
 def refactorings(runs: DataFrame) -> DataFrame:
     """One row per refactoring entry of every readable run; missing values become empty."""
+    return refactorings_in(with_document(runs), "run_id", "pr_id")
+
+
+def refactorings_in(documents: DataFrame, *kept: str) -> DataFrame:
+    """One row per refactoring entry of each parsed ``document``, with the ``kept`` columns."""
 
     def files(side: str) -> Column:
         paths = F.transform(F.col(side)["filePath"], or_empty)
         return F.coalesce(paths, F.array().cast("array<string>"))
 
     return (
-        with_document(runs)
-        .select("run_id", "pr_id", F.inline("document.commits"))
-        .select("run_id", "pr_id", "sha1", F.inline("refactorings"))
+        documents.select(*kept, F.inline("document.commits"))
+        .select(*kept, "sha1", F.inline("refactorings"))
         .select(
-            "run_id",
-            "pr_id",
+            *kept,
             or_empty("sha1").alias("sha"),
             or_empty("type").alias("type"),
             or_empty("description").alias("description"),
@@ -105,6 +127,37 @@ def refactorings(runs: DataFrame) -> DataFrame:
     )
 
 
+def coverage(requests: DataFrame) -> DataFrame:
+    """One row that says for how many of the requests ``is_analysed`` holds."""
+    analysed = F.count_if("is_analysed")
+    return requests.agg(
+        F.count("*").alias("n_requested"),
+        analysed.alias("n_analysed"),
+        (F.count("*") - analysed).alias("n_pending"),
+        percent(analysed, F.count("*")).alias("pct_analysed"),
+    )
+
+
+def _entries(checkpoints: DataFrame, saved: Column, *kept: str) -> DataFrame:
+    numbered = F.transform(
+        F.map_entries(saved),
+        lambda entry, at: F.struct(
+            entry["key"].alias("entry_key"), at.alias("at"), entry["value"].alias("document")
+        ),
+    )
+    last_of_each_key = F.filter(
+        "entries",
+        lambda entry, at: ~entry["entry_key"].eqNullSafe(F.get("entries", at + 1)["entry_key"]),
+    )
+    key = F.col("entry_key")
+    return (
+        _computed_once(checkpoints, "entries", F.sort_array(numbered))
+        .select(*kept, F.inline(last_of_each_key))
+        .withColumn("pr_id", F.when(key.rlike(r"\A[0-9]{1,18}\z"), key.try_cast("long")))
+        .drop("at")
+    )
+
+
 def _as_results(rows: DataFrame, origin: str, identifier: str, time: str) -> DataFrame:
     return rows.select(
         "pr_id",

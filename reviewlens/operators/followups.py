@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.times import instant, seconds_between
 from reviewlens.operators.running import Measures, NearestKnown, RunningSum, running
-from reviewlens.operators.skew import HotKeys, KeyFilter, spread_join, tile
-from reviewlens.operators.timeline import IS_COMMIT, with_event_times
+from reviewlens.operators.skew import (
+    HOT_KEY_ROWS,
+    TILE_ROWS,
+    HotKeys,
+    KeyFilter,
+    shuffle_partitions,
+    spread_join,
+    weighted_sample,
+)
+from reviewlens.operators.time_joins import Timed, join_later, with_strips
+from reviewlens.operators.timeline import FILL_RULES, IS_COMMIT, with_event_times
 from reviewlens.sources.scratch import materialize
 
 
@@ -23,26 +32,31 @@ class FollowUps:
 
     ``comments`` has ``comment_id``, ``pr_id`` and the instant ``submitted_at``; further columns
     pass through. It is computed once, here. Except for ``pairs``, comments must be distinct.
+    ``fill_rule`` names one of ``FILL_RULES``, by which undated commits get a time.
 
     Counting or finding later commits merges both sides along the time axis, so its cost is their
     sum. Only ``pairs`` and ``sha_lists``, whose output lists every follow-up, cost more.
     """
 
-    def __init__(self, comments: DataFrame, timeline: DataFrame):
+    def __init__(self, comments: DataFrame, timeline: DataFrame, fill_rule: str = "forward"):
+        if fill_rule not in FILL_RULES:
+            raise ValueError(f"The fill rule must be one of {list(FILL_RULES)}")
+        self._committed_at = F.col(FILL_RULES[fill_rule]).alias("committed_at")
         self.comments = materialize(comments)
-        commented = self.comments.select("pr_id")
-        self.commented_prs = KeyFilter(commented)
-        self._hot = HotKeys.find(timeline.select("pr_id").dropna().union(commented), ["pr_id"])
-        self._commit_events = (
-            with_event_times(self.commented_prs.restrict(timeline), self._hot)
-            .where(f"{IS_COMMIT} AND filled_at IS NOT NULL")
-            .withColumnRenamed("filled_at", "committed_at")
-        )
+        commented, logged = self.comments.select("pr_id"), timeline.select("pr_id").dropna()
+        n_comments, self._most_comments, has_hot_pr = _sizes(commented, logged)
+        self.commented_prs = KeyFilter(commented, n_comments)
+        self._hot = HotKeys(("pr_id",))
+        if has_hot_pr:
+            self._hot = HotKeys.find(self.commented_prs.thin(logged).union(commented), ["pr_id"])
+        events = with_event_times(self.commented_prs.restrict(timeline), self._hot)
+        self._commit_events = events.where(IS_COMMIT)
 
     @cached_property
     def commits(self) -> DataFrame:
         """The commented PRs' commit events that have a time, ``committed_at``, once filled."""
-        return materialize(self._commit_events.select("pr_id", "seq", "commit_id", "committed_at"))
+        dated = self._commit_events.select("pr_id", "seq", "commit_id", self._committed_at)
+        return materialize(dated.dropna(subset="committed_at"))
 
     def commit_times(self) -> DataFrame:
         """Each PR's distinct commits, by ``sha``, at the latest time they were logged.
@@ -57,30 +71,37 @@ class FollowUps:
 
     def pairs(self) -> DataFrame:
         """One row per comment and later commit event."""
-        comments, commits, keys = tile(self.comments, self.commits, ["pr_id"])
-        later = comments.join(commits, keys).where("committed_at > submitted_at")
+        later = self._with_later_commits(Timed(self.comments, "submitted_at"))
         return later.select(*self.comments.columns, "seq", "commit_id", "committed_at")
 
     def sha_lists(self) -> DataFrame:
         """The comments that a commit event follows, with distinct ``followup_shas`` in log order.
 
-        Only the commits after a PR's first comment are gathered, which is what that comment's own
-        list must hold. Every list is then cut from them in place, so no list is ever shuffled.
+        A much-commented PR's comments are cut into strips of time. A strip gathers only the commits
+        after its first comment, which is what that comment's own list must hold. The other lists
+        are cut from those in place, so no list is ever shuffled.
         """
-        asked = self.comments.groupBy("pr_id").agg(F.min("submitted_at").alias("asked_at"))
+        keys, size = ["pr_id", "_strip"], max(1, TILE_ROWS.value_for(self.comments) // 4)
+        asked_at = F.min("submitted_at").alias("asked_at")
+        if self._most_comments > size:
+            comments = with_strips(Timed(self.comments, "submitted_at"), ["pr_id"], size)
+            strips = materialize(comments.groupBy(*keys).agg(asked_at))
+            events = self._with_later_commits(Timed(strips, "asked_at"))
+            comments = comments.repartition(shuffle_partitions(comments), *keys)
+        else:
+            comments, keys = self.comments, ["pr_id"]
+            events = spread_join(self.commits, comments.groupBy(*keys).agg(asked_at), keys, "inner")
         named = F.when(F.isnotnull("commit_id"), F.struct("seq", "commit_id", "committed_at"))
-        logs = materialize(
-            spread_join(self.commits, asked, ["pr_id"], "inner")
-            .where("committed_at > asked_at")
-            .groupBy("pr_id", "commit_id", "committed_at")
+        logs = (
+            events.where("committed_at > asked_at")
+            .groupBy(*keys, "commit_id", "committed_at")
             .agg(F.min("seq").alias("seq"))
-            .groupBy("pr_id")
+            .groupBy(*keys)
             .agg(
                 F.sort_array(F.collect_list(named)).alias("log"),
                 F.max("committed_at").alias("ends_at"),
             )
         )
-        comments, logs, keys = tile(self.comments, logs, ["pr_id"], fineness=4)
         later = F.filter("log", lambda commit: commit["committed_at"] > F.col("submitted_at"))
         shas = F.array_distinct(later["commit_id"]).alias("followup_shas")
         followed = comments.join(logs, keys).where("ends_at > submitted_at")
@@ -118,11 +139,11 @@ class FollowUps:
         counts the commits that follow under both.
         """
         commits = materialize(
-            self._commit_events.dropna(subset="commit_id")
+            self._commit_events.dropna(subset=["commit_id", "filled_at"])
             .groupBy("pr_id", "commit_id")
             .agg(
                 F.min("seq").alias("_id"),
-                F.max("committed_at").alias("forward"),
+                F.max("filled_at").alias("forward"),
                 F.max("backfilled_at").alias("backward"),
             )
             .drop("commit_id")
@@ -137,6 +158,9 @@ class FollowUps:
         sums = {f"n_{rule}": RunningSum(f"_{rule}", reverse=True) for rule in rules}
         return self._look_ahead(marks, sums).fillna(0, list(sums))
 
+    def _with_later_commits(self, rows: Timed) -> DataFrame:
+        return join_later(rows, Timed(self.commits, "committed_at"), ["pr_id"])
+
     def _look_ahead(self, marks: DataFrame, measures: Measures) -> DataFrame:
         """Give each comment the measures over the marks of its PR that are strictly later."""
         probes = self.comments.selectExpr(
@@ -150,3 +174,16 @@ class FollowUps:
         # At equal times a mark sorts before the comment, so looking ahead does not see it.
         measured = running(merged, hot, ["_at", "_is_comment", "_id"], measures)
         return measured.where("_is_comment").select(*self.comments.columns, *measures)
+
+
+def _sizes(commented: DataFrame, logged: DataFrame) -> tuple[int, int, bool]:
+    """In one pass: all comments, the most on one PR, and whether a sample shows any hot PR."""
+    threshold = HOT_KEY_ROWS.value_for(logged)
+    events = weighted_sample(logged, ["pr_id"], threshold).withColumn("comment", F.lit(0))
+    prs = (
+        events.union(commented.selectExpr("pr_id", "1D", "1"))
+        .groupBy("pr_id")
+        .agg(F.sum("comment").alias("comments"), F.sum("weight").alias("rows"))
+    )
+    total, most, most_rows = prs.agg(F.sum("comments"), F.max("comments"), F.max("rows")).first()
+    return total or 0, most or 0, (most_rows or 0) > threshold

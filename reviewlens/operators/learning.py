@@ -6,8 +6,7 @@ Terms are hashed into a bounded number of features, so no vocabulary is ever gat
 from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,6 @@ from reviewlens.sources.scratch import materialize
 # Gradients are summed in the order in which tasks finish; rounding hides that last-digit noise.
 _SCORE_DECIMALS = 6
 _MAX_PASSES = 40
-# Every pass ships one number per feature from each task, so few examples get fewer features.
-_MIN_FEATURES = 2**16
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -30,7 +27,7 @@ def with_word_pairs(words: Column | str) -> Column:
     return F.array_union(words, F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def fit_scorer(examples: DataFrame, max_features: int, penalty: float) -> Scorer:
+def fit_scorer(examples: DataFrame, n_features: int, penalty: float) -> Scorer:
     """Learn ``actual`` from ``terms`` by logistic regression.
 
     Returns a function that adds the probability, ``score``, to any rows that have ``terms``.
@@ -39,7 +36,7 @@ def fit_scorer(examples: DataFrame, max_features: int, penalty: float) -> Scorer
     n, n_true = examples.selectExpr("count(*)", "count_if(actual)").first()
     if n_true in (0, n):
         return lambda rows: rows.withColumn("score", F.lit((n_true + 1) / (n + 2)))
-    hashing = _hashing(min(max_features, max(_MIN_FEATURES, 8 * n)), "features")
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
     vectors = hashing.transform(examples)
     training = materialize(vectors.selectExpr("features", "int(actual) AS label"))
     regression = LogisticRegression(
@@ -50,27 +47,6 @@ def fit_scorer(examples: DataFrame, max_features: int, penalty: float) -> Scorer
     return lambda rows: model.transform(hashing.transform(rows)).select(*rows.columns, score)
 
 
-def with_cluster(
-    texts: DataFrame, weight: str, n_clusters: int, n_features: int, seed: int
-) -> DataFrame:
-    """Add ``cluster`` to weighted rows of ``terms``, by k-means on their unit-length vectors."""
-    hashed = _hashing(n_features, "hashed").transform(texts)
-    vectors = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    # Sorting makes the seeded choice of starting centres the same in every run.
-    pooled = vectors.groupBy("features").agg(F.sum(weight).alias(weight))
-    points = materialize(pooled.sortWithinPartitions("features"))
-    n_points = points.count()
-    k = min(n_clusters, n_points)
-    if k < 2:
-        return texts.withColumn("cluster", F.lit(0))
-    # Spark's k-means fails unless its seeding finds k different centres, and among few points
-    # a seeding step may add only one.
-    steps = 2 if n_points > 10 * k else k + 2
-    means = KMeans(k=k, initSteps=steps, weightCol=weight, seed=seed)
-    clustered = means.fit(points).transform(vectors)
-    return clustered.select(*texts.columns, F.col("prediction").alias("cluster"))
-
-
 def specific_terms(clustered: DataFrame, weight: str, n_terms: int) -> DataFrame:
     """Each cluster's ``top_terms``: those frequent in it and rare outside it, best first."""
     merits = (
@@ -82,7 +58,3 @@ def specific_terms(clustered: DataFrame, weight: str, n_terms: int) -> DataFrame
     best = top_per_group(merits, ["cluster"], [F.desc("merit"), "term"], n_terms)
     in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
     return best.groupBy("cluster").agg(in_order.alias("top_terms"))
-
-
-def _hashing(n_features: int, output: str) -> HashingTF:
-    return HashingTF(inputCol="terms", outputCol=output, numFeatures=n_features, binary=True)

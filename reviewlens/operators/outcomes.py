@@ -18,7 +18,8 @@ from reviewlens.functions.numbers import percent
 from reviewlens.operators.crosstabs import zero_filled_counts
 from reviewlens.operators.detections import refactorings
 from reviewlens.operators.followups import FollowUps
-from reviewlens.operators.skew import spread_join, tile
+from reviewlens.operators.skew import spread_join
+from reviewlens.operators.time_joins import Timed, join_later
 from reviewlens.sources.scratch import materialize
 from reviewlens.vocabulary import (
     ABANDONED,
@@ -38,8 +39,16 @@ def with_confirmation(suggestions: DataFrame, followups: FollowUps, runs: DataFr
 
 def classify(followups: FollowUps, runs: DataFrame, changed_files: DataFrame) -> DataFrame:
     """Every suggestion with ``n_followups`` and its ``classification``, one of four outcomes."""
+    detected = refactorings(followups.commented_prs.thin(runs))
+    return classify_by_findings(followups, detected, changed_files)
+
+
+def classify_by_findings(
+    followups: FollowUps, detected: DataFrame, changed_files: DataFrame
+) -> DataFrame:
+    """Like ``classify``, from the rows of ``refactorings`` rather than from runs."""
     changes = followups.commented_prs.thin(changed_files).withColumnRenamed("path", "comment_path")
-    evidence = {"is_confirmed": _refactored(followups, runs), "is_changed": changes}
+    evidence = {"is_confirmed": _by_file(detected), "is_changed": changes}
     judged = _with_evidence(followups.counts(), followups, evidence)
     unanswered = F.when(F.col("merged"), NOT_APPLIED).otherwise(ABANDONED)
     classification = (
@@ -70,8 +79,8 @@ def rates(outcomes: DataFrame, dimensions: Sequence[str] = ("agent", "language")
 def matches(followups: FollowUps, runs: DataFrame) -> DataFrame:
     """One row per suggestion and distinct refactoring of its file in a later commit."""
     evidence = materialize(_dated(followups, _refactored(followups, runs)).distinct())
-    suggestions, evidence, keys = tile(followups.comments, evidence, _FILE)
-    later = suggestions.join(evidence, keys).where("committed_at > submitted_at")
+    sides = Timed(followups.comments, "submitted_at"), Timed(evidence, "committed_at")
+    later = join_later(*sides, _FILE)
     return later.select(*followups.comments.columns, "sha", "type", "description")
 
 

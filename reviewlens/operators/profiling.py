@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.numbers import total
@@ -39,22 +39,39 @@ def preview(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 
 def column_widths(rows: DataFrame) -> DataFrame:
     """One row per column: its longest value and the display width that it needs."""
+    # Headers taken from the data may be blank or differ only in case, so columns go by position.
+    cells = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))
     longest = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("position"),
-            F.coalesce(F.max(F.length(named(name).cast("string"))), F.lit(0)).alias("max_length"),
+            F.coalesce(F.max(F.length(_displayed(*cell))), F.lit(0)).alias("max_length"),
         )
-        for position, name in enumerate(rows.columns, start=1)
+        for position, (name, cell) in enumerate(zip(rows.columns, cells.dtypes), start=1)
     )
     needed = F.greatest("max_length", F.length("column_name")) + WIDTH_PADDING
     return (
-        rows.agg(F.array(*longest).alias("columns"))
+        cells.agg(F.array(*longest).alias("columns"))
         .select(F.inline("columns"))
         .withColumn("width", F.least(needed, F.lit(MAX_WIDTH)))
     )
 
 
+def sheet_widths(sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``column_widths`` of each named ``sheet``."""
+    shown = ("position", "column_name", "max_length", "width")
+    widths = (
+        column_widths(rows).select(F.lit(name).alias("sheet"), *shown)
+        for name, rows in sheets.items()
+    )
+    return reduce(DataFrame.union, widths)
+
+
+def with_widths(sheets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The sheets of an export, and one more table with their widths."""
+    return {**sheets, "column_widths": sheet_widths(sheets)}
+
+
 def audit_link(
     children: DataFrame, key: str, parents: DataFrame, identity: Sequence[str]
 ) -> DataFrame:
@@ -80,3 +97,11 @@ def audit_link(
         F.count_if(orphan).alias("n_orphan_keys"),
         total(F.col("n") - F.col("n_distinct")).alias("n_repeats"),
     )
+
+
+def _displayed(name: str, data_type: str) -> Column:
+    """A value as a sheet shows it; a double has no exponent and at least one decimal."""
+    if data_type != "double":
+        return F.col(name).cast("string")
+    plain = F.regexp_replace(F.col(name).try_cast("decimal(38, 20)"), r"(?<!\.)0+\z", "")
+    return F.coalesce(plain, F.col(name).cast("string"))

@@ -13,9 +13,6 @@ from reviewlens.vocabulary import LEXICON, OTHER_CATEGORY
 
 TOP_LABELS = 10
 
-# A sheet has 16,384 columns, and the first one names the category.
-MAX_AGENT_COLUMNS = 16_383
-
 PR_TYPE_COLUMNS = (
     "pr_id", "agent", "repo_full_name", "pr_number", "html_url", "has_keyword_match",
     "matched_keywords", "categories", "type_refactoring", "comment_previews",
@@ -86,11 +83,8 @@ def category_grid(counts: DataFrame) -> DataFrame:
 
 
 def category_sheet(counts: DataFrame) -> DataFrame:
-    """Counts by category with one column per agent; too many agents for a sheet stay in rows."""
-    agents = counts.select("agent").distinct().orderBy("agent").take(MAX_AGENT_COLUMNS + 1)
-    if len(agents) > MAX_AGENT_COLUMNS:
-        return category_grid(counts).orderBy("refactoring_category", "agent")
-    names = [row.agent for row in agents]
+    """Counts by category with one column per agent; ``category_grid`` has them one per row."""
+    names = sorted(row.agent for row in counts.select("agent").distinct().collect())
     wide = wide_counts(counts, ["refactoring_category"], "agent", names, "n_comments")
     return wide.orderBy("refactoring_category")
 

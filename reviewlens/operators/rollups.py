@@ -13,9 +13,9 @@ from reviewlens.functions.labels import (
 )
 from reviewlens.functions.numbers import round_half_even, rounded_percent, total
 from reviewlens.functions.text import comment_preview, strip
-from reviewlens.functions.urls import DEFAULT_HOST, pull_request_number, repository_name
+from reviewlens.functions.urls import pull_request_number, repository_name
 from reviewlens.operators.running import RunningSum, running
-from reviewlens.operators.skew import TILE_ROWS, HotKeys
+from reviewlens.operators.skew import HotKeys
 from reviewlens.sources.schemas import TAGGED_COLUMNS
 from reviewlens.sources.scratch import materialize
 from reviewlens.vocabulary import NO_CATEGORY, NO_TYPE
@@ -34,7 +34,7 @@ PR_COLUMNS = (
 )
 
 
-def enrich(tagged: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+def enrich(tagged: DataFrame, host: str | None = None) -> DataFrame:
     """Tagged comments with their repository, PR number, author flags and keyword classes."""
     return (
         tagged.fillna("", list(TAGGED_COLUMNS))
@@ -53,24 +53,30 @@ def enrich(tagged: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     )
 
 
-def by_pr(comments: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+def by_pr(comments: DataFrame, host: str | None = None) -> DataFrame:
     """One readable row per PR from enriched comments.
 
     Text columns list the PR's distinct values, one per line, in the order of ``agent`` and then
-    ``id_inline``. A hot PR is first thinned across the cluster to one row per distinct value, so
-    the task that assembles its row holds no more than that row's own content. Where even that is
-    too much for one row, use ``pr_lines``.
+    ``id_inline``. Comments are first reduced across the cluster to one row per distinct value, so
+    the task that assembles a PR's row holds no more than that row's own content. Where even that
+    is too much for one row, use ``pr_lines``.
     """
-    cells = _cells(comments)
-    # These rows are gathered in memory, not sorted on disk, so far fewer make a PR hot.
-    if hot := HotKeys.find(comments, ["pr_id"], TILE_ROWS.value_for(comments)):
-        cells = cells.where(~hot.condition).unionByName(_thinned(cells.where(hot.condition)))
-
-    prs = cells.groupBy("pr_id").agg(
-        *_summed_counts(), F.sort_array(F.collect_list(F.struct("place", *LISTS))).alias("cells")
+    is_own = F.isnull("field")
+    listed = F.when(~is_own, F.struct("place", "field", "value"))
+    prs = (
+        _first_places(comments)
+        .groupBy("pr_id")
+        .agg(
+            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("place", *COUNTS)),
+            F.sort_array(F.collect_list(listed)).alias("values"),
+        )
     )
-    distinct = {name: F.array_remove(F.array_distinct(F.col("cells")[name]), "") for name in LISTS}
-    first = {name: F.col("cells")[0]["place"][name] for name in ("agent", "html_url")}
+
+    def values_of(field: str) -> Column:
+        return F.filter("values", lambda entry: entry["field"] == field)["value"]
+
+    distinct = {name: values_of(name) for name in LISTS}
+    first = {name: F.col("place")[name] for name in ("agent", "html_url")}
     shown = {
         **_address_parts(host),
         **_author_shares(),
@@ -84,7 +90,8 @@ def by_pr(comments: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
 
 def pr_lines(comments: DataFrame) -> DataFrame:
     """The text columns of ``by_pr`` as one row per ``field`` and ``line``, for PRs of any size."""
-    values = materialize(_first_places(_cells(comments)).withColumn("one", F.lit(1)))
+    values = _first_places(comments).dropna(subset="field").drop(*COUNTS)
+    values = materialize(values.withColumn("one", F.lit(1)))
     hot = HotKeys.find(values, ["pr_id", "field"])
     numbered = running(values, hot, ["place"], {"line": RunningSum("one")})
     return numbered.select("pr_id", "field", "line", "value")
@@ -130,41 +137,35 @@ def label_mentions(comments: DataFrame) -> DataFrame:
     return comments.select(F.explode(split_labels("matched_keywords")).alias("label"))
 
 
-def _cells(comments: DataFrame) -> DataFrame:
-    """What each comment adds to its PR's counts and lists, and its ``place`` among the others."""
-    return comments.select(
-        "pr_id",
-        F.struct("agent", "id_inline", "html_url").alias("place"),
-        *_comment_counts(),
-        strip("user_inline").alias("authors"),
-        strip("user_type_inline").alias("user_types"),
-        strip("path").alias("files"),
-        strip("matched_keywords").alias("matched_keywords"),
-        F.col("refactoring_category").alias("categories"),
-        F.col("refactoring_type").alias("type_refactoring"),
-        comment_preview("user_inline", "path", "body_inline").alias("comment_previews"),
-    )
+def _first_places(comments: DataFrame) -> DataFrame:
+    """Each PR's distinct non-blank values of each list, at the ``place`` where they first occur.
 
-
-def _first_places(cells: DataFrame) -> DataFrame:
-    """Each PR's distinct non-blank values of each list, at the place where they first occur."""
+    One more row per PR, without a ``field``, has its counts and the place of its first comment.
+    """
+    values = (
+        strip("user_inline"),
+        strip("user_type_inline"),
+        strip("path"),
+        strip("matched_keywords"),
+        F.col("refactoring_category"),
+        F.col("refactoring_type"),
+        comment_preview("user_inline", "path", "body_inline"),
+    )
+    cells = comments.select(
+        "pr_id", "agent", "id_inline", "html_url", *_comment_counts(),
+        F.array(*values, F.lit(None)).alias("values"),
+    )
+    cells = cells.select("*", F.posexplode("values").alias("at", "value"))
+    address = F.when(F.isnull("value"), F.col("html_url")).alias("html_url")
     return (
-        cells.unpivot(["pr_id", "place"], list(LISTS), "field", "value")
-        .where("value != ''")
-        .groupBy("pr_id", "field", "value")
-        .agg(F.min("place").alias("place"))
+        cells.where("value IS DISTINCT FROM ''")
+        .groupBy("pr_id", "at", "value")
+        .agg(F.min(F.struct("agent", "id_inline", address)).alias("place"), *_summed_counts())
+        .withColumn("field", F.get(F.lit(list(LISTS)), F.col("at")))
     )
 
 
-def _thinned(cells: DataFrame) -> DataFrame:
-    """Fewer cells that give the same PR rows: one with the counts, one per distinct value."""
-    counts = cells.groupBy("pr_id").agg(F.min("place").alias("place"), *_summed_counts())
-    own_column = (F.when(F.col("field") == name, F.col("value")).alias(name) for name in LISTS)
-    values = _first_places(cells).select("pr_id", "place", *own_column)
-    return counts.unionByName(values, allowMissingColumns=True).fillna("", list(LISTS))
-
-
-def _address_parts(host: str) -> dict[str, Column]:
+def _address_parts(host: str | None) -> dict[str, Column]:
     return {
         "repo_full_name": repository_name("html_url", host),
         "pr_number": pull_request_number("html_url"),

@@ -11,12 +11,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reviewlens.operators.skew import HotKeys, shuffle_partitions
+from reviewlens.operators.skew import HotKeys, broadcast_if_few, shuffle_partitions
 from reviewlens.sources.scratch import materialize
 
-# The carries are broadcast. There is at most one for each slice and one more for each hot key.
-MAX_SLICES = 65_536
-
 
 class Measure(Protocol):
     """A window function that can also be computed slice by slice."""
@@ -95,8 +92,8 @@ def running(rows: DataFrame, hot: HotKeys, order: Sequence[str], measures: Measu
     """
     if not hot:
         return _within(rows, hot.columns, order, measures)
-    ordinary = _within(rows.where(~hot.condition), hot.columns, order, measures)
-    crowded = _by_slices(rows.where(hot.condition), hot.columns, order, measures)
+    ordinary = _within(hot.ordinary(rows), hot.columns, order, measures)
+    crowded = _by_slices(hot.crowded(rows), hot, order, measures)
     return ordinary.union(crowded.select(ordinary.columns))
 
 
@@ -115,9 +112,9 @@ def _within(
 
 
 def _by_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], measures: Measures
 ) -> DataFrame:
-    n_slices = min(MAX_SLICES, shuffle_partitions(rows))
+    keys, n_slices = hot.columns, shuffle_partitions(rows)
     ranged = rows.repartitionByRange(n_slices, *keys, *order)
     # The range boundaries are sampled, so the slices are fixed before they are read twice.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
@@ -142,4 +139,6 @@ def _by_slices(
         name: each.add_carry(F.col(name), F.col(f"_carry_{name}"))
         for name, each in measures.items()
     }
-    return local.select("*", place).join(F.broadcast(carries), "_place").withColumns(corrected)
+    # There is at most one carry for each slice and one more for each hot key.
+    carries = broadcast_if_few(carries, n_slices + hot.count)
+    return local.select("*", place).join(carries, "_place").withColumns(corrected)

@@ -6,6 +6,7 @@ module covers the rest: finding hot keys ahead of a window, and the joins that S
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,18 +32,32 @@ HOT_KEY_ROWS = Setting("spark.reviewlens.hotKeyRows", 200_000)
 TILE_ROWS = Setting("spark.reviewlens.tileRows", 2_000)
 BROADCAST_KEYS = Setting("spark.reviewlens.broadcastKeys", 1_000_000)
 
-# Only the heaviest keys are split. Any other key holds under 1/2048 of the rows and takes the
-# ordinary path, which gives the same result.
-MAX_HOT_KEYS = 2048
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_PUSHED_RANGES = 32
+_BLOOM_BITS_PER_KEY = 3
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark the rows for broadcast if their number is within ``BROADCAST_KEYS``."""
+    return F.broadcast(rows) if n_rows <= BROADCAST_KEYS.value_for(rows) else rows
+
+
+def weighted_sample(rows: DataFrame, columns: Sequence[str], threshold: int) -> DataFrame:
+    """Enough rows to tell which keys pass the threshold; each stands for ``weight`` rows."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    return rows.select(*columns).sample(fraction, seed=0).withColumn("weight", F.lit(1 / fraction))
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of some key columns that have too many rows for one task, by their hashes."""
+    """The values of some key columns that have too many rows for one task.
+
+    However many there are, their hashes stay in a table that is joined, never collected.
+    """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    hashes: DataFrame | None = None
+    count: int = 0
 
     @classmethod
     def find(
@@ -53,26 +68,31 @@ class HotKeys:
         The estimate only decides how work is divided; it never changes a result.
         """
         threshold = threshold or HOT_KEY_ROWS.value_for(rows)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        heaviest = (
-            rows.select(*columns)
-            .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*columns).alias("hash"))
-            .count()
-            .where(F.col("count") > threshold * fraction)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+        heavy = (
+            weighted_sample(rows, columns, threshold)
+            .groupBy(F.xxhash64(*columns).alias("_hot"))
+            .agg(F.sum("weight").alias("n_rows"))
+            .where(F.col("n_rows") > threshold)
         )
-        return cls(tuple(columns), tuple(key.hash for key in heaviest))
+        if heavy.isEmpty():
+            return cls(tuple(columns))
+        hashes = materialize(heavy.select("_hot"))
+        return cls(tuple(columns), hashes, hashes.count())
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.count > 0
 
-    @property
-    def condition(self) -> Column:
-        """True on the rows of hot keys. Spark pushes it below joins and windows on the key."""
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({listed})")
+    def crowded(self, rows: DataFrame) -> DataFrame:
+        """The rows of hot keys."""
+        return self._joined(rows, "left_semi")
+
+    def ordinary(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self._joined(rows, "left_anti")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        hashes = broadcast_if_few(self.hashes, self.count)
+        return rows.join(hashes, F.xxhash64(*self.columns) == F.col("_hot"), how)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -83,25 +103,64 @@ def shuffle_partitions(rows: DataFrame) -> int:
 class KeyFilter:
     """Restricts large tables to a set of keys, which should be cheap to read twice.
 
-    The keys are counted. Few enough are broadcast, so that other rows go before any shuffle.
-    More are stored distinct, which gives a join whose skewed partitions Spark can split.
+    The keys are counted, unless ``n_keys`` says how many rows they are. Few enough are broadcast,
+    so that other rows go before any shuffle. More are stored distinct, which gives a join whose
+    skewed partitions Spark can split, and a Bloom filter of fixed size is broadcast in their place.
     """
 
-    def __init__(self, keys: DataFrame):
-        most, n_keys = BROADCAST_KEYS.value_for(keys), keys.count()
+    def __init__(self, keys: DataFrame, n_keys: int | None = None):
+        most = BROADCAST_KEYS.value_for(keys)
+        n_keys = keys.count() if n_keys is None else n_keys
         if n_keys > most:
             keys = materialize(keys.distinct())
             n_keys = keys.count()
         self._is_small = n_keys <= most
-        self._keys = F.broadcast(keys) if self._is_small else keys
+        self._keys = keys
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return rows.join(self._keys, self._keys.columns, "left_semi").select(rows.columns)
+        keys = F.broadcast(self._keys) if self._is_small else self._keys
+        candidates = rows if self._is_small else self.thin(rows)
+        return candidates.join(keys, keys.columns, "left_semi").select(rows.columns)
 
     def thin(self, rows: DataFrame) -> DataFrame:
-        """At least the rows that have one of the keys; others go only if that needs no shuffle."""
-        return self.restrict(rows) if self._is_small else rows
+        """At least the rows that have one of the keys, found without a shuffle."""
+        if self._is_small:
+            return self.restrict(rows)
+        word, bits = self._bloom_place()
+        has_bits = F.col("_bits").bitwiseAND(bits) == bits
+        return rows.join(F.broadcast(self._bloom), (word == F.col("_word")) & has_bits, "left_semi")
+
+    def seek(self, rows: DataFrame) -> DataFrame:
+        """Like ``restrict``, for one integer key by which the rows' files are sorted.
+
+        A few ranges that cover the keys reach the scan, which skips the pages outside them.
+        """
+        return self.restrict(rows.where(self._ranges))
+
+    @cached_property
+    def _ranges(self) -> str:
+        [key] = self._keys.columns
+        low, high = self._keys.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return "false"
+        stretch = F.expr(f"{key} div {(high - low) // _PUSHED_RANGES + 1}")
+        ranges = self._keys.dropna().groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        return " OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for _, first, last in ranges)
+
+    @cached_property
+    def _bloom(self) -> DataFrame:
+        word, bits = self._bloom_place()
+        words = self._keys.groupBy(word.alias("_word"))
+        return materialize(words.agg(F.bit_or(bits).alias("_bits")))
+
+    def _bloom_place(self) -> tuple[Column, Column]:
+        """A key's word of the Bloom filter, and the bits that it sets there."""
+        key = [F.col(field.name).cast(field.dataType) for field in self._keys.schema]
+        word = F.pmod(F.xxhash64(*key), F.lit(max(1, BROADCAST_KEYS.value_for(self._keys))))
+        shifts = (F.hash(F.lit(n), *key) for n in range(_BLOOM_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+        return word, reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -115,49 +174,3 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         lookup.withColumn("_spread", extra), [*keys, "_spread"], how
     )
     return joined.drop("_spread")
-
-
-class Tiles(NamedTuple):
-    """The two sides of a many-to-many join, and the columns to join them on."""
-
-    left: DataFrame
-    right: DataFrame
-    keys: list[str]
-
-
-def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], fineness: int = 1) -> Tiles:
-    """Prepare a many-to-many join so that each join key has few rows on either side.
-
-    Such a join can be huge for a key whose input is too small for Spark to see as skewed. A hot
-    key's left rows are dealt to the rows of a grid and its right rows to the columns, so that each
-    two rows meet in exactly one cell. Both inputs are read twice and should be cheap to read.
-    ``fineness`` makes cells that many times smaller, for pairs that are costly to process.
-    """
-    size = max(1, TILE_ROWS.value_for(left) // fineness)
-    sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
-    hot = HotKeys.find(sides, keys, size)
-    if not hot:
-        return Tiles(left, right, list(keys))
-
-    def strips(on_side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(on_side) / size), F.lit(1))
-
-    grids = materialize(
-        sides.where(hot.condition)
-        .groupBy(*keys)
-        .agg(strips(F.col("_left")).alias("_rows"), strips(~F.col("_left")).alias("_columns"))
-    )
-    cell = [*keys, "_row", "_column"]
-
-    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = side.join(F.broadcast(grids), list(keys), "left").fillna(1, ["_rows", "_columns"])
-        # Dealing depends on row order, so it is fixed before any later task can be retried.
-        strip = F.monotonically_increasing_id() % F.col(f"{own}s")
-        return (
-            materialize(sized.withColumn(own, strip))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .drop("_rows", "_columns")
-            .repartition(shuffle_partitions(side), *cell)
-        )
-
-    return Tiles(deal(left, "_row", "_column"), deal(right, "_column", "_row"), cell)

@@ -11,6 +11,9 @@ from reviewlens.operators.skew import HotKeys
 EVENT_COLUMNS = ("seq", "pr_id", "event", "commit_id")
 IS_COMMIT = "event = 'committed'"
 
+# The rules for dating an undated event, and the column of ``with_event_times`` that each gives.
+FILL_RULES = {"forward": "filled_at", "backward": "backfilled_at"}
+
 
 def with_event_times(timeline: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every event with three times; Spark computes only those that are used.

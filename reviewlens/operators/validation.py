@@ -1,10 +1,9 @@
 """Scoring predictions against the verdicts of human raters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.numbers import ratio_or_zero, total
-from reviewlens.operators.skew import spread_join
 from reviewlens.vocabulary import NO, YES
 
 
@@ -20,10 +19,12 @@ def verdicts(annotations: DataFrame, key: str = "comment_id") -> DataFrame:
     return counts.withColumn("actual", F.when(unanimous, F.col("n_yes") > 0))
 
 
-def judged_comments(comments: DataFrame, annotations: DataFrame, *columns: str) -> DataFrame:
-    """Each judged comment once, with its ``body``, these further columns and its verdicts."""
-    bodies = comments.select("comment_id", "body", *columns)
-    return spread_join(bodies, verdicts(annotations), ["comment_id"], "inner").distinct()
+def judged_comments(
+    comments: DataFrame, annotations: DataFrame, *columns: Column | str
+) -> DataFrame:
+    """Each judged comment once, with its verdicts and these columns, computed at the scan."""
+    described = comments.select("comment_id", *columns).dropDuplicates(["comment_id"])
+    return described.join(verdicts(annotations), "comment_id")
 
 
 def confusion_matrix(judged: DataFrame, *keys: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """The linked tables that every later analysis starts from, and their exports."""
 
+import hashlib
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import linking
-from reviewlens.operators.profiling import profile_tables
+from reviewlens.operators.profiling import profile_tables, with_widths
 from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.session import concurrently
+from reviewlens.sources import files
 from reviewlens.sources.bundles import Bundle, publish, read_published, spreadsheet_safe
 from reviewlens.sources.scratch import new_folder
 from reviewlens.sources.tables import read_cached, read_table
@@ -82,7 +84,7 @@ def base_tables_build(
     output_dir = output_dir or new_folder(spark, "base-tables")
     tables = _publish_base_tables(spark, data_dir, output_dir, scope)
     sheets = {sheet: spreadsheet_safe(tables.read(name)) for name, sheet in SHEET_NAMES.items()}
-    publish(sheets, f"{output_dir}/base_sheets", "csv")
+    publish(with_widths(sheets), f"{output_dir}/base_sheets", "csv")
 
     pr_keys = {AGENT_PRS: "id", AGENT_COMMENTS: "pr_id", SUPPORTED_PRS: "id_pr"}
     written = (
@@ -125,12 +127,24 @@ def timeline_cached_load(
     )
 
 
+def base_sheets(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> dict[str, DataFrame]:
+    """The three base tables as the sheets that they are exported as."""
+    tables = (agent_prs, agent_comments, java_python_prs)
+    return {
+        sheet: spreadsheet_safe(table(spark, data_dir, scope))
+        for sheet, table in zip(SHEET_NAMES.values(), tables)
+    }
+
+
 def saved_base_tables(
     spark: SparkSession, data_dir: str, output_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> dict[str, DataFrame]:
-    """The base tables published under ``output_dir``, built first if they are not there."""
+    """The base tables published under ``output_dir``, built first unless made for this scope."""
     folder = f"{output_dir}/base_tables"
-    if VersionedFolder(spark, folder).current():
+    current = VersionedFolder(spark, folder).current()
+    if current and files.exists(spark, _scope_marker(current, scope)):
         return {name: read_published(spark, folder, name) for name in SHEET_NAMES}
     built = _publish_base_tables(spark, data_dir, output_dir, scope)
     return {name: built.read(name) for name in SHEET_NAMES}
@@ -153,5 +167,12 @@ def _publish_base_tables(
         "source_profile": profile_tables(sources),
     }
     bundle = publish(tables, f"{output_dir}/base_tables")
+    files.create_marker(spark, _scope_marker(bundle.path, scope))
     bundle.log("source_profile")
     return bundle
+
+
+def _scope_marker(version: str, scope: Scope) -> str:
+    """The file by which a version of the base tables says for whom it was built."""
+    covered = repr([sorted(set(scope.agents)), sorted(set(scope.languages))])
+    return f"{version}/_scope-{hashlib.sha256(covered.encode()).hexdigest()}"

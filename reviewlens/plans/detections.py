@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.numbers import percent
 from reviewlens.operators import detections
 from reviewlens.operators.detector import Limits, run_detector
 from reviewlens.operators.ranking import greatest_per_group
@@ -56,7 +55,7 @@ def detection_coverage(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """How many of the cohort's PRs have a detector result."""
-    return _coverage(_progress(Study(spark, data_dir, scope)))
+    return detections.coverage(_progress(Study(spark, data_dir, scope)))
 
 
 def pending_detector_work(
@@ -102,13 +101,16 @@ def detect_prs(
 
     ``status`` tells where a PR's result came from (``checkpoint``, ``saved`` or ``detected``) or
     why there is none (``error`` or ``timeout``). Run it with the same ``output_dir`` to resume.
-    To try a detector out, ``trial_size`` restricts the run to that many PRs.
+    To try a detector out, ``trial_size`` restricts the run to that many of the PRs still pending.
     """
-    folder = f"{output_dir or new_folder(spark, 'detector')}/{PR_DETECTIONS}"
+    output_dir = output_dir or new_folder(spark, "detector")
+    folder = f"{output_dir}/{PR_DETECTIONS}"
     study = Study(spark, data_dir, scope)
-    requested = study.cohort.select("pr_id", "full_name", "number")
+    chosen = study.cohort
     if trial_size is not None:
-        requested = requested.orderBy("pr_id").limit(trial_size)
+        resumed = scope.with_detections_in(output_dir)
+        chosen = pending_detector_work(spark, data_dir, resumed, trial_size).where("in_trial")
+    requested = chosen.select("pr_id", "full_name", "number")
     saved = DataFrame.union(*_saved_results(study)).selectExpr(
         "*", "origin = 'checkpoint' AS preferred", "if(origin = 'run', 'saved', origin) AS status"
     )
@@ -157,8 +159,9 @@ def _complete(
     called = run_detector(work, keys, target, detector, f"{folder}/attempts", limits)
     outcome = known.where("status IS NOT NULL").unionByName(called.drop("content"))
     failed = called.where("status != 'detected'").groupBy("status")
+    analysed = outcome.selectExpr("n_refactorings IS NOT NULL AS is_analysed")
     report = {
-        "coverage": _coverage(outcome.selectExpr("n_refactorings IS NOT NULL AS is_analysed")),
+        "coverage": detections.coverage(analysed),
         "failures": failed.agg(F.count("*").alias("n_calls"), F.min("content").alias("example")),
     }
     publish(report, f"{folder}/report").log(*report)
@@ -185,13 +188,3 @@ def _progress(study: Study) -> DataFrame:
     )
     never_tried = {"is_analysed": False, "n_failed_runs": 0}
     return study.cohort.join(per_pr, "pr_id", "left").fillna(never_tried)
-
-
-def _coverage(requests: DataFrame) -> DataFrame:
-    analysed = F.count_if("is_analysed")
-    return requests.agg(
-        F.count("*").alias("n_requested"),
-        analysed.alias("n_analysed"),
-        (F.count("*") - analysed).alias("n_pending"),
-        percent(analysed, F.count("*")).alias("pct_analysed"),
-    )

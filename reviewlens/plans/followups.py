@@ -10,8 +10,8 @@ from reviewlens.plans.base_tables import AGENT_COMMENTS, SUPPORTED_PRS, saved_ba
 from reviewlens.plans.study import Study
 from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.session import concurrently
-from reviewlens.sources.bundles import publish
-from reviewlens.sources.scratch import materialize, new_folder
+from reviewlens.sources.bundles import Bundle, Tables, publish
+from reviewlens.sources.scratch import new_folder
 from reviewlens.sources.tables import read_table
 
 # The quantile sketch's rank error is at most the inverse of this.
@@ -41,7 +41,7 @@ def followup_pairs(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SC
     comments = timed(study.on(study.supported_prs, study.flagged_comments)).selectExpr(
         "pr_id", "comment_id", "path AS comment_path", "submitted_at"
     )
-    return FollowUps(comments, study.table("pr_timeline")).pairs()
+    return FollowUps(comments, study.table("pr_timeline"), scope.fill_rule).pairs()
 
 
 def followups_per_comment(
@@ -64,22 +64,20 @@ def followups_per_comment(
         .distinct()
         .join(base[SUPPORTED_PRS].selectExpr("id_pr AS pr_id"), "pr_id")
     )
-    lists = materialize(
-        FollowUps(timed(comments), timeline)
-        .sha_lists()
-        .selectExpr(
-            "pr_id", "comment_id", "comment_path",
-            "array_join(followup_shas, ';') AS followup_shas",
-            "bigint(size(followup_shas)) AS n_followups",
-        )
+    lists = FollowUps(timed(comments), timeline, scope.fill_rule).sha_lists().selectExpr(
+        "pr_id", "comment_id", "comment_path",
+        "array_join(followup_shas, ';') AS followup_shas",
+        "bigint(size(followup_shas)) AS n_followups",
     )
-    outputs = {
-        "followups": lists,
-        "summary": lists.selectExpr("count(*) AS n_followed", "avg(n_followups) AS mean_followups"),
-        "commit_time_coverage": commit_coverage(timeline),
-    }
-    publish(outputs, f"{output_dir}/followups").log("commit_time_coverage", "summary")
-    return lists
+
+    def summaries(written: Bundle) -> Tables:
+        figures = ("count(*) AS n_followed", "avg(n_followups) AS mean_followups")
+        return {"summary": written.read("followups").selectExpr(*figures)}
+
+    outputs = {"followups": lists, "commit_time_coverage": commit_coverage(timeline)}
+    bundle = publish(outputs, f"{output_dir}/followups", summaries=summaries)
+    bundle.log("commit_time_coverage", "summary")
+    return bundle.read("followups")
 
 
 def followup_summary(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

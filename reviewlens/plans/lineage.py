@@ -1,11 +1,16 @@
 """Things that would be counted twice: long threads, renamed files and stacked pull requests."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.times import instant
+from reviewlens.operators.detections import with_document
 from reviewlens.operators.graph import connected_components, find_roots
 from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.skew import spread_join
+from reviewlens.operators.timeline import IS_COMMIT
 from reviewlens.plans.study import Study
 from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.scratch import materialize
@@ -97,3 +102,36 @@ def shared_commit_pr_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_join(prs, groups, ["group_id"], "inner").select(
         "pr_id", "group_id", "n_prs", "n_group_commits", "n_shared_commits"
     )
+
+
+def commit_source_reconciliation(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Which sources know each commit of each PR, to expose commits that the study cannot see.
+
+    ``dating`` says where a commit in the timeline gets its time: from its ``own`` event,
+    ``borrowed`` from another event of the PR, or ``none``.
+    """
+    study = Study(spark, data_dir, scope)
+    events = study.table("pr_timeline").withColumn("is_dated", instant("created_at").isNotNull())
+    sources = {
+        "in_commits": study.table("pr_commits").selectExpr("pr_id", "sha", "false AS is_dated"),
+        "in_timeline": events.where(IS_COMMIT).select("pr_id", "commit_id", "is_dated"),
+        "in_details": study.table("pr_commit_details").selectExpr("pr_id", "sha", "false"),
+        "in_detector": with_document(study.runs).selectExpr(
+            "pr_id", "explode(document.commits.sha1)", "false"
+        ),
+    }
+    mentions = (rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+    flags = (F.bool_or(F.col("source") == name).alias(name) for name in sources)
+    commits = (
+        reduce(DataFrame.union, mentions)
+        .where("pr_id IS NOT NULL AND sha != ''")
+        .groupBy("pr_id", "sha")
+        .agg(*flags, F.bool_or("is_dated").alias("is_dated"))
+    )
+    lenders = events.where("is_dated").selectExpr("pr_id", "true AS can_borrow").distinct()
+    dating = "CASE WHEN is_dated THEN 'own' WHEN can_borrow THEN 'borrowed' ELSE 'none' END"
+    return spread_join(commits, lenders, ["pr_id"], "left").selectExpr(
+        "pr_id", "sha", *sources, f"if(in_timeline, {dating}, NULL) AS dating"
+    )

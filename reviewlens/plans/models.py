@@ -8,10 +8,11 @@ from reviewlens.functions.keywords import matches_any
 from reviewlens.functions.numbers import percent
 from reviewlens.functions.text import prose_sentences, words
 from reviewlens.operators import detections, outcomes
-from reviewlens.operators.learning import fit_scorer, specific_terms, with_cluster, with_word_pairs
+from reviewlens.operators.clustering import with_cluster
+from reviewlens.operators.learning import fit_scorer, specific_terms, with_word_pairs
 from reviewlens.operators.prevalence import with_author_kind
 from reviewlens.operators.ranking import top, with_position
-from reviewlens.operators.skew import spread_join
+from reviewlens.operators.skew import KeyFilter, spread_join
 from reviewlens.operators.tagging import classified
 from reviewlens.operators.validation import confusion_matrix, judged_comments
 from reviewlens.plans.detections import pending_detector_work
@@ -29,22 +30,28 @@ _COURTESY_WORDS = ("please", "maybe", "perhaps", "let", "consider", "nit", "mino
 
 
 def learned_suggestion_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
+    n_features: int = 2**17,
 ) -> DataFrame:
     """Job: learn from the human consensus which comments ask for a refactoring, and score all.
 
     The scores are published with the held-out precision, recall and F1 of both the model and the
-    keyword flag.
+    keyword flag. Words and word pairs are hashed into ``n_features``.
     """
     output_dir = output_dir or new_folder(spark, "classifier")
     study = Study(spark, data_dir, scope)
+    annotations = study.table("comment_annotations")
+    annotated = KeyFilter(annotations.select("comment_id")).thin(study.untagged_comments)
     labelled = materialize(
-        judged_comments(study.untagged_comments, study.table("comment_annotations"))
+        judged_comments(annotated, annotations, "body")
         .select("comment_id", "body", "actual", _split("comment_id").alias("split"))
         .dropna(subset="actual")
     )
     examples = _wording(labelled.where("split = 'train'"))
-    scorer = fit_scorer(examples, max_features=2**18, penalty=2.0)
+    scorer = fit_scorer(examples, n_features=n_features, penalty=2.0)
     predicted = F.col("score") >= 0.5
 
     # Comments are scored where they are read, so that only ids and scores are shuffled.
@@ -97,7 +104,7 @@ def learned_application_forecast(
         .withColumns({"split": _split("pr_id"), "terms": F.array(*terms)})
         .select("comment_id", "pr_id", "split", "actual", "terms")
     )
-    scorer = fit_scorer(rows.where("split = 'train'"), max_features=2**14, penalty=1.0)
+    scorer = fit_scorer(rows.where("split = 'train'"), n_features=2**14, penalty=1.0)
     return scorer(rows).drop("terms")
 
 

@@ -1,19 +1,25 @@
 """Whether the agents applied the refactorings that they were asked for."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import join_labels
 from reviewlens.functions.numbers import percent
-from reviewlens.operators import outcomes
+from reviewlens.operators import detections, outcomes
 from reviewlens.operators.prevalence import with_author_kind
+from reviewlens.operators.skew import spread_join
 from reviewlens.operators.tagging import classified, with_labels
+from reviewlens.operators.timeline import FILL_RULES
 from reviewlens.plans.study import Study
 from reviewlens.scope import DEFAULT_SCOPE, Scope
+from reviewlens.session import concurrently
 from reviewlens.sources.bundles import publish
-from reviewlens.sources.scratch import materialize, new_folder
+from reviewlens.sources.detector_files import read_detector_folder
+from reviewlens.sources.scratch import materialize, materialize_as_table, new_folder
 from reviewlens.vocabulary import EXPECTED_TYPES
 
 
@@ -38,6 +44,102 @@ def outcome_rates(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCO
     return outcomes.rates(_judged(Study(spark, data_dir, scope)))
 
 
+def outcomes_from_detector_folder(
+    spark: SparkSession,
+    data_dir: str,
+    detector_folder: str,
+    output_dir: str | None = None,
+    scope: Scope = DEFAULT_SCOPE,
+) -> DataFrame:
+    """Job: decide every suggestion's outcome from a detector's own folder alone.
+
+    ``analysed`` tells whether the folder has a document for the suggestion's PR. A commit's file
+    counts for every PR with that commit. The outcomes are published with their rates, the coverage
+    of the cohort and the names of the unreadable files.
+    """
+    output_dir = output_dir or new_folder(spark, "folder-outcomes")
+    study = Study(spark, data_dir, scope)
+    folder = detections.DetectorFolder(read_detector_folder(spark, detector_folder))
+    documents = materialize_as_table(folder.pr_documents(study.supported_prs))
+    analysed = documents.selectExpr("pr_id", "true AS is_analysed").distinct()
+    followups = study.followups("agent", "language", "comment_path", "merged")
+    holders = followups.commit_times().select("pr_id", "sha")
+    detected = detections.refactorings_in(documents, "pr_id").unionByName(
+        detections.refactorings_in(folder.commit_documents()).join(holders, "sha")
+    )
+    judged = outcomes.classify_by_findings(followups, detected, study.table("pr_commit_details"))
+    judged = materialize(spread_join(judged, analysed, ["pr_id"], "left"))
+    outputs = {
+        "suggestion_outcomes": judged.selectExpr(
+            "comment_id", "pr_id", "agent", "is_analysed IS TRUE AS analysed", "classification"
+        ),
+        "outcome_rates": outcomes.rates(judged),
+        "detection_coverage": detections.coverage(study.cohort.join(analysed, "pr_id", "left")),
+        "unreadable_files": folder.unreadable(),
+    }
+    bundle = publish(outputs, f"{output_dir}/folder_outcomes")
+    bundle.log("detection_coverage", "unreadable_files")
+    return bundle.read("suggestion_outcomes")
+
+
+def outcomes_by_fill_rule(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Job: every suggestion's outcome under both rules for dating commits, and their rates."""
+    output_dir = output_dir or new_folder(spark, "fill-rules")
+    scope = scope.with_detections_in(output_dir)
+
+    def under(rule: str) -> DataFrame:
+        return materialize(_judged(Study(spark, data_dir, replace(scope, fill_rule=rule))))
+
+    judged = concurrently(spark, {rule: partial(under, rule) for rule in FILL_RULES})
+    forward, backward = (rows.alias(rule) for rule, rows in judged.items())
+    measures = ("n_followups", "classification")
+    compared = forward.join(backward, "comment_id").selectExpr(
+        "comment_id", "forward.pr_id", "forward.agent",
+        *(f"{rule}.{name} AS {name}_{rule}" for name in measures for rule in judged),
+    )
+    rates = {f"outcome_rates_{rule}": outcomes.rates(rows) for rule, rows in judged.items()}
+    return publish({"outcomes": compared, **rates}, f"{output_dir}/fill_rules").read("outcomes")
+
+
+def suggestion_control_comparison(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Whether files are refactored more often after a suggestion than after other comments.
+
+    Only analysed PRs count. The controls are unflagged comments on files that drew no suggestion.
+    ``adjusted_risk_ratio`` is the Mantel-Haenszel ratio, which compares within repositories.
+    """
+    study = Study(spark, data_dir, scope)
+    file, flag = ["pr_id", "comment_path"], F.col("is_refactoring")
+    traits = ("comment_path", "agent", "repo_id", "is_refactoring")
+    followups = study.followups(*traits, comments=study.comments)
+    judged = outcomes.with_confirmation(followups.comments, followups, study.runs)
+    counted = {
+        "n_suggestions": flag,
+        "n_controls": ~flag,
+        "n_suggestions_refactored": flag & F.col("is_confirmed"),
+        "n_controls_refactored": ~flag & F.col("is_confirmed"),
+    }
+    n, m, a, c = map(F.col, counted)
+    analysed = detections.run_results(followups.commented_prs.thin(study.runs)).select("pr_id")
+    files = (
+        judged.groupBy("agent", "repo_id", *file)
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        .join(analysed, "pr_id", "left_semi")
+        .withColumn("n_controls", F.when(n > 0, 0).otherwise(m))
+        .withColumn("n_controls_refactored", F.when(n > 0, 0).otherwise(c))
+    )
+    sums = [F.sum(name).alias(name) for name in counted]
+    crude = F.try_divide(F.try_divide(F.sum(a), F.sum(n)), F.try_divide(F.sum(c), F.sum(m)))
+    adjusted = F.try_divide(F.sum(a * (m / (n + m))), F.sum(c * (n / (n + m))))
+    repositories = files.groupBy("agent", "repo_id").agg(*sums)
+    return repositories.groupBy("agent").agg(
+        *sums, crude.alias("risk_ratio"), adjusted.alias("adjusted_risk_ratio")
+    )
+
+
 def outcome_rates_by_request(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

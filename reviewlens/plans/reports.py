@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import join_labels
 from reviewlens.functions.text import or_empty
 from reviewlens.operators import reports, rollups
+from reviewlens.operators.profiling import sheet_widths, with_widths
 from reviewlens.operators.ranking import with_position
 from reviewlens.operators.tagging import with_labels
+from reviewlens.plans.base_tables import base_sheets
 from reviewlens.plans.study import Study
 from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.session import concurrently
@@ -19,16 +21,13 @@ from reviewlens.sources.scratch import materialize, materialize_as_table, new_fo
 from reviewlens.sources.tables import read_table
 from reviewlens.sources.versions import VersionedFolder
 
-# The host in the addresses of the pull requests, unless the caller names another.
-FORGE_HOST = "forge.example"
 
-
-def report_comments(spark: SparkSession, data_dir: str, host: str = FORGE_HOST) -> DataFrame:
+def report_comments(spark: SparkSession, data_dir: str, host: str | None = None) -> DataFrame:
     """Report ``Commentaires``: each comment's repository, author flags and keyword classes."""
     return rollups.enrich(read_table(spark, data_dir, "tagged_comments"), host)
 
 
-def report_prs(spark: SparkSession, data_dir: str, host: str = FORGE_HOST) -> DataFrame:
+def report_prs(spark: SparkSession, data_dir: str, host: str | None = None) -> DataFrame:
     """Report ``PRs``: one readable row per pull request."""
     return rollups.by_pr(report_comments(spark, data_dir, host), host)
 
@@ -38,7 +37,7 @@ def report_pr_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.pr_lines(report_comments(spark, data_dir))
 
 
-def report_pr_types(spark: SparkSession, data_dir: str, host: str = FORGE_HOST) -> DataFrame:
+def report_pr_types(spark: SparkSession, data_dir: str, host: str | None = None) -> DataFrame:
     """Report ``Types_PR``: each pull request's suggested refactoring types, in report order."""
     prs = report_prs(spark, data_dir, host).select(*reports.PR_TYPE_COLUMNS)
     return with_position(prs, ["agent", "pr_id"])
@@ -93,7 +92,7 @@ def tagged_export_build(
 
 
 def comment_report_bundle(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, host: str = FORGE_HOST
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, host: str | None = None
 ) -> DataFrame:
     """Job: turn a CSV of tagged comments into the seven reports, published as one CSV bundle.
 
@@ -103,9 +102,9 @@ def comment_report_bundle(
     output_dir = output_dir or new_folder(spark, "reports")
     if export := VersionedFolder(spark, csv_path).current():
         csv_path = f"{export}/comments"
-    comments = rollups.enrich(materialize_as_table(read_tagged_comments(spark, csv_path)), host)
-    sheets = _sheets(comments, host)
-    bundle = publish(sheets, f"{output_dir}/reports", "csv")
+    tagged = materialize_as_table(read_tagged_comments(spark, csv_path))
+    sheets = _sheets(rollups.enrich(tagged, host), host)
+    bundle = publish(with_widths(sheets), f"{output_dir}/reports", "csv")
     sizes = (
         bundle.read(name).agg(
             F.lit(name).alias("report"),
@@ -117,7 +116,18 @@ def comment_report_bundle(
     return reduce(DataFrame.union, sizes)
 
 
-def _sheets(comments: DataFrame, host: str) -> dict[str, DataFrame]:
+def export_sheet_widths(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, host: str | None = None
+) -> DataFrame:
+    """The display width of every column of the seven reports and the three base sheets.
+
+    The jobs that export those sheets publish the same figures with them, as ``column_widths``.
+    """
+    sheets = _sheets(report_comments(spark, data_dir, host), host)
+    return sheet_widths(sheets | base_sheets(spark, data_dir, scope))
+
+
+def _sheets(comments: DataFrame, host: str | None) -> dict[str, DataFrame]:
     """The seven reports by name, each in its own order, from three shared rollups."""
     spark = comments.sparkSession
     shared = {

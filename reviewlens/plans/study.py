@@ -120,7 +120,7 @@ class Study:
         distinct = on_files.select("comment_id", REVIEW_KEY, *own).distinct()
         suggestions = timed(self.on(self.supported_prs, distinct))
         kept = suggestions.select("comment_id", "pr_id", "submitted_at", *columns)
-        return FollowUps(kept, self.table("pr_timeline"))
+        return FollowUps(kept, self.table("pr_timeline"), self.scope.fill_rule)
 
     @cached_property
     def runs(self) -> DataFrame:

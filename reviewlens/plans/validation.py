@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.keywords import matches_any
 from reviewlens.functions.numbers import ratio_or_zero, total
+from reviewlens.functions.text import named
 from reviewlens.operators.linking import REVIEW_KEY
 from reviewlens.operators.ranking import stratified_sample
-from reviewlens.operators.tagging import with_flag, with_labels
-from reviewlens.operators.validation import cohen_kappa, confusion_matrix, judged_comments
+from reviewlens.operators.tagging import with_labels
+from reviewlens.operators.validation import cohen_kappa, confusion_matrix, judged_comments, verdicts
 from reviewlens.plans.study import Study
 from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.bundles import publish
+from reviewlens.sources.conform import resolve_column
+from reviewlens.sources.csv import read_text_csv
+from reviewlens.sources.schemas import VERDICT_COLUMNS
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.sources.tables import read_table
+from reviewlens.sources.versions import VersionedFolder
 
 
 def annotation_sample_export(
@@ -43,8 +47,60 @@ def keyword_validation(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The keyword flag's confusion matrix, precision, recall and F1 against the human consensus."""
-    judged = _judged(spark, data_dir)
-    return confusion_matrix(judged.withColumn("predicted", matches_any("body", scope.labels)))
+    study = Study(spark, data_dir, scope)
+    return _scored_by_comment(study, study.table("comment_annotations"))
+
+
+def score_labelled_csv(
+    spark: SparkSession, data_dir: str, sheet: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Job: score the keyword flag against a hand-labelled CSV with a ``Consensus Final`` column.
+
+    A sheet of PRs, known by its column ``comments_with_keywords``, is scored from its own fields.
+    A sheet of comments is linked to the comments by ``comment_id``. ``sheet`` is a file, a folder
+    of files, or the ``annotation_sample`` folder once the column has been added to its files.
+    """
+    records = read_text_csv(spark, VersionedFolder(spark, sheet).current() or sheet)
+    verdict = resolve_column(records, VERDICT_COLUMNS, sheet)
+    key = resolve_column(records, ["comments_with_keywords", "comment_id"], sheet)
+    labels = materialize(records.select(key, named(verdict).alias("consensus_final")))
+    if key == "comment_id":
+        linked = labels.withColumn(key, F.col(key).try_cast("long"))
+        kind, scores = "comments", _scored_by_comment(Study(spark, data_dir, scope), linked)
+    else:
+        predicted = F.coalesce(F.col(key).try_cast("decimal(38, 9)") > 0, F.lit(False))
+        judged = verdicts(labels.withColumn("predicted", predicted), "predicted")
+        kind, scores = "prs", confusion_matrix(judged)
+    n_records = F.lit(labels.count()).cast("long")
+    return scores.select(F.lit(kind).alias("sheet"), n_records.alias("n_records"), "*")
+
+
+def corrected_prevalence(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Each agent's true share of requests: the flagged share, corrected by the hand labels.
+
+    Flagged and unflagged comments are two strata, and the labelled ones of each are its sample.
+    An agent without a labelled comment in both has no estimate.
+    """
+    study = Study(spark, data_dir, scope)
+    labels = verdicts(study.table("comment_annotations"))
+    comments = study.distinct_comments().join(labels, "comment_id", "left")
+    among = {"flagged": F.col("is_refactoring"), "unflagged": ~F.col("is_refactoring")}
+    among = {name: F.when(stratum, F.col("actual").cast("int")) for name, stratum in among.items()}
+    agents = study.on(study.agent_prs, comments).groupBy("agent")
+    s, (a, b) = F.avg(F.col("is_refactoring").cast("int")), map(F.avg, among.values())
+    n_a, n_b = map(F.count, among.values())
+    share = s * a + (1 - s) * b
+    variance = F.try_divide(s**2 * a * (1 - a), n_a) + F.try_divide((1 - s) ** 2 * b * (1 - b), n_b)
+    return agents.agg(
+        F.count("*").alias("n_comments"),
+        s.alias("flagged_share"),
+        *(F.count(sample).alias(f"n_labelled_{name}") for name, sample in among.items()),
+        share.alias("corrected_share"),
+        F.sqrt(variance).alias("std_error"),
+        F.when(share == 0, 0.0).otherwise(F.try_divide(s * a, share)).alias("corrected_recall"),
+    )
 
 
 def pr_keyword_validation(
@@ -57,11 +113,10 @@ def pr_keyword_validation(
     """
     study = Study(spark, data_dir, scope)
     annotations = study.table("comment_annotations")
-    judged = judged_comments(study.untagged_comments, annotations, REVIEW_KEY)
+    judged = judged_comments(study.comments, annotations, REVIEW_KEY, "is_refactoring")
     actual = F.max("n_yes") > 0
     prs = (
-        with_flag(judged, scope.labels)
-        .join(study.reviews, REVIEW_KEY)
+        judged.join(study.reviews, REVIEW_KEY)
         .groupBy("pr_id")
         .agg(
             F.bool_or("is_refactoring").alias("predicted"),
@@ -74,8 +129,10 @@ def pr_keyword_validation(
 
 def label_precision(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each label scored against the human consensus, to find those that over-match."""
+    study = Study(spark, data_dir, scope)
+    labelled = with_labels(study.untagged_comments, scope.labels)
     label_sets = materialize(
-        with_labels(_judged(spark, data_dir), scope.labels)
+        judged_comments(labelled, study.table("comment_annotations"), "labels")
         .groupBy("labels")
         .agg(F.sum(F.col("n_yes") + F.col("n_no")).alias("n"), F.sum("n_yes").alias("n_yes"))
     )
@@ -105,6 +162,6 @@ def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohen_kappa(read_table(spark, data_dir, "comment_annotations"))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = Study(spark, data_dir)
-    return judged_comments(study.untagged_comments, study.table("comment_annotations"))
+def _scored_by_comment(study: Study, annotations: DataFrame) -> DataFrame:
+    predicted = F.col("is_refactoring").alias("predicted")
+    return confusion_matrix(judged_comments(study.comments, annotations, predicted))

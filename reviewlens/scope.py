@@ -10,13 +10,15 @@ class Scope:
     """Which agents and languages a study covers, and which labels flag a comment.
 
     ``detections_dir`` is the output folder of detector jobs whose results count as well, beside
-    those delivered in the ``detector_runs`` table.
+    those delivered in the ``detector_runs`` table. ``fill_rule`` dates undated commits: ``forward``
+    by the nearest earlier event if there is one, ``backward`` only by the nearest later one.
     """
 
     agents: tuple[str, ...] = AGENTS
     languages: tuple[str, ...] = LANGUAGES
     labels: tuple[str, ...] = LABELS
     detections_dir: str | None = None
+    fill_rule: str = "forward"
 
     def with_detections_in(self, output_dir: str) -> "Scope":
         """This scope, taking detector results from a job's own folder unless it names another."""

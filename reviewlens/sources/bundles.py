@@ -1,7 +1,7 @@
 """Publishing a set of named tables as one output that a later run replaces as a whole."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 _MAX_LOGGED_ROWS = 20
 _WRITERS = {"parquet": lambda rows, path: rows.write.parquet(path), "csv": write_csv}
 
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Bundle:
@@ -44,18 +46,32 @@ class Bundle:
                 log.info("%s: %s", name, figures)
 
 
-def publish(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> Bundle:
-    """Write the tables side by side, then let them replace the folder's earlier bundle at once."""
+def publish(
+    tables: Tables,
+    folder: str,
+    file_format: str = "parquet",
+    summaries: Callable[[Bundle], Tables] | None = None,
+) -> Bundle:
+    """Write the tables side by side, then let them replace the folder's earlier bundle at once.
+
+    ``summaries`` makes further tables of the bundle from the written ones.
+    """
     spark = next(iter(tables.values())).sparkSession
-    write = _WRITERS[file_format]
+    write, schemas = _WRITERS[file_format], {}
 
-    def write_all(path: str) -> None:
-        writes = {name: partial(write, rows, f"{path}/{name}") for name, rows in tables.items()}
+    def write_tables(some: Tables, path: str) -> None:
+        writes = {name: partial(write, rows, f"{path}/{name}") for name, rows in some.items()}
         concurrently(spark, writes)
+        schemas.update({name: rows.schema for name, rows in some.items()})
+
+    def write_all(path: str) -> None:
+        write_tables(tables, path)
+        if summaries:
+            write_tables(summaries(Bundle(spark, path, file_format, dict(schemas))), path)
 
     path = VersionedFolder(spark, folder).replace(write_all)
-    log.info("Published %s in %s", ", ".join(tables), path)
-    return Bundle(spark, path, file_format, {name: rows.schema for name, rows in tables.items()})
+    log.info("Published %s in %s", ", ".join(schemas), path)
+    return Bundle(spark, path, file_format, schemas)
 
 
 def published_path(spark: SparkSession, folder: str, name: str) -> str:

@@ -29,9 +29,10 @@ def _plain(*columns: str) -> dict[str, tuple[str, ...]]:
     return {column: (column,) for column in columns}
 
 
-# The names under which deliveries carry a pull request's repository and an author's type.
+# How deliveries name a pull request's repository, an author's type and a verdict.
 REPOSITORY_COLUMNS = ("repo_id", "base_repo_id", "repository_id")
 AUTHOR_TYPE_COLUMNS = ("user_type", "user_type_comment", "user_type_inline", "author_association")
+VERDICT_COLUMNS = ("consensus_final", "Consensus Final")
 
 # The columns of the tagged-comment export, all of them text.
 TAGGED_COLUMNS = (
@@ -101,10 +102,11 @@ TABLES = {
     ),
     "comment_annotations": TableSpec(
         "comment_id long, rater_a string, rater_b string, consensus_final string",
-        required={
-            **_plain("comment_id"),
-            "consensus_final": ("consensus_final", "Consensus Final"),
-        },
+        required={**_plain("comment_id"), "consensus_final": VERDICT_COLUMNS},
+    ),
+    "pr_annotations": TableSpec(
+        "pr_id long, consensus_final string",
+        required={**_plain("pr_id"), "consensus_final": VERDICT_COLUMNS},
     ),
     "detector_runs": TableSpec(
         "run_id long, pr_id long, sha string, finished_at timestamp, content string",
