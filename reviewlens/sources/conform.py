@@ -5,7 +5,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from reviewlens.functions.text import named
 
@@ -13,6 +20,16 @@ Candidates = Mapping[str, Sequence[str]]
 
 _ROW_INDEX_BITS = 36
 
+# For each type, a value that no delivery holds. It stands for a column that a file does not have.
+_ABSENT = {
+    "string": "'absent-column-5f0c1e9a7b3d'",
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "double": "-1.7E308D",
+    "timestamp": "TIMESTAMP '1600-01-01 00:00:00Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1600-01-01 00:00:00'",
+}
+
 
 class MissingColumnError(ValueError):
     """A delivery has none of the names under which a required column is known."""
@@ -84,6 +101,26 @@ def unify_deliveries(
     return reduce(DataFrame.unionByName, map(conformed, deliveries))
 
 
+def with_absence_marks(types: Mapping[str, DataType]) -> StructType:
+    """A schema under which Parquet gives a mark, not null, for a column that a file lacks."""
+    marks = {name: _ABSENT.get(kind.simpleString(), "NULL") for name, kind in types.items()}
+    fields = (StructField(n, kind, True, {"EXISTS_DEFAULT": marks[n]}) for n, kind in types.items())
+    return StructType(list(fields))
+
+
+def first_present(
+    candidates: Sequence[str], types: Mapping[str, DataType], declared: DataType
+) -> Column:
+    """For rows read ``with_absence_marks``, the first candidate that each row's own file has."""
+    problem = F.lit(f"Expected one of the columns {list(candidates)} in ")
+    value = F.raise_error(F.concat(problem, "_metadata.file_path"))
+    for name in reversed(candidates):
+        mark = _ABSENT.get(types[name].simpleString())
+        is_present = ~named(name).eqNullSafe(F.expr(mark)) if mark else F.lit(True)
+        value = F.when(is_present, _convert(named(name), types[name], declared)).otherwise(value)
+    return value
+
+
 def _convert(value: Column, stored: DataType, declared: DataType) -> Column:
     if isinstance(stored, TimestampNTZType):
         value = F.concat(value.cast("string"), F.lit("Z")).cast(TimestampType())

@@ -15,6 +15,45 @@ from reviewlens.sources.tables import empty_table
 # Files can be large, so a task holds only this many at a time.
 _FILES_PER_BATCH = 256
 
+# What a file in a detector's folder holds, by its name. Any other file is unrelated.
+FILE_KINDS = {
+    "pr": r"(?s)\Apr_.*\.json\z",
+    "commit": r"(?s)\Acommit_.*\.json\z",
+    "checkpoint": r"(checkpoint.*|results)\.json\z",
+}
+
+
+def pr_file_name(full_name: Column | str, number: Column | str) -> Column:
+    """The name of the file with a whole PR's document."""
+    flat_name = F.translate(full_name, "/", "_")
+    return F.concat(F.lit("pr_"), flat_name, F.lit("_"), number, F.lit(".json"))
+
+
+def read_detector_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every result and checkpoint file of a folder: its ``name``, ``kind`` and ``content``.
+
+    The content is null if the file is empty or not UTF-8. An absent folder has no files.
+    """
+    if not files.exists(spark, folder):
+        return empty_table(spark, "name string, content string, kind string")
+    location = files.arrow_uri(spark, folder)
+
+    def empty_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pyarrow.fs.FileSystem.from_uri(location)
+        entries = system.get_file_info(pyarrow.fs.FileSelector(root))
+        names = [entry.base_name for entry in entries if entry.size == 0]
+        yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+    scanned = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json").select(
+        F.substring_index("path", "/", -1).alias("name"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+    )
+    # Spark's scans pass over empty files, so a listing has to name those.
+    skipped = spark.range(1, numPartitions=1).mapInArrow(empty_files, "name string")
+    kinds = (F.when(F.col("name").rlike(pattern), kind) for kind, pattern in FILE_KINDS.items())
+    found = scanned.unionByName(skipped, allowMissingColumns=True)
+    return found.withColumn("kind", F.coalesce(*kinds)).dropna(subset="kind")
+
 
 def read_documents(expected: DataFrame, folder: str, file_name: Column) -> DataFrame:
     """Read the file that each expected row names, adding ``status`` and the parsed ``document``.

@@ -2,6 +2,9 @@
 
 A write stores only its own rows, so its cost does not grow with the table. Writes are numbered:
 repeating a number, as a stream does when it replays a batch after a stop, changes nothing.
+
+With ``sorted_by``, every file is in the order of that column and folded versions are cut into its
+ranges. A read through ``KeyFilter.seek`` then touches only the pages that hold its keys.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,11 +17,13 @@ from reviewlens.sources.versions import Version, VersionedFolder
 
 # Every so many writes are folded into one version, and so are the folded versions in turn.
 COMPACTION_FAN_IN = 16
+_SEEKABLE_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, sorted_by: str | None = None):
         self.spark = spark
+        self._sorted_by = sorted_by
         self.folder = VersionedFolder(spark, path)
         self._schema = f"{schema}, _write long"
 
@@ -34,7 +39,7 @@ class _StoredTable:
         if number < due:
             return False
         numbered = rows.withColumn("_write", F.lit(number).cast("long"))
-        self.folder.commit(numbered.write.parquet, number, number)
+        self._commit(numbered, number, number)
         self._compact(number)
         return True
 
@@ -45,8 +50,17 @@ class _StoredTable:
         if span > 1:
             first = number + 1 - span
             recent = [version for version in self.folder.live() if version.first >= first]
-            folded = self._resolve(self._scan(recent), len(recent)).hint("rebalance")
-            self.folder.commit(folded.write.parquet, first, number)
+            folded = self._resolve(self._scan(recent), len(recent))
+            if self._sorted_by:
+                # The hash lets the rows of one hot value fill several ranges.
+                folded = folded.repartitionByRange(self._sorted_by, F.xxhash64(*folded.columns))
+            self._commit(folded if self._sorted_by else folded.hint("rebalance"), first, number)
+
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        writer = rows.write
+        if self._sorted_by:
+            writer = rows.sortWithinPartitions(self._sorted_by).write.options(**_SEEKABLE_PAGES)
+        self.folder.commit(writer.parquet, first, last)
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         if not versions:
@@ -81,8 +95,9 @@ class KeyedTable(_StoredTable):
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        sorted_by: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, sorted_by)
         self.keys = list(keys)
         self._order = [*precedence, "_write"]
 

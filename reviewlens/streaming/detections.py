@@ -22,6 +22,7 @@ class DetectorResults(StreamJob):
             "pr_id long, n_runs long, n_unreadable long, run_id long, finished_at timestamp, "
             "n_refactorings long",
             ["pr_id"],
+            sorted_by="pr_id",
         )
 
     @property
@@ -60,7 +61,7 @@ class DetectorResults(StreamJob):
             "bigint(is_unreadable) AS n_unreadable",
             f"if(is_unreadable, NULL, {run}) AS run",
         )
-        stored = self._results.read(KeyFilter(batch.select("pr_id")).restrict).selectExpr(
+        stored = self._results.read(KeyFilter(batch.select("pr_id")).seek).selectExpr(
             "pr_id", "n_runs", "n_unreadable", f"{run} AS run"
         )
         merged = (

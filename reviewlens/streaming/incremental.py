@@ -29,12 +29,14 @@ class PrCommentCounts:
             spark,
             f"{folder}/ledger",
             "pr_id long, kind string, value string, is_flagged boolean, written_at timestamp",
+            sorted_by="pr_id",
         )
         self._counts = KeyedTable(
             spark,
             f"{folder}/pr_counts",
             f"pr_id long, {' long, '.join(_COUNTS)} long, last_comment_at timestamp",
             ["pr_id"],
+            sorted_by="pr_id",
         )
 
     def merge(self, number: int, comments: DataFrame, reviews: DataFrame) -> None:
@@ -50,7 +52,7 @@ class PrCommentCounts:
             return
         entries = materialize(self._entries(comments, reviews))
         delivered_prs = KeyFilter(entries.select("pr_id"))
-        seen = self._ledger.read(delivered_prs.thin)
+        seen = self._ledger.read(delivered_prs.seek)
         self._ledger.append(entries.join(seen, ["pr_id", "kind", "value"], "left_anti"), number)
 
         added = self._ledger.rows_of_write(number).selectExpr(
@@ -63,7 +65,7 @@ class PrCommentCounts:
         )
         sums = (F.sum(name).alias(name) for name in _COUNTS)
         updated = (
-            self._counts.read(delivered_prs.restrict)
+            self._counts.read(delivered_prs.seek)
             .unionByName(added)
             .groupBy("pr_id")
             .agg(*sums, F.max("last_comment_at").alias("last_comment_at"))

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from reviewlens.session import temporary_settings
+from reviewlens.sources.conform import first_present, with_absence_marks
 from reviewlens.sources.schemas import TABLES
 
 # State never expires, so unless the session says otherwise it lives on disk, not on the heap.
@@ -23,11 +25,23 @@ _STATE_SETTINGS = {
 def read_arrivals(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(TABLES[table].ddl)
+    """The Parquet files that land in a folder, as a stream with the table's declared schema.
+
+    Each file may use any of a column's names. One that lacks a column which the stream needs
+    stops it, with an error that names both. Types other than the declared ones are converted if the
+    files present at the start have them.
+    """
+    spec = TABLES[table]
+    declared, other_names = StructType.fromDDL(spec.ddl), {**spec.optional, **spec.required}
+    names = {field.name: other_names.get(field.name, (field.name,)) for field in declared}
+    landed = spark.read.schema(declared).parquet(landing_dir).inputFiles()
+    stored = {f.name: f.dataType for f in spark.read.parquet(landed[0]).schema} if landed else {}
+    types = {name: stored.get(name, f.dataType) for f in declared for name in names[f.name]}
+    reader = spark.readStream.schema(with_absence_marks(types))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    columns = (first_present(names[f.name], types, f.dataType).alias(f.name) for f in declared)
+    return reader.parquet(landing_dir).select(*columns)
 
 
 def whole_batch(write: Callable[[DataFrame, int], bool]) -> Callable[[DataFrame, int], None]:

@@ -74,6 +74,7 @@ class FollowUpCounts(StreamJob):
             self.spark,
             f"{self.folder}/suggestions",
             "comment_id long, pr_id long, submitted_at timestamp",
+            sorted_by="pr_id",
         )
 
     @property
@@ -82,6 +83,7 @@ class FollowUpCounts(StreamJob):
             self.spark,
             f"{self.folder}/events",
             "pr_id long, seq long, event string, commit_id string, created_at string",
+            sorted_by="pr_id",
         )
 
     @property
@@ -114,7 +116,7 @@ class FollowUpCounts(StreamJob):
             suggestions = batch.select(candidates.columns).distinct().join(reviews, REVIEW_KEY)
             self._suggestions.append(suggestions.drop(REVIEW_KEY), number)
             self._events.append(reviewed_prs.restrict(batch.select(events.columns)), number)
-            self._recount(number)
+            self._recount(number, study.scope.fill_rule)
 
         both = candidates.unionByName(events, allowMissingColumns=True)
         return self._start(both.writeStream.foreachBatch(take_in))
@@ -122,10 +124,10 @@ class FollowUpCounts(StreamJob):
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    def _recount(self, number: int) -> None:
+    def _recount(self, number: int, fill_rule: str) -> None:
         suggested = self._suggestions.rows_of_write(number).select("pr_id")
         logged = self._events.rows_of_write(number).select("pr_id")
         touched = KeyFilter(suggested.union(logged))
-        affected = self._suggestions.read(touched.restrict).distinct()
-        counts = FollowUps(affected, self._events.read()).counts()
+        affected = self._suggestions.read(touched.seek).distinct()
+        counts = FollowUps(affected, self._events.read(touched.seek), fill_rule).counts()
         self._counts.upsert(counts.select("comment_id", "pr_id", "n_followups"), number)
