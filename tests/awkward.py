@@ -201,4 +201,7 @@ def awkward_tables(seed):
             {"checkpoint_id": at, "saved_at": saved_at(), "content": content(checkpoint())}
             for at in range(20)
         ],
+        "pr_annotations": with_copies(
+            [{"pr_id": pr(), "consensus_final": pick(verdicts)} for _ in range(90)]
+        ),
     }

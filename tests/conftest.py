@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from reviewlens import build_session
+from reviewlens.functions.urls import HOST_VARIABLE
 from reviewlens.operators.skew import BROADCAST_KEYS, HOT_KEY_ROWS, TILE_ROWS
 from reviewlens.session import temporary_settings
 from tests.awkward import awkward_tables
@@ -27,8 +28,17 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def host_of_the_sample_addresses():
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setenv(HOST_VARIABLE, "forge.example")
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

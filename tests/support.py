@@ -82,6 +82,31 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows):
+    """How many rows the Parquet scans of a collected DataFrame produced."""
+    scans = (node for node in _plan_nodes(rows) if node.nodeName().startswith("Scan parquet"))
+    return sum(node.metrics().apply("numOutputRows").value() for node in scans)
+
+
+def shuffled_columns(rows):
+    """For each shuffle of the plan, the type of each column that crosses it."""
+    shuffles = (node for node in _plan_nodes(rows) if node.nodeName() == "Exchange")
+    return [
+        {f.name(): f.dataType().typeName() for f in node.schema().fields()} for node in shuffles
+    ]
+
+
+def _plan_nodes(rows):
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (node := waiting.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += map(node.children().apply, range(node.children().size()))
+
+
 @cache
 def _connection(data_dir):
     connection = duckdb.connect(config={"threads": 1})

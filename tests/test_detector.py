@@ -1,11 +1,13 @@
 """Running a supplied detector. The detectors and their documents are made up for the tests."""
 
+import json
 import os
 import signal
 import sys
 import time
 from collections import Counter
 from contextlib import closing
+from functools import partial
 
 import pytest
 
@@ -13,7 +15,7 @@ from reviewlens import Scope
 from reviewlens.operators.detector import Limits, run_detector
 from reviewlens.operators.sandbox import CommandDetector, Sandbox
 from reviewlens.plans.detections import detect_commits, detect_prs, flatten_detections
-from reviewlens.plans.outcomes import suggestion_outcomes
+from reviewlens.plans.outcomes import outcomes_from_detector_folder, suggestion_outcomes
 from reviewlens.sources.bundles import read_published
 from reviewlens.sources.stored import AppendTable
 from reviewlens.vocabulary import APPLIED_CONFIRMED
@@ -126,7 +128,78 @@ def test_prs_with_a_result_are_skipped_and_failures_are_retried(spark, awkward_d
     assert coverage.first() == (len(requested), len(requested), 0, 100.0)
 
     trial = detect_prs(spark, awkward_dir, recording(journal), trial_size=2)
-    assert sorted(row.pr_id for row in trial.collect()) == sorted(row[0] for row in requested)[:2]
+    assert sorted(row[:3] for row in trial.collect()) == sorted(pending)[:2]
+    assert calls(journal) == Counter(f"{name}@{number}" for _, name, number in sorted(pending)[:2])
+
+
+def test_a_detector_that_turns_slow_is_still_saved_in_time(spark, tmp_path):
+    journal = tmp_path / "journal"
+    journal.touch()
+
+    def detector(repository, number):
+        time.sleep(0.4 * (journal.stat().st_size >= 40))
+        with open(journal, "a") as file:
+            file.write("x")
+        return {"ended": time.time()}
+
+    limits = Limits(timeout=30, concurrency=2, save_interval=1.5)
+    assert len(run(spark, detector, tmp_path, 70, limits)) == journal.stat().st_size == 70
+    attempts = AppendTable(spark, f"{tmp_path}/attempts", "content string")
+    for number in range(attempts.folder.next_number()):
+        ends = [
+            json.loads(row.content)["ended"] for row in attempts.rows_of_write(number).collect()
+        ]
+        assert max(ends) - min(ends) < limits.save_interval + 0.6
+
+
+def test_a_detector_s_own_folder_feeds_the_study(spark, tmp_path):
+    prs = range(1, 6)
+    data_dir = write_tables(
+        tmp_path / "data",
+        repository=[{"id": 1, "full_name": "o/r x", "language": "Java"}],
+        pull_request=[{"id": n, "number": 10 + n, "repo_id": 1, "agent": "Devin"} for n in prs],
+        pr_reviews=[{"id": n, "pr_id": n, "submitted_at": "2025-01-01T00:00:00Z"} for n in prs],
+        pr_review_comments=[
+            {"id": n, "pull_request_review_id": n, "path": "A", "body": "Move it"} for n in prs
+        ],
+        pr_timeline=[
+            dict(
+                seq=n,
+                pr_id=n,
+                event="committed",
+                commit_id=f"c{n}",
+                created_at="2025-01-02T00:00:00Z",
+            )
+            for n in prs
+        ],
+    )
+
+    def document(n):
+        found = {"sha1": f"c{n}", "refactorings": [{"leftSideLocations": [{"filePath": "A"}]}]}
+        return json.dumps({"commits": [found]})
+
+    folder = tmp_path / "detector"
+    assert not outcomes_from_detector_folder(spark, data_dir, str(folder)).where("analysed").count()
+    folder.mkdir()
+    for name, content in {
+        "pr_o_r x_11.json": document(1),
+        "detector_results.json": f'{{"2": {document(2)}, "04": {document(4)}, "5": {{}}}}',
+        "commit_c3.json": document(3),
+        "pr_o_r x_14.json": document(4)[:-1],
+        "commit_c4.json": "",
+        "checkpoint_1.json": "busy",
+        "notes.json": f'{{"4": {document(4)}}}',
+    }.items():
+        (folder / name).write_text(content)
+    result = outcomes_from_detector_folder(spark, data_dir, str(folder), str(tmp_path))
+    found = [
+        (row.analysed, row.classification == APPLIED_CONFIRMED) for row in sorted(result.collect())
+    ]
+    assert found == [(True, True), (True, True), (False, True), (False, False), (True, False)]
+    published = partial(read_published, spark, f"{tmp_path}/folder_outcomes")
+    unreadable = sorted(row.name for row in published("unreadable_files").collect())
+    assert unreadable == ["checkpoint_1.json", "commit_c4.json", "pr_o_r x_14.json"]
+    assert published("detection_coverage").first() == (5, 3, 2, 60.0)
 
 
 def test_a_commit_is_analysed_once_however_many_prs_hold_it(spark, awkward_dir, tmp_path):

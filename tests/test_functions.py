@@ -105,7 +105,8 @@ def test_illegal_characters_go_before_the_cut(spark):
     check(spark, text.spreadsheet_text, cases)
 
 
-def test_addresses(spark):
+def test_addresses(spark, monkeypatch):
+    monkeypatch.delenv(urls.HOST_VARIABLE)
     cases = {
         "https://github.com/o/r/pull/7/": ("o/r", "7"),
         " https://github.com/o/r/pull/7/files\n": ("o/r", "7"),
@@ -196,6 +197,7 @@ def test_only_one_complete_document_is_readable(spark):
 
     readable = {
         " {}\n": (0, 0),
+        '{"type": 5, "commits": [{"sha1": null}, {"sha1": "a", "x": {"sha1": 1}}, null]}': (3, 0),
         '{"commits": null, "rejected": "x"}': (0, 0),
         '{"commits": [{"refactorings": [{}, {}]}, {"refactorings": null}, {}]}': (3, 2),
     }
@@ -203,5 +205,8 @@ def test_only_one_complete_document_is_readable(spark):
     corrupt = [
         "", "null", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", "{'commits': []}", None,
         '{"commits": [', '{"commits": [{}', '{"commits": 5}', '{"commits": [{"refactorings": 1}]}',
+        '{}], "closed": true} garbage', '{}], "x": [1', '{}, {}], "x": [1',
+        '{"commits": [{"sha1": 5}]}', '{"commits": [{"refactorings": [{"type" : {"a": 1}}]}]}',
+        r'{"commits": [{"sh\u00611": true}]}', '{}, {"commits": [{}]}]}',
     ]
     check(spark, counts, readable | dict.fromkeys(corrupt, (None, None)))

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from reviewlens import Scope
 from reviewlens.cli import catalogue, main
 from reviewlens.operators import reports as layouts
 from reviewlens.operators.detections import RESULT_PRECEDENCE, RESULT_SCHEMA
 from reviewlens.plans import base_tables, detections, followups, outcomes, prevalence, reports, sql
-from reviewlens.plans.validation import annotation_sample_export
+from reviewlens.plans.validation import annotation_sample_export, score_labelled_csv
 from reviewlens.sources.bundles import published_path, read_published
 from reviewlens.sources.conform import MissingColumnError
 from reviewlens.sources.csv import write_csv
@@ -106,11 +107,54 @@ def test_the_report_bundle_is_ordered_and_replaces_the_last(spark, awkward_dir,
     assert cells == sorted(tuples(reports.report_categories(spark, awkward_dir)))
 
 
-def test_more_agents_than_a_sheet_has_columns_stay_in_rows(spark, monkeypatch):
-    monkeypatch.setattr(layouts, "MAX_AGENT_COLUMNS", 1)
-    cells = [("Autre", "a", 1), ("Autre", "b", 2)]
+def test_categories_have_a_column_per_agent_however_many(spark):
+    cells = [("Autre", f"agent {n:03d}", n) for n in range(300)]
     counts = frame(spark, "refactoring_category string, agent string, n_comments long", cells)
-    assert layouts.category_sheet(counts).collect() == cells
+    assert layouts.category_sheet(counts).collect() == [("Autre", *range(300))]
+
+
+def test_two_scopes_in_one_folder_do_not_share_base_tables(spark, sample_dir, tmp_path):
+    scopes = (Scope(agents=("Devin",)), Scope(), Scope(agents=("Devin",)))
+    runs = (followups.followups_per_comment(spark, sample_dir, str(tmp_path), s) for s in scopes)
+    assert [lists.count() for lists in runs] == [165, 557, 165]
+
+
+def test_exports_come_with_the_widths_of_their_cells(spark, awkward_dir, tmp_path):
+    write_csv(read_table(spark, awkward_dir, "tagged_comments"), f"{tmp_path}/delivered")
+    reports.comment_report_bundle(spark, f"{tmp_path}/delivered", str(tmp_path))
+    base_tables.base_tables_build(spark, awkward_dir, str(tmp_path))
+    measured = []
+    for folder, n_sheets in ((tmp_path / "reports", 7), (tmp_path / "base_sheets", 3)):
+        _, published = sheet(spark, folder, "column_widths")
+        own = []
+        for name in {row[0] for row in published}:
+            header, rows = sheet(spark, folder, name)
+            for at, (column, *cells) in enumerate(zip(header, *rows), start=1):
+                longest = max(map(len, cells))
+                own.append((name, at, column, longest, min(80, max(longest, len(column)) + 2)))
+        assert sorted(published) == sorted(as_text(own)) and len({r[0] for r in own}) == n_sheets
+        measured += own
+    assert tuples(reports.export_sheet_widths(spark, awkward_dir)) == Counter(measured)
+
+
+def test_an_exported_sample_is_scored_once_it_is_labelled(spark, awkward_dir, tmp_path):
+    annotation_sample_export(spark, awkward_dir, str(tmp_path))
+    folder = tmp_path / "annotation_sample"
+    with pytest.raises(MissingColumnError, match="Consensus Final"):
+        score_labelled_csv(spark, awkward_dir, str(folder))
+    for path in folder.rglob("*.csv"):
+        with open(path, newline="", encoding="utf-8") as file:
+            header, *rows = csv.reader(file)
+        with open(path, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([[*header, "Consensus Final"], *([*r, "OUI"] for r in rows)])
+    scores = score_labelled_csv(spark, awkward_dir, str(folder)).first()
+    assert scores == ("comments", 100, 100, 50, 0, 50, 0, 1.0, 0.5, 2 / 3)
+
+    (tmp_path / "prs.csv").write_text(
+        "comments_with_keywords,Consensus Final\n2,NON\n,OUI\n0,oui\n"
+    )
+    scores = score_labelled_csv(spark, "no tables needed", f"{tmp_path}/prs.csv").first()
+    assert scores == ("prs", 3, 2, 0, 1, 1, 0, 0.0, 0.0, 0.0)
 
 
 def test_the_annotation_sample_and_its_exports(spark, awkward_dir, tmp_path):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reviewlens.operators.graph import connected_components, find_roots
 from reviewlens.operators.ranking import exact_median, stratified_sample, with_position
 from reviewlens.operators.running import NearestKnown, RunningSum, running
-from reviewlens.operators.skew import BROADCAST_KEYS, HotKeys, KeyFilter, spread_join, tile
+from reviewlens.operators.skew import BROADCAST_KEYS, HotKeys, KeyFilter, spread_join
+from reviewlens.operators.time_joins import Timed, join_later, tile
 from reviewlens.session import temporary_settings
 from tests.support import frame, plan_of, tuples
 
@@ -27,7 +28,7 @@ def skewed():
 def test_hot_keys_include_null(spark, skewed):
     rows = frame(spark, "key long, place long, value long", skewed)
     hot = HotKeys.find(rows, ["key"], threshold=100)
-    assert set(tuples(rows.where(hot.condition).select("key"))) == {(0,), (None,)}
+    assert set(tuples(hot.crowded(rows).select("key"))) == {(0,), (None,)}
     assert not HotKeys.find(rows, ["key"])
 
 
@@ -62,12 +63,26 @@ def test_a_hot_key_is_windowed_in_several_tasks(spark):
 def test_tiles_hold_each_pair_once_and_few_rows_each(spark, hot_keys):
     left = [(0, -1)] * 40 + [(0, n) for n in range(30)] + [(1, 1), (2, 2), (None, 3)]
     right = [(0, n) for n in range(50)] + [(1, 1), (1, 2), (3, 3), (None, 4)]
-    sides = frame(spark, "key int, a int", left), frame(spark, "key int, b int", right)
-    tiles = tile(*sides, ["key"])
-    pairs = tiles.left.join(tiles.right, tiles.keys)
-    expected = Counter((k, a, b) for k, a in left for j, b in right if k == j and k is not None)
-    assert tuples(pairs.select("key", "a", "b")) == expected
-    assert pairs.groupBy(tiles.keys).count().agg(F.max("count")).first()[0] <= 20 * 20
+    sides = [
+        Timed(frame(spark, f"key int, {time} int", rows), time)
+        for time, rows in (("a", left), ("b", right))
+    ]
+    expected = Counter((k, a, b) for k, a in left for j, b in right if k == j is not None and b > a)
+    assert tuples(join_later(*sides, ["key"])) == expected
+    tiles = tile(*sides, HotKeys.find(sides[0].rows, ["key"]))
+    cells = tiles.left.join(tiles.right, tiles.keys).groupBy(tiles.keys)
+    sizes = cells.agg(
+        F.count("*").alias("n"), F.count_if(F.expr("b > a")).alias("passed")
+    ).collect()
+    assert all(cell.n <= 12 * 12 and cell.passed for cell in sizes)
+
+
+@pytest.mark.parametrize("key", ["id % 3000", "id div 30"], ids=["interleaved", "together"])
+def test_thousands_of_hot_keys_are_all_split(spark, hot_keys, key):
+    left, right = (spark.range(90_000).selectExpr(f"{key} AS key", t) for t in ("0 AS a", "1 AS b"))
+    tiles = tile(Timed(left, "a"), Timed(right, "b"), HotKeys.find(left, ["key"]))
+    cells = tiles.left.groupBy(tiles.keys).count()
+    assert cells.agg(F.count("*"), F.max("count")).first() == (3000 * 9, 12)
 
 
 def test_spark_splits_a_skewed_spread_join(spark):
@@ -92,8 +107,10 @@ def test_filter_keys_are_broadcast_only_up_to_their_limit(spark, most, broadcast
         keys = KeyFilter(frame(spark, "id long", [4, 4, 99]))
         kept = keys.restrict(spark.range(10))
         assert kept.collect() == [(4,)]
-        assert ("Broadcast" in plan_of(kept)) == broadcast
-        assert keys.thin(spark.range(10)).count() == (1 if broadcast else 10)
+        assert ("SortMergeJoin" not in plan_of(kept)) == broadcast
+        thinned = keys.thin(spark.range(1000))
+        assert {(4,), (99,)} <= set(tuples(thinned)) and "Exchange hash" not in plan_of(thinned)
+        assert thinned.count() <= (2 if broadcast else 10)
 
 
 def test_positions_run_across_partitions(spark):

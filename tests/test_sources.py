@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reviewlens.operators.detections import checkpoint_entries
+from reviewlens.operators.skew import KeyFilter
 from reviewlens.plans.followups import timeline_fill
 from reviewlens.sources import stored
 from reviewlens.sources.bundles import publish, read_published
@@ -23,7 +24,7 @@ from reviewlens.sources.scratch import CHECKPOINT_SETTING, materialize, new_fold
 from reviewlens.sources.stored import AppendTable, KeyedTable
 from reviewlens.sources.tables import read_cached, read_table
 from reviewlens.sources.versions import VersionedFolder
-from tests.support import frame, tuples
+from tests.support import frame, rows_scanned, tuples
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -63,6 +64,30 @@ def test_crlf_is_recognised_after_a_quoted_header(spark, tmp_path):
     assert read_text_csv(spark, str(tmp_path)).collect() == [("x", "NA")]
 
 
+def test_line_endings_may_differ_between_records_and_files(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b"a,b\r\n" + b"1,x\n" * 100)
+    (tmp_path / "2 b.csv").write_bytes(b'a,b\n2,y\r\n3,"z\r"\r\n\r\n4,"\r\n\n"')
+    expected = {("1", "x"): 100, ("2", "y"): 1, ("3", "z\r"): 1, ("4", "\r\n\n"): 1}
+    assert tuples(read_text_csv(spark, str(tmp_path))) == expected
+
+
+# Deliberately malformed records, made up for the test.
+@pytest.mark.parametrize("record", [b"1,2,3", b"1", b'1,"open\n3,4', b'1,"x"y', b"1,\xff"])
+def test_a_malformed_record_is_an_error(spark, tmp_path, record):
+    (tmp_path / "in.csv").write_bytes(b"a,b\n" + b"0,0\n" * 5000 + record + b"\n5,6\n")
+    with pytest.raises(SPARK_FAILURE, match=r"Malformed CSV in \S*in.csv"):
+        read_text_csv(spark, str(tmp_path)).count()
+
+
+def test_a_read_by_key_touches_a_small_part_of_a_sorted_store(spark, tmp_path):
+    store = AppendTable(spark, str(tmp_path), "pr_id long", sorted_by="pr_id")
+    for _ in range(2):
+        store.append(spark.range(500_000, numPartitions=2).selectExpr("id % 50000 AS pr_id"))
+    rows = store.read(KeyFilter(frame(spark, "pr_id long", [7, 49_000])).seek)
+    assert tuples(rows) == {(7,): 20, (49_000,): 20}
+    assert 40 <= rows_scanned(rows) <= 20_000
+
+
 def test_a_csv_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "in.csv").write_text("pr_id,agent\n1,Devin\n")
     with pytest.raises(MissingColumnError, match="id_inline"):

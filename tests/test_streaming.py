@@ -2,7 +2,10 @@
 
 import logging
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reviewlens.cli import main
 from reviewlens.plans import sql
@@ -111,3 +114,25 @@ def test_the_command_line_runs_a_stream(spark, awkward_dir, tmp_path, caplog):
     main(["stream", "detector_results", str(tmp_path), "--output", f"{tmp_path}/out"])
     result = DetectorResults(spark, f"{tmp_path}/out/detector_results").result()
     expect(result, awkward_dir, "newest_runs")
+
+
+def test_each_arriving_file_may_use_another_name_for_a_column(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    arrivals = read_arrivals(spark, f"{tmp_path}/landing", COMMENTS)
+    for number, name in enumerate(("user_type", "author_association")):
+        comment = {
+            "id": number, "body": "rename", name: "Bot", "created_at": "2025-01-01T00:00:00Z"
+        }
+        pq.write_table(pa.Table.from_pylist([comment]), tmp_path / f"landing/{number}.parquet")
+    job = DailyCategories(spark, f"{tmp_path}/job")
+    job.start(arrivals).awaitTermination()
+    assert job.result().select("n_comments", "n_bot").collect() == [(2, 2)]
+
+
+def test_a_file_without_a_needed_column_stops_the_stream(spark, awkward_dir, tmp_path):
+    events = pq.read_table(f"{awkward_dir}/pr_timeline.parquet")
+    pq.write_table(events, tmp_path / "0.parquet")
+    arrivals = read_arrivals(spark, str(tmp_path), "pr_timeline")
+    pq.write_table(events.drop_columns("seq"), tmp_path / "1.parquet")
+    with pytest.raises(StreamingQueryException, match=r"\['seq'\] in \S*1.parquet"):
+        TimelineState(spark, f"{tmp_path}/_job").start(arrivals).awaitTermination()
