@@ -7,7 +7,7 @@ one task only its shells.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from reviewlens.sources.scratch import materialize_as_table
 _ESTIMATES = "n long, center array<double>, whitener array<double>, log_det double"
 _SHELLS_PER_DOUBLING = 8
 _BINS_PER_FLOOR = 8
+_INLIER_SHARE = 0.975
 _MAD_TO_DEVIATION = 1.4826
 
 
@@ -35,38 +36,26 @@ def fit_mcd(
     The estimate rests on the ``support`` share of the group whose covariance has the locally least
     determinant, so the rest can be arbitrary. ``floors`` are standard deviations added to each
     coordinate; without them, one that is constant in most points would make the estimate singular.
-    Steps end once no group's log determinant moves by more than ``tolerance``.
+    Steps end once no group's log determinant moves by more than ``tolerance``. A last step takes
+    in all points that are no outliers under that estimate, which makes it far more precise.
     """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least a half and less than all")
-    d = len(floors)
-    ridge, (rows, columns) = np.diag(np.square(floors)), np.tril_indices(d)
-    consistency = support / chi_square_cdf(chi_square_quantile(support, d), d + 2)
+    cutoff = chi_square_quantile(_INLIER_SHARE, len(floors))
+    last_inlier_shell = math.log2(cutoff) * _SHELLS_PER_DOUBLING
 
-    def concentrate(shells: pa.Table) -> pa.Table:
-        shells = shells.sort_by("shell")
-        counts = shells["count"].to_numpy()
-        wanted = support * counts.sum()
-        taken = np.clip((wanted - np.cumsum(counts)) / counts + 1, 0, 1)
-        moments = taken @ np.stack(shells["sums"].to_numpy()) / wanted
-        center, products = moments[:d], np.zeros((d, d))
-        products[rows, columns] = products[columns, rows] = moments[d:]
-        covariance = consistency * (products - np.outer(center, center)) + ridge
-        estimate = _estimate(shells, counts.sum(), center, covariance)
-        return estimate.append_column("before", shells["log_det"][:1])
+    def innermost(shells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.clip((support * counts.sum() - np.cumsum(counts)) / counts + 1, 0, 1)
+
+    def inliers(shells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.maximum(np.clip(last_inlier_shell - shells, 0, 1), innermost(shells, counts))
 
-    terms = [*(f"x[{i}]" for i in range(d)), *(f"x[{i}] * x[{j}]" for i, j in zip(rows, columns))]
-    sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})").alias("sums")
-    shell = F.floor(F.log2(squared_distance(d) + 1e-3) * _SHELLS_PER_DOUBLING).alias("shell")
     estimates = materialize_as_table(_median_start(points, floors))
     for _ in range(max_steps):
-        placed = points.join(broadcast_if_small(estimates, estimate_bytes(d)), "group")
-        shells = placed.groupBy("group", "log_det", shell).agg(F.count("*").alias("count"), sums)
-        schema = f"group long, {_ESTIMATES}, before double"
-        estimates = materialize_as_table(shells.groupBy("group").applyInArrow(concentrate, schema))
+        estimates = _refit(points, estimates, floors, innermost, support)
         if estimates.where(F.abs(F.col("before") - F.col("log_det")) > tolerance).isEmpty():
             break
-    return estimates.drop("before")
+    return _refit(points, estimates, floors, inliers, _INLIER_SHARE).drop("before")
 
 
 def squared_distance(d: int) -> Column:
@@ -100,6 +89,41 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def _refit(
+    points: DataFrame,
+    estimates: DataFrame,
+    floors: Sequence[float],
+    choose: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    share: float,
+) -> DataFrame:
+    """New estimates from the part of each shell that ``choose`` takes.
+
+    The covariance is scaled up for being that of the central ``share`` of a normal distribution.
+    """
+    d = len(floors)
+    ridge, (rows, columns) = np.diag(np.square(floors)), np.tril_indices(d)
+    consistency = share / chi_square_cdf(chi_square_quantile(share, d), d + 2)
+
+    def from_shells(shells: pa.Table) -> pa.Table:
+        shells = shells.sort_by("shell")
+        counts = shells["count"].to_numpy()
+        taken = choose(shells["shell"].to_numpy(), counts)
+        moments = taken @ np.stack(shells["sums"].to_numpy()) / (taken @ counts)
+        center, products = moments[:d], np.zeros((d, d))
+        products[rows, columns] = products[columns, rows] = moments[d:]
+        covariance = consistency * (products - np.outer(center, center)) + ridge
+        estimate = _estimate(shells, counts.sum(), center, covariance)
+        return estimate.append_column("before", shells["log_det"][:1])
+
+    terms = [*(f"x[{i}]" for i in range(d)), *(f"x[{i}] * x[{j}]" for i, j in zip(rows, columns))]
+    sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})").alias("sums")
+    shell = F.floor(F.log2(squared_distance(d) + 1e-3) * _SHELLS_PER_DOUBLING).alias("shell")
+    placed = points.join(broadcast_if_small(estimates, estimate_bytes(d)), "group")
+    shells = placed.groupBy("group", "log_det", shell).agg(F.count("*").alias("count"), sums)
+    schema = f"group long, {_ESTIMATES}, before double"
+    return materialize_as_table(shells.groupBy("group").applyInArrow(from_shells, schema))
+
+
 def _median_start(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Each coordinate's median and median deviation, from histograms much finer than its floor."""
     widths = [floor / _BINS_PER_FLOOR for floor in floors]
