@@ -37,7 +37,7 @@ class _Level(NamedTuple):
 
 
 class ContextTree:
-    """A model of the UTF-8 bytes of ``text``, A-Z lower-cased, from contexts of 0 to ``depth`` bytes.
+    """Predicts the UTF-8 bytes of ``text``, A-Z lower-cased, from up to ``depth`` bytes before.
 
     The counts of all grams stay in a table. The branches under each two-byte context are weighed
     independently, and only the trunk above them, at most 65,536 nodes, leaves the executors.
@@ -62,7 +62,7 @@ class ContextTree:
         self._trunk = _trunk(parts.groupBy("nodes").sum(*_Level._fields[1:]).toArrow())
 
     def code_lengths(self, grams: DataFrame) -> DataFrame:
-        """For each distinct gram ``key``, the ``value`` that its last byte costs, in units of a bit."""
+        """Per distinct gram ``key``, the code length of its last byte as ``value``, in units."""
         depth, (trunk_mixed, trunk_rest) = self._depth, self._trunk
 
         def price(grams: pa.Table) -> pa.Table:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import packed, text_column, text_function, unpacked
+from reviewlens.llm.frames import restored, set_aside, text_column, text_function
 from reviewlens.llm.tokens import Ragged, hashed_words, without_punctuation
 from reviewlens.llm.wand import InvertedIndex
 from reviewlens.sources.scratch import materialize_as_table
@@ -60,9 +60,10 @@ def as_continuations(items: DataFrame, answer_share: float = 0.25) -> DataFrame:
 def with_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``leaks``: all items (``item_id``, ``question``, ``answer``) found in the whole ``text``.
 
-    A leak has its ``item_id``, its best retrieval ``score`` from 0 to 1, and the shares found of its
-    question and answer, ``question_overlap`` and ``answer_overlap``; that of a blank part is null.
-    An index of more than ``INDEX_WORDS`` words is cut into parts, each searched in a pass of its own.
+    A leak has its ``item_id``, its best retrieval ``score`` from 0 to 1, and the shares found of
+    its question and answer, ``question_overlap`` and ``answer_overlap``; that of a blank part is
+    null. An index of more than ``INDEX_WORDS`` words is cut into parts, each searched in a pass of
+    its own.
 
     Null and blank texts have no leaks, and blank items never leak. Repeated items count once,
     repeated documents get equal results, and ids of either may be null. Without items nothing
@@ -77,26 +78,26 @@ def with_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 
     id_type = items.schema["item_id"].dataType.simpleString()
     ddl = f"array<struct<item_id {id_type}, {', '.join(f'{m} double' for m in _MEASURES)}>>"
-    rows = packed(docs, leaks=F.array().cast(ddl))
+    rows = restored(set_aside(docs, leaks=F.array().cast(ddl)), "leaks")
     for part in range(n_parts):
         in_part = F.pmod(F.xxhash64("item"), F.lit(n_parts)) == part
-        search = _searcher(items.where(in_part).toArrow(), entries.where(in_part).toArrow(), matching)
-        found = text_function(search, ddl)(text_column("row.text"))
+        search = _searcher(*(each.where(in_part).toArrow() for each in (items, entries)), matching)
+        found = text_function(search, ddl)(text_column())
         rows = materialize_as_table(rows) if part else rows
         rows = rows.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return unpacked(rows, "leaks")
+    return rows
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The documents in which ``with_leaks`` finds nothing, with their own columns."""
-    rows = with_leaks(docs.select(F.struct("*").alias("document"), "text"), items, matching)
-    return rows.where(F.size("leaks") == 0).select("document.*")
+    rows = with_leaks(set_aside(docs, text="text"), items, matching)
+    return restored(rows.where(F.size("leaks") == 0))
 
 
 def _bm25_entries(items: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
-    """Each entry's ``item``, ``terms`` and their ``impacts``, which sum to 1; and the word count."""
+    """Each entry's ``item``, ``terms`` and ``impacts``, which sum to 1; and the word count."""
     whole = items.selectExpr("item", "concat(question, answer) AS words").withColumn(
         "length", F.least(F.size("words"), F.lit(matching.stride))
     )
@@ -122,7 +123,7 @@ def _bm25_entries(items: DataFrame, matching: Matching) -> tuple[DataFrame, int]
     stop_weight = share(F.sum(F.when(is_stop, weight)).over(entry))
     kept = postings.withColumn("kept", ~is_stop | (stop_weight > 0.5)).where("kept")
     impacts = kept.withColumn("impact", F.round(share(weight), 12))
-    lists = impacts.groupBy("item", "start").agg(F.collect_list(F.struct("term", "impact")).alias("p"))
+    lists = impacts.groupBy("item", "start").agg(F.expr("collect_list(struct(term, impact)) AS p"))
     lists = lists.selectExpr("item", "p.term AS terms", "p.impact AS impacts")
     return materialize_as_table(lists), n_words
 
@@ -167,8 +168,10 @@ def _find_leaks(
         first = max(words.bounds[text], min(places) - length)
         near = words.values[first : min(words.bounds[text + 1], max(places) + 2 * stride + length)]
         asked, answered = (_n_found(part, near, matching.run_words) for part in (question, answer))
-        shares = [n / len(p) if len(p) else None for n, p in ((asked, question), (answered, answer))]
-        if (shares[0] or 0) >= matching.min_question or asked + answered >= matching.min_item * length:
+        parts = (asked, len(question)), (answered, len(answer))
+        shares = [found / n_words if n_words else None for found, n_words in parts]
+        overall = (asked + answered) / length
+        if (shares[0] or 0) >= matching.min_question or overall >= matching.min_item:
             leaks[text].append((items["item_id"][item].as_py(), round(max(scores), 6), *shares))
     fields = [("item_id", items["item_id"].type), *((name, pa.float64()) for name in _MEASURES)]
     return pa.array(leaks, pa.list_(pa.struct(fields)))

@@ -17,12 +17,12 @@ GIVEN_NAMES = {
         "Sofia Sophie Susan Ursula"
     ),
     ("Latin", "male"): (
-        "Ahmed Alejandro Andreas Andrew Anthony Antonio Bob Carlos Charles Christopher Daniel David "
-        "Diego Francisco François George Hans Jacques James Javier John Joseph José Juan Jürgen "
-        "Kevin Klaus Luis Lukas Matthew Michael Miguel Mohammed Nicolas Paul Peter Pierre Richard "
-        "Robert Stefan Steven Thomas William Wolfgang"
+        "Ahmed Alejandro Andreas Andrew Anthony Antonio Bob Carlos Charles Christopher Daniel "
+        "David Diego Francisco François George Hans Jacques James Javier John Joseph José Juan "
+        "Jürgen Kevin Klaus Luis Lukas Matthew Michael Miguel Mohammed Nicolas Paul Peter Pierre "
+        "Richard Robert Stefan Steven Thomas William Wolfgang"
     ),
-    ("Cyrillic", "female"): "Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна",
+    ("Cyrillic", "female"): "Алина Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна",
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
     ("Greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία",
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος",
@@ -43,6 +43,7 @@ _ALNUM = r"\p{L}\p{N}"
 _START, _END = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
+_HEXTET = f"(?::{_HEX}{{1,4}})"
 _SECRET_WORDS = "(?i:password|passwd|passwort|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 
 # Where several fit at one place, the first is taken.
@@ -64,11 +65,7 @@ SHAPES = (
     Shape("national_id", "", r"\d{3}-\d\d-\d{4}"),
     Shape("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Shape("mac", "", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:{_HEX})"),
-    Shape(
-        "ipv6",
-        "",
-        rf"{_HEX}{{4}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
-    ),
+    Shape("ipv6", "", rf"{_HEX}{{4}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"),
     Shape("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", r"\+\d{1,3}[ .-]|\+[17]|\+\d\d", r"\(?\d{1,4}\)?(?:[ .-]?\d){6,10}(?!\.\d)"),
 )
@@ -77,8 +74,9 @@ _IDENTIFIERS = "|".join(f"(?:{shape.cue})(?:{shape.value})" for shape in SHAPES)
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _NAME_WORD = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
-_PERSON = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}+|(?=(?:{_GIVEN}) ))((?:(?:{_GIVEN}) ){{0,3}}{_NAME_WORD})"
-_FULL_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_PERSON}"
+_TWO_CAPITALS = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
+_PERSON_CUE = f"(?:(?:{_TITLE}){{1,3}}+|(?=(?:{_GIVEN}) ))"
+_FULL_NAME = f"{_TWO_CAPITALS}{_PERSON_CUE}((?:(?:{_GIVEN}) ){{0,3}}{_NAME_WORD})"
 
 
 def has_entity(text: Column) -> Column:
@@ -104,6 +102,7 @@ def dissected(mention: Column) -> Column:
     result = F.struct(F.lit(NAME).alias("kind"), mention.alias("value"))
     for shape in reversed(SHAPES):
         pattern = rf"\A(?:{shape.cue})({shape.value})\z"
-        parts = F.lit(shape.kind).alias("kind"), F.regexp_extract(mention, pattern, 1).alias("value")
-        result = F.when(mention.rlike(pattern), F.struct(*parts)).otherwise(result)
+        value = F.regexp_extract(mention, pattern, 1).alias("value")
+        parts = F.struct(F.lit(shape.kind).alias("kind"), value)
+        result = F.when(mention.rlike(pattern), parts).otherwise(result)
     return result

@@ -12,6 +12,7 @@ from reviewlens.llm.tokens import slices
 
 BROADCAST_BYTES = "spark.reviewlens.llm.broadcastBytes"
 _COPIES_PER_ARRAY = 1024
+_INPUT = "_input"
 
 
 def text_column(name: str = "text") -> Column:
@@ -19,16 +20,25 @@ def text_column(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def packed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The input as one struct ``row`` beside working columns, whose names then cannot clash."""
-    return rows.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in working.items()))
+def set_aside(rows: DataFrame, **working: Column | str) -> DataFrame:
+    """Working columns computed from the input, whose own columns get names that cannot clash."""
+    hidden = (f"{_INPUT}{at}_{name.encode().hex()}" for at, name in enumerate(rows.columns))
+    return rows.select("*", *working.values()).toDF(*hidden, *working)
 
 
-def unpacked(rows: DataFrame, *results: str) -> DataFrame:
-    """Undo ``packed`` and add the named working columns, which replace inputs of their names."""
+def inputs_of(rows: DataFrame) -> list[str]:
+    """The columns that ``set_aside`` has renamed."""
+    return [name for name in rows.columns if name.startswith(_INPUT)]
+
+
+def restored(rows: DataFrame, *results: str) -> DataFrame:
+    """Undo ``set_aside`` and add the named working columns, which replace inputs of their names."""
     replaced = {name.lower() for name in results}
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
-    return rows.select(*(F.col("row")[name].alias(name) for name in names), *results)
+    names = {
+        hidden: bytes.fromhex(hidden.rpartition("_")[2]).decode() for hidden in inputs_of(rows)
+    }
+    kept = {hidden: name for hidden, name in names.items() if name.lower() not in replaced}
+    return rows.select(*kept, *results).toDF(*kept.values(), *results)
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], ddl: str) -> Callable[[Column], Column]:
@@ -55,7 +65,7 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
 
 
 def repeated(rows: DataFrame, count: str, index: str) -> DataFrame:
-    """Each row ``count`` times, numbered from 0 in ``index``; no array holds a large count whole."""
+    """Each row ``count`` times, numbered from 0 in ``index``, by arrays of bounded size."""
     step, last = _COPIES_PER_ARRAY, F.col(count).cast("long") - 1
     runs = rows.where(last >= 0).withColumn(
         index, F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(step)))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import broadcast_if_small, packed, text_column, unpacked
+from reviewlens.llm.frames import broadcast_if_small, inputs_of, restored, set_aside, text_column
 from reviewlens.llm.lookups import Blocks, Found
 from reviewlens.llm.prefix_filter import join_trees, verified_pairs
 from reviewlens.llm.tokens import Ragged, bounds_of, distinct, hashed_words, window_hashes
@@ -36,7 +36,7 @@ _ORDERED_SETS = "n_shingles long, fingerprint binary, tokens array<long>"
 
 
 class JaccardJoin:
-    """Links the documents (``doc_id``, ``text``) whose shingle sets are ``threshold`` alike or more.
+    """Links documents (``doc_id``, ``text``) whose shingle sets are at least ``threshold`` alike.
 
     Words lie between ASCII white space, with A-Z lower-cased. A text of fewer than ``width`` words
     is one shingle; a null or blank text has none and links with nothing. Texts of any length are
@@ -70,7 +70,7 @@ class JaccardJoin:
         )
 
     def groups(self) -> DataFrame:
-        """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``set_id``.
+        """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``set_id``.
 
         ``component_id`` is the smallest id that links lead to, and ``set_id`` the smallest with the
         very same set; both are null only if all those ids are. Links are counted and reduced to
@@ -92,28 +92,31 @@ class JaccardJoin:
             tile = pa.Table.from_batches(batches).combine_chunks()
             ids, sizes = tile["node"].chunk(0).field("doc_id"), tile["n_shingles"].to_numpy()
             for i, j, overlap in verified_pairs(tile, threshold):
-                similarity = overlap / (sizes[i] + sizes[j] - overlap)
-                yield pa.record_batch({"a": ids.take(i), "b": ids.take(j), "similarity": similarity})
+                share = overlap / (sizes[i] + sizes[j] - overlap)
+                yield pa.record_batch([ids.take(i), ids.take(j), share], ["a", "b", "similarity"])
 
-        links = self._tiles().applyInArrow(list_links, f"a {id_type}, b {id_type}, similarity double")
+        schema = f"a {id_type}, b {id_type}, similarity double"
+        links = self._tiles().applyInArrow(list_links, schema)
         ends = F.array_sort(F.array("a", "b"))
         return links.select(ends[0].alias("set_id"), ends[1].alias("other_set_id"), "similarity")
 
     def deduplicated(self) -> DataFrame:
         """The input with one row of each group, that with the smallest id, and all its columns."""
         members = self._memberships().selectExpr(
-            "struct(doc_id, text_hash) AS key", "node = component AND doc_id <=> node.doc_id AS stays"
+            "struct(doc_id, text_hash) AS key",
+            "node = component AND doc_id <=> node.doc_id AS stays",
         )
         verdicts = members.groupBy("key", "stays").count().where("NOT stays OR count > 1")
         verdicts = materialize_as_table(verdicts.drop("count"))
         key = F.struct("doc_id", F.xxhash64(text_column()).alias("text_hash"))
-        rows = packed(self._docs, key=key)
+        rows = set_aside(self._docs, key=key)
         kept = rows.join(broadcast_if_small(verdicts, 64), "key", "left_anti")
         if not (repeats := verdicts.where("stays")).isEmpty():
             once = rows.join(broadcast_if_small(repeats, 64), "key", "left_semi")
-            once = once.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
-            kept = kept.unionByName(once)
-        return unpacked(kept)
+            row = F.struct(*inputs_of(rows))
+            once = once.groupBy("key").agg(F.min_by(row, F.to_json(row)).alias("row"))
+            kept = kept.unionByName(once.select("key", "row.*"))
+        return restored(kept)
 
     def _memberships(self) -> DataFrame:
         """The linkable documents with their set's ``node``, ``component`` and ``n_links``."""
@@ -165,7 +168,9 @@ class JaccardJoin:
         above, below = self._threshold.as_integer_ratio()
         least_overlap = f"(n_shingles * {above} + {below - 1}) div {below}"
         prefixes = self._sets.selectExpr(
-            "handle", "n_shingles", f"slice(tokens, 1, int(size(tokens) - {least_overlap} + 1)) AS p"
+            "handle",
+            "n_shingles",
+            f"slice(tokens, 1, int(size(tokens) - {least_overlap} + 1)) AS p",
         )
         postings = prefixes.selectExpr(
             "handle",

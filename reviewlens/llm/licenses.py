@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from reviewlens.llm.frames import packed, text_column, text_function, unpacked
+from reviewlens.llm.frames import restored, set_aside, text_column, text_function
 from reviewlens.llm.tokens import bounds_of, coded_words, without_punctuation
 
 # The kinds of evidence from the highest priority to the lowest, with the confidence in each.
@@ -123,11 +123,11 @@ def with_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     arrow_type = to_arrow_type(DataType.fromDDL(_DETECTIONS))
     scan = partial(_scan, signatures=signatures, keywords=numbers, arrow_type=arrow_type)
     scan = text_function(scan, f"n_words long, detections {_DETECTIONS}")
-    scanned = packed(docs, found=scan(text_column())).select("row", "found.*")
+    scanned = set_aside(docs, found=scan(text_column())).select("*", "found.*")
     standing = F.filter("detections", lambda d: ~d["suppressed"])
     score = F.coalesce(F.array_max(standing["confidence"]), F.lit(0.0))
     summed = scanned.withColumns({"labels": labels_of(standing), "score": score})
-    return unpacked(summed, "n_words", "detections", "labels", "score")
+    return restored(summed, "n_words", "detections", "labels", "score")
 
 
 def labels_of(detections: Column) -> Column:

@@ -161,7 +161,7 @@ class Blocks:
                 "block": np.full(len(starts), block["block"][0].as_py()),
                 "shard": shards[starts],
                 "keys": [_pack(np.diff(part, prepend=0)) for part in np.split(keys, starts)[1:]],
-                "counts": [_pack(part) if counted else b"" for part in np.split(counts, starts)[1:]],
+                "counts": [_pack(n) if counted else b"" for n in np.split(counts, starts)[1:]],
             }
             return pa.table(columns, arrow_schema)
 

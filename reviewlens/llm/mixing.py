@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.frames import (
     broadcast_if_small,
-    packed,
     repeated,
+    restored,
+    set_aside,
     sorted_by_fraction,
     text_column,
-    unpacked,
 )
 from reviewlens.sources.scratch import materialize_as_table
 
@@ -57,19 +57,18 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     tables = materialize_as_table(_cumulative_probabilities(rates))
     tables = broadcast_if_small(tables, 8 * F.size("cumulative") + 128)
-    rows = packed(
+    rows = set_aside(
         docs,
         origin=F.col("source").cast("string"),
         ticket=F.xxhash64(F.lit(seed), "doc_id", text_column()),
     ).withColumn("draw", _uniform(F.col("ticket")))
     n_copies = F.col("fewest") + F.size(F.filter("cumulative", lambda p: p <= F.col("draw")))
-    counted = rows.join(tables, F.col("origin").eqNullSafe(F.col("source"))).select(
-        "row", "ticket", n_copies.alias("n_copies")
-    )
+    rated = rows.join(tables, F.col("origin").eqNullSafe(F.col("source")))
+    counted = rated.withColumn("n_copies", n_copies)
     copies = repeated(counted, "n_copies", "copy").withColumn(
         "shuffle_key", _uniform(F.xxhash64("ticket", "copy"))
     )
-    mixed = unpacked(copies, "copy", "n_copies", "shuffle_key")
+    mixed = restored(copies, "copy", "n_copies", "shuffle_key")
     return sorted_by_fraction(mixed, F.col("shuffle_key"), "shuffle_key")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import surrogates
 from reviewlens.llm.entities import NAME, dissected, has_entity, mention_pattern
-from reviewlens.llm.frames import broadcast_if_small, packed, text_column, unpacked
+from reviewlens.llm.frames import broadcast_if_small, inputs_of, restored, set_aside, text_column
 from reviewlens.sources.scratch import materialize_as_table
 
 _SPANS = "array<struct<start long, length int, kind string>>"
@@ -25,21 +25,23 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     secrets keep their kind, format, script and gender. Throughout the corpus one entity gets one
     surrogate, however it is punctuated, and different entities get different ones. Apart from given
     names, which are permuted, no surrogate is a value found in the corpus. A span counts code
-    points of the new text, from 0. Values derived from ``key`` appear in query plans, so guard event
-    logs as you would the key.
+    points of the new text, from 0. Values derived from ``key`` appear in query plans, so guard
+    event logs as you would the key.
 
     Null, empty and clean texts come back unchanged with no spans. Ids play no part, so null ids do
     no harm and repeated rows stay, with equal texts. No rows give no rows.
     """
     is_affected = has_entity(text_column())
-    clean = packed(docs.where(~is_affected), text=F.col("text"), spans=F.array().cast(_SPANS))
-    affected = packed(docs.where(is_affected), serial=F.monotonically_increasing_id())
+    rows = set_aside(docs, text="text")
+    rows = rows.drop(inputs_of(rows)[docs.columns.index("text")])
+    clean = rows.where(~is_affected).withColumn("spans", F.array().cast(_SPANS))
+    affected = rows.where(is_affected).withColumn("serial", F.monotonically_increasing_id())
     affected = materialize_as_table(affected)
     pieces = materialize_as_table(_pieces(affected))
     table = assign_surrogates(pieces.where("value IS NOT NULL").select("kind", "entity"), key)
     table = broadcast_if_small(table, 2 * F.octet_length("surrogate") + 64)
-    rewritten = affected.join(_reassembled(pieces, table), "serial").drop("serial")
-    return unpacked(clean.unionByName(rewritten), "text", "spans")
+    rewritten = affected.drop("text").join(_reassembled(pieces, table), "serial").drop("serial")
+    return restored(clean.unionByName(rewritten), "text", "spans")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -55,14 +57,16 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for attempt in count():
         if waiting.isEmpty():
             return assigned
-        seeded = waiting.withColumn("seed", surrogates.keyed_seed(key, kind, F.lit(attempt), entity))
+        seed = surrogates.keyed_seed(key, kind, F.lit(attempt), entity)
+        seeded = waiting.withColumn("seed", seed)
         drawn = surrogates.candidate(key, kind, entity, F.col("seed"), attempt)
         claims = materialize_as_table(seeded.select(kind, entity, drawn.alias("surrogate")))
         # The empty claimant sorts first, so a value that is not free goes to nobody.
         not_free = real.select(kind, F.lit(""), entity).union(
             assigned.select(kind, F.lit(""), "surrogate")
         )
-        owners = claims.union(not_free).groupBy("kind", "surrogate").agg(F.min(entity).alias("owner"))
+        rivals = claims.union(not_free).groupBy("kind", "surrogate")
+        owners = rivals.agg(F.min(entity).alias("owner"))
         granted = F.when(entity == F.col("owner"), F.col("surrogate")).alias("surrogate")
         decided = claims.join(owners, ["kind", "surrogate"]).select(kind, entity, granted)
         decided = materialize_as_table(decided)
@@ -72,7 +76,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _pieces(affected: DataFrame) -> DataFrame:
     """Each text cut after every value; a piece is the text ``before`` one value, and the value."""
-    text, pattern = F.col("row.text"), F.col("pattern")
+    text, pattern = F.col("text"), F.col("pattern")
     parts = F.arrays_zip(
         F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, pattern, 0).alias("mention")
     )
@@ -88,7 +92,7 @@ def _pieces(affected: DataFrame) -> DataFrame:
 
 def _reassembled(pieces: DataFrame, table: DataFrame) -> DataFrame:
     new = surrogates.written_like(F.col("kind"), F.col("value"), F.col("surrogate"))
-    replaced = pieces.where("value IS NOT NULL").join(table, ["kind", "entity"]).withColumn("new", new)
+    replaced = pieces.dropna(subset="value").join(table, ["kind", "entity"]).withColumn("new", new)
     endings = pieces.where("value IS NULL").withColumn("new", F.lit(""))
     parts = replaced.unionByName(endings, allowMissingColumns=True).selectExpr(
         "serial", "place", "kind", "concat(before, new) AS part", "length(new) AS length"

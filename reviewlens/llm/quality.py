@@ -8,7 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import broadcast_if_small, packed, text_column, text_function, unpacked
+from reviewlens.llm.frames import (
+    broadcast_if_small,
+    restored,
+    set_aside,
+    text_column,
+    text_function,
+)
 from reviewlens.llm.robust import chi_square_quantile, estimate_bytes, fit_mcd, squared_distance
 from reviewlens.llm.tokens import (
     Ragged,
@@ -63,8 +69,8 @@ _BYTE_CLASSES = {
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the ``STATISTICS`` of each whole ``text``; all are 0 for a null or blank one."""
     measure = text_function(_statistics, ", ".join(f"{name} long" for name in STATISTICS))
-    measured = packed(docs, statistics=measure(text_column()))
-    return unpacked(measured.select("row", "statistics.*"), *STATISTICS)
+    measured = set_aside(docs, statistics=measure(text_column()))
+    return restored(measured.select("*", "statistics.*"), *STATISTICS)
 
 
 def fit_norms(measured: DataFrame, min_peers: int = 50) -> DataFrame:
@@ -95,7 +101,7 @@ def with_verdicts(measured: DataFrame, norms: DataFrame, false_alarms: float = 1
     so repeated rows get the same verdict, and no rows give no rows.
     """
     d = len(FEATURES)
-    rows = packed(
+    rows = set_aside(
         measured,
         peers=_group("lang", "source"),
         base_failed=F.expr(_BASE_FAILED),
@@ -105,20 +111,20 @@ def with_verdicts(measured: DataFrame, norms: DataFrame, false_alarms: float = 1
     rows = rows.withColumn("distance", F.round(F.sqrt(squared_distance(d)), 6))
     is_near = F.coalesce("distance", F.lit(0)) <= chi_square_quantile(1 - false_alarms, d) ** 0.5
     judged = rows.withColumn("kept", ~F.col("base_failed") & is_near)
-    return unpacked(judged, "base_failed", "distance", "kept")
+    return restored(judged, "base_failed", "distance", "kept")
 
 
 def stored_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and the statistics, as a narrow table for repeated passes."""
+    """``doc_id``, ``lang``, ``source`` and the statistics, as a narrow table to read often."""
     keys = [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
     return materialize_as_table(with_statistics(docs).select("doc_id", *keys, *STATISTICS))
 
 
 def drop_outliers(docs: DataFrame) -> DataFrame:
-    """The documents that ``with_verdicts`` keeps, judged by their own norms; no text is shuffled."""
+    """The documents that ``with_verdicts`` keeps, by their own norms; no text is shuffled."""
     norms = fit_norms(stored_statistics(docs))
-    rows = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
-    return with_verdicts(with_statistics(rows), norms).where("kept").select("document.*")
+    rows = set_aside(docs, text="text", lang="lang", source="source")
+    return restored(with_verdicts(with_statistics(rows), norms).where("kept"))
 
 
 def _group(*names: str) -> Column:

@@ -37,6 +37,20 @@ N_SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
 SURROGATE_SECRET = "spark.reviewlens.llm.surrogateSecret"
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id,
+           strlen(coalesce(html, '')) AS payload_bytes,
+           sha1(coalesce(html, '')) AS payload_digest,
+           max(page_id) OVER (PARTITION BY html) AS newest
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(payload_bytes >= 1000 AND page_id < newest, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', newest, NULL) AS refers_to
+FROM payloads
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """``documents``, ``pages`` or ``benchmark`` from a data folder."""
@@ -116,7 +130,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     folder = folder or new_folder(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     return resolve_revisits(read_captures(spark, folder).drop("payload")).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 

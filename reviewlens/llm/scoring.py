@@ -17,7 +17,7 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double, bits_pe
 
 
 class Unigrams:
-    """The baseline: additively smoothed counts of the words of ``text``, and of one end per text."""
+    """The baseline: additively smoothed counts of the words of each ``text`` and of its end."""
 
     def __init__(self, training: DataFrame, smoothing: float = 0.1) -> None:
         self.smoothing = smoothing

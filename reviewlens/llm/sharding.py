@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import packed, repeated, sorted_by_fraction, unpacked
+from reviewlens.llm.frames import inputs_of, repeated, restored, set_aside, sorted_by_fraction
 from reviewlens.llm.tokens import scrambled
 from reviewlens.sources.scratch import materialize_as_table
 
@@ -73,7 +73,7 @@ class Shards:
             raise ValueError("There must be at least one shard")
         self.n_shards = n_shards
         digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
-        self._rows = packed(docs, doc_id=F.col("doc_id"), digest=digest)
+        self._rows = set_aside(docs, doc_id="doc_id", digest=digest)
         self._numbers, n_rows = _first_numbers(self._rows.groupBy("doc_id", "digest").count())
         self.permutation = Permutation(n_rows, seed)
 
@@ -88,13 +88,15 @@ class Shards:
         def position_of(numbers: pa.Array) -> pa.Array:
             return pa.array(permutation.apply(numbers.to_numpy()))
 
-        once = self._rows.select("digest", "row").dropDuplicates(["digest"])
+        once = self._rows.select("digest", *inputs_of(self._rows)).dropDuplicates(["digest"])
         copies = repeated(once.join(self._numbers, "digest"), "count", "copy")
         numbered = copies.selectExpr("row", "first_number + copy AS row_number")
         placed = numbered.withColumn("position", position_of("row_number")).selectExpr(
-            "*", f"int(position % {self.n_shards}) AS shard", f"position div {self.n_shards} AS slot"
+            "*",
+            f"int(position % {self.n_shards}) AS shard",
+            f"position div {self.n_shards} AS slot",
         )
-        return unpacked(placed, "row_number", "shard", "slot")
+        return restored(placed, "row_number", "shard", "slot")
 
     def in_order(self) -> DataFrame:
         """The rows of ``assigned`` sorted by shard and slot; many tasks share a large shard."""
@@ -103,7 +105,7 @@ class Shards:
         return sorted_by_fraction(self.assigned(), fraction, "shard", "slot")
 
     def write(self, folder: str) -> None:
-        """Write a new folder with ``shard=N`` inside; its files, by name, hold the slots in order."""
+        """Write a new folder of ``shard=N`` folders, whose files hold the slots in order."""
         self.in_order().write.partitionBy("shard").parquet(folder)
 
 

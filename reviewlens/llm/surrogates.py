@@ -84,14 +84,15 @@ def candidate(key: str, kind: Column, entity: Column, seed: Column, attempt: int
     """
     growth = max(0, attempt + 1 - _ATTEMPTS_IN_FORMAT)
     longer = F.concat(entity, F.lit("0" * growth))
-    leading = F.concat((_draw(seed, -1, 7) + 2).cast("string"), F.substr(_redrawn(longer, seed), F.lit(2)))
+    first_digit = _letter(seed, F.lit(-1), F.lit("2345678"))
+    number = F.overlay(_redrawn(longer, seed), first_digit, 1)
     return (
         F.when(kind == NAME, _surname(entity, seed, growth))
         .when(kind == "email", _email(key, entity, seed, growth))
         .when(kind == "ipv4", _ipv4(entity, seed, growth))
         .when(kind == "card", _card(longer, seed))
         .when(kind == "iban", _iban(longer, seed))
-        .when(kind.isin("phone", "national_id"), leading)
+        .when(kind.isin("phone", "national_id"), number)
         .otherwise(_redrawn(longer, seed, is_hex=entity.rlike(r"\A[0-9A-Fa-f:-]+\z")))
     )
 
@@ -165,7 +166,7 @@ def _iban(number: Column, seed: Column) -> Column:
 
 
 def _surname(name: Column, seed: Column, growth: int) -> Column:
-    """A pronounceable name in the same script, feminine if the script marks that and this one is."""
+    """A pronounceable name in the same script, and of the same gender where that shows."""
     n_letters = 2 * (F.greatest(F.lit(2), (F.length(name) / 2).cast("int") - 1) + growth)
 
     def made_of(consonants: str, vowels: str, masculine: str, feminine: str) -> Column:

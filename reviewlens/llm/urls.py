@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import packed, text_column, text_function, unpacked
+from reviewlens.llm.frames import restored, set_aside, text_column, text_function
 from reviewlens.llm.lookups import count_keys
 from reviewlens.llm.tokens import Ragged, byte_grams
 
@@ -60,11 +60,12 @@ class MarkovModel:
 
 
 class UrlModel:
-    """Learns from ``examples`` with a ``url`` and a ``verdict``; rows without a verdict are ignored.
+    """Learns from ``examples`` with a ``url`` and a ``verdict``; null verdicts are ignored.
 
     All examples are counted by Spark. Each model then keeps its ``max_grams`` most frequent grams,
     which bounds what is sent to the executors. A fifth of the URLs, chosen by hash, is held out to
-    calibrate. Unless both verdicts occur in both parts, there is no evidence and nothing is blocked.
+    calibrate. Unless both verdicts occur in both parts, there is no evidence and nothing is
+    blocked.
     """
 
     def __init__(self, examples: DataFrame, order: int = 5, max_grams: int = 500_000) -> None:
@@ -112,20 +113,21 @@ def with_rule_verdicts(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     by_host: dict[str, list[dict]] = {}
     for rule in rules:
         name = rule.host + rule.path
-        listed = {"length": len(name), "verdict": rule.verdict, "rule": name, "path": rule.path}
-        by_host.setdefault(rule.host, []).append(listed)
+        entry = {"length": len(name), "verdict": rule.verdict, "rule": name, "path": rule.path}
+        by_host.setdefault(rule.host, []).append(entry)
     table = F.from_json(
         F.lit(json.dumps(by_host)),
         "map<string, array<struct<length int, verdict string, rule string, path string>>>",
     )
     host, path = (F.regexp_extract(text_column("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
-    rows = packed(pages, host=F.translate(host, _CAPITALS, _CAPITALS.lower()), path=path)
+    rows = set_aside(pages, host=F.translate(host, _CAPITALS, _CAPITALS.lower()), path=path)
     most_labels = max((rule.host.count(".") + 1 for rule in rules), default=1)
     suffixes = (F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))
-    candidates = F.flatten(F.array_compact(F.array(*(F.try_element_at(table, s) for s in suffixes))))
+    listed = F.array(*(F.try_element_at(table, suffix) for suffix in suffixes))
+    candidates = F.flatten(F.array_compact(listed))
     best = F.array_max(F.filter(candidates, lambda rule: F.col("path").startswith(rule["path"])))
     ruled = rows.withColumn("best", best).select("*", "best.rule", "best.verdict")
-    return unpacked(ruled, "host", "path", "rule", "verdict")
+    return restored(ruled, "host", "path", "rule", "verdict")
 
 
 def with_model_verdicts(pages: DataFrame, model: UrlModel, threshold: float = 0.5) -> DataFrame:
@@ -134,11 +136,11 @@ def with_model_verdicts(pages: DataFrame, model: UrlModel, threshold: float = 0.
     A URL is blocked if its probability is above ``threshold``. A null URL is scored as the empty
     one. Each row is judged on its own, so repeated rows agree, and no rows give no rows.
     """
-    rows = packed(pages, log_ratio=model.log_ratio(_without_scheme()))
+    rows = set_aside(pages, verdict="verdict", log_ratio=model.log_ratio(_without_scheme()))
     rows = rows.withColumn("block_probability", model.block_probability(F.col("log_ratio")))
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    judged = rows.withColumn("verdict", F.coalesce("row.verdict", learned))
-    return unpacked(judged, "verdict", "log_ratio", "block_probability")
+    judged = rows.withColumn("verdict", F.coalesce("verdict", learned))
+    return restored(judged, "verdict", "log_ratio", "block_probability")
 
 
 def _without_scheme() -> Column:

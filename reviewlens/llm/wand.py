@@ -71,7 +71,8 @@ class InvertedIndex:
 
             # The pivot is scored only if the blocks that could hold it allow the threshold.
             blocks = np.searchsorted(self._block_last, wanted)
-            possible = np.bincount(whose, self._block_max[blocks], len(firsts)) >= threshold - _SLACK
+            block_bounds = np.bincount(whose, self._block_max[blocks], len(firsts))
+            possible = block_bounds >= threshold - _SLACK
             probes = wanted[possible[whose]]
             found = np.searchsorted(self._keys, probes)
             is_hit = self._keys[found] == probes
@@ -84,7 +85,8 @@ class InvertedIndex:
             targets = np.minimum.reduceat(np.where(entries > own_pivot, entries, self._end), firsts)
             skips = np.flatnonzero(~possible[whose])
             np.minimum.at(targets, whose[skips], self._block_last[blocks[skips]] - bases[skips] + 1)
-            postings[behind[skips]] = np.searchsorted(self._keys, bases[skips] + targets[whose[skips]])
+            sought = bases[skips] + targets[whose[skips]]
+            postings[behind[skips]] = np.searchsorted(self._keys, sought)
 
             alive = (own_pivot >= 0) & (self._entries[postings] < self._end)
             cursors = np.sort(queries[alive] << 32 | self._entry_rank[postings[alive]])

@@ -21,7 +21,7 @@ _UNSAFE_IN_URI = "\t\n\r "
 def write_archives(
     pages: DataFrame, folder: str, min_bytes: int = 1000, date: str = UNKNOWN_DATE
 ) -> int:
-    """Write one record per row (``page_id``, ``url``, ``html``) into a new folder; return the count.
+    """Write a record per row (``page_id``, ``url``, ``html``) into a new folder, and count them.
 
     Of equal payloads of at least ``min_bytes``, the page with the largest id is the response and
     the others revisit it; smaller payloads are not worth a pointer. Record ids, digests and lengths

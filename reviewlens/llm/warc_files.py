@@ -83,8 +83,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield pa.record_batch(list(zip(*rows)), schema)
 
-    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    uris = listing.select(F.regexp_replace("_metadata.file_path", "^s3[an]:", "s3:").alias("uri"))
+    uris = files.file_uris(spark, folder, pathGlobFilter="*.{warc,warc.gz}")
     return uris.mapInArrow(read_files, _RECORDS)
 
 
