@@ -5,9 +5,9 @@ result is written as Parquet and read again, so a lost executor costs at most pa
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlens.llm.decontamination import drop_contaminated
+from reviewlens.llm.frames import restored, set_aside
 from reviewlens.llm.jaccard import JaccardJoin
 from reviewlens.llm.mixing import mix_sources, repetition_rates
 from reviewlens.llm.quality import drop_outliers
@@ -22,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, repeated rows included; texts without words all stay."""
+    """Keep one row of each group of copies, repeated rows included; blank texts all stay."""
     return JaccardJoin(docs, width=5, threshold=0.8).deduplicated()
 
 
@@ -33,12 +33,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones, null included; copies keep their ``doc_id``."""
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
-    return mix_sources(rows, repetition_rates(docs)).select("document.*")
+    rows = set_aside(docs, doc_id="doc_id", text="text", source="source")
+    return restored(mix_sources(rows, repetition_rates(docs)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, its ``row_number``, ``shard`` and ``slot``, in that order."""
+    """Give every row, repeated or not, its ``row_number``, ``shard`` and ``slot``."""
     return Shards(docs, N_SHARDS).in_order()
 
 
