@@ -90,7 +90,7 @@ class Shards:
 
         once = self._rows.select("digest", *inputs_of(self._rows)).dropDuplicates(["digest"])
         copies = repeated(once.join(self._numbers, "digest"), "count", "copy")
-        numbered = copies.selectExpr("row", "first_number + copy AS row_number")
+        numbered = copies.selectExpr("*", "first_number + copy AS row_number")
         placed = numbered.withColumn("position", position_of("row_number")).selectExpr(
             "*",
             f"int(position % {self.n_shards}) AS shard",
