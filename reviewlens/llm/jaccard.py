@@ -4,9 +4,7 @@
    similar sets share a shingle in their short prefixes, so a document whose prefix holds only
    shingles of its own is done. That is most documents.
 2. Equal sets collapse into one, however many copies there are.
-3. The sets that share a prefix shingle meet in a *cell*. All shingles whose holders have the same
-   leader use one cell, so a set travels a few times and not once per shingle. A large cell is cut
-   into tiles of bounded size.
+3. The sets that share a prefix shingle meet in tiles of bounded size; see ``cells``.
 4. A tile filters by length, position and suffix, and verifies a pair only if it owns the pair's
    rarest common shingle, so no pair is verified twice.
 """
@@ -22,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reviewlens.llm.cells import Cells
 from reviewlens.llm.frames import broadcast_if_small, inputs_of, restored, set_aside, text_column
 from reviewlens.llm.lookups import Blocks, Found
 from reviewlens.llm.prefix_filter import join_trees, verified_pairs
@@ -29,8 +28,6 @@ from reviewlens.llm.tokens import Ragged, bounds_of, distinct, hashed_words, win
 from reviewlens.operators.graph import connected_components
 from reviewlens.sources.scratch import materialize_as_table
 
-STRIPE_SETS = "spark.reviewlens.llm.stripeSets"
-_STRIPE_TOKENS = 400_000
 _HASH_BITS = 56
 _ORDERED_SETS = "n_shingles long, fingerprint binary, tokens array<long>"
 
@@ -68,21 +65,25 @@ class JaccardJoin:
                 "tokens",
             )
         )
+        self._cells = Cells(self._sets, self._threshold)
 
-    def groups(self) -> DataFrame:
+    def groups(self, count_links: bool = True) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``set_id``.
 
         ``component_id`` is the smallest id that links lead to, and ``set_id`` the smallest with the
         very same set; both are null only if all those ids are. Links are counted and reduced to
         spanning trees inside the tiles, so no group is ever listed pair by pair.
+
+        Counting has to verify every pair in a crowd of near copies. Without ``count_links`` there
+        is no ``n_links``, and such a crowd costs work in proportion to its size.
         """
         alone = self._rows.where("fingerprint IS NULL").selectExpr(
             "doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links", "doc_id AS set_id"
         )
-        linked = self._memberships().select(
+        linked = self._memberships(count_links).select(
             "doc_id", "n_shingles", "component.doc_id", "n_links", "node.doc_id"
         )
-        return alone.union(linked)
+        return alone.union(linked) if count_links else alone.union(linked).drop("n_links")
 
     def pairs(self) -> DataFrame:
         """Each link between different sets, once: ``set_id``, ``other_set_id``, ``similarity``."""
@@ -96,13 +97,13 @@ class JaccardJoin:
                 yield pa.record_batch([ids.take(i), ids.take(j), share], ["a", "b", "similarity"])
 
         schema = f"a {id_type}, b {id_type}, similarity double"
-        links = self._tiles().applyInArrow(list_links, schema)
+        links = self._cells.all_tiles().applyInArrow(list_links, schema)
         ends = F.array_sort(F.array("a", "b"))
         return links.select(ends[0].alias("set_id"), ends[1].alias("other_set_id"), "similarity")
 
     def deduplicated(self) -> DataFrame:
         """The input with one row of each group, that with the smallest id, and all its columns."""
-        members = self._memberships().selectExpr(
+        members = self._memberships(count_links=False).selectExpr(
             "struct(doc_id, text_hash) AS key",
             "node = component AND doc_id <=> node.doc_id AS stays",
         )
@@ -118,8 +119,19 @@ class JaccardJoin:
             kept = kept.unionByName(once.select("key", "row.*"))
         return restored(kept)
 
-    def _memberships(self) -> DataFrame:
+    def _memberships(self, count_links: bool) -> DataFrame:
         """The linkable documents with their set's ``node``, ``component`` and ``n_links``."""
+        cells = self._cells
+        trees = self._trees(cells.all_tiles() if count_links else cells.neighbouring_tiles())
+        sets = self._components(trees)
+        if not count_links and cells.has_distant_stripes():
+            so_far = sets.select(F.xxhash64("node.fingerprint").alias("handle"), "component")
+            sets = self._components(trees.union(self._trees(cells.remaining_tiles(so_far))))
+        same_set = F.col("fingerprint") == F.col("node.fingerprint")
+        return self._linkable.join(broadcast_if_small(sets, 160), same_set)
+
+    def _trees(self, tiles: GroupedData) -> DataFrame:
+        """Each set ``a`` that has links in a tile, with their number and its root ``b`` there."""
         node_type, threshold = self._sets.schema["node"].dataType.simpleString(), self._threshold
 
         def reduce_links(tile: pa.Table) -> pa.Table:
@@ -132,9 +144,10 @@ class JaccardJoin:
             trees = {"a": tile["node"], "b": tile["node"].take(roots), "n_links": n_links}
             return pa.table(trees).filter(n_links > 0)
 
-        trees = materialize_as_table(
-            self._tiles().applyInArrow(reduce_links, f"a {node_type}, b {node_type}, n_links long")
-        )
+        schema = f"a {node_type}, b {node_type}, n_links long"
+        return materialize_as_table(tiles.applyInArrow(reduce_links, schema))
+
+    def _components(self, trees: DataFrame) -> DataFrame:
         facts = (
             self._sets.selectExpr("node", "node AS component", "copies - 1 AS n_links")
             .union(trees.select("a", "a", "n_links"))
@@ -143,47 +156,7 @@ class JaccardJoin:
         sets = facts.groupBy("node").agg(
             F.min("component").alias("component"), F.sum("n_links").alias("n_links")
         )
-        sets = broadcast_if_small(materialize_as_table(sets), 160)
-        return self._linkable.join(sets, F.col("fingerprint") == F.col("node.fingerprint"))
-
-    def _tiles(self) -> GroupedData:
-        """Each cell's sets, dealt into stripes; every two stripes, or one alone, make a tile."""
-        stripe_sets = int(self._sets.sparkSession.conf.get(STRIPE_SETS, "512"))
-        routes = materialize_as_table(self._routes())
-        load = F.greatest(F.count("*") / stripe_sets, F.sum("n_shingles") / _STRIPE_TOKENS)
-        large = routes.groupBy("cell").agg(F.ceil(load).alias("n_stripes")).where("n_stripes > 1")
-        routes = routes.join(broadcast_if_small(materialize_as_table(large), 32), "cell", "left")
-        members = routes.fillna({"n_stripes": 1}).drop("n_shingles").join(self._sets, "handle")
-        dealt = members.withColumn("stripe", F.pmod("handle", "n_stripes")).withColumn(
-            "other", F.explode(F.expr("sequence(0L, n_stripes - 1)"))
-        )
-        corners = {"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")}
-        return dealt.withColumns(corners).groupBy("cell", "low", "high")
-
-    def _routes(self) -> DataFrame:
-        """The cells that each set must visit, with the prefix tokens ``routed`` to each.
-
-        A token that follows the same token in all its holders is no pair's rarest, and is dropped.
-        """
-        above, below = self._threshold.as_integer_ratio()
-        least_overlap = f"(n_shingles * {above} + {below - 1}) div {below}"
-        prefixes = self._sets.selectExpr(
-            "handle",
-            "n_shingles",
-            f"slice(tokens, 1, int(size(tokens) - {least_overlap} + 1)) AS p",
-        )
-        postings = prefixes.selectExpr(
-            "handle",
-            "n_shingles",
-            "inline(transform(p, (t, i) -> struct(t AS token, if(i = 0, -1, p[i - 1]) AS before)))",
-        )
-        useful = F.expr("count(*) > 1 AND (min(before) < max(before) OR min(before) = -1)")
-        cells = postings.groupBy("token").agg(F.min("handle").alias("cell"), useful.alias("useful"))
-        cells = materialize_as_table(cells.where("useful").drop("useful"))
-        routed = postings.join(broadcast_if_small(cells, 32), "token")
-        return routed.groupBy("cell", "handle", "n_shingles").agg(
-            F.collect_list("token").alias("routed")
-        )
+        return materialize_as_table(sets)
 
 
 def shingle_sets(texts: pa.StringArray, width: int) -> Ragged:

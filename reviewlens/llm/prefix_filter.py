@@ -64,10 +64,14 @@ def _first_meetings(
     """Join the prefixes on their tokens; each pair comes once, at its rarest common token.
 
     Pairs are given as places in ``tokens``. Those whose rarest common token was routed to another
-    cell, and those inside one stripe of a tile that has two, belong to other tiles.
+    cell, those inside one stripe of a tile that has two, and those whose earlier stripes were
+    neighbours, belong to other tiles.
     """
     stripes, owners = tile["stripe"].to_numpy(), tokens.owners()
     unmet = np.triu((stripes[:, None] != stripes) | (tile["low"][0] == tile["high"][0]), 1)
+    if "earlier_stripe" in tile.column_names:
+        earlier = tile["earlier_stripe"].to_numpy()
+        unmet &= abs(earlier[:, None] - earlier) > 1
     routed_here = set(Ragged.from_arrow(tile["routed"]).values.tolist())
 
     postings = prefixes[np.argsort(tokens.values[prefixes], kind="stable")]

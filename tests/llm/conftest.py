@@ -1,8 +1,8 @@
 import pytest
 
+from reviewlens.llm.cells import STRIPE_SETS
 from reviewlens.llm.decontamination import INDEX_WORDS
 from reviewlens.llm.frames import BROADCAST_BYTES
-from reviewlens.llm.jaccard import STRIPE_SETS
 from reviewlens.llm.lookups import BLOCK_BYTES
 from reviewlens.session import temporary_settings
 

@@ -59,6 +59,8 @@ def test_groups_and_pairs_equal_those_of_all_pairs(spark, any_scale, width, thre
     sets, links, component = brute_force(dict(enumerate(texts)), width, Fraction(threshold))
     join = JaccardJoin(documents(spark, texts), width, float(threshold))
     assert_groups(join.groups(), sets, links, component)
+    uncounted = join.groups(count_links=False).select("doc_id", "component_id")
+    assert dict(uncounted.collect()) == component
     firsts = {sets[key]: key for key in sorted(sets, reverse=True)}.values()
     expected = {(*pair, share): 1 for pair, share in links.items() if set(pair) <= set(firsts)}
     assert len(expected) > 300 and tuples(join.pairs()) == expected
