@@ -72,8 +72,10 @@ class Shards:
         if n_shards < 1:
             raise ValueError("There must be at least one shard")
         self.n_shards = n_shards
-        digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
-        self._rows = set_aside(docs, doc_id="doc_id", digest=digest)
+        rows = set_aside(docs, doc_id="doc_id")
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*inputs_of(rows)), _EXACT_TIMES), 256))
+        # As a plain alias over renamed columns, it would give the optimizer 2 ** n constraints.
+        self._rows = rows.withColumn("digest", F.explode(F.array(digest)))
         self._numbers, n_rows = _first_numbers(self._rows.groupBy("doc_id", "digest").count())
         self.permutation = Permutation(n_rows, seed)
 
