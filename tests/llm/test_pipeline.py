@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from reviewlens.llm import queries
+from reviewlens.llm.__main__ import main
 from reviewlens.llm.licenses import with_licenses
 from reviewlens.llm.pii import pseudonymize
 from tests.llm.corpus import CLASHING_NAMES, DOCUMENTS, ODD_ROWS, by_id, edited, prose
@@ -90,3 +91,8 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert {row.doc_id for row in placed} <= set(range(150))
     assert sum(row.source == "rare" for row in placed) > 0.17 * len(placed)
     assert sorted(row.slot * 24 + row.shard for row in placed) == list(range(len(placed)))
+
+
+def test_the_command_line_writes_a_result(spark, corpus, tmp_path):
+    main(["license_scan", corpus[0], f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(corpus[1])
