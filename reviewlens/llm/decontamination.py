@@ -33,10 +33,11 @@ class Matching:
     in over ``stop_share`` of the entries are not indexed, unless an entry consists mostly of them.
 
     A word of an item is *found* if it lies in a run of ``run_words`` that the document has too. An
-    item has leaked if ``min_question`` of its question is found, or ``min_item`` of all its words.
+    item has leaked if ``min_question`` of its question is found, or ``min_item`` of all its words,
+    or ``min_stretch`` of its words in a row.
     """
 
-    stride: int = 64
+    stride: int = 32
     k1: float = 1.2
     b: float = 0.75
     stop_share: float = 0.02
@@ -44,6 +45,7 @@ class Matching:
     run_words: int = 4
     min_question: float = 0.7
     min_item: float = 0.5
+    min_stretch: int = 30
 
 
 def as_continuations(items: DataFrame, answer_share: float = 0.25) -> DataFrame:
@@ -167,19 +169,30 @@ def _find_leaks(
         (places, scores), length = zip(*hits), len(question) + len(answer)
         first = max(words.bounds[text], min(places) - length)
         near = words.values[first : min(words.bounds[text + 1], max(places) + 2 * stride + length)]
-        asked, answered = (_n_found(part, near, matching.run_words) for part in (question, answer))
-        parts = (asked, len(question)), (answered, len(answer))
-        shares = [found / n_words if n_words else None for found, n_words in parts]
-        overall = (asked + answered) / length
-        if (shares[0] or 0) >= matching.min_question or overall >= matching.min_item:
+        asked, answered = (_found(part, near, matching.run_words) for part in (question, answer))
+        if _has_leaked(asked, answered, matching):
+            shares = [found.mean() if len(found) else None for found in (asked, answered)]
             leaks[text].append((items["item_id"][item].as_py(), round(max(scores), 6), *shares))
     fields = [("item_id", items["item_id"].type), *((name, pa.float64()) for name in _MEASURES)]
     return pa.array(leaks, pa.list_(pa.struct(fields)))
 
 
-def _n_found(part: np.ndarray, near: np.ndarray, run_words: int) -> int:
-    """How many words of ``part`` lie in a run that ``near`` has too; a short part is one run."""
-    width = min(run_words, len(part))
+def _found(part: np.ndarray, near: np.ndarray, run_words: int) -> np.ndarray:
+    """Marks the words of ``part`` in a run that ``near`` has too; a short part is one run."""
+    width, found = min(run_words, len(part)), np.zeros(len(part), bool)
     runs, others = (zip(*(w[k:].tolist() for k in range(width))) for w in (part, near))
     present = set(others)
-    return len({i + k for i, run in enumerate(runs) if run in present for k in range(width)})
+    for start, run in enumerate(runs):
+        if run in present:
+            found[start : start + width] = True
+    return found
+
+
+def _has_leaked(asked: np.ndarray, answered: np.ndarray, matching: Matching) -> bool:
+    whole = np.concatenate([asked, answered])
+    longest_stretch = np.diff([-1, *np.flatnonzero(~whole), len(whole)]).max() - 1
+    return (
+        (len(asked) > 0 and asked.mean() >= matching.min_question)
+        or whole.mean() >= matching.min_item
+        or longest_stretch >= matching.min_stretch
+    )

@@ -27,7 +27,7 @@ def test_retrieval_equals_scoring_every_entry(block_size, threshold):
 
 
 def test_planted_items_are_found_wherever_they_start(spark, any_scale):
-    lengths = [6, 15, 40, 64, 65, 300, *range(20, 50)]
+    lengths = [6, 15, 27, 28, 65, 300, *range(20, 50)]
     items = [(n, prose(f"q{n}", length), prose(f"a{n}", 5)) for n, length in enumerate(lengths)]
     planted = [
         " ".join([prose(start, start), *items[start % 6][1:], prose(-start, start % 3 * 70)])
@@ -59,6 +59,16 @@ def test_overlap_decides_and_not_shared_words_alone(spark):
     assert drop_contaminated(docs, items.limit(0)).count() == 6
 
 
+def test_a_long_stretch_of_a_longer_item_is_a_leak(spark):
+    words = prose("long item", 400).split()
+    others = [(n, prose(n, 40), "ba") for n in range(1, 30)]
+    items = frame(spark, ITEMS, [(0, " ".join(words), None), *others])
+    texts = [
+        " ".join([prose(f"x{n}", n), *words[n : n + 32], prose(f"y{n}", 50)]) for n in range(80)
+    ]
+    assert drop_contaminated(documents(spark, texts), items).isEmpty()
+
+
 def test_items_from_one_template_are_all_retrieved(spark):
     template = prose("template", 40)
     items = frame(spark, "item_id long, text string", [(n, f"{template} {n}") for n in range(40)])
