@@ -59,7 +59,9 @@ SHAPES = (
         rf"""[^\s"',;&]{{5,}}[{_ALNUM}]""",
     ),
     Shape("secret", "A[KS]IA", "[A-Z0-9]{16}"),
+    Shape("secret", "(?:Bearer )?eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Shape("secret", "gh[pousr]_|xox[abpr]-|[sr]k_(?:live|test)_|sk-|AIza|Bearer ", r"[\w-]{20,}"),
+    Shape("secret", r"PRIVATE KEY-----\r?\n", r"[A-Za-z0-9+/=\r\n]{40,}[A-Za-z0-9=]"),
     Shape("iban", "", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?"),
     Shape("card", r"(?<!\d[.,])", r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Shape("national_id", "", r"\d{3}-\d\d-\d{4}"),

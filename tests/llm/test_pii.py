@@ -31,6 +31,8 @@ PLANTED = [
     ('token = "', "0123456789abcdef0123", "secret", r"\d{10}[a-f]{6}\d{4}"),
     ("db_password=", "Hunter-2x", "secret", r"[A-Z][a-z]{5}-\d[a-z]"),
     ("AKIA", "MADEUPFORTEST234", "secret", r"[A-Z]{13}\d{3}"),
+    ("Bearer eyJ", "madeupone.madeuptwo.madeupsix", "secret", r"[a-z]{9}(\.[a-z]{9}){2}"),
+    ("PRIVATE KEY-----\n", "madeup" * 8 + "\nKEY", "secret", r"[a-z]{48}\n[A-Z]{3}"),
     ("Dr. ", "Okonkwo", "name", r"[A-Z][a-z]{4,}"),
 ]
 
