@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from reviewlens.llm.tokens import slices
+from reviewlens.operators.skew import shuffle_partitions
 
 BROADCAST_BYTES = "spark.reviewlens.llm.broadcastBytes"
 _COPIES_PER_ARRAY = 1024
@@ -80,6 +81,6 @@ def sorted_by_fraction(rows: DataFrame, fraction: Column, *order: str) -> DataFr
 
     Unlike ``orderBy``, this need not compute the rows an extra time to sample range bounds.
     """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(rows)
     partition = F.least(F.floor(fraction * n), F.lit(n - 1)).cast("int")
     return rows.repartitionById(n, partition).sortWithinPartitions(*order)

@@ -90,6 +90,7 @@ class UrlModel:
 
         self.log_ratio = text_function(log_ratios, "double")
         scored = rows.where(held_out).select(self.log_ratio("text").alias("ratio"), "blocked")
+        # Log ratios per character stay within some dozens, so there are a few thousand cells.
         histogram = scored.groupBy(F.round("ratio", _CALIBRATION_DIGITS), "blocked").count()
         cells = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
         has_evidence = all(map(len, counts)) and len(set(cells[1])) == 2
