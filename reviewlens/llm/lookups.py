@@ -13,19 +13,20 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewlens.llm.frames import text_column
 from reviewlens.llm.tokens import Ragged, bounds_of, distinct, run_starts, slices
+from reviewlens.operators.skew import shuffle_partitions
 
 BLOCK_BYTES = "spark.reviewlens.llm.blockBytes"
 _KEYS_PER_FLUSH = 1_500_000
 _ROW_BYTES = 64
-_REQUESTS = "block long, shard long, keys binary, counts binary"
-_ANSWERS = "block long, shard long, values binary"
+_REQUESTS = "block int, shard int, keys binary, counts binary"
+_ANSWERS = "block int, shard int, values binary"
 
 KeysOf = Callable[[pa.StringArray], Ragged]
 Tally = tuple[np.ndarray, np.ndarray]
@@ -78,9 +79,9 @@ class Blocks:
         wanted = math.ceil(n_bytes / int(spark.conf.get(BLOCK_BYTES, str(8 << 20))))
         # There are as many shards as blocks; an odd number spreads keys made of whole bytes.
         self._count = max(wanted, spark.sparkContext.defaultParallelism) | 1
-        self._rows = rows.withColumn("text_hash", F.xxhash64("text")).withColumn(
-            "block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(self._count))
-        )
+        self._n_tasks = min(self._count, shuffle_partitions(docs))
+        block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(self._count)).cast("int")
+        self._rows = rows.withColumn("text_hash", F.xxhash64("text")).withColumn("block", block)
 
     def frequencies(self, hashes_of: KeysOf) -> Lookup:
         """For every 63-bit hash, how often it occurs in the whole corpus, or rarely more.
@@ -96,7 +97,7 @@ class Blocks:
             codes, _ = pd.factorize(asked.values)
             return _answers(requests, asked, np.bincount(codes, counts).astype(np.int64)[codes])
 
-        by_shard = self._requests(hashes_of, ignored_bits, counted=True).groupBy("shard")
+        by_shard = self._by("shard", self._requests(hashes_of, ignored_bits, counted=True))
         return Lookup(hashes_of, ignored_bits, by_shard.applyInArrow(answer, _ANSWERS))
 
     def values(self, keys_of: KeysOf, evaluate: Callable[[DataFrame], DataFrame]) -> Lookup:
@@ -112,10 +113,10 @@ class Blocks:
             places = pd.Index(table["key"].to_numpy() // n_shards).get_indexer(asked.values)
             return _answers(requests, asked, table["value"].to_numpy()[places])
 
-        by_shard = self._requests(keys_of, 0, counted=False).groupBy("shard")
+        by_shard = self._by("shard", self._requests(keys_of, 0, counted=False))
         table = evaluate(by_shard.applyInArrow(distinct_keys, "key long"))
-        table = table.select("key", "value", (F.col("key") % n_shards).alias("home"))
-        answers = by_shard.cogroup(table.groupBy("home")).applyInArrow(answer, _ANSWERS)
+        table = table.select("key", "value", (F.col("key") % n_shards).cast("int").alias("home"))
+        answers = by_shard.cogroup(self._by("home", table)).applyInArrow(answer, _ANSWERS)
         return Lookup(keys_of, 0, answers)
 
     def apply(self, finish: Callable[..., Mapping], ddl: str, *lookups: Lookup) -> DataFrame:
@@ -142,9 +143,13 @@ class Blocks:
         answers = lookups[0].answers.withColumn("lookup", F.lit(0))
         for i, lookup in enumerate(lookups[1:], 1):
             answers = answers.union(lookup.answers.withColumn("lookup", F.lit(i)))
-        answers = answers.withColumnRenamed("block", "asker").groupBy("asker")
+        answers = self._by("asker", answers.withColumnRenamed("block", "asker"))
         schema = StructType([*self._rows.select("doc_id", "text_hash").schema, *results])
-        return self._rows.groupBy("block").cogroup(answers).applyInArrow(finish_block, schema)
+        return self._by("block", self._rows).cogroup(answers).applyInArrow(finish_block, schema)
+
+    def _by(self, number: str, rows: DataFrame) -> GroupedData:
+        """Group by a block or shard number. Tasks take them in turn, as hashing is uneven."""
+        return rows.repartitionById(self._n_tasks, number).groupBy(number)
 
     def _requests(self, keys_of: KeysOf, ignored_bits: int, counted: bool) -> DataFrame:
         n_shards, arrow_schema = self._count, to_arrow_schema(StructType.fromDDL(_REQUESTS))
@@ -167,7 +172,7 @@ class Blocks:
 
         # Fresh column identities keep Spark from taking the later cogroup for an unclear self-join.
         rows = self._rows.toDF(*self._rows.columns)
-        return rows.groupBy("block").applyInArrow(ask, _REQUESTS)
+        return self._by("block", rows).applyInArrow(ask, _REQUESTS)
 
 
 def _found(
