@@ -3,7 +3,8 @@
 Exploding texts into a row per token would shuffle many times the corpus and send every occurrence
 of a common token to one task. Here documents are dealt into blocks of a few megabytes. A block asks
 once for each of its distinct keys, in one packed row per shard of the key space, and gets the
-values back in the same order. Blocks and shards keep their size as the corpus grows.
+values back in the same order. Blocks and shards keep their size as the corpus grows. Only the rows
+get shorter, down to one key each, which is what a plain join of the blocks' keys would shuffle.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewlens.llm.frames import text_column
-from reviewlens.llm.tokens import Ragged, bounds_of, distinct, run_starts, slices
+from reviewlens.llm.tokens import Ragged, bounds_of, distinct, run_starts, slices, utf8_bytes
 from reviewlens.operators.skew import shuffle_partitions
 
 BLOCK_BYTES = "spark.reviewlens.llm.blockBytes"
@@ -93,7 +94,7 @@ class Blocks:
 
         def answer(requests: pa.Table) -> pa.Table:
             asked = _asked(requests)
-            counts = np.concatenate([_unpack(blob) for blob in requests["counts"].to_pylist()])
+            counts = _unpacked(requests["counts"]).values
             codes, _ = pd.factorize(asked.values)
             return _answers(requests, asked, np.bincount(codes, counts).astype(np.int64)[codes])
 
@@ -162,11 +163,13 @@ class Blocks:
             order = _by_shard(keys, n_shards)
             (keys, shards), counts = np.divmod(keys[order], n_shards), counts[order]
             starts = np.flatnonzero(run_starts(shards))
+            bounds, gaps = np.append(starts, len(keys)), np.diff(keys, prepend=0)
+            gaps[starts] = keys[starts]
             columns = {
                 "block": np.full(len(starts), block["block"][0].as_py()),
                 "shard": shards[starts],
-                "keys": [_pack(np.diff(part, prepend=0)) for part in np.split(keys, starts)[1:]],
-                "counts": [_pack(n) if counted else b"" for n in np.split(counts, starts)[1:]],
+                "keys": _packed(Ragged(gaps, bounds)),
+                "counts": _packed(Ragged(counts, bounds)) if counted else pa.nulls(len(starts)),
             }
             return pa.table(columns, arrow_schema)
 
@@ -181,8 +184,7 @@ def _found(
     parts = [keys_of(texts) for texts in slices(block["text"])]
     keys = distinct(np.concatenate([distinct(part.values >> ignored_bits) for part in parts]))
     index = pd.Index(keys[_by_shard(keys, n_shards)])
-    blobs = answers.sort_by("shard")["values"].to_pylist()
-    values = np.concatenate([keys[:0], *map(_unpack, blobs)])
+    values = _unpacked(answers.sort_by("shard")["values"]).values
     for part in parts:
         yield Found(part, values[index.get_indexer(part.values >> ignored_bits)])
 
@@ -200,22 +202,36 @@ def _by_shard(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def _asked(requests: pa.Table) -> Ragged:
-    parts = [np.cumsum(_unpack(blob)) for blob in requests["keys"].to_pylist()]
-    return Ragged(np.concatenate(parts), bounds_of([len(part) for part in parts]))
+    """The keys of each request, from the gaps between them; an overflow of the sums cancels out."""
+    gaps = _unpacked(requests["keys"])
+    sums = bounds_of(gaps.values)
+    return Ragged(sums[1:] - np.repeat(sums[gaps.bounds[:-1]], gaps.lengths()), gaps.bounds)
 
 
 def _answers(requests: pa.Table, asked: Ragged, values: np.ndarray) -> pa.Table:
-    blobs = [_pack(part) for part in np.split(values, asked.bounds[1:-1])]
-    return requests.select(["block", "shard"]).append_column("values", pa.array(blobs))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """A byte for the width needed, then all lowest bytes, all second bytes and so on."""
-    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + planes.tobytes()
-
-
-def _unpack(blob: bytes) -> np.ndarray:
-    planes = np.frombuffer(blob, np.uint8, offset=1).reshape(blob[0], -1)
-    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+    packed = _packed(Ragged(values, asked.bounds))
+    return requests.select(["block", "shard"]).append_column("values", packed)
+
+
+def _packed(numbers: Ragged) -> pa.BinaryArray:
+    """Each list as LEB128: seven bits per byte, with the eighth set where more bytes follow."""
+    rest, bounds = numbers
+    width = max(1, math.ceil(int(rest.max(initial=0)).bit_length() / 7))
+    digits, is_used = np.empty((width, len(rest)), np.uint8), np.ones((width + 1, len(rest)), bool)
+    for place in range(width):
+        digits[place], rest = rest & 127, rest >> 7
+        is_used[place + 1] = rest > 0
+    digits |= is_used[1:].view(np.uint8) << 7
+    offsets = bounds_of(is_used[:-1].sum(axis=0, dtype=np.uint8))[bounds].astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(digits.T[is_used[:-1].T])]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpacked(lists: pa.ChunkedArray) -> Ragged:
+    data, offsets = utf8_bytes(lists.cast(pa.binary()).combine_chunks())
+    lasts = np.flatnonzero(data < 128)
+    numbers, widths = data[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
+    for back in range(1, widths.max(initial=0)):
+        wider = np.flatnonzero(widths > back)
+        numbers[wider] = numbers[wider] << 7 | data[lasts[wider] - back] & 127
+    return Ragged(numbers, np.searchsorted(lasts, offsets))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from reviewlens.llm import tokens
 from reviewlens.llm.frames import repeated
-from reviewlens.llm.lookups import count_keys
+from reviewlens.llm.lookups import Blocks, count_keys
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import frame, tuples
 
@@ -46,6 +46,24 @@ def test_keys_are_counted_over_all_texts(spark, any_scale):
     assert sorted(row["count"] for row in counted.collect()) == sorted(expected.values())
 
 
+def test_every_token_gets_its_frequency_and_its_value_from_a_table(spark, any_scale):
+    def listed(frequencies, halves):
+        assert (halves.values == halves.keys.values // 2).all()
+        return {"counts": tokens.Ragged(frequencies.values, frequencies.keys.bounds).to_arrow()}
+
+    some = [*ODD_TEXTS, *(prose(n, 300) for n in range(30))]
+    blocks = Blocks(documents(spark, some))
+    halves = blocks.values(
+        tokens.hashed_words, lambda keys: keys.selectExpr("*", "key div 2 value")
+    )
+    found = blocks.apply(
+        listed, "counts array<long>", blocks.frequencies(tokens.hashed_words), halves
+    )
+    counts = Counter(word for text in some for word in words_of(text))
+    expected = {n: [counts[word] for word in words_of(text)] for n, text in enumerate(some)}
+    assert dict(found.select("doc_id", "counts").collect()) == expected
+
+
 def test_rows_are_repeated_any_number_of_times(spark):
     counts = [0, 1, 1024, 2500]
     result = repeated(frame(spark, "n long", counts), "n", "copy")
