@@ -40,16 +40,24 @@ class ContextTree:
     """Predicts the UTF-8 bytes of ``text``, A-Z lower-cased, from up to ``depth`` bytes before.
 
     The counts of all grams stay in a table. The branches under each two-byte context are weighed
-    independently, and only the trunk above them, at most 65,536 nodes, leaves the executors.
+    independently, and only the trunk above them, at most 65,536 nodes, leaves the executors. A
+    branch has at most ``256 ** (depth - 1)`` grams, however often its context occurs.
+
+    ``counts`` is the whole model: write it to keep it, and give it to the constructor to go on.
     """
 
-    def __init__(self, training: DataFrame, depth: int = 4) -> None:
+    @classmethod
+    def fit(cls, training: DataFrame, depth: int = 4) -> "ContextTree":
+        """Count the grams of every training text."""
+        counts = count_keys(training, partial(_lower_case_grams, depth=depth))
+        return cls(materialize_as_table(counts), depth)
+
+    def __init__(self, counts: DataFrame, depth: int) -> None:
         if not _TRUNK_DEPTH < depth <= 6:
             raise ValueError("The depth must be 2 to 6 bytes")
-        self._depth = depth
+        self.counts, self._depth = counts, depth
         self.grams_of = partial(_lower_case_grams, depth=depth)
-        self.counts = materialize_as_table(count_keys(training, self.grams_of))
-        parallelism = training.sparkSession.sparkContext.defaultParallelism
+        parallelism = counts.sparkSession.sparkContext.defaultParallelism
         self._n_groups = max(parallelism, self.counts.count() // _GRAMS_PER_GROUP)
 
         def weigh_branches(grams: pa.Table) -> pa.Table:

@@ -139,8 +139,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
     training = docs.where(~held_out)
-    baseline = Unigrams(training)
-    return score_documents(docs, ContextTree(training), baseline).select(
+    baseline = Unigrams.fit(training)
+    return score_documents(docs, ContextTree.fit(training), baseline).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

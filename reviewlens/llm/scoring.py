@@ -19,9 +19,13 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double, bits_pe
 class Unigrams:
     """The baseline: additively smoothed counts of the words of each ``text`` and of its end."""
 
-    def __init__(self, training: DataFrame, smoothing: float = 0.1) -> None:
-        self.smoothing = smoothing
-        self.counts = materialize_as_table(count_keys(training, _tokens))
+    @classmethod
+    def fit(cls, training: DataFrame, smoothing: float = 0.1) -> "Unigrams":
+        """Count the tokens of every training text."""
+        return cls(materialize_as_table(count_keys(training, _tokens)), smoothing)
+
+    def __init__(self, counts: DataFrame, smoothing: float) -> None:
+        self.counts, self.smoothing = counts, smoothing
         self.n_tokens, self.n_distinct = self.counts.selectExpr(
             "coalesce(sum(count), 0)", "count(*)"
         ).first()

@@ -63,14 +63,14 @@ def test_scores_equal_the_ratio_of_weighted_probabilities(spark, any_scale, dept
     texts = [*ODD_TEXTS[:-1], *(prose(n, 80) for n in range(12)), "never seen: §¶"]
     training = documents(spark, texts[:-4])
     scores = score_documents(
-        documents(spark, texts), ContextTree(training, depth), Unigrams(training)
+        documents(spark, texts), ContextTree.fit(training, depth), Unigrams.fit(training)
     )
     expected = map(textbook_scorer(texts[:-4], depth), texts)
     assert [row.score for _, row in sorted(by_id(scores).items())] == pytest.approx(list(expected))
 
 
 def test_the_next_byte_has_a_proper_distribution(spark):
-    tree = ContextTree(documents(spark, [prose(n, 300) for n in range(5)]), 3)
+    tree = ContextTree.fit(documents(spark, [prose(n, 300) for n in range(5)]), 3)
     contexts = [int.from_bytes(context) for context in (b"ren", b"q n", b"???")]
     grams = frame(spark, "key long", [c << 8 | byte for c in contexts for byte in range(256)])
     totals = Counter()
@@ -82,7 +82,7 @@ def test_the_next_byte_has_a_proper_distribution(spark):
 def test_a_tree_without_training_spends_eight_bits(spark):
     nothing = documents(spark, [])
     scores = score_documents(
-        documents(spark, ["abc", None]), ContextTree(nothing), Unigrams(nothing)
+        documents(spark, ["abc", None]), ContextTree.fit(nothing), Unigrams.fit(nothing)
     )
     assert tuples(scores.select("bits_per_byte", "n_known", "base_score")) == {(8, 0, 0): 2}
 
