@@ -116,6 +116,7 @@ def _run(spark: SparkSession, scope: Scope, options: argparse.Namespace) -> Data
             "detector": CommandDetector(shlex.split(options.detector)),
             "limits": replace(limits.default, **_given(chosen)),
             "trial_size": options.trial_size,
+            "checkpoint": options.checkpoint,
         }
     result = function(spark, options.input, **_accepted(function, _given(offered)))
     if options.output:
@@ -161,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--host", help="host in the addresses of pull requests")
     run.add_argument("--detector", help="command with {repository} and {target} that prints JSON")
     run.add_argument("--detector-folder", help="folder of a detector's result and checkpoint files")
+    run.add_argument("--checkpoint", help="checkpoint file that detect_prs resumes from")
     run.add_argument("--sheet", help="hand-labelled CSV file or folder")
     run.add_argument("--timeout", type=float, help="seconds allowed per detector call")
     run.add_argument("--concurrency", type=int, help="detector calls at the same time")

@@ -16,42 +16,41 @@ _REFACTORING = (
 DOCUMENT = f"struct<commits: array<struct<sha1: string, refactorings: array<{_REFACTORING}>>>>"
 CHECKPOINT = f"map<string, {DOCUMENT}>"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'rejected')"
+)
 
 # No text can know this word, so none can imitate the envelope that it is parsed in.
 _SEAL = f"seal_{uuid.uuid4().hex}"
-# For each type, a value that bears the seal, and the test for it.
+# For each type, a value that bears the seal, and the test for it on the list in the envelope.
 _LAST_VALUES = {
-    DOCUMENT: ({"commits": [{"sha1": _SEAL}]}, lambda v: F.get(v["commits"], 0)["sha1"] == _SEAL),
-    CHECKPOINT: ({_SEAL: None}, lambda v: F.map_contains_key(v, _SEAL)),
+    DOCUMENT: (
+        {"commits": [{"sha1": _SEAL}]}, f"get(get(e.{_SEAL}, 1).commits, 0).sha1 = '{_SEAL}'"
+    ),
+    CHECKPOINT: ({_SEAL: None}, f"map_contains_key(get(e.{_SEAL}, 1), '{_SEAL}')"),
 }
 # A leaf's name before something other than text or null, or a letter written as an escape.
 _DOUBTFUL_LEAF = r'"(?:sha1|type|description|filePath)"\s*+:\s*+[^"n]|\\u00[3-7]'
 
 
-def parse_whole(text: Column | str, schema: str) -> Column:
-    """The value of a text that is exactly one ``DOCUMENT`` or ``CHECKPOINT``, else null.
+def parse_whole(text: str, schema: str) -> Column:
+    """The value of a column whose text is exactly one ``DOCUMENT`` or ``CHECKPOINT``, else null.
 
     ``from_json`` alone ignores whatever follows the first value and salvages parts of a broken
     one. Parsing the text inside a sealed envelope exposes both, still in a single pass. It also
     reads any value as text, so the rare texts with a doubtful leaf are parsed again to check types.
     """
     last_value, bears_seal = _LAST_VALUES[schema]
-    sealed = F.concat(F.lit(f'{{"{_SEAL}": ['), text, F.lit(f", {json.dumps(last_value)}]}}"))
-    envelope = F.from_json(sealed, f"{_SEAL} array<{schema}>, rejected string", _STRICT)
-    untyped = F.from_json(text, schema.replace(": string", ": variant"))
-    has_text_leaves = ~F.rlike(text, F.lit(_DOUBTFUL_LEAF)) | _all_text(untyped, _type_of(schema))
-
-    def only_value(parsed: Column) -> Column:
-        values = parsed[_SEAL]
-        intact = parsed["rejected"].isNull() & (F.size(values) == 2) & bears_seal(F.get(values, 1))
-        return F.when(intact & has_text_leaves, values[0])
-
-    return F.transform(F.array(envelope), only_value)[0]
+    sealed = f"""'{{"{_SEAL}": [' || {text} || ', {json.dumps(last_value)}]}}'"""
+    envelope = f"from_json({sealed}, '{_SEAL} array<{schema}>, rejected string', {_STRICT})"
+    untyped = f"from_json({text}, '{schema.replace(': string', ': variant')}')"
+    all_text = _all_text(f"array({untyped})", ArrayType(_type_of(schema)))
+    intact = (
+        f"e.rejected IS NULL AND size(e.{_SEAL}) = 2 AND {bears_seal}"
+        f" AND ({text} NOT RLIKE r'{_DOUBTFUL_LEAF}' OR {all_text})"
+    )
+    return F.expr(f"transform(array({envelope}), e -> if({intact}, e.{_SEAL}[0], NULL))[0]")
 
 
 def list_size(entries: Column) -> Column:
@@ -79,12 +78,12 @@ def _type_of(schema: str) -> DataType:
     return DataType.fromDDL(schema)
 
 
-def _all_text(value: Column, data_type: DataType) -> Column:
-    """Whether every leaf of a value, parsed as a variant, is text or null."""
+def _all_text(value: str, data_type: DataType) -> str:
+    """SQL for whether every leaf of a value, parsed as a variant, is text or null."""
     if isinstance(data_type, MapType):
-        return _all_text(F.map_values(value), ArrayType(data_type.valueType))
+        return _all_text(f"map_values({value})", ArrayType(data_type.valueType))
     if isinstance(data_type, ArrayType):
-        return value.isNull() | F.forall(value, lambda item: _all_text(item, data_type.elementType))
+        return f"forall({value}, item -> {_all_text('item', data_type.elementType)}) IS NOT FALSE"
     if isinstance(data_type, StructType):
-        return F.least(F.lit(True), *(_all_text(value[f.name], f.dataType) for f in data_type))
-    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+        return " AND ".join(_all_text(f"{value}.{f.name}", f.dataType) for f in data_type)
+    return f"ifnull(schema_of_variant({value}), 'VOID') IN ('STRING', 'VOID')"

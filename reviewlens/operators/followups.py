@@ -41,7 +41,6 @@ class FollowUps:
     def __init__(self, comments: DataFrame, timeline: DataFrame, fill_rule: str = "forward"):
         if fill_rule not in FILL_RULES:
             raise ValueError(f"The fill rule must be one of {list(FILL_RULES)}")
-        self._committed_at = F.col(FILL_RULES[fill_rule]).alias("committed_at")
         self.comments = materialize(comments)
         commented, logged = self.comments.select("pr_id"), timeline.select("pr_id").dropna()
         n_comments, self._most_comments, has_hot_pr = _sizes(commented, logged)
@@ -51,23 +50,30 @@ class FollowUps:
             self._hot = HotKeys.find(self.commented_prs.thin(logged).union(commented), ["pr_id"])
         events = with_event_times(self.commented_prs.restrict(timeline), self._hot)
         self._commit_events = events.where(IS_COMMIT)
+        self._dated_commits = self._commit_events.selectExpr(
+            "pr_id", "seq", "commit_id", f"{FILL_RULES[fill_rule]} AS committed_at"
+        ).dropna(subset="committed_at")
 
     @cached_property
     def commits(self) -> DataFrame:
         """The commented PRs' commit events that have a time, ``committed_at``, once filled."""
-        dated = self._commit_events.select("pr_id", "seq", "commit_id", self._committed_at)
-        return materialize(dated.dropna(subset="committed_at"))
+        return materialize(self._dated_commits)
+
+    @cached_property
+    def _distinct_commits(self) -> DataFrame:
+        # Filling has just partitioned the events by PR, so grouping them here needs no shuffle.
+        logged = self._dated_commits.groupBy("pr_id", "commit_id")
+        return materialize(
+            logged.agg(F.max("committed_at").alias("_at"), F.min("seq").alias("_id"))
+        )
 
     def commit_times(self) -> DataFrame:
         """Each PR's distinct commits, by ``sha``, at the latest time they were logged.
 
         A commit follows a comment exactly if this time is after the comment's.
         """
-        return (
-            self.commits.dropna(subset="commit_id")
-            .groupBy("pr_id", F.col("commit_id").alias("sha"))
-            .agg(F.max("committed_at").alias("committed_at"))
-        )
+        named = self._distinct_commits.dropna(subset="commit_id")
+        return named.selectExpr("pr_id", "commit_id AS sha", "_at AS committed_at")
 
     def pairs(self) -> DataFrame:
         """One row per comment and later commit event."""
@@ -112,9 +118,7 @@ class FollowUps:
 
         A commit event without a SHA makes a comment followed but is not counted.
         """
-        commits = self.commits.groupBy("pr_id", "commit_id").agg(
-            F.max("committed_at").alias("_at"), F.min("seq").alias("_id")
-        )
+        commits = self._distinct_commits
         marks = commits.selectExpr("pr_id", "_at", "_id", "int(commit_id IS NOT NULL) AS _named")
         return (
             self._look_ahead(marks, {"n_followups": RunningSum("_named", reverse=True)})

@@ -61,21 +61,19 @@ def by_pr(comments: DataFrame, host: str | None = None) -> DataFrame:
     the task that assembles a PR's row holds no more than that row's own content. Where even that
     is too much for one row, use ``pr_lines``.
     """
-    is_own = F.isnull("field")
-    listed = F.when(~is_own, F.struct("place", "field", "value"))
+    own = ("place", *COUNTS)
+    listed = F.expr("if(field IS NULL, NULL, struct(place, field, value))")
     prs = (
         _first_places(comments)
         .groupBy("pr_id")
         .agg(
-            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("place", *COUNTS)),
-            F.sort_array(F.collect_list(listed)).alias("values"),
+            *(F.expr(f"max({name}) FILTER (WHERE field IS NULL) AS {name}") for name in own),
+            F.sort_array(F.collect_list(listed)).alias("lines"),
         )
     )
-
-    def values_of(field: str) -> Column:
-        return F.filter("values", lambda entry: entry["field"] == field)["value"]
-
-    distinct = {name: values_of(name) for name in LISTS}
+    distinct = {
+        name: F.expr(f"filter(lines, line -> line.field = '{name}').value") for name in LISTS
+    }
     first = {name: F.col("place")[name] for name in ("agent", "html_url")}
     shown = {
         **_address_parts(host),

@@ -10,6 +10,7 @@ from reviewlens.operators.sandbox import Detector
 from reviewlens.plans.study import COMMIT_DETECTIONS, PR_DETECTIONS, Study
 from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.bundles import publish
+from reviewlens.sources.detector_files import read_checkpoint_files
 from reviewlens.sources.scratch import materialize, new_folder
 from reviewlens.sources.stored import KeyedTable
 from reviewlens.sources.tables import read_table
@@ -96,12 +97,14 @@ def detect_prs(
     scope: Scope = DEFAULT_SCOPE,
     limits: Limits = PR_LIMITS,
     trial_size: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Job: run a detector over the cohort's PRs, skipping those that already have a result.
 
     ``status`` tells where a PR's result came from (``checkpoint``, ``saved`` or ``detected``) or
     why there is none (``error`` or ``timeout``). Run it with the same ``output_dir`` to resume.
     To try a detector out, ``trial_size`` restricts the run to that many of the PRs still pending.
+    ``checkpoint`` is a file, or a folder of them, in which an earlier session saved its progress.
     """
     output_dir = output_dir or new_folder(spark, "detector")
     folder = f"{output_dir}/{PR_DETECTIONS}"
@@ -111,7 +114,7 @@ def detect_prs(
         resumed = scope.with_detections_in(output_dir)
         chosen = pending_detector_work(spark, data_dir, resumed, trial_size).where("in_trial")
     requested = chosen.select("pr_id", "full_name", "number")
-    saved = DataFrame.union(*_saved_results(study)).selectExpr(
+    saved = DataFrame.union(*_saved_results(study, checkpoint)).selectExpr(
         "*", "origin = 'checkpoint' AS preferred", "if(origin = 'run', 'saved', origin) AS status"
     )
     best = greatest_per_group(saved, ["pr_id"], ["preferred", "result_at", "origin_id"])
@@ -168,11 +171,11 @@ def _complete(
     return outcome
 
 
-def _saved_results(study: Study) -> tuple[DataFrame, DataFrame]:
-    return (
-        detections.checkpoint_results(study.table("detector_checkpoints")),
-        detections.run_results(study.runs),
-    )
+def _saved_results(study: Study, checkpoint: str | None = None) -> tuple[DataFrame, DataFrame]:
+    checkpoints = study.table("detector_checkpoints")
+    if checkpoint:
+        checkpoints = checkpoints.unionByName(read_checkpoint_files(study.spark, checkpoint))
+    return detections.checkpoint_results(checkpoints), detections.run_results(study.runs)
 
 
 def _progress(study: Study) -> DataFrame:

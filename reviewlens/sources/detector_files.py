@@ -89,7 +89,8 @@ def read_documents(expected: DataFrame, folder: str, file_name: Column) -> DataF
     return (
         named.repartition(expected.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(with_bytes, f"{named.schema.toDDL()}, _bytes binary")
-        .withColumn("document", parse_whole(text, DOCUMENT))
+        .withColumn("_text", text)
+        .withColumn("document", parse_whole("_text", DOCUMENT))
         .select(*expected.columns, status.alias("status"), "document")
     )
 

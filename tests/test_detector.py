@@ -131,6 +131,11 @@ def test_prs_with_a_result_are_skipped_and_failures_are_retried(spark, awkward_d
     assert sorted(row[:3] for row in trial.collect()) == sorted(pending)[:2]
     assert calls(journal) == Counter(f"{name}@{number}" for _, name, number in sorted(pending)[:2])
 
+    checkpoint = tmp_path / "progress.json"
+    checkpoint.write_text(json.dumps({pr_id: {} for pr_id, *_ in requested}))
+    resumed = detect_prs(spark, awkward_dir, recording(journal), checkpoint=str(checkpoint))
+    assert {row.status for row in resumed.where("pr_id >= 0").collect()} == {"checkpoint"}
+
 
 def test_a_detector_that_turns_slow_is_still_saved_in_time(spark, tmp_path):
     journal = tmp_path / "journal"

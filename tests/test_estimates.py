@@ -13,7 +13,13 @@ from reviewlens.sources.bundles import read_published
 from reviewlens.vocabulary import AGENTS, LABELS, LANGUAGES
 from tests.support import query, records, tuples, write_tables
 
-NEEDS_OTHER_INPUT = {"comment_report_bundle", "detect_prs", "detect_commits"}
+NEEDS_OTHER_INPUT = {
+    "comment_report_bundle",
+    "detect_prs",
+    "detect_commits",
+    "outcomes_from_detector_folder",
+    "score_labelled_csv",
+}
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -31,6 +37,9 @@ def area_under_curve(rows):
 )
 def test_on_empty_tables(spark, empty_dir, name):
     rows = catalogue()[name](spark, empty_dir).collect()
+    if name == "export_sheet_widths":
+        assert len({row.sheet for row in rows}) == 10
+        rows = [row for row in rows if row.max_length and row.sheet not in ("Resume", "Analyse_P1")]
     even_odds = [(0, 1.0)] * 8
     assert [row[1:] for row in rows] == (even_odds if name == "agent_effect_regression" else [])
 
