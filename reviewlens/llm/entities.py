@@ -44,6 +44,7 @@ _START, _END = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _HEXTET = f"(?::{_HEX}{{1,4}})"
+_IN_SECRET = r"""[^\s"',;&]"""
 _SECRET_WORDS = "(?i:password|passwd|passwort|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 
 # Where several fit at one place, the first is taken.
@@ -55,8 +56,8 @@ SHAPES = (
     ),
     Shape(
         "secret",
-        rf"""{_SECRET_WORDS}["']?(?: ?= ?|: ?(?=["']|\S{{0,63}}\d))["']?""",
-        rf"""[^\s"',;&]{{5,}}[{_ALNUM}]""",
+        rf"""{_SECRET_WORDS}["']?(?: ?= ?|: ?(?=["']|{_IN_SECRET}{{0,63}}\d))["']?""",
+        f"{_IN_SECRET}{{5,}}[{_ALNUM}]",
     ),
     Shape("secret", "A[KS]IA", "[A-Z0-9]{16}"),
     Shape("secret", "(?:Bearer )?eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),

@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reviewlens.llm.licenses import CONFIDENCE, Rule, default_rules, parse_rules, with_licenses
 from reviewlens.llm.queries import license_scan
@@ -46,6 +48,13 @@ def test_there_are_hundreds_of_distinct_gated_rules():
         assert Rule("x", "name", "one|other").keywords
 
 
+@given(st.sampled_from(default_rules()), st.data())
+@settings(max_examples=800, deadline=None, database=None, derandomize=True)
+def test_whatever_a_rule_matches_has_its_keywords(rule, data):
+    match = data.draw(st.from_regex(re.compile(rule.expression, re.ASCII), fullmatch=True))
+    assert set(rule.keywords) <= set(match.encode().split(b" "))
+
+
 def test_the_most_specific_reading_of_each_notice_stands(spark, any_scale):
     result = by_id(with_licenses(documents(spark, NOTICES)))
     assert [result[n].labels for n in range(len(NOTICES))] == list(NOTICES.values())

@@ -104,7 +104,7 @@ def test_clean_texts_are_left_alone(spark):
         *ODD_TEXTS,
         prose(0, 100_000),
         "Version 2.0, 1.2.3.4.5, 999.1.1.1, on 2024-01-15 at 12:30:45, pi is 3.141592653589793.",
-        "The General Public License. A token: something. Anna went to @home. Use std::vector.",
+        "The General Public License. A token: something,1. Anna went to @home. Use std::vector.",
     ]
     result = by_id(pseudonymize(documents(spark, texts), "key"))
     assert all((result[n].text, result[n].spans) == (text, []) for n, text in enumerate(texts))

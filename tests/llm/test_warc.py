@@ -8,10 +8,11 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 
 from reviewlens.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from reviewlens.llm.warc import read_captures, resolve_revisits, write_archives
-from reviewlens.llm.warc_files import parse_records
+from reviewlens.llm.warc_files import parse_records, read_records, write_records
 from tests.llm.corpus import CLASHING_NAMES, by_id, prose
 from tests.support import frame, tuples
 
@@ -55,6 +56,20 @@ def test_headers_on_disk_are_fresh_and_consistent(spark, tmp_path):
         write_archives(frame(spark, PAGES, ROWS[:1]), f"{tmp_path}/a")
 
 
+def test_a_task_lost_while_writing_leaves_each_record_once(spark, tmp_path):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    head = "'WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 6\r\n\r\n'"
+    numbers = spark.range(100_000, 160_000, numPartitions=2).mapInArrow(lost_once, "id long")
+    records = numbers.selectExpr(f"binary({head}) AS head", "binary(string(id)) AS payload")
+    assert write_records(records, f"{tmp_path}/a", "2025-01-01T00:00:00Z") == 60_000
+    read = read_records(spark, f"{tmp_path}/a").where("headers['warc-type'] = 'resource'")
+    assert read.selectExpr("count(*)", "count(DISTINCT payload)").first() == (60_000, 60_000)
+
+
 def test_a_revisit_without_its_response_stays_unresolved(spark, tmp_path):
     (tmp_path / "other.warc").write_bytes(
         b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Target-URI: http://a/\r\n folded\r\n"
