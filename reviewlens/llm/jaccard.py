@@ -52,13 +52,13 @@ class JaccardJoin:
         self._rows = materialize_as_table(blocks.apply(order, _ORDERED_SETS, frequencies))
         self._linkable = self._rows.where("fingerprint IS NOT NULL")
         sets = self._linkable.groupBy("fingerprint", "n_shingles").agg(
-            F.min("doc_id").alias("doc_id"),
+            F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash)) AS first_row"),
             F.count("*").alias("copies"),
             F.first("tokens", ignorenulls=True).alias("tokens"),
         )
         self._sets = materialize_as_table(
             sets.selectExpr(
-                "struct(doc_id IS NULL AS unnamed, doc_id, fingerprint) AS node",
+                "struct(first_row.*, fingerprint) AS node",
                 "xxhash64(fingerprint) AS handle",
                 "n_shingles",
                 "copies",
@@ -75,7 +75,7 @@ class JaccardJoin:
         spanning trees inside the tiles, so no group is ever listed pair by pair.
 
         Counting has to verify every pair in a crowd of near copies. Without ``count_links`` there
-        is no ``n_links``, and such a crowd costs work in proportion to its size.
+        is no ``n_links``, and sets already known to be connected are not compared.
         """
         alone = self._rows.where("fingerprint IS NULL").selectExpr(
             "doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links", "doc_id AS set_id"
@@ -105,7 +105,7 @@ class JaccardJoin:
         """The input with one row of each group, that with the smallest id, and all its columns."""
         members = self._memberships(count_links=False).selectExpr(
             "struct(doc_id, text_hash) AS key",
-            "node = component AND doc_id <=> node.doc_id AS stays",
+            "doc_id <=> component.doc_id AND text_hash = component.text_hash AS stays",
         )
         verdicts = members.groupBy("key", "stays").count().where("NOT stays OR count > 1")
         verdicts = materialize_as_table(verdicts.drop("count"))

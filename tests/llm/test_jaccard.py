@@ -1,6 +1,7 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -66,6 +67,16 @@ def test_groups_and_pairs_equal_those_of_all_pairs(spark, any_scale, width, thre
     assert len(expected) > 300 and tuples(join.pairs()) == expected
 
 
+def test_dense_random_sets_of_all_sizes_lose_no_link(spark, any_scale):
+    rng, words = random.Random(2), [f"w{n}" for n in range(24)]
+    texts = [" ".join(rng.choices(words, range(1, 25), k=rng.randint(1, 20))) for _ in range(400)]
+    sets, links, component = brute_force(dict(enumerate(texts)), 1, Fraction("0.7"))
+    join = JaccardJoin(documents(spark, texts), 1, 0.7)
+    assert_groups(join.groups(), sets, links, component)
+    uncounted = join.groups(count_links=False).select("doc_id", "component_id")
+    assert len(links) > 50 and dict(uncounted.collect()) == component
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     docs = documents(spark, [" ".join(words), " ".join(words[:17]), " ".join(words[4:])])
@@ -75,11 +86,11 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, any_scale):
     a, b, c, d = (prose(seed, 200) for seed in "abcd")
     rows = [(7, a), (3, edited(a, 0, 1)), (7, b), (7, b), (None, c), (9, c), (None, d), (None, d)]
-    docs = frame(spark, DOCUMENTS, [*rows, (1, None), (2, None)])
+    docs = frame(spark, DOCUMENTS, [*rows, (1, None), (2, None), (5, "x"), (5, "X")])
     kept = JaccardJoin(docs).deduplicated()
     assert kept.columns == docs.columns
     expected = [rows[1], (7, b), (9, c), (None, d), (1, None), (2, None)]
-    assert tuples(kept.select("doc_id", "text")) == dict.fromkeys(expected, 1)
+    assert tuples(kept.selectExpr("doc_id", "lower(text)")) == Counter([*expected, (5, "x")])
 
 
 def test_the_query_finds_every_link_of_the_sample(spark, sample_dir):
