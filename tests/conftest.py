@@ -18,6 +18,8 @@ def spark():
     session = build_session(
         "local[*,2]",
         {
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.ui.retainedExecutions": "1",
