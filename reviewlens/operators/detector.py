@@ -48,7 +48,7 @@ class Limits:
     save_interval: float = 300.0
 
 
-class _Queue:
+class WorkQueue:
     """Work stored once in order of ``turn``. A lane works through every so-manyth turn.
 
     The files are sorted, so a wave reads only the stretch between the lanes' places and its end.
@@ -103,7 +103,7 @@ def run_detector(
     stamps = {"finished_at": F.current_timestamp(), "run": F.lit(this_run)}
 
     pending = work.join(attempts.read().where(succeeded), list(keys), "left_anti")
-    queue = _Queue(pending, keys, limits.concurrency)
+    queue = WorkQueue(pending, keys, limits.concurrency)
     per_lane = _FIRST_CALLS_PER_WORKER
     while queue.n_done < queue.n_rows:
         started, number = time.monotonic(), attempts.folder.next_number()

@@ -12,14 +12,14 @@ from functools import partial
 import pytest
 
 from reviewlens import Scope
-from reviewlens.operators.detector import Limits, run_detector
+from reviewlens.operators.detector import Limits, WorkQueue, run_detector
 from reviewlens.operators.sandbox import CommandDetector, Sandbox
 from reviewlens.plans.detections import detect_commits, detect_prs, flatten_detections
 from reviewlens.plans.outcomes import outcomes_from_detector_folder, suggestion_outcomes
 from reviewlens.sources.bundles import read_published
 from reviewlens.sources.stored import AppendTable
 from reviewlens.vocabulary import APPLIED_CONFIRMED
-from tests.support import frame, query, tuples, write_tables
+from tests.support import frame, query, rows_scanned, tuples, write_tables
 
 
 def recording(journal, fails=lambda target: False, seconds=0.0):
@@ -137,6 +137,14 @@ def test_prs_with_a_result_are_skipped_and_failures_are_retried(spark, awkward_d
     assert {row.status for row in resumed.where("pr_id >= 0").collect()} == {"checkpoint"}
 
 
+def test_a_wave_reads_only_its_stretch_of_the_queue(spark):
+    queue = WorkQueue(spark.range(500_000), ["id"], n_lanes=4)
+    queue.advance(queue.next_wave(10).where("turn != 39"))
+    wave = queue.next_wave(2)
+    assert sorted(row.turn for row in wave.collect()) == list(range(39, 47))
+    assert rows_scanned(wave) <= 25_000
+
+
 def test_a_detector_that_turns_slow_is_still_saved_in_time(spark, tmp_path):
     journal = tmp_path / "journal"
     journal.touch()
