@@ -30,8 +30,9 @@ def repetition_rates(
     """Per ``source``: its ``size``, its ``target_share`` of the mix and the ``rate`` that gives it.
 
     A document's size is its UTF-8 bytes plus one for its end, and the mix is ``epochs`` times the
-    size of the corpus. ``weights`` need not sum to 1, and a source without one is left out. With
-    no weights at all, a source weighs its size to the power ``exponent``, which lifts small ones.
+    size of the corpus. ``weights`` are scaled to sum to 1 over the sources present, and a source
+    without one is left out. With no weights at all, a source weighs its size to the power
+    ``exponent``, which lifts small ones.
     """
     if not all(0 <= number < math.inf for number in [epochs, *(weights or {}).values()]):
         raise ValueError("Weights and epochs must be finite and not negative")
@@ -40,6 +41,8 @@ def repetition_rates(
     sources = docs.groupBy(F.col("source").cast("string").alias("source")).agg(size)
     sources = materialize_as_table(sources.withColumn("weight", weight))
     total_size, total_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
+    if total_size and not total_weight:
+        raise ValueError(f"No source of the documents has a weight in {weights}")
     share = F.col("weight") / (total_weight or 1.0)
     rate = share * (epochs * (total_size or 0)) / F.col("size")
     return sources.select("source", "size", share.alias("target_share"), rate.alias("rate"))

@@ -36,6 +36,8 @@ def test_without_weights_small_sources_are_lifted(spark):
     assert rates == pytest.approx({"web": 0.75 / 0.9, None: 0.25 / 0.1})
     with pytest.raises(ValueError, match="not negative"):
         repetition_rates(docs, {"web": -1})
+    with pytest.raises(ValueError, match="No source"):
+        repetition_rates(docs, {"misspelt": 1})
 
 
 @pytest.mark.parametrize("rate", [0.05, 2.5, 1500.0])
