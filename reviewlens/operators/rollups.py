@@ -61,18 +61,16 @@ def by_pr(comments: DataFrame, host: str | None = None) -> DataFrame:
     the task that assembles a PR's row holds no more than that row's own content. Where even that
     is too much for one row, use ``pr_lines``.
     """
-    own = ("place", *COUNTS)
-    listed = F.expr("if(field IS NULL, NULL, struct(place, field, value))")
-    prs = (
-        _first_places(comments)
-        .groupBy("pr_id")
-        .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE field IS NULL) AS {name}") for name in own),
-            F.sort_array(F.collect_list(listed)).alias("lines"),
-        )
+    sums = (f"sum({name}) FILTER (WHERE field = 'categories') AS {name}" for name in COUNTS)
+    line = "if(value = '', NULL, struct(place.agent, place.id_inline, field, value))"
+    gathered = (
+        "min(place) FILTER (WHERE field = 'categories') AS place",
+        f"sort_array(collect_list({line})) AS lines",
     )
+    prs = _first_places(comments).groupBy("pr_id").agg(*map(F.expr, (*sums, *gathered)))
     distinct = {
-        name: F.expr(f"filter(lines, line -> line.field = '{name}').value") for name in LISTS
+        name: F.expr(f"array_distinct(filter(lines, line -> line.field = '{name}').value)")
+        for name in LISTS
     }
     first = {name: F.col("place")[name] for name in ("agent", "html_url")}
     shown = {
@@ -88,8 +86,8 @@ def by_pr(comments: DataFrame, host: str | None = None) -> DataFrame:
 
 def pr_lines(comments: DataFrame) -> DataFrame:
     """The text columns of ``by_pr`` as one row per ``field`` and ``line``, for PRs of any size."""
-    values = _first_places(comments).dropna(subset="field").drop(*COUNTS)
-    values = materialize(values.withColumn("one", F.lit(1)))
+    values = _first_places(comments).where("value != ''").groupBy("pr_id", "field", "value")
+    values = materialize(values.agg(F.min("place").alias("place"), F.lit(1).alias("one")))
     hot = HotKeys.find(values, ["pr_id", "field"])
     numbered = running(values, hot, ["place"], {"line": RunningSum("one")})
     return numbered.select("pr_id", "field", "line", "value")
@@ -136,31 +134,31 @@ def label_mentions(comments: DataFrame) -> DataFrame:
 
 
 def _first_places(comments: DataFrame) -> DataFrame:
-    """Each PR's distinct non-blank values of each list, at the ``place`` where they first occur.
+    """Each PR's distinct values of each list, with their counts and the first ``place`` of each.
 
-    One more row per PR, without a ``field``, has its counts and the place of its first comment.
+    Categories and types follow from the keyword cell, so they cross the shuffle in its row, as
+    does the address, and come once for each distinct cell.
     """
-    values = (
-        strip("user_inline"),
-        strip("user_type_inline"),
-        strip("path"),
-        strip("matched_keywords"),
-        F.col("refactoring_category"),
-        F.col("refactoring_type"),
-        comment_preview("user_inline", "path", "body_inline"),
-    )
-    cells = comments.select(
-        "pr_id", "agent", "id_inline", "html_url", *_comment_counts(),
-        F.array(*values, F.lit(None)).alias("values"),
-    )
-    cells = cells.select("*", F.posexplode("values").alias("at", "value"))
-    address = F.when(F.isnull("value"), F.col("html_url")).alias("html_url")
-    return (
-        cells.where("value IS DISTINCT FROM ''")
-        .groupBy("pr_id", "at", "value")
-        .agg(F.min(F.struct("agent", "id_inline", address)).alias("place"), *_summed_counts())
-        .withColumn("field", F.get(F.lit(list(LISTS)), F.col("at")))
+    values = {
+        "authors": strip("user_inline"),
+        "user_types": strip("user_type_inline"),
+        "files": strip("path"),
+        "matched_keywords": strip("matched_keywords"),
+        "comment_previews": comment_preview("user_inline", "path", "body_inline"),
+    }
+    riders = ("refactoring_category", "refactoring_type", "html_url")
+    kept = ["pr_id", "agent", "id_inline", *riders]
+    cells = comments.select(*kept, *_comment_counts(), F.array(*values.values()).alias("values"))
+    cells = cells.selectExpr("*", "posexplode(values) AS (at, value)")
+    is_keywords = f"at = {list(values).index('matched_keywords')}"
+    cells = cells.withColumns({name: F.expr(f"if({is_keywords}, {name}, NULL)") for name in riders})
+    reduced = cells.groupBy("pr_id", "at", "value", *riders[:2]).agg(
+        F.expr("min(struct(agent, id_inline, html_url)) AS place"), *_summed_counts()
     )
+    classes = "'categories', refactoring_category, 'type_refactoring', refactoring_type"
+    own = f"array{tuple(values)}[at], value"
+    fields = f"explode(if({is_keywords}, map({own}, {classes}), map({own}))) AS (field, value)"
+    return reduced.selectExpr("pr_id", "place", *COUNTS, fields)
 
 
 def _address_parts(host: str | None) -> dict[str, Column]:
