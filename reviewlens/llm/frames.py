@@ -55,14 +55,18 @@ def text_function(compute: Callable[[pa.Array], pa.Array], ddl: str) -> Callable
     return F.arrow_udf(over_texts, result_type).asNondeterministic()
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session of these rows lets an operator send to every executor."""
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(16 << 20)))
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Measure a stored table and mark it for broadcast if it is within ``BROADCAST_BYTES``.
 
     A larger table is joined by a shuffle, in which adaptive execution splits hot keys.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(16 << 20)))
     n_bytes = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(table) if n_bytes <= limit else table
+    return F.broadcast(table) if n_bytes <= broadcast_limit(table) else table
 
 
 def repeated(rows: DataFrame, count: str, index: str) -> DataFrame:

@@ -7,23 +7,17 @@ URL should be blocked. Characters are UTF-8 bytes, with A-Z lower-cased and the
 
 import json
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import restored, set_aside, text_column, text_function
-from reviewlens.llm.lookups import count_keys
-from reviewlens.llm.tokens import Ragged, byte_grams
+from reviewlens.llm.frames import restored, set_aside, text_column
+from reviewlens.llm.markov import LikelihoodRatio
 
 ALLOW, BLOCK = "allow", "block"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_ORDER_SHIFT = 56
 _CALIBRATION_FOLDS = 5
 _CALIBRATION_DIGITS = 2
 
@@ -36,64 +30,25 @@ class UrlRule(NamedTuple):
     path: str = "/"
 
 
-class MarkovModel:
-    """Interpolated Witten-Bell estimates from the counts of grams of all orders.
-
-    The order varies: a character is predicted from the longest context that the counts hold.
-    """
-
-    def __init__(self, counts: pa.Table, order: int) -> None:
-        self._order = order
-        self._counts = pd.Series(counts["count"].to_numpy(), counts["key"].to_numpy())
-        self._contexts = self._counts.groupby(self._counts.index // 256).agg(["sum", "size"])
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The natural log probability of each gram's last character."""
-        probability = np.full(len(grams), 1 / 256)
-        for order in range(self._order + 1):
-            keys = _shortened(grams, order)
-            count = self._counts.reindex(keys, fill_value=0).to_numpy()
-            total, kinds = self._contexts.reindex(keys >> 8, fill_value=0).to_numpy().T
-            escapes = np.maximum(kinds, 1)
-            probability = (count + escapes * probability) / (total + escapes)
-        return np.log(probability)
-
-
 class UrlModel:
     """Learns from ``examples`` with a ``url`` and a ``verdict``; null verdicts are ignored.
 
-    All examples are counted by Spark. Each model then keeps its ``max_grams`` most frequent grams,
-    which bounds what is sent to the executors. A fifth of the URLs, chosen by hash, is held out to
-    calibrate. Unless both verdicts occur in both parts, there is no evidence and nothing is
-    blocked.
+    A fifth of the URLs, chosen by hash, is held out to calibrate, and every gram of the others is
+    counted. Unless both verdicts occur in both parts, there is no evidence and nothing is blocked.
     """
 
-    def __init__(self, examples: DataFrame, order: int = 5, max_grams: int = 500_000) -> None:
+    def __init__(self, examples: DataFrame, order: int = 5) -> None:
         rows = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
             _without_scheme().alias("text"), (F.col("verdict") == BLOCK).alias("blocked")
         )
         held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-
-        def frequent_grams(blocked: bool) -> pa.Table:
-            urls = rows.where(~held_out & (F.col("blocked") == blocked))
-            counts = count_keys(urls, partial(_grams_of_all_orders, order=order))
-            return counts.orderBy(F.desc("count"), "key").limit(max_grams).toArrow()
-
-        counts = [frequent_grams(blocked) for blocked in (False, True)]
-        accepted, rejected = (MarkovModel(table, order) for table in counts)
-
-        def log_ratios(urls: pa.StringArray) -> pa.Array:
-            grams = byte_grams(pc.ascii_lower(urls), order)
-            places, seen = pd.factorize(grams.values)
-            gains = rejected.log_probabilities(seen) - accepted.log_probabilities(seen)
-            return pa.array(grams.totals(gains[places]) / grams.lengths())
-
-        self.log_ratio = text_function(log_ratios, "double")
-        scored = rows.where(held_out).select(self.log_ratio("text").alias("ratio"), "blocked")
+        accepted, rejected = (rows.where(~held_out).where(s) for s in ("NOT blocked", "blocked"))
+        self.ratio = LikelihoodRatio(accepted, rejected, order)
+        scored = self.ratio.with_log_ratios(rows.where(held_out))
         # Log ratios per character stay within some dozens, so there are a few thousand cells.
-        histogram = scored.groupBy(F.round("ratio", _CALIBRATION_DIGITS), "blocked").count()
+        histogram = scored.groupBy(F.round("log_ratio", _CALIBRATION_DIGITS), "blocked").count()
         cells = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
-        has_evidence = all(map(len, counts)) and len(set(cells[1])) == 2
+        has_evidence = self.ratio.has_both_sides and len(set(cells[1])) == 2
         self.calibration = _platt_scaling(*cells) if has_evidence else None
 
     def block_probability(self, log_ratio: Column) -> Column:
@@ -137,7 +92,7 @@ def with_model_verdicts(pages: DataFrame, model: UrlModel, threshold: float = 0.
     A URL is blocked if its probability is above ``threshold``. A null URL is scored as the empty
     one. Each row is judged on its own, so repeated rows agree, and no rows give no rows.
     """
-    rows = set_aside(pages, verdict="verdict", log_ratio=model.log_ratio(_without_scheme()))
+    rows = model.ratio.with_log_ratios(set_aside(pages, verdict="verdict", text=_without_scheme()))
     rows = rows.withColumn("block_probability", model.block_probability(F.col("log_ratio")))
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     judged = rows.withColumn("verdict", F.coalesce("verdict", learned))
@@ -148,15 +103,6 @@ def _without_scheme() -> Column:
     return F.regexp_replace(text_column("url"), "^[A-Za-z][A-Za-z0-9+.-]*://", "")
 
 
-def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & (1 << 8 * (order + 1)) - 1 | order << _ORDER_SHIFT
-
-
-def _grams_of_all_orders(urls: pa.StringArray, order: int) -> Ragged:
-    grams, bounds = byte_grams(pc.ascii_lower(urls), order)
-    return Ragged(_shortened(grams[:, None], np.arange(order + 1)).ravel(), bounds * (order + 1))
-
-
 def _platt_scaling(ratios: np.ndarray, blocked: np.ndarray, counts: np.ndarray) -> list[float]:
     """The slope and intercept of a logistic fit to a histogram, with Platt's softened targets."""
     n_blocked, n_allowed = counts @ blocked, counts @ (1 - blocked)

@@ -1,20 +1,19 @@
 """URL rules against their definition, and the models on unseen URLs. All are made up."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from reviewlens.llm.frames import BROADCAST_BYTES
+from reviewlens.llm.markov import LikelihoodRatio, MarkovModel
 from reviewlens.llm.queries import URL_RULES, url_verdicts
-from reviewlens.llm.urls import (
-    MarkovModel,
-    UrlModel,
-    UrlRule,
-    with_model_verdicts,
-    with_rule_verdicts,
-)
-from tests.llm.corpus import by_id
+from reviewlens.llm.urls import UrlModel, UrlRule, with_model_verdicts, with_rule_verdicts
+from reviewlens.session import temporary_settings
+from tests.llm.corpus import ODD_TEXTS, by_id, lower
 from tests.support import frame, records, tuples
 
 EXAMPLES = "url string, verdict string"
@@ -69,9 +68,50 @@ def test_a_pruned_model_is_still_a_distribution():
     assert np.exp(model.log_probabilities(gram)) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("max_grams", [500_000, 400])
-def test_unseen_urls_are_judged_well_and_probabilities_are_calibrated(spark, max_grams):
-    model = UrlModel(frame(spark, EXAMPLES, list(made_up_urls(0, 3000))), max_grams=max_grams)
+def steps_of(text, order):
+    data = b"\xff" * order + lower(text).encode() + b"\xff"
+    for at in range(order, len(data)):
+        yield [data[at - n : at] for n in range(order + 1)], data[at]
+
+
+def mean_log_probabilities(training, texts, order):
+    followers = defaultdict(Counter)
+    for contexts, byte in (step for text in training for step in steps_of(text, order)):
+        for context in contexts:
+            followers[context][byte] += 1
+
+    def log_probability(contexts, byte):
+        probability = 1 / 256
+        for seen in filter(None, map(followers.get, contexts)):
+            probability = (seen[byte] + len(seen) * probability) / (seen.total() + len(seen))
+        return math.log(probability)
+
+    return np.array([np.mean([log_probability(*s) for s in steps_of(t, order)]) for t in texts])
+
+
+def test_ratios_equal_those_of_plain_unpruned_models(spark, any_scale):
+    sides = [[u for u, v in made_up_urls(0, 300) if v == side] for side in ("allow", "block")]
+    texts = [*(url for url, _ in made_up_urls(1, 50)), *ODD_TEXTS[1:], *sides[1][:3] * 2]
+    ratio = LikelihoodRatio(*(frame(spark, "text string", side) for side in sides), order=5)
+    rows = sorted(ratio.with_log_ratios(frame(spark, "text string", texts)).collect())
+    accepted, rejected = (mean_log_probabilities(side, sorted(texts), 5) for side in sides)
+    assert [row.text for row in rows] == sorted(texts)
+    assert [row.log_ratio for row in rows] == pytest.approx(rejected - accepted, abs=1e-7)
+
+
+def test_models_too_large_to_broadcast_give_the_same_verdicts(spark):
+    examples = frame(spark, EXAMPLES, list(made_up_urls(0, 400)))
+    pages = frame(spark, EXAMPLES, [*(url for url, _ in made_up_urls(1, 40)), *ODD_TEXTS * 2])
+    pages = pages.selectExpr("*", "1 AS text", "2 AS doc_id", "3 AS `odd.name`")
+    expected = tuples(with_model_verdicts(pages, UrlModel(examples)))
+    with temporary_settings(spark, {BROADCAST_BYTES: "0"}):
+        model = UrlModel(examples)
+    assert tuples(with_model_verdicts(pages, model)) == expected
+    assert with_model_verdicts(pages.limit(0), model).isEmpty()
+
+
+def test_unseen_urls_are_judged_well_and_probabilities_are_calibrated(spark):
+    model = UrlModel(frame(spark, EXAMPLES, list(made_up_urls(0, 3000))))
     unseen = frame(spark, "url string, truth string, verdict string", list(made_up_urls(1, 1500)))
     rows = with_model_verdicts(unseen, model).collect()
     assert np.mean([row.verdict == row.truth for row in rows]) > 0.97
