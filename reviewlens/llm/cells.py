@@ -5,12 +5,12 @@ use one cell, so a set travels a few times and not once per token. A large cell
 *stripes* of bounded size, and two stripes, or one alone, make a *tile*: the work of one call.
 
 A *plan* gives each set of a cell its ``stripe`` and the stripes ``first`` to ``last`` that it
-meets.
+meets. A *crowded* cell has stripes that are not neighbours, so all its tiles are quadratic work.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.frames import broadcast_if_small
@@ -18,6 +18,8 @@ from reviewlens.sources.scratch import materialize_as_table
 
 STRIPE_SETS = "spark.reviewlens.llm.stripeSets"
 _STRIPE_TOKENS = 400_000
+_CROWDED = "n_stripes > 2"
+_ALL_STRIPES = "0L AS first", "n_stripes - 1 AS last"
 
 
 class Cells:
@@ -27,16 +29,18 @@ class Cells:
         stripe_sets = int(sets.sparkSession.conf.get(STRIPE_SETS, "512"))
         load = F.greatest(F.lit(1 / stripe_sets), F.col("n_shingles") / _STRIPE_TOKENS)
         routes = materialize_as_table(_routes(sets, threshold).withColumn("load", load))
-        sizes = routes.groupBy("cell").agg(F.ceil(F.sum("load")).alias("n_stripes"))
+        sizes = routes.groupBy("cell").agg(
+            F.ceil(F.sum("load")).alias("n_stripes"), F.count("*").alias("n_sets")
+        )
         self._large = materialize_as_table(sizes.where("n_stripes > 1"))
-        routes = routes.drop("n_shingles").join(broadcast_if_small(self._large, 32), "cell", "left")
+        routes = routes.drop("n_shingles").join(broadcast_if_small(self._large, 40), "cell", "left")
         stripe = F.pmod("handle", "n_stripes")
         self._routes = routes.fillna({"n_stripes": 1}).withColumn("stripe", stripe)
-        self._sets = sets
+        self._sets, self._threshold = sets, threshold
 
     def all_tiles(self) -> GroupedData:
         """Every two stripes of each cell."""
-        return self._tiles(self._routes.selectExpr("*", "0L AS first", "n_stripes - 1 AS last"))
+        return self._tiles(self._routes.selectExpr("*", *_ALL_STRIPES))
 
     def neighbouring_tiles(self) -> GroupedData:
         """Each stripe with itself and the next: linear work, which connects a crowd of copies."""
@@ -45,29 +49,45 @@ class Cells:
 
     def has_distant_stripes(self) -> bool:
         """Whether any cell has tiles beyond the neighbouring ones."""
-        return not self._large.where("n_stripes > 2").isEmpty()
+        return not self._large.where(_CROWDED).isEmpty()
 
-    def remaining_tiles(self, components: DataFrame) -> GroupedData:
-        """The tiles that can still connect anything, given each ``handle``'s ``component`` so far.
+    def cliques(self) -> DataFrame:
+        """Sets of crowded cells that provably link: each one's ``handle`` and its only ``clique``.
 
-        A cell is dealt anew with its largest component in stripes of its own, which need not meet.
+        A set belongs to the largest cell that it visits. One stripe of that cell votes on a centre
+        C, the tokens that most of its sets hold. Sets that hold h and k of them have at least
+        h + k - |C| in common, so any two that each cover their half of the needed overlap link.
+        The centre decides only how many pairs are proven in this way, never which pairs link.
         """
-        members = self._routes.where("n_stripes > 2").join(components, "handle")
-        loads = members.groupBy("cell", "component").agg(F.sum("load").alias("load"))
-        split = loads.groupBy("cell").agg(
-            F.max_by("component", "load").alias("largest"),
-            F.ceil(F.max("load")).alias("n_inside"),
-            F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
-        )
-        split = broadcast_if_small(materialize_as_table(split.where("n_outside > 0")), 128)
-        members = members.withColumnRenamed("stripe", "earlier_stripe").join(split, "cell")
-        stripes = "n_outside + pmod(handle, n_inside), pmod(handle, n_outside)"
-        plan = members.selectExpr(
-            "*",
-            f"if(component = largest, {stripes}) AS stripe",
-            "0L AS first",
-            "n_outside - 1 + if(component = largest, 0, n_inside) AS last",
-        )
+        above, below = self._threshold.as_integer_ratio()
+        largest = F.max(F.struct("n_sets", F.col("cell").alias("clique"), "stripe")).alias("home")
+        homes = self._routes.where(_CROWDED).groupBy("handle").agg(largest)
+        homes = materialize_as_table(homes.select("handle", "home.clique", "home.stripe"))
+        members = self._sets.join(broadcast_if_small(homes, 40), "handle")
+        n_voters = F.count("*").over(Window.partitionBy("clique")).alias("n_voters")
+        voters = members.where("stripe = 0").select("clique", "tokens", n_voters)
+        votes = voters.select("clique", "n_voters", F.explode("tokens").alias("token"))
+        elected = votes.groupBy(votes.columns).count().where("2 * count > n_voters")
+        centres = elected.groupBy("clique").agg(F.collect_list("token").alias("centre"))
+        centres = broadcast_if_small(materialize_as_table(centres), 8 * F.size("centre") + 40)
+        held = "2L * size(array_intersect(tokens, centre)) - size(centre)"
+        covers_its_half = f"({held}) * {above + below} >= {2 * above} * n_shingles"
+        proven = members.join(centres, "clique").where(covers_its_half)
+        return materialize_as_table(proven.select("handle", "clique"))
+
+    def tiles_between(self, cliques: DataFrame) -> GroupedData:
+        """The tiles of all pairs but those inside one of the stored ``cliques``."""
+        members = self._routes.join(broadcast_if_small(cliques, 32), "handle", "left")
+        own = F.when(F.isnull("clique"), F.col("handle")).alias("own")
+        crowded = members.where(_CROWDED).withColumn("component", F.struct("clique", own))
+        others = members.where(f"NOT {_CROWDED}").selectExpr("*", *_ALL_STRIPES)
+        plan = others.union(_around_largest(crowded.drop("stripe")).select(others.columns))
+        return self._tiles(plan, "clique")
+
+    def remaining_tiles(self, components: DataFrame) -> GroupedData:
+        """The tiles that can still connect anything, given each ``handle``'s ``component``."""
+        members = self._routes.where(_CROWDED).join(components, "handle")
+        plan = _around_largest(members.withColumnRenamed("stripe", "earlier_stripe"))
         return self._tiles(plan, "earlier_stripe")
 
     def _tiles(self, plan: DataFrame, *further: str) -> GroupedData:
@@ -81,6 +101,24 @@ class Cells:
         return rows.groupBy("cell", "low", "high")
 
 
+def _around_largest(members: DataFrame) -> DataFrame:
+    """A plan with each cell's largest ``component`` in stripes of its own, which do not meet."""
+    loads = members.groupBy("cell", "component").agg(F.sum("load").alias("load"))
+    split = loads.groupBy("cell").agg(
+        F.max_by("component", "load").alias("largest"),
+        F.ceil(F.max("load")).alias("n_inside"),
+        F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
+    )
+    split = broadcast_if_small(materialize_as_table(split.where("n_outside > 0")), 128)
+    stripes = "n_outside + pmod(handle, n_inside), pmod(handle, n_outside)"
+    return members.join(split, "cell").selectExpr(
+        "*",
+        f"if(component = largest, {stripes}) AS stripe",
+        "0L AS first",
+        "n_outside - 1 + if(component = largest, 0, n_inside) AS last",
+    )
+
+
 def _routes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The cells that each set must visit, with the prefix tokens ``routed`` to each.
 

@@ -7,6 +7,8 @@
 3. The sets that share a prefix shingle meet in tiles of bounded size; see ``cells``.
 4. A tile filters by length, position and suffix, and verifies a pair only if it owns the pair's
    rarest common shingle, so no pair is verified twice.
+5. In a crowd of near copies, the sets close to its centre are verified against that alone, which
+   proves all their pairs at once.
 """
 
 from collections.abc import Iterator
@@ -74,8 +76,9 @@ class JaccardJoin:
         very same set; both are null only if all those ids are. Links are counted and reduced to
         spanning trees inside the tiles, so no group is ever listed pair by pair.
 
-        Counting has to verify every pair in a crowd of near copies. Without ``count_links`` there
-        is no ``n_links``, and sets already known to be connected are not compared.
+        Counts are exact. The tight core of a crowd of near copies costs linear work, but a set on
+        its fringe is verified against the whole crowd. Without ``count_links`` there is no
+        ``n_links``, and sets already known to be connected are not compared.
         """
         alone = self._rows.where("fingerprint IS NULL").selectExpr(
             "doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links", "doc_id AS set_id"
@@ -122,9 +125,15 @@ class JaccardJoin:
     def _memberships(self, count_links: bool) -> DataFrame:
         """The linkable documents with their set's ``node``, ``component`` and ``n_links``."""
         cells = self._cells
-        trees = self._trees(cells.all_tiles() if count_links else cells.neighbouring_tiles())
-        sets = self._components(trees)
-        if not count_links and cells.has_distant_stripes():
+        if not cells.has_distant_stripes():
+            sets = self._components(self._trees(cells.all_tiles()))
+        elif count_links:
+            cliques = cells.cliques()
+            trees = self._trees(cells.tiles_between(cliques))
+            sets = self._components(trees.union(self._stars(cliques)))
+        else:
+            trees = self._trees(cells.neighbouring_tiles())
+            sets = self._components(trees)
             so_far = sets.select(F.xxhash64("node.fingerprint").alias("handle"), "component")
             sets = self._components(trees.union(self._trees(cells.remaining_tiles(so_far))))
         same_set = F.col("fingerprint") == F.col("node.fingerprint")
@@ -147,6 +156,13 @@ class JaccardJoin:
         schema = f"a {node_type}, b {node_type}, n_links long"
         return materialize_as_table(tiles.applyInArrow(reduce_links, schema))
 
+    def _stars(self, cliques: DataFrame) -> DataFrame:
+        """What ``_trees`` would give for the pairs inside each clique."""
+        members = cliques.join(self._sets.select("handle", "node", "copies"), "handle")
+        totals = members.groupBy("clique").agg(F.min("node").alias("b"), F.sum("copies").alias("n"))
+        stars = members.join(broadcast_if_small(materialize_as_table(totals), 128), "clique")
+        return materialize_as_table(stars.selectExpr("node AS a", "b", "n - copies AS n_links"))
+
     def _components(self, trees: DataFrame) -> DataFrame:
         facts = (
             self._sets.selectExpr("node", "node AS component", "copies - 1 AS n_links")

@@ -65,13 +65,17 @@ def _first_meetings(
 
     Pairs are given as places in ``tokens``. Those whose rarest common token was routed to another
     cell, those inside one stripe of a tile that has two, and those whose earlier stripes were
-    neighbours, belong to other tiles.
+    neighbours, belong to other tiles. Those inside one clique are known to link.
     """
     stripes, owners = tile["stripe"].to_numpy(), tokens.owners()
     unmet = np.triu((stripes[:, None] != stripes) | (tile["low"][0] == tile["high"][0]), 1)
     if "earlier_stripe" in tile.column_names:
         earlier = tile["earlier_stripe"].to_numpy()
         unmet &= abs(earlier[:, None] - earlier) > 1
+    if "clique" in tile.column_names:
+        cliques = tile["clique"].combine_chunks().dictionary_encode().indices
+        cliques = cliques.fill_null(-1).to_numpy()
+        unmet &= (cliques[:, None] != cliques) | (cliques < 0)
     routed_here = set(Ragged.from_arrow(tile["routed"]).values.tolist())
 
     postings = prefixes[np.argsort(tokens.values[prefixes], kind="stable")]

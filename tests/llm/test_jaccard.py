@@ -7,8 +7,10 @@ from itertools import combinations
 
 import pytest
 
+from reviewlens.llm.cells import STRIPE_SETS, Cells
 from reviewlens.llm.jaccard import JaccardJoin
 from reviewlens.llm.queries import near_duplicate_groups
+from reviewlens.session import temporary_settings
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, edited, lower, prose, words_of
 from tests.support import frame, records, tuples
 
@@ -77,6 +79,22 @@ def test_dense_random_sets_of_all_sizes_lose_no_link(spark, any_scale):
     assert len(links) > 50 and dict(uncounted.collect()) == component
 
 
+def test_a_tight_crowd_is_proven_at_once_and_meets_only_its_fringe(spark):
+    core = [(n, 100, [t for t in range(100) if t != n % 100]) for n in range(600)]
+    fringe = [(600 + n, 100, list(range(92 - n))) for n in range(3)]
+    sets = frame(spark, "handle long, n_shingles long, tokens array<long>", core + fringe)
+    with temporary_settings(spark, {STRIPE_SETS: "10"}):
+        cells = Cells(sets, Fraction("0.8"))
+    cliques = cells.cliques()
+    [(_, n_proven), *_] = Counter(row.clique for row in cliques.collect()).most_common()
+    assert n_proven > 590 and max(by_id(cliques, "handle")) < 600
+    n_visits, n_without_proof = (
+        sum(row["count"] for row in tiles.count().collect())
+        for tiles in (cells.tiles_between(cliques), cells.all_tiles())
+    )
+    assert 20 * n_visits < n_without_proof
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     docs = documents(spark, [" ".join(words), " ".join(words[:17]), " ".join(words[4:])])
