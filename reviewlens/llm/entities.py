@@ -28,7 +28,12 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος",
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Sir Herr Frau Monsieur Madame Mme Señor Señora Sra"
-NAME = "name"
+# Words that stay inside a name or an address: particles, and the kinds of street.
+PARTICLES = "da de del della der des di du la le van von"
+STREETS_AFTER_NAME = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive"
+STREETS_BEFORE_NAME = "rue avenue boulevard Rue Calle Avenida"
+STREET_ENDINGS = "straße strasse gasse allee platz weg"
+NAME, STREET, BIRTH_DATE = "name", "street", "birth_date"
 
 
 class Shape(NamedTuple):
@@ -39,6 +44,11 @@ class Shape(NamedTuple):
     value: str
 
 
+def any_of(words: str) -> str:
+    """A regular expression for any one of these space-separated words."""
+    return f"(?:{'|'.join(words.split())})"
+
+
 _ALNUM = r"\p{L}\p{N}"
 _START, _END = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -46,6 +56,12 @@ _HEX = "[0-9A-Fa-f]"
 _HEXTET = f"(?::{_HEX}{{1,4}})"
 _IN_SECRET = r"""[^\s"',;&]"""
 _SECRET_WORDS = "(?i:password|passwd|passwort|pwd|secret|token|(?:api|access|secret)[_-]?key)"
+_NAME_WORD = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_PARTICLES = f"(?:{any_of(PARTICLES)} ){{0,2}}"
+_STREET_NAME = f"{any_of(STREETS_BEFORE_NAME)}(?: {_PARTICLES}{_NAME_WORD}){{1,3}}"
+_HOUSE = r"\d{1,4}(?![.:-]\w| \d{3,4}\b|@)"
+_BIRTH_WORDS = "(?i:born(?: on)?|date of birth|dob|geboren am|née? le|nacid[oa] el)"
+_YEAR = r"(?:19|20)\d\d"
 
 # Where several fit at one place, the first is taken.
 SHAPES = (
@@ -71,15 +87,22 @@ SHAPES = (
     Shape("ipv6", "", rf"{_HEX}{{4}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"),
     Shape("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", r"\+\d{1,3}[ .-]|\+[17]|\+\d\d", r"\(?\d{1,4}\)?(?:[ .-]?\d){6,10}(?!\.\d)"),
+    Shape(BIRTH_DATE, f"{_BIRTH_WORDS}:? ", rf"{_YEAR}-\d\d-\d\d|\d\d(?:\.\d\d\.|/\d\d/){_YEAR}"),
+    Shape(STREET, "", rf"\d{{1,5}}(?: {_NAME_WORD}){{1,3}} {any_of(STREETS_AFTER_NAME)}"),
+    Shape(STREET, "", rf"\d{{1,4}},? {_STREET_NAME}|{_STREET_NAME},? {_HOUSE}"),
+    Shape(STREET, "", rf"\p{{Lu}}\p{{Ll}}{{5,30}}+(?= \d)(?<={any_of(STREET_ENDINGS)}) {_HOUSE}"),
 )
 
 _IDENTIFIERS = "|".join(f"(?:{shape.cue})(?:{shape.value})" for shape in SHAPES)
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_NAME_WORD = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
-_TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
-_TWO_CAPITALS = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
+_TITLE = rf"{any_of(TITLES)}\.? "
+_BETWEEN_NAMES = rf"(?:\p{{Lu}}\. ){{0,3}}{_PARTICLES}"
+_TWO_CAPITALS = rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_PARTICLES}\p{{Lu}})"
 _PERSON_CUE = f"(?:(?:{_TITLE}){{1,3}}+|(?=(?:{_GIVEN}) ))"
-_FULL_NAME = f"{_TWO_CAPITALS}{_PERSON_CUE}((?:(?:{_GIVEN}) ){{0,3}}{_NAME_WORD})"
+_NAME_PART = f"{_BETWEEN_NAMES}{_NAME_WORD}"
+# A longer run of capitalised words is a heading, and no part of the name.
+_LAST_PART = rf"(?: (?!{_TITLE}){_NAME_PART}(?! \p{{Lu}}))?"
+_FULL_NAME = f"{_TWO_CAPITALS}{_PERSON_CUE}((?:(?:{_GIVEN}) ){{0,3}}{_NAME_PART}{_LAST_PART})"
 
 
 def has_entity(text: Column) -> Column:
@@ -92,9 +115,10 @@ def mention_pattern(text: Column) -> Column:
 
     A person is recognised by a title or a known given name before a capitalised word. Each word of
     that name is then a mention wherever it stands in the text, also alone or before the full name.
+    Initials and particles stay.
     """
     people = F.regexp_extract_all(text, F.lit(f"{_START}{_FULL_NAME}{_END}"), 1)
-    words = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME_WORD), 0))
     longer_first = F.sort_array(words, asc=False)
     choices = F.concat_ws("|", F.lit(_IDENTIFIERS), longer_first)
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm import surrogates
-from reviewlens.llm.entities import NAME, dissected, has_entity, mention_pattern
+from reviewlens.llm.entities import BIRTH_DATE, NAME, dissected, has_entity, mention_pattern
 from reviewlens.llm.frames import broadcast_if_small, inputs_of, restored, set_aside, text_column
 from reviewlens.sources.scratch import materialize_as_table
 
@@ -21,12 +21,12 @@ _SPANS = "array<struct<start long, length int, kind string>>"
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add the ``spans`` of the surrogates.
 
-    Names, e-mail addresses, phone, card, bank and national id numbers, network addresses and
-    secrets keep their kind, format, script and gender. Throughout the corpus one entity gets one
-    surrogate, however it is punctuated, and different entities get different ones. Apart from given
-    names, which are permuted, no surrogate is a value found in the corpus. A span counts code
-    points of the new text, from 0. Values derived from ``key`` appear in query plans, so guard
-    event logs as you would the key.
+    Names, street and e-mail addresses, birth dates, phone, card, bank and national id numbers,
+    network addresses and secrets keep their kind, format, script and gender. Throughout the corpus
+    one entity gets one surrogate, however a number or date is punctuated, and different entities
+    get different ones. Apart from given names and birth dates, which are permuted, no surrogate is
+    a value found in the corpus. A span counts code points of the new text, from 0. Values derived
+    from ``key`` appear in query plans, so guard event logs as you would the key.
 
     Null, empty and clean texts come back unchanged with no spans. Ids play no part, so null ids do
     no harm and repeated rows stay, with equal texts. No rows give no rows.
@@ -52,6 +52,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """
     kind, entity = F.col("kind"), F.col("entity")
     permuted = F.when(kind == NAME, surrogates.given_name_surrogate(key, entity))
+    permuted = permuted.when(kind == BIRTH_DATE, surrogates.birth_date_surrogate(key, entity))
     real = materialize_as_table(entities.distinct().withColumn("surrogate", permuted))
     assigned, waiting = real.where("surrogate IS NOT NULL"), real.where("surrogate IS NULL")
     for attempt in count():

@@ -7,7 +7,17 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.llm.entities import GIVEN_NAMES, NAME
+from reviewlens.llm.entities import (
+    BIRTH_DATE,
+    GIVEN_NAMES,
+    NAME,
+    PARTICLES,
+    STREET,
+    STREET_ENDINGS,
+    STREETS_AFTER_NAME,
+    STREETS_BEFORE_NAME,
+    any_of,
+)
 
 # A character of each class is replaced by one from its alphabet.
 ALPHABETS = {
@@ -33,13 +43,16 @@ SURNAME_PARTS = {
 _FEMININE_ENDING = r"[аяηήαάυύ]\z"
 _GROUPED_KINDS = ("phone", "card", "national_id", "iban")
 _ATTEMPTS_IN_FORMAT = 8
+_DAYS_PER_CYCLE = 1024
 
 
 def canonical(kind: Column, value: Column) -> Column:
     """What all ways of writing one entity share: no separators in numbers, no case in addresses."""
+    month_first = F.regexp_replace(value, r"(..)\.(..)\.", "$2/$1/")
     return (
         F.when(kind.isin(*_GROUPED_KINDS), _significant(value))
         .when(kind.isin("email", "ipv6", "mac"), F.lower(value))
+        .when(kind == BIRTH_DATE, F.regexp_replace(month_first, "(..)/(..)/(....)", "$3-$1-$2"))
         .otherwise(value)
     )
 
@@ -55,8 +68,11 @@ def written_like(kind: Column, value: Column, surrogate: Column) -> Column:
     surplus = F.substr(surrogate, F.length(_significant(value)) + 1)
     grouped = F.concat(F.array_join(F.transform(F.split(value, ""), fill), ""), surplus)
     in_capitals = (value == F.upper(value)) & (value != canonical(kind, value))
+    layout = F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1")
+    date = F.regexp_replace(surrogate, "(.+)-(.+)-(.+)", layout.otherwise("$0"))
     return (
         F.when(kind.isin(*_GROUPED_KINDS), grouped)
+        .when(kind == BIRTH_DATE, date)
         .when(in_capitals, F.upper(surrogate))
         .otherwise(surrogate)
     )
@@ -71,6 +87,14 @@ def given_name_surrogate(key: str, name: Column) -> Column:
     return F.try_element_at(F.from_json(F.lit(json.dumps(following)), "map<string, string>"), name)
 
 
+def birth_date_surrogate(key: str, date: Column) -> Column:
+    """Another day, by a keyed turn of its cycle of under three years; null if it is no real day."""
+    day = F.unix_date(date.try_cast("date"))
+    start = day - F.pmod(day, F.lit(_DAYS_PER_CYCLE))
+    turn = _draw(keyed_seed(key, F.lit(BIRTH_DATE), start), 0, _DAYS_PER_CYCLE - 1) + 1
+    return F.date_from_unix_date(start + F.pmod(day + turn, F.lit(_DAYS_PER_CYCLE))).cast("string")
+
+
 def keyed_seed(key: str, *parts: Column) -> Column:
     """A digest of the parts that cannot be computed, or tested against a guess, without the key."""
     inner, outer = (hmac.digest(key.encode(), side, "sha256").hex() for side in (b"in", b"out"))
@@ -88,6 +112,7 @@ def candidate(key: str, kind: Column, entity: Column, seed: Column, attempt: int
     number = F.overlay(_redrawn(longer, seed), first_digit, 1)
     return (
         F.when(kind == NAME, _surname(entity, seed, growth))
+        .when(kind == STREET, _street(entity, seed, growth))
         .when(kind == "email", _email(key, entity, seed, growth))
         .when(kind == "ipv4", _ipv4(entity, seed, growth))
         .when(kind == "card", _card(longer, seed))
@@ -165,6 +190,23 @@ def _iban(number: Column, seed: Column) -> Column:
     return F.concat(country, F.format_string("%02d", 98 - remainder), account)
 
 
+def _street(address: Column, seed: Column, growth: int) -> Column:
+    """The same kind of street under a made-up name, and a house number of the same length."""
+    staying = f"{PARTICLES} {STREETS_AFTER_NAME} {STREETS_BEFORE_NAME}".split()
+
+    def replace(word: Column, place: Column) -> Column:
+        own_seed = F.concat(seed, place)
+        first_digit = _letter(own_seed, F.lit(-1), F.lit("123456789"))
+        ending = F.regexp_extract(word, rf"{any_of(STREET_ENDINGS)}\z", 0)
+        return (
+            F.when(word.isin(staying), word)
+            .when(word.rlike(r"\d"), F.overlay(_redrawn(word, own_seed), first_digit, 1))
+            .otherwise(F.concat(_surname(F.replace(word, ending), own_seed, growth), ending))
+        )
+
+    return F.array_join(F.transform(F.split(address, " "), replace), " ")
+
+
 def _surname(name: Column, seed: Column, growth: int) -> Column:
     """A pronounceable name in the same script, and of the same gender where that shows."""
     n_letters = 2 * (F.greatest(F.lit(2), (F.length(name) / 2).cast("int") - 1) + growth)

@@ -1,6 +1,7 @@
 """Surrogates for personal data. Every name, number, address and credential here is made up."""
 
 import re
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -33,6 +34,12 @@ PLANTED = [
     ("AKIA", "MADEUPFORTEST234", "secret", r"[A-Z]{13}\d{3}"),
     ("Bearer eyJ", "madeupone.madeuptwo.madeupsix", "secret", r"[a-z]{9}(\.[a-z]{9}){2}"),
     ("PRIVATE KEY-----\n", "madeup" * 8 + "\nKEY", "secret", r"[a-z]{48}\n[A-Z]{3}"),
+    ("at ", "221 Old Quill Street", "street", r"[1-9]\d\d( [A-Z][a-z]+){2} Street"),
+    ("au ", "12, rue de la Plume", "street", r"[1-9]\d, rue de la [A-Z][a-z]+"),
+    ("en ", "Calle del Ensayo 7", "street", r"Calle del [A-Z][a-z]+ [1-9]"),
+    ("in ", "Federstraße 19", "street", r"[A-Z][a-z]+straße [1-9]\d"),
+    ("Federweg ", "198.51.100.7", "ipv4", r"[12]\d\d\.\d\d\.[12]\d\d\.\d"),
+    ("DOB: ", "31/31/1980", "birth_date", r"\d\d/\d\d/\d{4}"),
     ("Dr. ", "Okonkwo", "name", r"[A-Z][a-z]{4,}"),
 ]
 
@@ -81,6 +88,33 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch("[Α-Ω][α-ω]+[ηυα] [Α-Ω][α-ω]+ς", " ".join(greek[1::2]))
 
 
+def test_no_word_of_a_longer_name_is_left(spark):
+    names = {
+        "{} F. {} wrote": ["John", "Quill"],
+        "ask Mrs. {} {}.": ["Zelda", "Inkwell"],
+        "{} {} {}, and {} again": ["John", "Blotter", "Nibb", "Nibb"],
+        "{} von der {} and Dr. J. {}": ["Ursula", "Feder", "Vellum"],
+        "{} {} Wins The Prize": ["Anna", "Quill"],
+    }
+    texts = [pattern.format(*words) for pattern, words in names.items()]
+    result = by_id(pseudonymize(documents(spark, texts), "key"))
+    for n, (pattern, words) in enumerate(names.items()):
+        new = replacements(result[n])
+        assert result[n].text == pattern.format(*new) and not set(new) & set(words)
+
+
+def test_birth_dates_stay_valid_distinct_and_alike_in_every_format(spark):
+    layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"]
+    days = [date(1969, 6, 1) + timedelta(n) for n in range(400)]
+    texts = [", ".join(f"born on {day:{layout}}" for layout in layouts) for day in days]
+    result, moved = by_id(pseudonymize(documents(spark, texts), "key")), set()
+    for n, day in enumerate(days):
+        [new] = set(map(datetime.strptime, replacements(result[n]), layouts))
+        assert 0 < abs((new.date() - day).days) < 3 * 365
+        moved.add(new)
+    assert len(moved) == len(days)
+
+
 def test_one_entity_has_one_surrogate_that_only_the_key_changes(spark):
     docs = documents(spark, ["+1 (212) 555-0147 jo@example.org", "212.555.0147 JO@EXAMPLE.ORG"])
     runs = (docs, "a"), (docs.repartition(3), "a"), (docs, "b")
@@ -104,6 +138,7 @@ def test_clean_texts_are_left_alone(spark):
         *ODD_TEXTS,
         prose(0, 100_000),
         "Version 2.0, 1.2.3.4.5, 999.1.1.1, on 2024-01-15 at 12:30:45, pi is 3.141592653589793.",
+        "A street of 12 houses, 3 Main Streets, der Feldweg, Calle Mayor, born in 1980.",
         "The General Public License. A token: something,1. Anna went to @home. Use std::vector.",
     ]
     result = by_id(pseudonymize(documents(spark, texts), "key"))
