@@ -1,5 +1,7 @@
 """Checking the keyword flag against human judgement."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,6 +129,26 @@ def pr_keyword_validation(
     return confusion_matrix(prs)
 
 
+def cohort_threshold_validation(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = DEFAULT_SCOPE,
+    thresholds: Sequence[int] = (1, 2, 3, 5, 10),
+) -> DataFrame:
+    """How many flagged comments should select a PR, scored against hand labels of whole PRs.
+
+    The cohort takes a PR from its first flagged comment. Each row scores the rule "at least
+    ``min_flagged`` distinct flagged comments", and so shows what a stricter one would gain in
+    precision and lose in recall. A PR without comments is never selected; unknown PRs are left out.
+    """
+    study = Study(spark, data_dir, scope)
+    judged = verdicts(study.table("pr_annotations"), "pr_id").join(study.prs, "pr_id", "left_semi")
+    counted = judged.join(study.pr_tallies(study.distinct_comments()), "pr_id", "left")
+    rules = counted.withColumn("min_flagged", F.explode(F.lit(sorted(set(thresholds)))))
+    selected = F.coalesce("n_flagged", F.lit(0)) >= F.col("min_flagged")
+    return confusion_matrix(rules.withColumn("predicted", selected), "min_flagged")
+
+
 def label_precision(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each label scored against the human consensus, to find those that over-match."""
     study = Study(spark, data_dir, scope)
