@@ -129,7 +129,8 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     """Write the pages as deduplicated WARC files, and report each record as it is read back."""
     folder = folder or new_folder(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    return resolve_revisits(read_captures(spark, folder).drop("payload")).select(
+    headers = read_captures(spark, folder).drop("url", "http_head", "payload")
+    return resolve_revisits(headers).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

@@ -15,7 +15,16 @@ RESPONSE, REVISIT = "response", "revisit"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
+_HTTP_RESPONSE = "application/http; msgtype=response"
 _UNSAFE_IN_URI = "\t\n\r "
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+# The headers by which a revisit names its original.
+_POINTER_HEADERS = {
+    "profile": "WARC-Profile",
+    "record_id": "WARC-Refers-To",
+    "uri": "WARC-Refers-To-Target-URI",
+    "date": "WARC-Refers-To-Date",
+}
 
 
 def write_archives(
@@ -31,38 +40,62 @@ def write_archives(
     tie on the id goes to the larger record id. Rows equal in all three columns give equal records.
     Other columns are ignored, and no rows give a folder without archives.
     """
-    captures = _captures(pages)
-    headers = materialize_as_table(captures.where(F.col("length") >= min_bytes).drop("payload"))
-    original = F.max(F.struct("page_id", "record_id", "uri")).alias("original")
-    originals = headers.groupBy("digest").agg(original, F.count("*").alias("n")).where("n > 1")
-    pointer_bytes = F.octet_length("original.uri") + 200
-    originals = broadcast_if_small(materialize_as_table(originals), pointer_bytes)
-    revisits = headers.join(originals, "digest").where("record_id != original.record_id")
-    revisits = materialize_as_table(revisits.select("record_id", "original").distinct())
-    records = captures.join(broadcast_if_small(revisits, pointer_bytes), "record_id", "left")
-    return write_records(_serialized(records, date), folder, date)
+    payload = text_column("html").cast("binary")
+    no_pointer = F.lit(None).cast(f"struct<{', '.join(f'{n} string' for n in _POINTER_HEADERS)}>")
+    captures = pages.select(
+        "page_id",
+        "url",
+        F.lit(date).alias("date"),
+        F.lit(None).cast("string").alias("record_id"),
+        F.lit(None).cast("string").alias("stated_digest"),
+        no_pointer.alias("pointer"),
+        F.lit(_HTTP_RESPONSE).alias("content_type"),
+        F.concat(F.lit(_HTTP_HEAD), F.octet_length(payload)).cast("binary").alias("http_head"),
+        payload.alias("payload"),
+    )
+    return _write_deduplicated(captures, folder, min_bytes, date)
+
+
+def deduplicate_archives(
+    spark: SparkSession, source: str, folder: str, min_bytes: int = 1000, date: str = UNKNOWN_DATE
+) -> int:
+    """Rewrite the captures of any crawler's archives into a new folder, and count them.
+
+    Each keeps its URL, date, HTTP head and payload bytes, and gets a fresh id, digests and length.
+    Of equal payloads without page ids, the earliest is the response. Existing revisits are pointed
+    at the new response; one whose response is not in ``source`` keeps the pointer that it has.
+    Requests and metadata are no captures and are not copied. ``date`` is that of the new files.
+    """
+    captures = resolve_revisits(read_captures(spark, source))
+    return _write_deduplicated(captures, folder, min_bytes, date)
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of a folder as they are stored; revisits have no payload.
 
     A response's ``payload_digest`` is computed from the bytes read, as lower-case hex SHA-1.
-    ``stated_digest`` is its header, in whatever encoding the archive's writer chose.
+    ``stated_digest`` is its header in lower case, with a SHA-1 in base 32 turned into hex.
+    ``pointer`` holds what a revisit says of its original.
     """
 
     def header(name: str) -> Column:
         return F.try_element_at("headers", F.lit(name.lower()))
 
     payload = F.when(header("WARC-Type") == RESPONSE, F.col("payload"))
+    pointer = F.struct(*(header(name).alias(field) for field, name in _POINTER_HEADERS.items()))
     return (
         read_records(spark, folder)
         .where(header("WARC-Type").isin(RESPONSE, REVISIT))
         .select(
             header("Page-ID").try_cast("long").alias("page_id"),
             header("WARC-Target-URI").alias("url"),
+            header("WARC-Date").alias("date"),
             header("WARC-Type").alias("record_type"),
             header("WARC-Record-ID").alias("record_id"),
-            header("WARC-Payload-Digest").alias("stated_digest"),
+            _in_hex(header("WARC-Payload-Digest")).alias("stated_digest"),
+            F.when(header("WARC-Type") == REVISIT, pointer).alias("pointer"),
+            header("Content-Type").alias("content_type"),
+            "http_head",
             F.octet_length(payload).cast("long").alias("payload_bytes"),
             F.sha1(payload).alias("payload_digest"),
             payload.alias("payload"),
@@ -73,65 +106,96 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Give each revisit the ``payload*`` columns of its response, and its page as ``refers_to``.
 
-    They are joined on the stated digest; of several responses the largest ``page_id`` is taken. A
-    revisit whose response is not among the rows keeps nulls. Drop ``payload`` first if the facts
-    about it are enough: then only headers are stored and shuffled.
+    A revisit asks by its stated digest, which a response may state or merely have; of several
+    responses the largest ``page_id`` is taken. A revisit without a digest, or of a page that the
+    server called not modified, asks by record id. One whose response is not among the rows keeps
+    nulls. Drop ``payload`` first if the facts about it are enough: then only headers are stored.
     """
-    content = [name for name in captures.columns if name.startswith("payload")]
     stored = materialize_as_table(captures.drop("refers_to"))
     responses = stored.where(F.col("record_type") == RESPONSE)
-    revisits = stored.where(F.col("record_type") == REVISIT).drop(*content)
-    wanted = materialize_as_table(revisits.select("stated_digest").distinct())
+    by_id = F.when(F.col("pointer.profile").endswith("not-modified"), F.col("pointer.record_id"))
+    revisits = (
+        stored.where(F.col("record_type") == REVISIT)
+        .drop("payload", "payload_bytes", "payload_digest")
+        .withColumn("sought", F.coalesce(by_id, "stated_digest", "pointer.record_id"))
+    )
+    wanted = materialize_as_table(revisits.select("sought").distinct())
+    names = F.array(F.concat(F.lit("sha1:"), "payload_digest"), "stated_digest", "record_id")
+    facts = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     originals = (
-        responses.join(broadcast_if_small(wanted, 96), "stated_digest", "left_semi")
-        .groupBy("stated_digest")
-        .agg(F.max(F.struct(F.col("page_id").alias("refers_to"), *content)).alias("original"))
+        responses.select(F.explode(F.array_distinct(names)).alias("sought"), facts.alias("facts"))
+        .join(broadcast_if_small(wanted, F.octet_length("sought") + 48), "sought", "left_semi")
+        .groupBy("sought")
+        .agg(F.max("facts").alias("facts"))
     )
-    originals = materialize_as_table(originals.select("stated_digest", "original.*"))
-    row_bytes = F.col("payload_bytes") + 160 if "payload" in content else 160
-    resolved = revisits.join(broadcast_if_small(originals, row_bytes), "stated_digest", "left")
+    originals = materialize_as_table(originals.select("sought", "facts.*"))
+    originals = broadcast_if_small(originals, F.octet_length("sought") + 112)
+    resolved = revisits.join(originals, "sought", "left").drop("sought")
+    if "payload" in stored.columns:
+        needed = responses.join(originals, "payload_digest", "left_semi")
+        payloads = needed.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
+        payloads = broadcast_if_small(materialize_as_table(payloads), F.length("payload") + 96)
+        resolved = resolved.join(payloads, "payload_digest", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _captures(pages: DataFrame) -> DataFrame:
-    payload = text_column("html").cast("binary")
+def _in_hex(digest: Column) -> Column:
+    """Eight digits in base 32 are ten in hex."""
+    digits = F.translate(F.upper(digest), *_BASE32_DIGITS)
+    parts = (F.lpad(F.conv(F.substring(digits, at, 8), 32, 16), 10, "0") for at in range(6, 38, 8))
+    in_base32 = digest.rlike(r"(?i)\Asha1:[A-Z2-7]{32}\z")
+    return F.lower(F.when(in_base32, F.concat(F.lit("sha1:"), *parts)).otherwise(digest))
+
+
+def _write_deduplicated(captures: DataFrame, folder: str, min_bytes: int, date: str) -> int:
+    captures = _renewed(captures)
+    large = captures.where(F.octet_length("payload") >= min_bytes)
+    headers = materialize_as_table(large.select("digest", "page_id", "record_id", "uri", "date"))
+    earliness = (-F.unix_micros(F.try_to_timestamp("date"))).alias("earliness")
+    original = F.max(F.struct("page_id", earliness, "record_id", "uri", "date")).alias("original")
+    originals = headers.groupBy("digest").agg(original, F.count("*").alias("n")).where("n > 1")
+    pointer_bytes = F.octet_length("original.uri") + 240
+    originals = broadcast_if_small(materialize_as_table(originals), pointer_bytes)
+    revisits = headers.join(originals, "digest").where("record_id != original.record_id")
+    revisits = materialize_as_table(revisits.select("record_id", "original").distinct())
+    records = captures.join(broadcast_if_small(revisits, pointer_bytes), "record_id", "left")
+    return write_records(_serialized(records), folder, date)
+
+
+def _renewed(captures: DataFrame) -> DataFrame:
+    """Add a safe ``uri`` and the payload's ``digest``, and replace the ``record_id``."""
     uri = F.coalesce(F.nullif(text_column("url"), F.lit("")), F.lit("about:blank"))
     for character in _UNSAFE_IN_URI:
         uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    captures = pages.select(
-        "page_id",
-        uri.alias("uri"),
-        payload.alias("payload"),
-        F.octet_length(payload).alias("length"),
-        F.sha1(payload).alias("digest"),
-    )
+    digest = F.coalesce(F.concat(F.lit("sha1:"), F.sha1("payload")), "stated_digest")
+    captures = captures.withColumns({"uri": uri, "digest": digest})
     # A name-based UUID, so that every run and every repeated task gives a capture the same id.
-    name = F.md5(F.concat_ws(" ", "digest", "uri", "page_id"))
+    name = F.md5(F.concat_ws(" ", "digest", "uri", "page_id", "date", "record_id"))
     groups, layout = "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
     return captures.withColumn("record_id", F.regexp_replace(name, groups, layout))
 
 
-def _serialized(records: DataFrame, date: str) -> DataFrame:
+def _serialized(records: DataFrame) -> DataFrame:
     """Each record as its ``head``, which is the WARC and the HTTP headers, and its ``payload``."""
-    is_revisit = F.isnotnull("original")
-    http_head = F.concat(F.lit(_HTTP_HEAD), "length", F.lit("\r\n\r\n"))
+    is_revisit = F.isnotnull("original") | F.isnull("payload")
+    blank_line = F.when(F.length("http_head") > 0, F.lit(b"\r\n\r\n")).otherwise(F.lit(b""))
+    http_head = F.concat("http_head", blank_line)
     payload = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    block = F.concat(http_head.cast("binary"), payload)
+    block = F.concat(http_head, payload)
+    new = F.col("original").withField("profile", F.lit(_REVISIT_PROFILE))
+    old = F.when(F.isnull("payload"), F.col("pointer"))
     fields = {
         "WARC-Type": F.when(is_revisit, REVISIT).otherwise(RESPONSE),
         "WARC-Record-ID": F.col("record_id"),
-        "WARC-Date": F.lit(date),
+        "WARC-Date": F.coalesce("date", F.lit(UNKNOWN_DATE)),
         "WARC-Target-URI": F.col("uri"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
+        "WARC-Payload-Digest": F.col("digest"),
         "WARC-Block-Digest": F.concat(F.lit("sha1:"), F.sha1(block)),
-        "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.col("original.record_id"),
-        "WARC-Refers-To-Target-URI": F.col("original.uri"),
-        "WARC-Refers-To-Date": F.when(is_revisit, date),
+        **{name: F.coalesce(new[field], old[field]) for field, name in _POINTER_HEADERS.items()},
         "Page-ID": F.col("page_id"),
-        "Content-Type": F.lit("application/http; msgtype=response"),
+        "Content-Type": F.col("content_type"),
         "Content-Length": F.octet_length(block),
     }
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
-    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit(""), http_head)
-    return records.select(head.cast("binary").alias("head"), payload.alias("payload"))
+    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n")).cast("binary")
+    return records.select(F.concat(head, http_head).alias("head"), payload.alias("payload"))

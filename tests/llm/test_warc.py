@@ -1,5 +1,6 @@
 """Archives: an exact round trip, and the bytes on disk. The pages are made up."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -11,7 +12,12 @@ import pytest
 from pyspark import TaskContext
 
 from reviewlens.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
-from reviewlens.llm.warc import read_captures, resolve_revisits, write_archives
+from reviewlens.llm.warc import (
+    deduplicate_archives,
+    read_captures,
+    resolve_revisits,
+    write_archives,
+)
 from reviewlens.llm.warc_files import parse_records, read_records, write_records
 from tests.llm.corpus import CLASHING_NAMES, by_id, prose
 from tests.support import frame, tuples
@@ -79,6 +85,53 @@ def test_a_revisit_without_its_response_stays_unresolved(spark, tmp_path):
     assert (row.record_type, row.payload, row.refers_to) == ("revisit", None, None)
 
 
+def crawled(name, day, kind, body=b"", **headers):
+    http_head = b"" if "Content_Type" in headers else f"HTTP/1.1 200 {name}\r\n\r\n".encode()
+    fields = {
+        "WARC_Type": kind,
+        "WARC_Record_ID": f"<urn:{name}>",
+        "WARC_Target_URI": name,
+        "WARC_Date": f"2025-01-0{day}T00:00:00Z",
+        "Content_Type": "application/http; msgtype=response",
+        "Content_Length": len(http_head + body),
+    }
+    lines = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in (fields | headers).items())
+    return f"WARC/1.0\r\n{lines}\r\n".encode() + http_head + body + b"\r\n\r\n"
+
+
+def test_another_crawlers_archives_are_resolved_and_deduplicated(spark, any_scale, tmp_path):
+    image = bytes(range(256)) * 8
+    in_base32 = f"sha1:{base64.b32encode(hashlib.sha1(image).digest()).decode()}"
+    not_modified = {"WARC_Profile": "revisit/server-not-modified", "WARC_Payload_Digest": "sha1:0"}
+    records = [
+        crawled("late", 5, "response", image),
+        crawled("first", 1, "response", image),
+        crawled("by-digest", 6, "revisit", WARC_Payload_Digest=in_base32),
+        crawled("by-id", 7, "revisit", WARC_Refers_To="<urn:late>", **not_modified),
+        crawled("dns", 2, "response", b"small", Content_Type="text/dns"),
+        crawled("dns-again", 3, "revisit", WARC_Refers_To="<urn:dns>", Content_Type="text/dns"),
+        crawled("orphan", 8, "revisit", WARC_Payload_Digest="md5:1", WARC_Refers_To="<urn:gone>"),
+        crawled("asked", 1, "request"),
+    ]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.warc").write_bytes(b"".join(records[::2]))
+    (tmp_path / "in/b.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::2])))
+    assert deduplicate_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out") == 7
+    before, after = (
+        by_id(resolve_revisits(read_captures(spark, f"{tmp_path}/{side}")), "url")
+        for side in ("in", "out")
+    )
+    for name in ("date", "content_type", "http_head", "payload"):
+        assert {url: row[name] for url, row in after.items()} == {
+            url: row[name] for url, row in before.items()
+        }
+    pointers = {url: row.pointer.record_id for url, row in after.items() if row.pointer}
+    copies = dict.fromkeys(["late", "by-digest", "by-id"], after["first"].record_id)
+    assert pointers == copies | {"orphan": "<urn:gone>"}
+    assert all(after[url].payload == image for url in copies)
+    assert (after["dns-again"].payload, after["orphan"].stated_digest) == (b"small", "md5:1")
+
+
 @pytest.mark.parametrize("data", [b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort", b"<html>"])
 def test_a_deliberately_broken_file_is_an_error(data):
     with pytest.raises(ValueError, match="WARC record"):
