@@ -1,19 +1,26 @@
 """Finding test items in training documents: BM25 retrieval, then a check of the actual overlap.
 
 Spark builds a BM25 index of the items. Every passage of every document queries it where the
-document is read, so no text is shuffled. Case and ASCII punctuation are ignored throughout.
+document is read, so the search shuffles no text. Case and ASCII punctuation are ignored throughout.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.frames import restored, set_aside, text_column, text_function
+from reviewlens.llm.frames import (
+    broadcast_if_small,
+    restored,
+    set_aside,
+    text_column,
+    text_function,
+)
 from reviewlens.llm.tokens import Ragged, hashed_words, without_punctuation
 from reviewlens.llm.wand import InvertedIndex
 from reviewlens.sources.scratch import materialize_as_table
@@ -65,7 +72,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     A leak has its ``item_id``, its best retrieval ``score`` from 0 to 1, and the shares found of
     its question and answer, ``question_overlap`` and ``answer_overlap``; that of a blank part is
     null. An index of more than ``INDEX_WORDS`` words is cut into parts, each searched in a pass of
-    its own.
+    its own that stores only what it finds. The findings are joined to the documents once.
 
     Null and blank texts have no leaks, and blank items never leak. Repeated items count once,
     repeated documents get equal results, and ids of either may be null. Without items nothing
@@ -80,14 +87,18 @@ def with_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 
     id_type = items.schema["item_id"].dataType.simpleString()
     ddl = f"array<struct<item_id {id_type}, {', '.join(f'{m} double' for m in _MEASURES)}>>"
-    rows = restored(set_aside(docs, leaks=F.array().cast(ddl)), "leaks")
-    for part in range(n_parts):
+
+    def found_in(part: int) -> Column:
         in_part = F.pmod(F.xxhash64("item"), F.lit(n_parts)) == part
         search = _searcher(*(each.where(in_part).toArrow() for each in (items, entries)), matching)
-        found = text_function(search, ddl)(text_column())
-        rows = materialize_as_table(rows) if part else rows
-        rows = rows.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return rows
+        return text_function(search, ddl)(text_column())
+
+    nothing = F.array().cast(ddl)
+    if n_parts > 1:
+        rows = _searched_in_turn(docs, map(found_in, range(n_parts)))
+    else:
+        rows = set_aside(docs, leaks=found_in(0) if n_parts else nothing)
+    return restored(rows.withColumn("leaks", F.sort_array(F.coalesce("leaks", nothing))), "leaks")
 
 
 def drop_contaminated(
@@ -98,6 +109,20 @@ def drop_contaminated(
     return restored(rows.where(F.size("leaks") == 0))
 
 
+def _searched_in_turn(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """The documents set aside, with the ``leaks`` of all searches together, or null for none."""
+    digest = F.unhex(F.sha2(text_column(), 256)).alias("digest")
+    passes = (docs.select("text", found.alias("leaks")) for found in searches)
+    findings = (
+        materialize_as_table(rows.where("size(leaks) > 0").select(digest, "leaks").distinct())
+        for rows in passes
+    )
+    by_text = reduce(DataFrame.union, findings).groupBy("digest")
+    table = materialize_as_table(by_text.agg(F.flatten(F.collect_list("leaks")).alias("leaks")))
+    table = broadcast_if_small(table, 64 * F.size("leaks") + 96)
+    return set_aside(docs, digest=digest).join(table, "digest", "left")
+
+
 def _bm25_entries(items: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
     """Each entry's ``item``, ``terms`` and ``impacts``, which sum to 1; and the word count."""
     whole = items.selectExpr("item", "concat(question, answer) AS words").withColumn(

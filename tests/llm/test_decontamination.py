@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
+from reviewlens.llm import decontamination
 from reviewlens.llm.decontamination import as_continuations, drop_contaminated, with_leaks
 from reviewlens.llm.queries import benchmark_leaks
 from reviewlens.llm.wand import InvertedIndex
+from reviewlens.session import temporary_settings
+from reviewlens.sources.scratch import materialize_as_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from tests.support import frame, records
 
@@ -40,6 +43,23 @@ def test_planted_items_are_found_wherever_they_start(spark, any_scale):
         assert list(map(tuple, result[n].leaks)) == [(n % 6, 1, 1, 1)] * (n < len(planted))
 
 
+def test_an_index_in_parts_finds_the_same_and_stores_no_text(spark, monkeypatch):
+    rows = [(n or None, prose(f"q{n}", 30), prose(f"a{n}", 5)) for n in range(12)]
+    everything = " ".join(f"{question} {answer}" for _, question, answer in rows)
+    docs = documents(spark, [everything, everything, rows[3][1], prose(0, 200), None, ""])
+    items, stored_types = frame(spark, ITEMS, rows), set()
+    at_once = by_id(with_leaks(docs, items))
+
+    def store(table):
+        stored_types.update(kind for _, kind in table.dtypes)
+        return materialize_as_table(table)
+
+    monkeypatch.setattr(decontamination, "materialize_as_table", store)
+    with temporary_settings(spark, {decontamination.INDEX_WORDS: "150"}):
+        assert by_id(with_leaks(docs, items)) == at_once
+    assert len(at_once[0].leaks) == len(rows) and "string" not in stored_types
+
+
 def test_overlap_decides_and_not_shared_words_alone(spark):
     question, answer = prose("question", 48), prose("answer", 12)
     others = [(n, prose(n, 40), "ba") for n in range(1, 30)]
