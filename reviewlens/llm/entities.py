@@ -33,6 +33,7 @@ PARTICLES = "da de del della der des di du la le van von"
 STREETS_AFTER_NAME = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive"
 STREETS_BEFORE_NAME = "rue avenue boulevard Rue Calle Avenida"
 STREET_ENDINGS = "straße strasse gasse allee platz weg"
+BIRTH_CUES = "born on|born|date of birth|dob|geboren am|née le|né le|nacido el|nacida el"
 NAME, STREET, BIRTH_DATE = "name", "street", "birth_date"
 
 
@@ -50,7 +51,13 @@ def any_of(words: str) -> str:
 
 
 _ALNUM = r"\p{L}\p{N}"
-_START, _END = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
+_WORD_START, _END = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
+_LOWER = "[a-zß-öø-ÿ]"
+_OPENING_WORDS = " ".join([*(cue.split()[0] for cue in BIRTH_CUES.split("|")), STREETS_BEFORE_NAME])
+# Only the opening words begin a mention with a whole lower-case word. Ruling out the others in one
+# step spares most places of a text the trial of every shape.
+_PLAIN_WORD = rf"(?!{any_of(_OPENING_WORDS)} ){_LOWER}*[.,]?\s[^=]"
+_START = f"(?<!{_LOWER})(?!{_PLAIN_WORD}){_WORD_START}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _HEXTET = f"(?::{_HEX}{{1,4}})"
@@ -60,7 +67,7 @@ _NAME_WORD = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _PARTICLES = f"(?:{any_of(PARTICLES)} ){{0,2}}"
 _STREET_NAME = f"{any_of(STREETS_BEFORE_NAME)}(?: {_PARTICLES}{_NAME_WORD}){{1,3}}"
 _HOUSE = r"\d{1,4}(?![.:-]\w| \d{3,4}\b|@)"
-_BIRTH_WORDS = "(?i:born(?: on)?|date of birth|dob|geboren am|née? le|nacid[oa] el)"
+_BIRTH_WORDS = f"(?i:{BIRTH_CUES})"
 _YEAR = r"(?:19|20)\d\d"
 
 # Where several fit at one place, the first is taken.

@@ -1,10 +1,13 @@
 """Surrogates for personal data. Every name, number, address and credential here is made up."""
 
+import random
 import re
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from reviewlens.llm import entities
 from reviewlens.llm.entities import GIVEN_NAMES
 from reviewlens.llm.pii import assign_surrogates, pseudonymize
 from reviewlens.llm.queries import pseudonymized_documents
@@ -145,6 +148,28 @@ def test_clean_texts_are_left_alone(spark):
     assert all((result[n].text, result[n].spans) == (text, []) for n, text in enumerate(texts))
 
 
+def test_skipping_plain_words_loses_no_mention(spark, monkeypatch):
+    cues = [*entities.BIRTH_CUES.split("|"), "born On", "date of Birth:"]
+    fragments = [
+        *(before + value for before, value, _, _ in PLANTED),
+        *(f"{cue} 1980-02-03" for cue in cues),
+        *(f"{street} Plume 3" for street in entities.STREETS_BEFORE_NAME.split()),
+        *"pwd = madeup|secret=madeup|é@example.org|ab:cd:ef:ab:cd:ef|Anna Quill|año|ba".split("|"),
+    ]
+    rng, gaps = random.Random(0), [" ", " ", ". ", ", ", "\n", ".", "", " = ", "-"]
+    texts = ["".join(rng.choice(fragments) + rng.choice(gaps) for _ in "abc") for _ in range(2000)]
+
+    def mentions():
+        text = F.col("text")
+        found = F.regexp_extract_all(text, entities.mention_pattern(text), 0)
+        scanned = documents(spark, texts).select(entities.has_entity(text), found)
+        return list(map(tuple, scanned.collect()))
+
+    with_skips = mentions()
+    monkeypatch.setattr(entities, "_START", entities._WORD_START)
+    assert with_skips == mentions() and sum(is_found for is_found, _ in with_skips) > 1500
+
+
 def test_the_query_is_native_and_changes_exactly_the_affected_documents(spark, large_dir):
     result = pseudonymized_documents(spark, large_dir)
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Pandas"))
