@@ -3,17 +3,22 @@
 Spark's overwrite mode deletes the old files before it writes the new ones, so a stop in between
 leaves nothing to read. Here every write goes to a new subfolder and counts only once its marker
 exists. Nothing is deleted: ``superseded`` tells a retention policy what may go.
+
+Markers are kept in numbered pages, and a reader lists only the pages that hold live versions. A
+stream that has written for years therefore does not list all its history for every batch.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from reviewlens.sources import files
 
+MARKERS_PER_PAGE = 4096
 _MARKERS = "_published"
 _VERSION_NAME = re.compile(r"v(?P<last>\d+)-from(?P<first>\d+)-\w+")
 
@@ -37,7 +42,7 @@ class VersionedFolder:
         """Let ``write`` fill a new subfolder, then make it stand for the given writes."""
         name = f"v{last:06d}-from{first:06d}-{uuid.uuid4().hex[:8]}"
         write(f"{self.path}/{name}")
-        files.create_marker(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        files.create_marker(self.spark, f"{self._page_path(last // MARKERS_PER_PAGE)}/{name}")
         return f"{self.path}/{name}"
 
     def replace(self, write: Callable[[str], object]) -> str:
@@ -46,28 +51,41 @@ class VersionedFolder:
 
     def live(self) -> list[Version]:
         """The versions that make up the content, newest first."""
-        live: list[Version] = []
-        for version in sorted(self._committed(), key=lambda v: (-v.last, v.first, v.path)):
-            if not live or version.last < live[-1].first:
-                live.append(version)
-        return live
+        return list(self._newest_first())
 
     def current(self) -> str | None:
         """The path of the newest version, if any write has finished."""
-        return next((version.path for version in self.live()), None)
+        return next((version.path for version in self._newest_first()), None)
 
     def next_number(self) -> int:
         """The number after that of the last finished write."""
-        return next((version.last + 1 for version in self.live()), 0)
+        return next((version.last + 1 for version in self._newest_first()), 0)
 
     def superseded(self) -> list[str]:
         """The paths of finished versions that new readers no longer use."""
-        return sorted(version.path for version in set(self._committed()) - set(self.live()))
-
-    def _committed(self) -> list[Version]:
-        names = files.child_names(self.spark, f"{self.path}/{_MARKERS}")
-        return [
-            Version(int(match["first"]), int(match["last"]), f"{self.path}/{match[0]}")
-            for match in map(_VERSION_NAME.fullmatch, names)
-            if match
-        ]
+        committed = set(self._committed(lambda page: True))
+        return sorted(version.path for version in committed - set(self.live()))
+
+    def _newest_first(self) -> Iterator[Version]:
+        covered_from = math.inf
+        for version in self._committed(lambda page: page * MARKERS_PER_PAGE < covered_from):
+            if version.last < covered_from:
+                covered_from = version.first
+                yield version
+
+    def _committed(self, is_needed: Callable[[int], bool]) -> Iterator[Version]:
+        """Newest first; a page is listed when its turn comes, if it is still needed by then."""
+        at_top = files.child_names(self.spark, self._page_path(0))
+        pages = sorted([0, *map(int, filter(str.isdecimal, at_top))], reverse=True)
+        for page in filter(is_needed, pages):
+            names = files.child_names(self.spark, self._page_path(page)) if page else at_top
+            versions = (
+                Version(int(match["first"]), int(match["last"]), f"{self.path}/{match[0]}")
+                for match in map(_VERSION_NAME.fullmatch, names)
+                if match
+            )
+            yield from sorted(versions, key=lambda v: (-v.last, v.first, v.path))
+
+    def _page_path(self, page: int) -> str:
+        """The first page is the folder that holds the others, so a short history is one listing."""
+        return f"{self.path}/{_MARKERS}/{page}" if page else f"{self.path}/{_MARKERS}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.detections import checkpoint_entries
 from reviewlens.operators.skew import KeyFilter
 from reviewlens.plans.followups import timeline_fill
-from reviewlens.sources import stored
+from reviewlens.sources import files, stored, versions
 from reviewlens.sources.bundles import publish, read_published
 from reviewlens.sources.conform import MissingColumnError, unify_deliveries
 from reviewlens.sources.csv import read_tagged_comments, read_text_csv, write_csv
@@ -201,6 +201,25 @@ def test_compaction_keeps_the_content(spark, tmp_path, monkeypatch):
     assert latest.read(lambda rows: rows.where("key = 1")).collect() == [written[4]]
 
 
+def test_a_long_history_is_not_listed_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MARKERS_PER_PAGE", 8)
+    folder, listed, child_names = VersionedFolder(spark, str(tmp_path)), [], files.child_names
+    for first, last in [*((n, n) for n in range(74)), (0, 63), (64, 71)]:
+        folder.commit(lambda path: None, first, last)
+    # A writer stopped between making a page and making its first marker.
+    (tmp_path / "_published/10").mkdir()
+
+    def watched(spark, path):
+        listed.append(path.rpartition("/")[2])
+        return child_names(spark, path)
+
+    monkeypatch.setattr(files, "child_names", watched)
+    assert folder.next_number() == 74 and listed == ["_published", "10", "9"]
+    assert [version[:2] for version in folder.live()] == [(73, 73), (72, 72), (64, 71), (0, 63)]
+    assert listed[3:] == ["_published", "10", "9", "8", "7"]
+    assert len(folder.superseded()) == 72
+
+
 def test_bad_detector_files_do_not_stop_the_read(spark, tmp_path):
     # Deliberately corrupted files, made up for the test.
     contents = {"ok": b'{\n"commits": []}', "empty": b"", "cut": b'{"c', "binary": b'{"a": "\xff"}'}
