@@ -13,6 +13,7 @@ from reviewlens.functions.documents import (
 from reviewlens.functions.numbers import percent
 from reviewlens.functions.text import or_empty
 from reviewlens.operators.ranking import greatest_per_group
+from reviewlens.session import temporary_settings
 from reviewlens.sources.detector_files import pr_file_name
 from reviewlens.sources.scratch import materialize_as_table
 
@@ -23,6 +24,9 @@ RESULT_SCHEMA = (
 # The newest result wins; at equal times a "run" sorts after, and so beats, a "checkpoint".
 RESULT_PRECEDENCE = ("result_at", "origin", "origin_id")
 _IS_FILED_UNDER_ID = "entry_key = string(pr_id)"
+# Spark adds 4 MB to each file's size when it fills a task. A detector leaves many small files, so
+# every few would get a task, and a Parquet file that each later scan has to open.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 
 
 def whole_pr_runs(runs: DataFrame) -> DataFrame:
@@ -59,14 +63,14 @@ class DetectorFolder:
 
     def __init__(self, found: DataFrame):
         is_checkpoint = F.col("kind") == "checkpoint"
-        self._files = materialize_as_table(
-            found.select(
-                "name",
-                "kind",
-                F.when(~is_checkpoint, parse_whole("content", DOCUMENT)).alias("document"),
-                F.when(is_checkpoint, parse_whole("content", CHECKPOINT)).alias("saved"),
-            )
+        parsed = found.select(
+            "name",
+            "kind",
+            F.when(~is_checkpoint, parse_whole("content", DOCUMENT)).alias("document"),
+            F.when(is_checkpoint, parse_whole("content", CHECKPOINT)).alias("saved"),
         )
+        with temporary_settings(found.sparkSession, _SMALL_FILES):
+            self._files = materialize_as_table(parsed)
 
     def unreadable(self) -> DataFrame:
         """The ``name`` and ``kind`` of each file that is empty or corrupt."""

@@ -12,11 +12,14 @@ from functools import partial
 import pytest
 
 from reviewlens import Scope
+from reviewlens.operators.detections import DetectorFolder
 from reviewlens.operators.detector import Limits, WorkQueue, run_detector
 from reviewlens.operators.sandbox import CommandDetector, Sandbox
 from reviewlens.plans.detections import detect_commits, detect_prs, flatten_detections
 from reviewlens.plans.outcomes import outcomes_from_detector_folder, suggestion_outcomes
+from reviewlens.session import temporary_settings
 from reviewlens.sources.bundles import read_published
+from reviewlens.sources.detector_files import read_detector_folder
 from reviewlens.sources.stored import AppendTable
 from reviewlens.vocabulary import APPLIED_CONFIRMED
 from tests.support import frame, query, rows_scanned, tuples, write_tables
@@ -215,6 +218,17 @@ def test_a_detector_s_own_folder_feeds_the_study(spark, tmp_path):
     assert published("detection_coverage").first() == (5, 3, 2, 60.0)
 
 
+def test_small_detector_files_share_their_tasks(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"commit_{number}.json").write_text("{}")
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    layout = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": "2"}
+    with temporary_settings(spark, layout):
+        documents = DetectorFolder(read_detector_folder(spark, str(tmp_path))).commit_documents()
+    assert documents.count() == 200 and len(documents.inputFiles()) <= 3
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 def test_a_commit_is_analysed_once_however_many_prs_hold_it(spark, awkward_dir, tmp_path):
     journal = tmp_path / "journal"
     commits = query(
