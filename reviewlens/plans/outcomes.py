@@ -11,7 +11,6 @@ from reviewlens.functions.labels import join_labels
 from reviewlens.functions.numbers import percent
 from reviewlens.operators import detections, outcomes
 from reviewlens.operators.prevalence import with_author_kind
-from reviewlens.operators.skew import spread_join
 from reviewlens.operators.tagging import classified, with_labels
 from reviewlens.operators.timeline import FILL_RULES
 from reviewlens.plans.study import Study
@@ -60,21 +59,26 @@ def outcomes_from_detector_folder(
     output_dir = output_dir or new_folder(spark, "folder-outcomes")
     study = Study(spark, data_dir, scope)
     folder = detections.DetectorFolder(read_detector_folder(spark, detector_folder))
-    documents = materialize_as_table(folder.pr_documents(study.supported_prs))
+    traits = ("agent", "language", "merged")
+    prs = materialize(study.supported_prs.select("pr_id", "full_name", "number", *traits))
+    documents = materialize_as_table(folder.pr_documents(prs))
     analysed = documents.selectExpr("pr_id", "true AS is_analysed").distinct()
-    followups = study.followups("agent", "language", "comment_path", "merged")
+    study = study.narrowed_to(prs.select("pr_id", *traits).join(analysed, "pr_id", "left"))
+    followups = study.followups(*traits, "comment_path", "is_analysed")
     holders = followups.commit_times().select("pr_id", "sha")
     detected = detections.refactorings_in(documents, "pr_id").unionByName(
         detections.refactorings_in(folder.commit_documents()).join(holders, "sha")
     )
     judged = outcomes.classify_by_findings(followups, detected, study.table("pr_commit_details"))
-    judged = materialize(spread_join(judged, analysed, ["pr_id"], "left"))
+    judged = materialize(
+        judged.select("comment_id", "pr_id", "agent", "language", "is_analysed", "classification")
+    )
     outputs = {
         "suggestion_outcomes": judged.selectExpr(
             "comment_id", "pr_id", "agent", "is_analysed IS TRUE AS analysed", "classification"
         ),
         "outcome_rates": outcomes.rates(judged),
-        "detection_coverage": detections.coverage(study.cohort.join(analysed, "pr_id", "left")),
+        "detection_coverage": detections.coverage(study.cohort),
         "unreadable_files": folder.unreadable(),
     }
     bundle = publish(outputs, f"{output_dir}/folder_outcomes")

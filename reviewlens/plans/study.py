@@ -13,6 +13,7 @@ from reviewlens.operators.prevalence import roll_up, tally
 from reviewlens.operators.tagging import flagged, with_category, with_flag
 from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.sources.schemas import TABLES
+from reviewlens.sources.scratch import materialize
 from reviewlens.sources.tables import read_table
 
 # The subfolders of an output folder in which the two detector jobs keep their work.
@@ -122,6 +123,19 @@ class Study:
         kept = suggestions.select("comment_id", "pr_id", "submitted_at", *columns)
         return FollowUps(kept, self.table("pr_timeline"), self.scope.fill_rule)
 
+    def narrowed_to(self, prs: DataFrame) -> "Study":
+        """The study of these supported PRs and of flagged comments alone, both stored here.
+
+        Its cohort and its suggestions share one read of the PRs and of the comment texts, which
+        are not kept. Columns added to the PRs reach both.
+        """
+        narrow = Study(self.spark, self._data_dir, self.scope)
+        narrow.supported_prs = materialize(prs)
+        narrow.untagged_comments = self.flagged_comments
+        tagged = narrow.comments.select("comment_id", REVIEW_KEY, "path", "is_refactoring")
+        narrow.comments = narrow.flagged_comments = materialize(tagged)
+        return narrow
+
     @cached_property
     def runs(self) -> DataFrame:
         """The detector's output: the delivered runs, and what this package's jobs have saved."""

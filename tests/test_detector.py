@@ -21,7 +21,8 @@ from reviewlens.session import temporary_settings
 from reviewlens.sources.bundles import read_published
 from reviewlens.sources.detector_files import read_detector_folder
 from reviewlens.sources.stored import AppendTable
-from reviewlens.vocabulary import APPLIED_CONFIRMED
+from reviewlens.sources.tables import read_table
+from reviewlens.vocabulary import ABANDONED, APPLIED_CONFIRMED
 from tests.support import frame, query, rows_scanned, tuples, write_tables
 
 
@@ -229,6 +230,47 @@ def test_small_detector_files_share_their_tasks(spark, tmp_path):
     assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
 
 
+def test_the_folder_study_reads_prs_and_comments_once(spark, tmp_path, monkeypatch):
+    # PR 1 and its comment come twice. PRs 2 and 3 are in the cohort without a suggestion.
+    noon = "2025-01-01T12:00:00Z"
+    times = {1: noon, 2: noon, 3: None, 4: noon, 5: noon}
+    comments = [
+        (1, 1, "A", "Move it"), (1, 1, "A", "Move it"), (2, 2, None, "Move it"),
+        (3, 3, "A", "Move it"), (4, 4, "A", None), (5, 5, "A", "Move it"),
+        (6, None, "A", "Move it"),
+    ]
+    fields = ("id", "pull_request_review_id", "path", "body")
+    tables = {
+        "repository": [{"id": 1, "full_name": "o/r", "language": "Java"}],
+        "pull_request": [dict(id=n, number=n, repo_id=1, agent="Devin") for n in (1, *times)],
+        "pr_review_comments": [dict(zip(fields, comment)) for comment in comments],
+    }
+    reviews = [{"id": n, "pr_id": n, "submitted_at": at} for n, at in times.items()]
+    data_dir = write_tables(tmp_path / "data", pr_reviews=reviews, **tables)
+    folder = tmp_path / "detector"
+    folder.mkdir()
+    for number in (1, 2, 4):
+        (folder / f"pr_o_r_{number}.json").write_text("{}")
+    n_read = {name: spark.sparkContext.accumulator(0) for name in tables}
+
+    def read_counted(session, directory, name):
+        def count(batches):
+            for batch in batches:
+                n_read[name].add(len(batch))
+                yield batch
+
+        rows = read_table(session, directory, name)
+        return rows.mapInArrow(count, rows.schema) if name in n_read else rows
+
+    monkeypatch.setattr("reviewlens.plans.study.read_table", read_counted)
+    result = outcomes_from_detector_folder(spark, data_dir, str(folder), str(tmp_path))
+    expected = {(1, 1, "Devin", True, ABANDONED): 2, (5, 5, "Devin", False, ABANDONED): 1}
+    assert tuples(result) == expected
+    coverage = read_published(spark, f"{tmp_path}/folder_outcomes", "detection_coverage")
+    assert coverage.first() == (5, 3, 2, 60.0)
+    assert [n_read[name].value for name in tables] == list(map(len, tables.values()))
+
+
 def test_a_commit_is_analysed_once_however_many_prs_hold_it(spark, awkward_dir, tmp_path):
     journal = tmp_path / "journal"
     commits = query(
