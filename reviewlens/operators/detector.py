@@ -55,7 +55,8 @@ class WorkQueue:
     """
 
     def __init__(self, work: DataFrame, keys: Sequence[str], n_lanes: int):
-        numbered = with_position(work, [F.xxhash64(*keys)])
+        # Any order will do, so rows are mixed and numbered where they lie, without a shuffle.
+        numbered = with_position(work.sortWithinPartitions(F.xxhash64(*keys)), [F.lit(None)])
         turns = numbered.select(*work.columns, (F.col("position") - 1).alias("turn"))
         self._rows = materialize_as_table(turns)
         self._next_turns = list(range(n_lanes))
@@ -86,11 +87,14 @@ def run_detector(
     detector: Detector,
     attempts_dir: str,
     limits: Limits,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Call ``detector(full_name, target)`` for each row of work that has no saved success.
 
     Returns the work with its ``status`` (``detected``, ``error`` or ``timeout``), its
     ``n_refactorings`` and its ``content``: the document's text, or the reason for the failure.
+    Rows with a null key are left out. Set ``unique_keys`` if no two rows of work share their keys;
+    that spares a run without earlier attempts the join of its answers to the work.
 
     Attempts are saved in waves. A wave starts no call after ``save_interval``, and what it has not
     reached stays queued, so a stop loses at most that much work and one call more. The next run
@@ -98,6 +102,7 @@ def run_detector(
     so the detector must be safe to call twice; a result is saved only once.
     """
     attempts = AppendTable(work.sparkSession, attempts_dir, f"{work.schema.toDDL()}, {_OUTCOME}")
+    is_first_run = attempts.folder.current() is None
     succeeded = F.col("status") == "detected"
     this_run = uuid.uuid4().hex
     stamps = {"finished_at": F.current_timestamp(), "run": F.lit(this_run)}
@@ -116,7 +121,11 @@ def run_detector(
         per_lane = math.ceil(queue.furthest_step * growth)
 
     current = attempts.read().where(succeeded | (F.col("run") == this_run))
-    return work.join(current.select(*keys, "status", "n_refactorings", "content"), list(keys))
+    answer = ("status", "n_refactorings", "content")
+    if unique_keys and is_first_run:
+        # The attempts are then the work itself, row for row.
+        return current.dropna(subset=list(keys)).select(*keys, *work.drop(*keys).columns, *answer)
+    return work.join(current.select(*keys, *answer), list(keys))
 
 
 def saved_documents(spark: SparkSession, attempts_dir: str, keys: str) -> DataFrame | None:

@@ -143,7 +143,7 @@ def detect_commits(
         .withColumn("status", F.lit("saved"))
     )
     best = greatest_per_group(saved, keys, ["finished_at", "run_id"])
-    return _complete(requested, best, keys, "sha", detector, folder, limits)
+    return _complete(requested, best, keys, "sha", detector, folder, limits, unique_keys=True)
 
 
 def _complete(
@@ -154,12 +154,13 @@ def _complete(
     detector: Detector,
     folder: str,
     limits: Limits,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Call the detector for the requests without a saved result, and publish how far it got."""
     described = saved.select(*keys, "status", "n_refactorings")
     known = materialize(requested.join(described, keys, "left"))
     work = known.where("status IS NULL").select(requested.columns)
-    called = run_detector(work, keys, target, detector, f"{folder}/attempts", limits)
+    called = run_detector(work, keys, target, detector, f"{folder}/attempts", limits, unique_keys)
     outcome = known.where("status IS NOT NULL").unionByName(called.drop("content"))
     failed = called.where("status != 'detected'").groupBy("status")
     analysed = outcome.selectExpr("n_refactorings IS NOT NULL AS is_analysed")

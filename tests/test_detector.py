@@ -23,7 +23,7 @@ from reviewlens.sources.detector_files import read_detector_folder
 from reviewlens.sources.stored import AppendTable
 from reviewlens.sources.tables import read_table
 from reviewlens.vocabulary import ABANDONED, APPLIED_CONFIRMED
-from tests.support import frame, query, rows_scanned, tuples, write_tables
+from tests.support import frame, query, rows_scanned, shuffled_columns, tuples, write_tables
 
 
 def recording(journal, fails=lambda target: False, seconds=0.0):
@@ -149,6 +149,19 @@ def test_a_wave_reads_only_its_stretch_of_the_queue(spark):
     assert rows_scanned(wave) <= 25_000
 
 
+def test_the_queue_is_mixed_and_numbered_within_its_partitions(spark):
+    queue = WorkQueue(spark.range(200, numPartitions=2), ["id"], n_lanes=1)
+    ids, turns = zip(*queue.next_wave(200).collect())
+    assert list(turns) == sorted(ids) == list(range(200))
+    assert list(ids[:100]) != sorted(ids[:100]) == list(range(100))
+
+
+def test_work_with_null_or_repeated_keys_is_joined_to_its_answers(spark, tmp_path):
+    work = frame(spark, "full_name string, number long", [("o/r", n) for n in (1, 1, 2, None)])
+    done = run_detector(work, ["number"], "number", lambda *_: {}, str(tmp_path), Limits(30, 1))
+    assert Counter(row.number for row in done.collect()) == {1: 4, 2: 1}
+
+
 def test_a_detector_that_turns_slow_is_still_saved_in_time(spark, tmp_path):
     journal = tmp_path / "journal"
     journal.touch()
@@ -288,6 +301,28 @@ def test_a_commit_is_analysed_once_however_many_prs_hold_it(spark, awkward_dir,
     assert calls(journal) == Counter(f"{name}@{sha}" for name, sha, n in commits if n is None)
 
 
+def test_a_first_commit_run_gives_the_rows_of_a_resumed_one_without_a_join(spark, tmp_path):
+    def tables(name, commits):
+        repositories = {1: "o/r", 2: None}
+        return write_tables(
+            tmp_path / name,
+            repository=[dict(id=n, full_name=r, language="Java") for n, r in repositories.items()],
+            pull_request=[dict(id=n, number=n, repo_id=n, agent="Devin") for n in (1, 1, 2)],
+            pr_commits=[{"pr_id": pr_id, "sha": sha} for pr_id, sha in commits],
+        )
+
+    detector = recording(tmp_path / "journal", fails=lambda sha: sha == "b")
+    job = partial(detect_commits, spark, detector=detector, output_dir=f"{tmp_path}/out")
+    data_dir = tables("all", [(1, "a"), (1, "a"), (1, "b"), (1, ""), (1, None), (2, "a")])
+    expected = [("o/r", sha, "detected", 2) for sha in ("a", "")] + [("o/r", "b", "error", None)]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        first = job(data_dir)
+        assert tuples(first) == Counter(expected)
+        assert not shuffled_columns(first)
+    assert tuples(job(data_dir)) == Counter(expected)
+    assert tuples(job(tables("fewer", [(1, "a")]))) == Counter(expected[:1])
+
+
 @pytest.mark.parametrize("job", [detect_prs, detect_commits])
 def test_saved_results_reach_the_outcomes(spark, tmp_path, job):
     data_dir = write_tables(
