Measure base sheet cells before linking their tables

Symptom: export_sheet_widths shuffled 181 MB for 28 MB of input.
Evidence: 106 MB were whole comment, review and PR rows crossing joins only to have their lengths taken, and a PR's body was cleaned again for each of its comments.
Fix: clean and measure each table where it is read, and link only keys and lengths; no broadcast hint is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 752 -> 652 s, shuffle 1.80 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.54 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 226 -> 117 MB; at 6 GB of input CPU 2107 -> 1632 s, shuffle 11.67 -> 2.46 GB, spill 0.00 -> 0.27 GB, read 2.89 -> 3.22 GB, longest task 19 -> 32 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 721 -> 673 s, shuffle 1.71 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 226 -> 117 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.vocabulary import AGENTS, LANGUAGES
 
 REVIEW_KEY = "pull_request_review_id"
+JOIN_KEYS = ("id", REVIEW_KEY, "pr_id", "repo_id")
 
 Suffixes = tuple[str, str]
 

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reviewlens.functions.numbers import total
 from reviewlens.functions.text import named
@@ -13,6 +14,8 @@ from reviewlens.operators.ranking import top
 # A sheet column is this much wider than its longest text, up to a limit.
 WIDTH_PADDING = 2
 MAX_WIDTH = 80
+# In a column's metadata: it holds the lengths of cells rather than the cells.
+_IS_LENGTH = "reviewlens.is_length"
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -37,6 +40,18 @@ def preview(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     return top(rows, order, n).select("position", record.alias("record"))
 
 
+def cell_lengths(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The rows with each cell reduced to its displayed length, except in the ``kept`` columns.
+
+    They have the same ``column_widths``, also after a join on kept columns or a change of names.
+    """
+    lengths = {
+        field.name: _length(field).alias(field.name, metadata={_IS_LENGTH: True})
+        for field in rows.schema
+    }
+    return rows.select(*(named(name) if name in kept else lengths[name] for name in rows.columns))
+
+
 def column_widths(rows: DataFrame) -> DataFrame:
     """One row per column: its longest value and the display width that it needs."""
     # Headers taken from the data may be blank or differ only in case, so columns go by position.
@@ -45,9 +60,9 @@ def column_widths(rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("position"),
-            F.coalesce(F.max(F.length(_displayed(*cell))), F.lit(0)).alias("max_length"),
+            F.coalesce(F.max(_length(cell)), F.lit(0)).alias("max_length"),
         )
-        for position, (name, cell) in enumerate(zip(rows.columns, cells.dtypes), start=1)
+        for position, (name, cell) in enumerate(zip(rows.columns, cells.schema), start=1)
     )
     needed = F.greatest("max_length", F.length("column_name")) + WIDTH_PADDING
     return (
@@ -99,9 +114,15 @@ def audit_link(
     )
 
 
-def _displayed(name: str, data_type: str) -> Column:
+def _length(field: StructField) -> Column:
+    if _IS_LENGTH in field.metadata:
+        return named(field.name)
+    return F.length(_displayed(named(field.name), field.dataType.simpleString()))
+
+
+def _displayed(value: Column, data_type: str) -> Column:
     """A value as a sheet shows it; a double has no exponent and at least one decimal."""
     if data_type != "double":
-        return F.col(name).cast("string")
-    plain = F.regexp_replace(F.col(name).try_cast("decimal(38, 20)"), r"(?<!\.)0+\z", "")
-    return F.coalesce(plain, F.col(name).cast("string"))
+        return value.cast("string")
+    plain = F.regexp_replace(value.try_cast("decimal(38, 20)"), r"(?<!\.)0+\z", "")
+    return F.coalesce(plain, value.cast("string"))

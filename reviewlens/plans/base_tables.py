@@ -1,13 +1,14 @@
 """The linked tables that every later analysis starts from, and their exports."""
 
 import hashlib
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import linking
-from reviewlens.operators.profiling import profile_tables, with_widths
+from reviewlens.operators.profiling import cell_lengths, profile_tables, with_widths
 from reviewlens.scope import DEFAULT_SCOPE, Scope
 from reviewlens.session import concurrently
 from reviewlens.sources import files
@@ -28,25 +29,38 @@ SHEET_NAMES = {
     SUPPORTED_PRS: "PRs_Java_Python",
 }
 
+# A step for each table before it is linked. It must leave the join keys as they are.
+Prepare = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def agent_prs(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The pull requests opened by the studied coding agents."""
     return linking.opened_by(read_table(spark, data_dir, "pull_request"), scope.agents)
 
 
-def agent_comments(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def agent_comments(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, prepare: Prepare = _unchanged
+) -> DataFrame:
     """Every comment on an agent's PR, with all columns of its review and its PR."""
-    return linking.link_comments(
+    tables = (
         read_table(spark, data_dir, "pr_review_comments"),
         read_table(spark, data_dir, "pr_reviews"),
         agent_prs(spark, data_dir, scope),
     )
+    return linking.link_comments(*map(prepare, tables))
 
 
-def java_python_prs(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def java_python_prs(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, prepare: Prepare = _unchanged
+) -> DataFrame:
     """The agent PRs of repositories in the languages that the detector supports."""
     repositories = linking.written_in(read_table(spark, data_dir, "repository"), scope.languages)
-    return linking.link_repositories(agent_prs(spark, data_dir, scope), repositories)
+    tables = agent_prs(spark, data_dir, scope), repositories
+    return linking.link_repositories(*map(prepare, tables))
 
 
 def all_comments_linked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,13 +142,22 @@ def timeline_cached_load(
 
 
 def base_sheets(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, as_lengths: bool = False
 ) -> dict[str, DataFrame]:
-    """The three base tables as the sheets that they are exported as."""
-    tables = (agent_prs, agent_comments, java_python_prs)
+    """The three base tables as the sheets that they are exported as.
+
+    With ``as_lengths``, tables become ``cell_lengths`` before they are linked, which is enough to
+    find their widths and shuffles no text.
+    """
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        cleaned = spreadsheet_safe(rows)
+        return cell_lengths(cleaned, linking.JOIN_KEYS) if as_lengths else cleaned
+
     return {
-        sheet: spreadsheet_safe(table(spark, data_dir, scope))
-        for sheet, table in zip(SHEET_NAMES.values(), tables)
+        SHEET_NAMES[AGENT_PRS]: prepare(agent_prs(spark, data_dir, scope)),
+        SHEET_NAMES[AGENT_COMMENTS]: agent_comments(spark, data_dir, scope, prepare),
+        SHEET_NAMES[SUPPORTED_PRS]: java_python_prs(spark, data_dir, scope, prepare),
     }
 
 

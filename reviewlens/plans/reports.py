@@ -124,7 +124,7 @@ def export_sheet_widths(
     The jobs that export those sheets publish the same figures with them, as ``column_widths``.
     """
     sheets = _sheets(report_comments(spark, data_dir, host), host)
-    return sheet_widths(sheets | base_sheets(spark, data_dir, scope))
+    return sheet_widths(sheets | base_sheets(spark, data_dir, scope, as_lengths=True))
 
 
 def _sheets(comments: DataFrame, host: str | None) -> dict[str, DataFrame]:

@@ -1,11 +1,16 @@
 """What crosses the network, and what must not depend on how it is divided."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from reviewlens import Scope
 from reviewlens.cli import catalogue
+from reviewlens.operators.profiling import sheet_widths
+from reviewlens.plans import base_tables, reports
 from reviewlens.session import temporary_settings
-from tests.support import shuffled_columns, write_tables
+from reviewlens.sources.bundles import spreadsheet_safe
+from tests.support import shuffled_columns, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -29,6 +34,38 @@ def test_comment_bodies_cross_one_shuffle_at_most(spark, sample_dir, monkeypatch
     assert of_comments and sum("string" in types.values() for types in of_comments) == n_shuffles
 
 
+def test_base_sheets_are_measured_without_shuffling_their_text(spark, tmp_path):
+    # The texts are made up for the test, with their control characters. Unlinked ones are longest.
+    repositories = [(1, "o/r", "Java"), (2, "o/" + "r" * 50, "Python")]
+    prs = [(1, 1, "Devin", "\x00" + "é" * 40_000), (22, None, "Devin", None), (3, 2, None, "")]
+    comments = [(1, 1, "a\x01\n😀"), (1, 1, "a\x01\n😀"), (-20, 1, None)]
+    comments += [(1000 + n, review, "x" * 50) for n, review in enumerate((None, 3, 4, 5))]
+    data_dir = write_tables(
+        tmp_path,
+        repository=[dict(zip(("id", "full_name", "language"), row)) for row in repositories],
+        pull_request=[dict(zip(("id", "repo_id", "agent", "body"), row)) for row in prs * 2],
+        pr_review_comments=[
+            dict(zip(("id", "pull_request_review_id", "body"), row)) for row in comments
+        ],
+    )
+    reviews = {"id": [1, 3, 4], "pr_id": [1, 3, None], "score.mean": [1e7, 1e12, None]}
+    pq.write_table(pa.table(reviews), tmp_path / "pr_reviews.parquet")
+    tables = (base_tables.agent_prs, base_tables.agent_comments, base_tables.java_python_prs)
+    whole = {
+        name: spreadsheet_safe(table(spark, data_dir))
+        for name, table in zip(base_tables.SHEET_NAMES.values(), tables)
+    }
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        widths = reports.export_sheet_widths(spark, data_dir)
+        linked = [columns for columns in shuffled_columns(widths) if "id" in columns]
+        measured = [row for row in tuples(widths) if row[0] in whole]
+    assert sorted(measured) == sorted(tuples(sheet_widths(whole)))
+    longest = {name: n for sheet, _, name, n, _ in measured if sheet == "Comments_Reviews_PRs"}
+    assert [longest[name] for name in ("id_comment", "score.mean", "body_pr")] == [3, 10, 32_767]
+    assert linked and not any("string" in columns.values() for columns in linked)
+
+
 def test_topics_do_not_depend_on_the_partitioning(spark, large_dir):
     def topics(n_partitions):
         layout = {
