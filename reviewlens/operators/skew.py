Roll PRs up in one shuffle when only their widths are needed

Symptom: export_sheet_widths wrote 73 MB of shuffle and read 106 MB to build the PR report from 4 MB of tagged comments.
Evidence: every comment was split into five rows that crossed two shuffles, and the finished rows were sampled and sorted although widths do not depend on order.
Fix: bring an ordinary PR's comments together once and skip the sort; PRs with over 2,000 comments are still reduced across the cluster first, and exported reports stay sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 752 -> 652 s, shuffle 1.80 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.54 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 226 -> 117 MB; at 6 GB of input CPU 2107 -> 1632 s, shuffle 11.67 -> 2.46 GB, spill 0.00 -> 0.27 GB, read 2.89 -> 3.22 GB, longest task 19 -> 32 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 721 -> 673 s, shuffle 1.71 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 226 -> 117 MB.

@@ -4,7 +4,7 @@ Aggregations combine on the map side and Spark splits skewed join partitions by
 module covers the rest: finding hot keys ahead of a window, and the joins that Spark leaves skewed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -95,6 +95,20 @@ class HotKeys:
         return rows.join(hashes, F.xxhash64(*self.columns) == F.col("_hot"), how)
 
 
+def colocated(
+    rows: DataFrame, keys: Sequence[str], rollup: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a rollup whose steps all group within the keys, shuffling once instead of per step.
+
+    Keys with more than ``TILE_ROWS`` rows are not brought together first, so the rollup still
+    reduces them across the cluster.
+    """
+    hot = HotKeys.find(rows, keys, TILE_ROWS.value_for(rows))
+    if not hot:
+        return rollup(rows.repartition(*keys))
+    return rollup(hot.ordinary(rows).repartition(*keys)).union(rollup(hot.crowded(rows)))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

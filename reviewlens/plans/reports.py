@@ -1,6 +1,6 @@
 """The seven reports on tagged comments, and the export that they are made from."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from reviewlens.functions.text import or_empty
 from reviewlens.operators import reports, rollups
 from reviewlens.operators.profiling import sheet_widths, with_widths
 from reviewlens.operators.ranking import with_position
+from reviewlens.operators.skew import colocated
 from reviewlens.operators.tagging import with_labels
 from reviewlens.plans.base_tables import base_sheets
 from reviewlens.plans.study import Study
@@ -103,7 +104,8 @@ def comment_report_bundle(
     if export := VersionedFolder(spark, csv_path).current():
         csv_path = f"{export}/comments"
     tagged = materialize_as_table(read_tagged_comments(spark, csv_path))
-    sheets = _sheets(rollups.enrich(tagged, host), host)
+    comments = rollups.enrich(tagged, host)
+    sheets = _sheets(comments, rollups.by_pr(comments, host).orderBy("agent", "pr_id"))
     bundle = publish(with_widths(sheets), f"{output_dir}/reports", "csv")
     sizes = (
         bundle.read(name).agg(
@@ -123,15 +125,20 @@ def export_sheet_widths(
 
     The jobs that export those sheets publish the same figures with them, as ``column_widths``.
     """
-    sheets = _sheets(report_comments(spark, data_dir, host), host)
+    comments = report_comments(spark, data_dir, host)
+    # Widths do not depend on the order of rows, so the PRs stay where they are rolled up.
+    sheets = _sheets(comments, colocated(comments, ["pr_id"], partial(rollups.by_pr, host=host)))
     return sheet_widths(sheets | base_sheets(spark, data_dir, scope, as_lengths=True))
 
 
-def _sheets(comments: DataFrame, host: str | None) -> dict[str, DataFrame]:
-    """The seven reports by name, each in its own order, from three shared rollups."""
+def _sheets(comments: DataFrame, pr_rollup: DataFrame) -> dict[str, DataFrame]:
+    """The seven reports by name, from three shared rollups.
+
+    The two reports on PRs keep the order of ``pr_rollup``; each other one is in its own order.
+    """
     spark = comments.sparkSession
     shared = {
-        "prs": lambda: materialize(rollups.by_pr(comments, host).orderBy("agent", "pr_id")),
+        "prs": lambda: materialize(pr_rollup),
         "agents": lambda: materialize(rollups.by_agent(comments)),
         "categories": lambda: materialize(rollups.by_category(comments, "agent")),
     }

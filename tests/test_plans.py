@@ -6,11 +6,15 @@ import pytest
 
 from reviewlens import Scope
 from reviewlens.cli import catalogue
+from reviewlens.operators import rollups
 from reviewlens.operators.profiling import sheet_widths
+from reviewlens.operators.skew import colocated
 from reviewlens.plans import base_tables, reports
 from reviewlens.session import temporary_settings
 from reviewlens.sources.bundles import spreadsheet_safe
-from tests.support import shuffled_columns, tuples, write_tables
+from reviewlens.sources.schemas import TABLES
+from reviewlens.sources.scratch import materialize
+from tests.support import frame, shuffled_columns, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -66,6 +70,32 @@ def test_base_sheets_are_measured_without_shuffling_their_text(spark, tmp_path):
     assert linked and not any("string" in columns.values() for columns in linked)
 
 
+def test_prs_are_rolled_up_in_one_shuffle_for_their_widths(spark, awkward_dir, monkeypatch):
+    stored = []
+
+    def noted(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(reports, "materialize", noted)
+    reports.export_sheet_widths(spark, awkward_dir)
+    [prs] = [rows for rows in stored if "comment_previews" in rows.columns]
+    assert tuples(prs) == tuples(reports.report_prs(spark, awkward_dir))
+    assert len(shuffled_columns(prs)) == 1
+
+
+def test_a_crowded_pr_is_still_reduced_before_it_is_gathered(spark, hot_keys):
+    # The comments are made up for the test.
+    tagged = [
+        (pr_id, str(n % 40), "Devin", None, f"user{n % 3}", "User", None, body, "Mov*")
+        for n, (pr_id, body) in enumerate([("1", "Move it")] * 50 + [(None, None), ("", "")] * 2)
+    ]
+    comments = rollups.enrich(frame(spark, TABLES["tagged_comments"].ddl, tagged))
+    prs = colocated(comments, ["pr_id"], rollups.by_pr)
+    assert tuples(prs) == tuples(rollups.by_pr(comments))
+    assert any("value" in columns for columns in shuffled_columns(prs))
+
+
 def test_topics_do_not_depend_on_the_partitioning(spark, large_dir):
     def topics(n_partitions):
         layout = {
